@@ -32,7 +32,8 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def parse_instant(text: str) -> datetime:
-    return as_utc(datetime.fromisoformat(text))
+    """Read an ISO-8601 date and time, or the word ``now``."""
+    return now() if text == "now" else as_utc(datetime.fromisoformat(text))
 
 
 def parse_duration(text: str) -> timedelta:

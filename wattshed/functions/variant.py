@@ -6,11 +6,22 @@ it tells the number ``0`` from the text ``"0"``.
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The values that stand for "nothing here", as Spark prints them.
-_EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+# How false, zero and the empty containers read as text.
+_EMPTY_VALUES = ("false", "0", "0.0", "-0.0", "[]", "{}")
+
+# Spark's names for the JSON types. It has several for numbers.
+_JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
 
 
 def member_text(document: Column, name: str) -> Column:
@@ -18,20 +29,14 @@ def member_text(document: Column, name: str) -> Column:
     return F.try_variant_get(document, f"$.{name}", "string")
 
 
-def filled_member_text(document: Column, name: str) -> Column:
-    """Like :func:`member_text`, but also null for false, zero and empty text or containers."""
-    member = F.try_variant_get(document, f"$.{name}", "variant")
-    return F.when(~F.to_json(member).isin(*_EMPTY_VALUES), member_text(document, name))
+def unless_empty(text: Column, document: Column, name: str) -> Column:
+    """The ``text`` of member ``name``, or null if that is false, zero or empty. ``"0"`` is not."""
+    is_string = F.schema_of_variant(F.try_variant_get(document, f"$.{name}", "variant")) == "STRING"
+    return F.when((text != "") & (~text.isin(*_EMPTY_VALUES) | is_string), text)
 
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: object, array, string, boolean, null or number."""
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(spark_type == "OBJECT", "object")
-        .when(spark_type == "ARRAY", "array")
-        .when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type.isNotNull(), "number")
-    )
+    names = F.create_map(*map(F.lit, chain.from_iterable(_JSON_TYPES.items())))
+    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import time
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from datetime import datetime
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed import clock
+from wattshed.jobs.compaction import compact_cold_chunks
 from wattshed.operators.energy import monthly_energy_per_meter
 from wattshed.operators.filters import union_labelled
 from wattshed.operators.power import hourly_power_today, meter_power, peak_periods, power_summary
 from wattshed.operators.rollups import meter_power_from_rollup
 from wattshed.operators.timings import RAW_PREFIX, ROLLUP_PREFIX, timing_pivot
 from wattshed.schemas import TIMED_RUN
+from wattshed.session import run_together
 from wattshed.sources.csv_files import read_timing_logs, write_csv, write_timing_log
 from wattshed.sources.readings import ReadingsTable
 from wattshed.sources.rollups import RollupTable
@@ -62,15 +62,16 @@ def rollup_workload(
     if not meter_id.strip():
         raise ValueError("the meter id is blank")
 
-    def series(operator: Callable[..., DataFrame], rows: DataFrame, rollup: RollupTable):
-        return lambda: operator(rows, rollup.policy.width, as_of, meter_id).orderBy("bucket")
+    def query(operator: Callable, rows: DataFrame, width: timedelta) -> DataFrame:
+        return operator(rows, width, as_of, meter_id).orderBy("bucket")
 
     queries = []
     for rollup in rollups:
-        count, unit = rollup.policy.label.split()
-        pair, subject = f"{count}{unit[0].upper()}", f"One meter's power per {rollup.policy.label}"
-        from_raw = series(meter_power, raw.scan(), rollup)
-        from_rollup = series(meter_power_from_rollup, rollup.scan(), rollup)
+        width, label = rollup.policy.width, rollup.policy.label
+        count, unit = label.split()
+        pair, subject = count + unit[0].upper(), f"One meter's power per {label}"
+        from_raw = partial(query, meter_power, raw.scan(), width)
+        from_rollup = partial(query, meter_power_from_rollup, rollup.scan(), width)
         queries.append(Query(RAW_PREFIX + pair, f"{subject}, from raw readings", from_raw))
         queries.append(Query(ROLLUP_PREFIX + pair, f"{subject}, from the rollup", from_rollup))
     return queries
@@ -86,7 +87,7 @@ def baseline_answers(table: ReadingsTable, as_of: datetime) -> DataFrame:
 
 
 def time_workload(
-    spark: SparkSession, workload: Sequence[Query], output: Location, runs: int = DEFAULT_RUNS
+    workload: Sequence[Query], output: Location, runs: int = DEFAULT_RUNS
 ) -> Location:
     """Run the queries in turn, ``runs`` times over, and return the folder of their timing log.
 
@@ -106,7 +107,8 @@ def time_workload(
             plan_file = output / "plans" / f"{query_id}_run{run}.txt"
             plan_file.write_text(plan_text(result))
             timed.append((query_id, description, run, elapsed_ms, str(plan_file), session_start))
-    write_timing_log(spark.createDataFrame(timed, TIMED_RUN).coalesce(1), output / "timings")
+    log = output.spark.createDataFrame(timed, TIMED_RUN)
+    write_timing_log(log, output / "timings", single_file=True)
     return output / "timings"
 
 
@@ -115,15 +117,35 @@ def time_layouts(
     output: Location,
     as_of: datetime,
     runs: int = DEFAULT_RUNS,
+    only: Collection[str] = (),
 ) -> DataFrame:
-    """Time the baseline workload on each named table, one after another, and return the logs."""
-    logs = {
-        name: time_workload(output.spark, baseline_workload(table, as_of), output / name, runs)
-        for name, table in layouts.items()
-    }
+    """Time the baseline queries, or ``only`` some, on each table in turn, and return the logs."""
+    logs = {}
+    for name, table in layouts.items():
+        workload = [q for q in baseline_workload(table, as_of) if not only or q.query_id in only]
+        logs[name] = time_workload(workload, output / name, runs)
     return read_timing_logs(output.spark, logs)
 
 
+def time_compaction(
+    layouts: Mapping[str, ReadingsTable],
+    output: Location,
+    as_of: datetime,
+    runs: int = DEFAULT_RUNS,
+) -> DataFrame:
+    """Time the week and history queries on each table, compact it, and time them again.
+
+    Returns the logs with their ``phase``, ready for ``timings.timing_change``.
+    """
+
+    def time_phase(phase: str) -> DataFrame:
+        return time_layouts(layouts, output / phase, as_of, runs, only=("Q2", "Q3"))
+
+    before = time_phase("before")
+    run_together(output.spark, partial(compact_cold_chunks, run_at=as_of), layouts.values())
+    return union_labelled("phase", {"before": before, "after": time_phase("after")})
+
+
 def write_timing_pivot(
     spark: SparkSession, logs: Mapping[str, str | Location], output: str | Location
 ) -> DataFrame:
@@ -134,6 +156,6 @@ def write_timing_pivot(
 
 
 def plan_text(result: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    """What ``result.explain("formatted")`` prints."""
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wattshed.clock import DAY, format_duration
 from wattshed.functions.time import instant
 from wattshed.operators.filters import union_labelled
+from wattshed.operators.footprint import storage_bytes, storage_stats
 from wattshed.schemas import READING
 from wattshed.session import run_together
 from wattshed.sources.csv_files import write_csv
@@ -91,24 +92,14 @@ def layout_summary(tables: Mapping[str, ChunkedTable], run_at: datetime) -> Data
     return union_labelled("table_name", {name: summarise(table) for name, table in tables.items()})
 
 
-def file_listing(tables: Mapping[str, ChunkedTable]) -> DataFrame:
-    """The files of the named tables, in the form that the storage reports take."""
+def storage_report(spark: SparkSession, tables: Mapping[str, ChunkedTable]) -> DataFrame:
+    """The readable size, chunk count and bytes of each named table, from its file listing."""
+    catalog = spark.tvf.explode(F.lit(list(tables))).toDF("table_name")
     columns = [_chunk_name(), F.lit("data").alias("kind"), "size_bytes"]
-    return union_labelled(
+    files = union_labelled(
         "table_name", {name: table.files().select(*columns) for name, table in tables.items()}
     )
-
-
-def table_catalog(spark: SparkSession, tables: Mapping[str, ChunkedTable]) -> DataFrame:
-    """The named tables, in the form that the storage reports take."""
-    entries = [
-        F.struct(
-            F.lit(name).alias("table_name"),
-            F.lit(format_duration(table.interval)).alias("chunk_interval"),
-        )
-        for name, table in tables.items()
-    ]
-    return spark.tvf.inline(F.array(*entries))
+    return storage_stats(catalog, files).join(storage_bytes(catalog, files), "table_name")
 
 
 def chunk_experiment(
@@ -139,9 +130,9 @@ def chunk_experiment(
         return copy
 
     copies = run_together(source.spark, prepare, EXPERIMENT_COPIES)
-    summary = layout_summary(dict(zip(EXPERIMENT_COPIES, copies)), run_at)
-    summary = materialize(summary)
-    write_csv(summary.toDF(*SUMMARY_HEADINGS).orderBy("table"), output / "summary", single_file=True)
+    summary = materialize(layout_summary(dict(zip(EXPERIMENT_COPIES, copies)), run_at))
+    in_order = summary.orderBy("table_name").toDF(*SUMMARY_HEADINGS)
+    write_csv(in_order, output / "summary", single_file=True)
     return summary
 
 

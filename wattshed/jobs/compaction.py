@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +12,15 @@ from wattshed.operators.energy import energy_by_meter_and_month
 from wattshed.operators.filters import union_labelled
 from wattshed.operators.power import weekly_periods
 from wattshed.session import run_together
-from wattshed.sources.readings import ReadingsTable
+from wattshed.sources.readings import COMPACTED, ReadingsTable
 from wattshed.sources.storage import materialize, scratch_folder, shared_folder
-from wattshed.sources.tables import FileLayout, Step
+from wattshed.sources.tables import Step
 
 COLD_AFTER = timedelta(hours=24)
-COMPACTED = FileLayout(("-ts", "id"), "zstd")
+
+# Chunks are rewritten in groups of about this size, which bounds the room needed for staging
+# and the work lost to a stop.
+BYTES_PER_REWRITE = 2**40
 
 
 def is_compacted(file_path: Column) -> Column:
@@ -26,7 +29,10 @@ def is_compacted(file_path: Column) -> Column:
 
 
 def compact_cold_chunks(
-    table: ReadingsTable, run_at: datetime, older_than: timedelta = COLD_AFTER
+    table: ReadingsTable,
+    run_at: datetime,
+    older_than: timedelta = COLD_AFTER,
+    bytes_per_rewrite: int = BYTES_PER_REWRITE,
 ) -> list[int]:
     """Rewrite the chunks that ended ``older_than`` ago or more, and return which those were.
 
@@ -37,11 +43,11 @@ def compact_cold_chunks(
     cold = table.chunks_ended_by(run_at - older_than)
     if not cold:
         return []
-    loose = table.files(cold).where(~is_compacted(F.col("path")))
-    due = sorted(row.chunk for row in loose.select("chunk").distinct().collect())
-    if due:
-        table.replace_partitions(due, table.read(due), layout=COMPACTED)
-    return due
+    loose = _chunk_states(table.files(cold)).where(~F.col("compacted"))
+    sizes = dict(sorted(loose.select("chunk", "size").collect()))
+    for chunks in _groups(sizes, bytes_per_rewrite):
+        table.replace_partitions(chunks, table.read(chunks), layout=COMPACTED)
+    return list(sizes)
 
 
 def backfill(
@@ -109,13 +115,29 @@ def compression_experiment(
     return union_labelled("layout", results).withColumn("ratio", ratio)
 
 
-def _footprint(table: ReadingsTable) -> tuple[int, int, int]:
-    """The table's number of chunks, of compacted chunks and of bytes."""
-    chunks = table.files().groupBy("chunk")
-    states = chunks.agg(
+def _chunk_states(files: DataFrame) -> DataFrame:
+    return files.groupBy("chunk").agg(
         F.bool_and(is_compacted(F.col("path"))).alias("compacted"),
         F.sum("size_bytes").alias("size"),
     )
+
+
+def _groups(sizes: Mapping[int, int], limit: int) -> Iterator[list[int]]:
+    """Cut the chunks into consecutive groups, closing each once it has reached ``limit`` bytes."""
+    group, total = [], 0
+    for chunk, size in sizes.items():
+        group.append(chunk)
+        total += size
+        if total >= limit:
+            yield group
+            group, total = [], 0
+    if group:
+        yield group
+
+
+def _footprint(table: ReadingsTable) -> tuple[int, int, int]:
+    """The table's number of chunks, of compacted chunks and of bytes."""
+    states = _chunk_states(table.files())
     return states.agg(F.count("*"), F.count_if("compacted"), F.zeroifnull(F.sum("size"))).first()
 
 

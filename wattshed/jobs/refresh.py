@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from wattshed.clock import (
     DAY,
-    EPOCH,
     MICROSECOND,
     SECOND,
     as_utc,
@@ -23,7 +22,7 @@ from wattshed.clock import (
     floor_time,
     from_epoch_micros,
 )
-from wattshed.functions.time import instant, steps_since_epoch
+from wattshed.functions.time import instant, time_bucket
 from wattshed.operators.filters import during, union_labelled
 from wattshed.operators.lateness import near_late_readings
 from wattshed.operators.rollups import (
@@ -41,7 +40,8 @@ from wattshed.sources.rollups import RollupTable
 from wattshed.sources.storage import materialize
 from wattshed.sources.tables import PartitionedTable, Step
 
-# Writers whose step numbers are instants: a policy's last run, and the last arrival appended.
+# Writers whose step numbers are instants in epoch microseconds.
+SCHEDULE_START = "schedule-start"
 POLICY_RUNS = "refresh-policy"
 ARRIVALS = "scheduled-arrivals"
 
@@ -60,14 +60,20 @@ def refresh_full(
 
 
 def build_rollups(readings: DataFrame, rollups: Sequence[RollupTable]) -> None:
-    """Replace the rollups by those of ``readings``, which are scanned once for all of them."""
+    """Replace the rollups by those of ``readings``.
+
+    Only the finest is computed from the readings. Any whose buckets are made up of its buckets
+    adds up its sums and counts, which gives the same means from far fewer rows.
+    """
     finest, *others = sorted(rollups, key=lambda rollup: rollup.policy.width)
     finest.overwrite(bucket_totals(readings, finest.policy.width))
 
     def build(rollup: RollupTable) -> None:
         width = rollup.policy.width
-        nests = not width % finest.policy.width
-        rollup.overwrite(add_totals(finest.read(), width) if nests else bucket_totals(readings, width))
+        if width % finest.policy.width:
+            rollup.overwrite(bucket_totals(readings, width))
+        else:
+            rollup.overwrite(add_totals(finest.read(), width))
 
     run_together(finest.spark, build, others)
 
@@ -111,13 +117,11 @@ def run_due(
 
     Call this from any scheduler, as often as you like. A policy goes on from its last finished
     run. One that never ran starts at ``since``, or else with its latest run. Before each run, the
-    ``arrivals`` received by then are appended to the raw table.
+    ``arrivals`` received by then are appended to the raw table; they must be complete to ``now``.
     """
     due: dict[datetime, list[RollupTable]] = {}
     for rollup in rollups:
-        previous = last_run(rollup)
-        first = previous + MICROSECOND if previous else since or floor_time(now, rollup.policy.period)
-        for run_at in rollup.policy.runs_between(first, now):
+        for run_at in _runs_due(rollup, now, since):
             due.setdefault(run_at, []).append(rollup)
 
     made = []
@@ -161,7 +165,7 @@ def repair_rollups(
     Only the raw chunks of the days with a late reading are read, once for all widths. Returns
     the recomputed buckets by ``width``, with the ``action`` that each needed.
     """
-    days = [EPOCH + row[0] * DAY for row in late.select(steps_since_epoch(DAY, "ts")).distinct().collect()]
+    days = _days_of(late)
     if days:
         _require_history(raw, min(days))
     raw.append(late, load)
@@ -169,7 +173,8 @@ def repair_rollups(
     chunks = {chunk for day in days for chunk in raw.chunks_covering(day, day + DAY - SECOND)}
     finest = SECOND * math.gcd(*[rollup.policy.width // SECOND for rollup in rollups])
     n_late = F.count_if(F.col("load_id") == load.writer).alias("n_late")
-    nearby = materialize(bucket_totals(near_late_readings(raw.read(chunks), late), finest, [n_late]))
+    readings = near_late_readings(raw.read(chunks), late)
+    nearby = materialize(bucket_totals(readings, finest, [n_late]))
 
     def repair(rollup: RollupTable) -> DataFrame:
         totals = add_totals(nearby, rollup.policy.width, [F.sum("n_late").alias("n_late")])
@@ -210,6 +215,21 @@ def current_figures(raw: ReadingsTable, rollup: RollupTable) -> DataFrame:
     return with_raw_tail(rollup.scan(), tail, rollup.policy.width, refreshed_until)
 
 
+def _runs_due(rollup: RollupTable, now: datetime, since: datetime | None) -> list[datetime]:
+    """The start is noted at once, so a stop before the first run does not move it."""
+    policy, previous = rollup.policy, last_run(rollup)
+    if previous is not None:
+        return policy.runs_between(previous + MICROSECOND, now)
+    start = _last_instant(rollup, SCHEDULE_START) or since or floor_time(now, policy.period)
+    rollup.record(Step(SCHEDULE_START, epoch_micros(start)))
+    return policy.runs_between(start, now)
+
+
+def _days_of(readings: DataFrame) -> list[datetime]:
+    midnights = readings.select(F.unix_micros(time_bucket(DAY, "ts"))).distinct()
+    return [from_epoch_micros(row[0]) for row in midnights.dropna().collect()]
+
+
 def _last_instant(table: PartitionedTable, writer: str) -> datetime | None:
     micros = table.last_step(writer)
     return None if micros is None else from_epoch_micros(micros)

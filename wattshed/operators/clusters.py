@@ -25,6 +25,9 @@ MAX_ITERATIONS = 100
 # An attempt has converged when an iteration lowers its cost by less than this fraction.
 TOLERANCE = 1e-4
 
+# It is given up when, at its present pace, it needs more iterations than this to take the lead.
+PATIENCE = 10
+
 
 @dataclass
 class Attempt:
@@ -33,7 +36,10 @@ class Attempt:
     centres: Centres
     means: Centres
     cost: float = math.inf
-    converged: bool = False
+    gain: float = math.inf
+
+    def is_worth_continuing(self, best_cost: float) -> bool:
+        return self.gain > TOLERANCE * self.cost and self.cost - PATIENCE * self.gain <= best_cost
 
 
 def load_profiles(readings: DataFrame) -> DataFrame:
@@ -67,14 +73,14 @@ def load_profile_clusters(readings: DataFrame, k: int = 4, restarts: int = 10) -
     by_peak_hour = sorted(range(k), key=lambda n: (_peak_hour(best.means[n]), best.means[n]))
     nearest = F.col("nearest")
     return (
-        _assign(profiles.withColumn("centres", _nested_literal(best.centres, 2)), k)
+        _assign(profiles.withColumn("centres", _nested_literal(best.centres, 2)))
         .withColumn("mean", _nested_literal(best.means, 2)[nearest])
         .select(
             "meter_id",
             "n_hours",
             "level",
             F.lit([by_peak_hour.index(n) for n in range(k)])[nearest].alias("cluster"),
-            F.sqrt(_squared_distance("mean")).alias("distance"),
+            F.sqrt(_squared_distance(F.col("mean"))).alias("distance"),
         )
     )
 
@@ -83,12 +89,10 @@ def fit_clusters(profiles: DataFrame, k: int, restarts: int) -> Attempt:
     """Run Lloyd's algorithm from ``restarts`` seedings and return the best outcome."""
     attempts = [Attempt(seeds, seeds) for seeds in _seed(profiles, k, restarts)]
     mean_profile = F.array(*[F.avg(F.col("profile")[hour]) for hour in HOURS])
+    moving = attempts
     for _ in range(MAX_ITERATIONS):
-        moving = [attempt for attempt in attempts if not attempt.converged]
-        if not moving:
-            break
         clusters = (
-            _assign(_per_attempt(profiles, [attempt.means for attempt in moving]), k)
+            _assign(_per_attempt(profiles, [attempt.means for attempt in moving]))
             .groupBy("attempt", "nearest")
             .agg(mean_profile.alias("mean"), F.sum("cost").alias("cost"))
             .collect()
@@ -96,9 +100,13 @@ def fit_clusters(profiles: DataFrame, k: int, restarts: int) -> Attempt:
         for number, attempt in enumerate(moving):
             own = {row.nearest: row for row in clusters if row.attempt == number}
             cost = math.fsum(row.cost for row in own.values())
-            attempt.converged = cost >= attempt.cost * (1 - TOLERANCE)
-            attempt.centres, attempt.cost = attempt.means, cost
+            attempt.centres, attempt.cost, attempt.gain = attempt.means, cost, attempt.cost - cost
             attempt.means = [own[n].mean if n in own else attempt.centres[n] for n in range(k)]
+        best_cost = min(attempt.cost for attempt in attempts)
+        moving = [attempt for attempt in moving if attempt.is_worth_continuing(best_cost)]
+        if not moving:
+            break
+    # Attempts that found the same clusters differ only by rounding error; the first one wins.
     return min(attempts, key=lambda attempt: float(f"{attempt.cost:.9e}"))
 
 
@@ -111,7 +119,7 @@ def _seed(profiles: DataFrame, k: int, restarts: int) -> list[Centres]:
     for n_drawn in range(k):
         candidates, weight = _per_attempt(profiles, seeds), F.lit(1.0)
         if n_drawn:
-            candidates, weight = _assign(candidates, n_drawn), F.col("cost")
+            candidates, weight = _assign(candidates), F.col("cost")
         uniform = (F.pmod(F.xxhash64("meter_id", "attempt", F.lit(n_drawn)), 2**52) + 0.5) / 2**52
         priority = F.struct(weight / -F.log(uniform), "meter_id")
         drawn = dict(candidates.groupBy("attempt").agg(F.max_by("profile", priority)).collect())
@@ -121,22 +129,22 @@ def _seed(profiles: DataFrame, k: int, restarts: int) -> list[Centres]:
 
 
 def _per_attempt(profiles: DataFrame, centres: list[Centres]) -> DataFrame:
-    return profiles.select("*", F.posexplode(_nested_literal(centres, 3)).alias("attempt", "centres"))
+    attempts = F.posexplode(_nested_literal(centres, 3)).alias("attempt", "centres")
+    return profiles.select("*", attempts)
 
 
-def _assign(rows: DataFrame, k: int) -> DataFrame:
-    """Add the ``nearest`` of the row's ``k`` centres, and the squared distance as ``cost``."""
-    costs = F.array(*[_squared_distance(f"centres[{n}]") for n in range(k)])
-    return (
-        rows.withColumn("costs", costs)
-        .withColumn("cost", F.array_min("costs"))
-        .withColumn("nearest", F.array_position("costs", F.col("cost")).cast("int") - 1)
+def _assign(rows: DataFrame) -> DataFrame:
+    """Add which of the row's ``centres`` is ``nearest``, and its squared distance as ``cost``."""
+    options = F.transform(
+        "centres",
+        lambda centre, n: F.struct(_squared_distance(centre).alias("cost"), n.alias("nearest")),
     )
+    return rows.withColumn("choice", F.array_min(options)).select("*", "choice.*")
 
 
-def _squared_distance(centre: str) -> Column:
-    """Spelled out hour by hour, because Spark generates code for that but not for ``zip_with``."""
-    return F.expr(" + ".join(f"pow(profile[{hour}] - {centre}[{hour}], 2)" for hour in HOURS))
+def _squared_distance(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda own, other: (own - other) ** 2)
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
 
 def _nested_literal(numbers: list, depth: int) -> Column:

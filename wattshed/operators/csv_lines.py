@@ -33,7 +33,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     others = F.substring_index(line, ",", -n_others)
     first = F.substr(line, F.lit(1), F.length(line) - F.length(others) - 1)
-    fields = F.when(line.rlike(_LINE_PATTERN), F.split(F.replace(others, F.lit('"')), ","))
+    well_formed = F.is_valid_utf8(line) & line.rlike(_LINE_PATTERN)
+    fields = F.when(well_formed, F.split(F.replace(others, F.lit('"')), ","))
 
     columns = {"meter_id": _unquote(F.col("first"))}
     for position, field in enumerate(NEW_READING.fields[1:]):

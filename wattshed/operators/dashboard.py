@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wattshed import clock
 from wattshed.clock import DAY, QUARTER_HOUR
-from wattshed.functions.time import time_bucket
+from wattshed.functions.meters import region
+from wattshed.functions.time import time_bucket, utc_month
 from wattshed.operators.energy import energy_by_region_and_month
-from wattshed.operators.filters import during, for_meter, union_labelled
+from wattshed.operators.filters import during, for_meter, union_all, union_labelled
 from wattshed.operators.footprint import storage_stats
 from wattshed.operators.power import mean_power_by, power_points
 from wattshed.operators.timings import mean_times
@@ -74,27 +75,38 @@ def dashboard_series(
 ) -> DataFrame:
     """All six panels as ``panel, series, time, value``. The clock is read once for all."""
     start, end = time_range(start, end)
+    series = meter_or_fleet_series(readings, start, end, meter_id)
+    chunk_count = F.col("chunk_count").cast("double")
     panels = {
-        "meter_series": _points(
-            meter_or_fleet_series(readings, start, end, meter_id),
-            series="meter_id",
-            time="time",
-            value="value",
+        "meter_series": series.select(F.col("meter_id").alias("series"), "time", "value"),
+        "storage": storage_stats(catalog, files).select(
+            F.col("table_name").alias("series"), chunk_count.alias("value")
         ),
-        "daily_energy": daily_energy_range(readings, start, end),
-        "daily_power": daily_power_range(readings, start, end),
-        "region_energy": _points(
-            region_energy_range(readings, start, end),
-            series="region",
-            time="month",
-            value="total_energy",
-        ),
-        "storage": _points(storage_stats(catalog, files), series="table_name", value="chunk_count"),
-        "timings": _points(mean_times(timings, "query_id"), series="query_id", value="avg_ms"),
+        "timings": mean_times(timings, "query_id").toDF("series", "value"),
     }
-    return union_labelled("panel", panels)
-
-
-def _points(panel: DataFrame, value: str, **labels: str) -> DataFrame:
-    renamed = [F.col(column).alias(role) for role, column in labels.items()]
-    return panel.select(*renamed, F.col(value).cast("double").alias("value"))
+    return union_all([union_labelled("panel", panels), _fleet_panels(during(readings, start, end))])
+
+
+def _fleet_panels(readings: DataFrame) -> DataFrame:
+    """The three panels that sum over all meters, from one scan of the readings."""
+    days = readings.groupBy(region(), time_bucket(DAY, "ts").alias("day")).agg(
+        F.sum("energy").alias("energy"),
+        F.sum("power").alias("power"),
+        F.count("power").alias("n_power"),
+    )
+    points = {
+        "daily_energy": (F.lit(None), F.col("day")),
+        "daily_power": (F.lit(None), F.col("day")),
+        "region_energy": (F.col("region"), utc_month("day")),
+    }
+    counts_towards = [
+        F.struct(F.lit(panel).alias("panel"), series.alias("series"), time.alias("time"))
+        for panel, (series, time) in points.items()
+    ]
+    mean_power = F.try_divide(F.sum("power"), F.sum("n_power"))
+    value = F.when(F.col("panel") == "daily_power", mean_power).otherwise(F.sum("energy"))
+    return (
+        days.select("*", F.inline(F.array(*counts_towards)))
+        .groupBy("panel", "series", "time")
+        .agg(value.alias("value"))
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattshed.clock import QUARTER_HOUR
 from wattshed.functions.text import decode_utf8, parse_date_time, parse_number
 from wattshed.functions.time import time_bucket
-from wattshed.functions.variant import filled_member_text, json_type, member_text
+from wattshed.functions.variant import json_type, member_text, unless_empty
 from wattshed.schemas import MEASURES, NEW_READING, REJECTED_MESSAGE, WIRE_NAMES
 
 METER_TOPIC = "energy/meters"
@@ -46,16 +46,17 @@ def normalize_fields(parsed: DataFrame) -> DataFrame:
     An empty ``timestamp`` gives way to ``time``, but ``time`` is taken as it stands.
     """
     document = F.col("document")
-    measures = {
-        f"{name}_text": member_text(document, WIRE_NAMES.get(name, name)) for name in MEASURES
-    }
-    return _add_once(
-        parsed,
-        meter_id=F.coalesce(*[filled_member_text(document, name) for name in METER_MEMBERS]),
-        ts_text=F.coalesce(
-            filled_member_text(document, "timestamp"), member_text(document, "time")
-        ),
-        **measures,
+    members = [*METER_MEMBERS, "timestamp", "time", *MEASURES]
+    texts = {f"{name}_text": member_text(document, WIRE_NAMES.get(name, name)) for name in members}
+
+    def filled(name: str) -> Column:
+        return unless_empty(F.col(f"{name}_text"), document, name)
+
+    return _add_once(parsed, **texts).withColumns(
+        {
+            "meter_id": F.coalesce(*map(filled, METER_MEMBERS)),
+            "ts_text": F.coalesce(filled("timestamp"), "time_text"),
+        }
     )
 
 

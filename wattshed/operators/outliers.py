@@ -19,7 +19,7 @@ SLACK = 1e-9
 
 # A group above this size is clipped by aggregates instead of in one task. Only the largest are,
 # which bounds what is broadcast; any other holds under 1 / MAX_LARGE_GROUPS of the readings.
-LARGE_GROUP_ROWS = 50_000
+LARGE_GROUP_ROWS = 250_000
 MAX_LARGE_GROUPS = 20_000
 
 
@@ -31,54 +31,69 @@ def power_outliers(
 ) -> DataFrame:
     """The readings that sigma clipping removes, each with the pass that found it."""
     rows = readings.where(F.col("power").isNotNull()).select(
-        "id",
-        "meter_id",
-        "ts",
-        "power",
-        utc_hour("ts").alias("hour_of_day"),
-        F.lit(None).cast("int").alias("found_in_round"),
+        "id", "meter_id", "ts", "power", utc_hour("ts").alias("hour_of_day")
     )
     sizes = rows.groupBy(*GROUP).count().where(F.col("count") > large_group_rows)
     large = materialize(sizes.orderBy(F.desc("count")).limit(MAX_LARGE_GROUPS).select(*GROUP))
-
     if large.isEmpty():
-        clipped = _clip_in_windows(rows, max_passes, sigmas)
-    else:
-        in_small, in_large = (
-            rows.join(F.broadcast(large), GROUP, how) for how in ("left_anti", "left_semi")
-        )
-        clipped = _clip_in_windows(in_small, max_passes, sigmas).unionByName(
-            _clip_by_aggregates(materialize(in_large), max_passes, sigmas)
-        )
-    found = clipped.where(F.col("found_in_round").isNotNull())
-    return found.select("id", "meter_id", "ts", "power", "found_in_round")
+        return _clip_in_windows(rows, max_passes, sigmas)
+
+    in_small = rows.join(F.broadcast(large), GROUP, "left_anti")
+    in_large = materialize(rows.join(F.broadcast(large), GROUP, "left_semi"))
+    return _clip_in_windows(in_small, max_passes, sigmas).unionByName(
+        _clip_by_aggregates(in_large, large, max_passes, sigmas)
+    )
 
 
 def _clip_in_windows(rows: DataFrame, max_passes: int, sigmas: float) -> DataFrame:
     """For ordinary groups: all passes follow a single shuffle and sort."""
     group = Window.partitionBy(*GROUP)
+    found = F.col("found_in_round")
+    rows = rows.withColumn("found_in_round", F.lit(None).cast("int"))
     for number in range(1, max_passes + 1):
-        rows = rows.withColumns({name: stat.over(group) for name, stat in _spread().items()})
-        # A group that loses nothing now never will, so its readings leave the plan.
-        rows = rows.where(_has_outlier(sigmas) | F.col("found_in_round").isNotNull())
-        rows = _mark(rows, number, sigmas)
-    return rows
+        spread = {name: statistic.over(group) for name, statistic in _spread(found).items()}
+        too_far = _outside("power", "mean", _reach(sigmas))
+        rows = (
+            rows.withColumns(spread)
+            # A group that loses nothing now never will, so its other readings leave the plan.
+            .where(_loses_a_reading(sigmas) | found.isNotNull())
+            .withColumn("found_in_round", F.coalesce(found, F.when(too_far, number)))
+        )
+    return _outliers(rows, found)
 
 
-def _clip_by_aggregates(rows: DataFrame, max_passes: int, sigmas: float) -> DataFrame:
-    """For the few large groups: each pass scans their readings and shuffles only statistics."""
+def _clip_by_aggregates(
+    rows: DataFrame, groups: DataFrame, max_passes: int, sigmas: float
+) -> DataFrame:
+    """For the few large ``groups``: each pass scans their readings and shuffles only statistics.
+
+    A pass adds its mean and reach to ``groups``, which keeps one row per group.
+    """
+    found = F.lit(None).cast("int")
     for number in range(1, max_passes + 1):
-        spread = rows.groupBy(*GROUP).agg(*[stat.alias(name) for name, stat in _spread().items()])
-        losing = materialize(spread.where(_has_outlier(sigmas)))
-        if losing.isEmpty():
+        mean, reach = f"mean_{number}", f"reach_{number}"
+        spread = [statistic.alias(name) for name, statistic in _spread(found).items()]
+        limits = materialize(
+            rows.join(F.broadcast(groups), GROUP)
+            .groupBy(*groups.columns)
+            .agg(*spread)
+            .select(
+                *groups.columns,
+                F.col("mean").alias(mean),
+                _reach(sigmas).alias(reach),
+                _loses_a_reading(sigmas).alias("loses"),
+            )
+        )
+        groups = limits.drop("loses")
+        found = F.coalesce(found, F.when(_outside("power", mean, F.col(reach)), number))
+        if limits.where("loses").isEmpty():
             break
-        rows = _mark(rows.join(F.broadcast(losing), GROUP, "left"), number, sigmas)
-    return rows
+    return _outliers(rows.join(F.broadcast(groups), GROUP), found)
 
 
-def _spread() -> dict[str, Column]:
-    """Statistics of the readings that no earlier pass removed."""
-    power = F.when(F.col("found_in_round").isNull(), F.col("power"))
+def _spread(found: Column) -> dict[str, Column]:
+    """Statistics of the readings that no earlier pass has ``found``."""
+    power = F.when(found.isNull(), F.col("power"))
     return {
         "mean": F.avg(power),
         "deviation": F.stddev_samp(power),
@@ -87,15 +102,19 @@ def _spread() -> dict[str, Column]:
     }
 
 
-def _too_far(power: str, sigmas: float) -> Column:
-    distance = F.abs(F.col(power) - F.col("mean"))
-    return (F.col("lowest") < F.col("highest")) & (distance > sigmas * F.col("deviation") + SLACK)
+def _reach(sigmas: float) -> Column:
+    """How far from the mean a reading may lie; null, for no limit, if all readings are equal."""
+    return F.when(F.col("lowest") < F.col("highest"), sigmas * F.col("deviation") + SLACK)
+
+
+def _outside(power: str, mean: str, reach: Column) -> Column:
+    return F.abs(F.col(power) - F.col(mean)) > reach
 
 
-def _has_outlier(sigmas: float) -> Column:
-    return _too_far("lowest", sigmas) | _too_far("highest", sigmas)
+def _loses_a_reading(sigmas: float) -> Column:
+    return _outside("lowest", "mean", _reach(sigmas)) | _outside("highest", "mean", _reach(sigmas))
 
 
-def _mark(rows: DataFrame, number: int, sigmas: float) -> DataFrame:
-    found = F.coalesce("found_in_round", F.when(_too_far("power", sigmas), number))
-    return rows.withColumn("found_in_round", found).drop(*_spread())
+def _outliers(rows: DataFrame, found: Column) -> DataFrame:
+    columns = ["id", "meter_id", "ts", "power", found.alias("found_in_round")]
+    return rows.where(found.isNotNull()).select(*columns)

@@ -35,6 +35,7 @@ def voltage_excursions(
     measured = readings.where(voltage.isNotNull()).select("meter_id", "ts", "id", "voltage")
     out_of_band = measured.where((voltage < lowest) | (voltage > highest))
 
+    # Range bounds are fixed when the shuffle is planned, so a retried task gets the same block.
     single_readings = (
         _near(measured, out_of_band, max_silence)
         .repartitionByRange("meter_id", "ts", "id")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.operators import dashboard
-from wattshed.plans.footprint import STORAGE_STATS_SQL, current_files
+from wattshed.plans.footprint import STORAGE_STATS_SQL
 from wattshed.plans.snapshot import AS_OF_SQL, DASHBOARD_METER, DASHBOARD_RANGE
-from wattshed.sources.dataset import read_readings, read_table
+from wattshed.sources.dataset import read_current_files, read_readings, read_table
 
 _IN_RANGE_SQL = f"""
     (FROM meter_readings WHERE ts BETWEEN {AS_OF_SQL} - INTERVAL 30 DAY AND {AS_OF_SQL})
@@ -88,7 +88,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.dashboard_series(
         read_readings(spark, data_dir),
         read_table(spark, data_dir, "table_catalog"),
-        current_files(spark, data_dir),
+        read_current_files(spark, data_dir),
         read_table(spark, data_dir, "query_timings"),
         *DASHBOARD_RANGE,
         DASHBOARD_METER,

@@ -42,3 +42,8 @@ def load_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's hourly power today as forecast from the days before, beside the outcome."""
     return forecast.load_forecast(read_readings(spark, data_dir), AS_OF)
+
+
+def load_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean absolute error of today's forecast, beside that of each meter's plain mean."""
+    return forecast.forecast_errors(load_forecast(spark, data_dir))

@@ -3,16 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattshed.operators import footprint
-from wattshed.sources.dataset import read_table
-
-
-def current_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing taken after compression, which is how the tables stand now."""
-    return read_table(spark, data_dir, "chunk_files").where(F.col("phase") == "after")
-
+from wattshed.sources.dataset import read_current_files, read_table
 
 _CATALOGUED_FILES_SQL = """
     table_catalog LEFT JOIN (FROM chunk_files WHERE phase = 'after') USING (table_name)
@@ -37,7 +30,7 @@ STORAGE_STATS_SQL = f"""
 def storage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalogued table's readable size and number of chunks."""
     catalog = read_table(spark, data_dir, "table_catalog")
-    return footprint.storage_stats(catalog, current_files(spark, data_dir))
+    return footprint.storage_stats(catalog, read_current_files(spark, data_dir))
 
 
 STORAGE_BYTES_SQL = f"""
@@ -51,7 +44,7 @@ STORAGE_BYTES_SQL = f"""
 def storage_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalogued table's total bytes and data-only bytes."""
     catalog = read_table(spark, data_dir, "table_catalog")
-    return footprint.storage_bytes(catalog, current_files(spark, data_dir))
+    return footprint.storage_bytes(catalog, read_current_files(spark, data_dir))
 
 
 COMPRESSION_RATIO_SQL = """

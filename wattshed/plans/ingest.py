@@ -71,6 +71,15 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("message_id", *NEW_READING.names)
 
 
+ACCEPTED_MESSAGES_SQL = INGEST_STREAM_SQL
+
+
+def accepted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of ingestion: the readings that the messages would become, storing nothing."""
+    on_topic = messages.filter_topic(read_table(spark, data_dir, "meter_messages"))
+    return messages.accepted_readings(messages.validate_messages(on_topic))
+
+
 INGEST_REJECTS_SQL = f"""
     SELECT message_id, topic, payload, received_at, reason
     FROM ({VALIDATED_MESSAGES_SQL})
@@ -130,7 +139,8 @@ PARSED_LINES_SQL = f"""
         FROM history_lines
     ), unquoted AS (
         SELECT *,
-               [if(f LIKE '"%', replace(f[2:-2], '""', '"'), nullif(f, '')) FOR f IN fields] AS texts,
+               [if(f LIKE '"%', replace(f[2:-2], '""', '"'), nullif(f, ''))
+                FOR f IN fields] AS texts,
                texts[1] AS meter_id, texts[2] AS time_text, texts[3:7] AS measures
         FROM split
     )

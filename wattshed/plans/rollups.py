@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wattshed.clock import DAY, HOUR, MINUTE, QUARTER_HOUR, floor_time
 from wattshed.jobs import refresh
 from wattshed.operators import lateness, rollups
-from wattshed.operators.filters import union_labelled
 from wattshed.plans.snapshot import (
     AS_OF,
     AS_OF_SQL,
@@ -215,7 +214,8 @@ ROLLUP_WITH_RAW_TAIL_SQL = f"""
 def rollup_with_raw_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly figures from the stored rollup, completed from raw readings where it ends."""
     home = work_folder(spark, "raw-tail")
-    raw, hourly = stored_readings(spark, data_dir, home), RollupTable(spark, home / "hourly", HOURLY)
+    raw = stored_readings(spark, data_dir, home)
+    hourly = RollupTable(spark, home / "hourly", HOURLY)
     refresh.build_until_run(raw, hourly, AS_OF)
     raw.append(read_late_readings(spark, data_dir), LATE_LOAD)
     return refresh.current_figures(raw, hourly)

@@ -32,7 +32,9 @@ LATE_LOAD = Step("late-readings")
 AS_OF_SQL = f"TIMESTAMPTZ '{AS_OF.isoformat(' ')}'"
 
 
-def stored_readings(spark: SparkSession, data_dir: str, home: Location | None = None) -> ReadingsTable:
+def stored_readings(
+    spark: SparkSession, data_dir: str, home: Location | None = None
+) -> ReadingsTable:
     """A new table that holds the dataset's readings in one-day chunks."""
     home = home or work_folder(spark, "readings")
     return write_chunked(spark, table_path(data_dir, "meter_readings"), home / "readings")

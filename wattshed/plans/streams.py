@@ -111,7 +111,8 @@ def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_ONLINE_SPELLS_SQL = """
     WITH marked AS (
-        SELECT *, ts > lag(ts) OVER (PARTITION BY meter_id ORDER BY ts) + INTERVAL 15 MINUTE AS opens
+        SELECT *,
+               ts > lag(ts) OVER (PARTITION BY meter_id ORDER BY ts) + INTERVAL 15 MINUTE AS opens
         FROM meter_readings
     ), numbered AS (
         SELECT *, count(*) FILTER (opens) OVER (PARTITION BY meter_id ORDER BY ts) AS spell

@@ -71,6 +71,13 @@ def scan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("layout", scans)
 
 
+# New ids are unique but otherwise arbitrary, so they are null here.
+STORED_AND_APPENDED_SQL = """
+    SELECT *, false AS appended FROM meter_readings
+    UNION ALL BY NAME SELECT * EXCLUDE (received_at), true AS appended FROM late_readings
+"""
+
+
 def append_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after the late readings were appended, and that load was retried."""
     table, late = stored_readings(spark, data_dir), read_late_readings(spark, data_dir)
@@ -92,6 +99,11 @@ def list_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("layout", chunks).orderBy("range_start", "layout")
 
 
+def layout_storage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable size, chunks and bytes of the readings in each layout, from the real files."""
+    return chunking.storage_report(spark, stored_layouts(spark, data_dir))
+
+
 CHUNK_EXPERIMENT_SQL = f"""
     SELECT table_name, chunk_interval, coalesce(sum(n_rows), 0)::BIGINT AS n_rows,
            count(range_start) AS n_chunks, {AS_OF_SQL} AS run_at

@@ -10,7 +10,13 @@ from wattshed.operators import timings
 from wattshed.operators.filters import union_labelled
 from wattshed.plans.energy import MONTHLY_ENERGY_PER_METER_SQL
 from wattshed.plans.power import HOURLY_POWER_TODAY_SQL, PEAK_PERIODS_SQL, POWER_SUMMARY_SQL
-from wattshed.plans.snapshot import AS_OF, BENCHMARK_METER, stored_layouts, stored_system
+from wattshed.plans.snapshot import (
+    AS_OF,
+    BENCHMARK_METER,
+    stored_layouts,
+    stored_readings,
+    stored_system,
+)
 from wattshed.sources.csv_files import read_timing_logs, write_timing_log
 from wattshed.sources.dataset import read_table
 from wattshed.sources.readings import LAYOUTS
@@ -45,10 +51,17 @@ def layout_latency_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_latency_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timing log of three runs of one meter's queries, on raw readings and on the rollups."""
     workload = benchmark.rollup_workload(*stored_system(spark, data_dir), BENCHMARK_METER, AS_OF)
-    log = benchmark.time_workload(spark, workload, work_folder(spark, "benchmark"))
+    log = benchmark.time_workload(workload, work_folder(spark, "benchmark"))
     return read_timing_logs(spark, {"1-day": log})
 
 
+def compression_latency_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many percent compaction changes the measured run times on the one-day layout."""
+    home = work_folder(spark, "benchmark")
+    layouts = {"1-day": stored_readings(spark, data_dir, home)}
+    return timings.timing_change(benchmark.time_compaction(layouts, home / "logs", AS_OF))
+
+
 TIMING_STATS_SQL = """
     SELECT query_id, avg(execution_ms) AS avg_ms, min(execution_ms) AS min_ms,
            max(execution_ms) AS max_ms, median(execution_ms) AS median_ms

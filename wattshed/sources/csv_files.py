@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -56,8 +57,8 @@ def read_exported_readings(spark: SparkSession, folder: str | Location) -> DataF
     return read_csv(spark, folder, NEW_READING, lineSep="\n").fillna({"meter_id": ""})
 
 
-def write_timing_log(runs: DataFrame, folder: str | Location) -> None:
-    write_csv(runs.select(*TIMED_RUN.names).withColumnsRenamed(WIRE_NAMES), folder)
+def write_timing_log(runs: DataFrame, folder: str | Location, single_file: bool = False) -> None:
+    write_csv(runs.select(*TIMED_RUN.names).withColumnsRenamed(WIRE_NAMES), folder, single_file)
 
 
 def read_timing_logs(spark: SparkSession, logs: Mapping[str, str | Location]) -> DataFrame:
@@ -67,4 +68,4 @@ def read_timing_logs(spark: SparkSession, logs: Mapping[str, str | Location]) ->
 
 
 def _belongs_to_export(name: str) -> bool:
-    return name in ("_SUCCESS", "_temporary") or (name.startswith("part-") and name.endswith(".csv"))
+    return name in ("_SUCCESS", "_temporary") or fnmatch(name, "part-*.csv")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattshed import schemas
 from wattshed.sources.storage import Location
@@ -38,3 +39,8 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "late_readings")
+
+
+def read_current_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file listing taken after compression, which is how the archives stand now."""
+    return read_table(spark, data_dir, "chunk_files").where(F.col("phase") == "after")

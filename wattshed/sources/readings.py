@@ -21,6 +21,11 @@ LAYOUTS = {"1-day": DAY, "3-hour": timedelta(hours=3), "1-week": WEEK}
 # Each meter's rows together, newest first: Parquet statistics then serve as an index on both.
 BY_METER = ("meter_id", "-ts", "id")
 
+# How compaction leaves a cold chunk. No other file has this codec, so the name of a file tells.
+COMPACTED = FileLayout(("-ts", "id"), "zstd")
+
+_INCOMPLETE = "every reading needs an id, a meter_id and a ts"
+
 
 class ReadingsTable(ChunkedTable):
     """Readings in time chunks. Rows are only ever added; a repeated reading is stored again."""
@@ -32,6 +37,8 @@ class ReadingsTable(ChunkedTable):
         interval: timedelta = DAY,
         codec: str = "snappy",
     ):
+        if codec == COMPACTED.codec:
+            raise ValueError(f"the {codec} codec is kept for compacted chunks")
         layout = FileLayout(BY_METER, codec)
         super().__init__(spark, path, STORED_READING, "ts", interval, layout, {"codec": codec})
 
@@ -52,12 +59,12 @@ class ReadingsTable(ChunkedTable):
 
     def overwrite(self, rows: DataFrame, steps: Iterable[Step] = ()) -> Self:
         """Replace the table with readings that have their ids; bad input leaves it as it was."""
-        if not rows.where(_lacks_key()).isEmpty():
-            raise ValueError("every reading needs an id, a meter_id and a ts")
+        if not rows.where(F.col("id").isNull() | ~_is_placed()).isEmpty():
+            raise ValueError(_INCOMPLETE)
         return super().overwrite(_with_provenance(rows), steps)
 
     def retire_chunks(self, chunks: Iterable[int], horizon: datetime, archive: Location) -> None:
-        """Take ``chunks``, which end by ``horizon``, out of the table and keep them in ``archive``."""
+        """Move ``chunks``, which end by ``horizon``, out of the table and into ``archive``."""
         state = self.recover()
         horizon = max(horizon, self.history_start() or horizon)
         self._save_state(state | {"history_start": horizon.isoformat()})
@@ -80,17 +87,16 @@ class ReadingsTable(ChunkedTable):
         they stay unique when a task is retried and need neither a global sort nor a second pass.
         """
         last_id = self._last_id()
-        unnumbered = _with_provenance(rows.withColumn("load_id", F.lit(step.writer)))
-        unnumbered = unnumbered.withColumn("id", F.lit(None).cast("long"))
-        numbered = self._balanced(unnumbered.select(*self.schema.names)).withColumn(
-            "id", F.try_add(F.monotonically_increasing_id() + 1, F.lit(last_id))
-        )
-        self._write(numbered, staged, self.layout, "static")
+        added = {"id": F.lit(None).cast("long"), "load_id": F.lit(step.writer)}
+        unnumbered = _with_provenance(rows.withColumns(added)).select(*self.schema.names)
+        # A row that cannot be stored gets no id, so checking the staged files reads one column.
+        new_id = F.when(_is_placed(), F.monotonically_increasing_id() + (last_id + 1))
+        self._write(self._balanced(unnumbered).withColumn("id", new_id), staged, self.layout)
 
         written = self.spark.read.schema(self.schema).parquet(str(staged))
-        highest, n_keyless = written.agg(F.max("id"), F.count_if(_lacks_key())).first()
-        if n_keyless:
-            raise ValueError("every reading needs an id, a meter_id and a ts")
+        highest, n_refused = written.agg(F.max("id"), F.count_if(F.col("id").isNull())).first()
+        if n_refused:
+            raise ValueError(_INCOMPLETE)
         return {"last_id": last_id if highest is None else highest}
 
     def _last_id(self) -> int:
@@ -104,8 +110,8 @@ def quarantine_table(spark: SparkSession, path: str | Location) -> ChunkedTable:
     return ChunkedTable(spark, path, REJECTED_MESSAGE, "received_at", DAY, layout).create()
 
 
-def _lacks_key() -> Column:
-    return F.col("id").isNull() | F.col("meter_id").isNull() | F.col("ts").isNull()
+def _is_placed() -> Column:
+    return F.col("meter_id").isNotNull() & F.col("ts").isNotNull()
 
 
 def _with_provenance(rows: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import SparkSession
 
-from wattshed.clock import DAY, HOUR, WEEK
+from wattshed.clock import DAY, HOUR, WEEK, parse_duration
 from wattshed.policies import POLICIES, RefreshPolicy
 from wattshed.schemas import BUCKET_TOTALS
 from wattshed.sources.storage import Location
@@ -15,11 +16,20 @@ from wattshed.sources.tables import ChunkedTable, FileLayout, stored_settings
 
 
 class RollupTable(ChunkedTable):
-    """A rollup of one width. Its refresh policy is recorded with it."""
-
-    def __init__(self, spark: SparkSession, path: str | Location, policy: RefreshPolicy):
-        # A chunk is the unit that an upsert rewrites, so the finer rollups get shorter ones.
-        interval = DAY if policy.width < HOUR else WEEK
+    """A rollup of one width. Its refresh policy is recorded with it.
+
+    A chunk is the unit that an upsert rewrites. By default it is a day for buckets under an hour
+    and a week for others; a large fleet that is refreshed often does well with a shorter one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | Location,
+        policy: RefreshPolicy,
+        interval: timedelta | None = None,
+    ):
+        interval = interval or (DAY if policy.width < HOUR else WEEK)
         layout = FileLayout(("meter_id", "bucket"))
         settings = {"refresh_policy": policy.to_settings()}
         super().__init__(spark, path, BUCKET_TOTALS, "bucket", interval, layout, settings)
@@ -31,14 +41,23 @@ class RollupTable(ChunkedTable):
         settings = stored_settings(spark, path)
         if "refresh_policy" not in settings:
             raise ValueError(f"the table at {path} is not a rollup")
-        return cls(spark, path, RefreshPolicy.from_settings(settings["refresh_policy"]))
+        policy = RefreshPolicy.from_settings(settings["refresh_policy"])
+        return cls(spark, path, policy, parse_duration(settings["chunk_interval"]))
 
 
 def rollup_tables(
     spark: SparkSession, folder: str | Location, policies: Iterable[RefreshPolicy] = POLICIES
 ) -> list[RollupTable]:
-    """The rollups kept in ``folder``, as ``15_minutes``, ``1_hour`` and ``1_day``."""
-    parent = Location(spark, folder)
-    return [
-        RollupTable(spark, parent / policy.label.replace(" ", "_"), policy) for policy in policies
-    ]
+    """The rollups kept in ``folder`` as ``15_minutes``, ``1_hour`` and ``1_day``.
+
+    One that exists comes with the policy recorded for it; the others are yet to be built.
+    """
+
+    def find(policy: RefreshPolicy) -> RollupTable:
+        path = Location(spark, folder) / policy.label.replace(" ", "_")
+        try:
+            return RollupTable.open(spark, path)
+        except FileNotFoundError:
+            return RollupTable(spark, path, policy)
+
+    return [find(policy) for policy in policies]

@@ -121,7 +121,7 @@ class PartitionedTable:
         self._stored_state()
         state = self._blank_state() | {"steps": dict(steps)}
         self._save_state(state | {"complete": False})
-        self._write(self._clustered(rows, self.layout), self.data, self.layout, "static")
+        self._write(self._clustered(rows, self.layout), self.data, self.layout)
         self._save_state(state)
         return self
 
@@ -233,7 +233,7 @@ class PartitionedTable:
         layout = FileLayout(**change["layout"])
         rows = self.spark.read.schema(self.schema).parquet(str(self.location / change["replace"]))
         if change["filled"]:
-            self._write(self._clustered(rows, layout), self.data, layout, "dynamic")
+            self._write(self._clustered(rows, layout), self.data, layout, overwrite="dynamic")
         # A dynamic overwrite passes over partitions that receive no row.
         for partition in change["emptied"]:
             rows.limit(0).write.parquet(
@@ -242,7 +242,7 @@ class PartitionedTable:
 
     def _stage_load(self, rows: DataFrame, staged: Location, step: Step) -> dict:
         """Write a load's files and return what else to note in the table's state."""
-        self._write(self._balanced(rows.select(*self.schema.names)), staged, self.layout, "static")
+        self._write(self._balanced(rows.select(*self.schema.names)), staged, self.layout)
         return {}
 
     def _clustered(self, rows: DataFrame, layout: FileLayout) -> DataFrame:
@@ -262,10 +262,12 @@ class PartitionedTable:
             .sortWithinPartitions(self.partition_name, *self.layout.order())
         )
 
-    def _write(self, rows: DataFrame, folder: Location, layout: FileLayout, scope: str) -> None:
+    def _write(
+        self, rows: DataFrame, folder: Location, layout: FileLayout, overwrite: str = "static"
+    ) -> None:
         (
             rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", scope)
+            .option("partitionOverwriteMode", overwrite)
             .option("compression", layout.codec)
             .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
             .partitionBy(self.partition_name)

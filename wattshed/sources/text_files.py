@@ -17,16 +17,16 @@ _BLOCK = ["file_name", "part", "block"]
 _FILE_NAMES = struct(file=STRING, file_name=STRING)
 
 
-def read_lines(spark: SparkSession, path: str | Location) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | Location, **options: str) -> DataFrame:
     """The placed lines of a file, or of all files below a folder, named by their paths.
 
     ``file_version`` changes when a file is replaced by another of the same name.
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"there is nothing to read at {path}")
-    text = spark.read.schema(struct(line=STRING)).option("recursiveFileLookup", True).text(str(path))
+    reader = spark.read.schema(struct(line=STRING)).options(recursiveFileLookup=True, **options)
     modified = F.unix_millis("_metadata.file_modification_time")
-    return text.select(
+    return reader.text(str(path)).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.concat_ws("@", "_metadata.file_size", modified).alias("file_version"),
         F.lit(0).alias("part"),
@@ -73,11 +73,12 @@ def unpack_archive(archive: DataFrame, folder: Location) -> None:
 
 def read_unpacked_lines(spark: SparkSession, folder: Location) -> DataFrame:
     """The placed lines of the files that :func:`unpack_archive` wrote, under their own names."""
+    # A part's path ends in file=<digest>/part-<number>-<suffix>.
     path = F.substring_index("file_name", "/file=", -1)
     part = F.split_part(path, F.lit("-"), F.lit(2)).cast("int")
     names = spark.read.schema(_FILE_NAMES).parquet(str(folder / "names"))
     return (
-        read_lines(spark, folder / "files")
+        read_lines(spark, folder / "files", lineSep="\n")
         .withColumns({"file": F.substring_index(path, "/", 1), "part": part})
         .withColumn("file_version", F.lit(str(folder)))
         .drop("file_name")

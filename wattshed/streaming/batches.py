@@ -14,6 +14,8 @@ from wattshed.session import configure
 from wattshed.sources.storage import Location, read_json, write_json
 from wattshed.sources.tables import Step
 
+SMALL_STATE_PARTITIONS = 4
+
 
 def start_stream(
     stream: DataFrame,
@@ -44,3 +46,24 @@ def start_stream(
     if every is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{every // SECOND} seconds").start()
+
+
+def start_small_aggregate(
+    aggregate: DataFrame,
+    write_batch: Callable[[DataFrame, Step], None],
+    checkpoint: str | Location,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Like :func:`start_stream`, for an aggregate with a few rows per day whatever its input.
+
+    Spark keeps a state store per shuffle partition and commits each of them in every batch. With
+    the thousands of partitions of a large cluster that would be most of the work, so the query
+    is started with a few. The input is still read and pre-aggregated by as many tasks as ever.
+    """
+    settings, key = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = settings.get(key)
+    settings.set(key, SMALL_STATE_PARTITIONS)
+    try:
+        return start_stream(aggregate, write_batch, checkpoint, every)
+    finally:
+        settings.set(key, usual)

@@ -24,7 +24,7 @@ from wattshed.operators.power import N_PEAKS, PEAK_LOOKBACK, peak_order
 from wattshed.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, struct
 from wattshed.sources.storage import Location
 from wattshed.sources.tables import ChunkedTable, FileLayout, PartitionedTable, Step
-from wattshed.streaming.batches import start_stream
+from wattshed.streaming.batches import start_small_aggregate
 
 POWER_SERIES = struct(period=TIMESTAMP, n_readings=BIGINT, avg_power=DOUBLE)
 PEAKS = struct(POWER_SERIES, peak_rank=INT)
@@ -38,7 +38,7 @@ def power_series_table(spark: SparkSession, path: str | Location) -> ChunkedTabl
 
 
 def peaks_table(spark: SparkSession, path: str | Location) -> ChunkedTable:
-    return ChunkedTable(spark, path, PEAKS, "period", WEEK, FileLayout(("peak_rank",))).create()
+    return ChunkedTable(spark, path, PEAKS, "period", WEEK, FileLayout(("peak_rank",)))
 
 
 def stream_peak_periods(
@@ -58,16 +58,16 @@ def stream_peak_periods(
         series.upsert(changed, ["period"], step)
         week = series.scan(clock.floor_time(now() - PEAK_LOOKBACK, QUARTER_HOUR))
         top = week.orderBy(*peak_order()).limit(N_PEAKS)
-        ranked = top.withColumn("peak_rank", F.row_number().over(Window.orderBy(*peak_order())))
-        peaks.recover()
-        peaks.replace_partitions(peaks.partitions() + series.partitions(), ranked, step)
+        # The window has no partitions, but it comes after the limit and so sees ten rows.
+        rank = F.row_number().over(Window.orderBy(*peak_order()))
+        peaks.overwrite(top.withColumn("peak_rank", rank))
 
     periods = (
         trailing(readings, now(), PEAK_LOOKBACK)
         .groupBy(time_bucket(QUARTER_HOUR, "ts").alias("period"))
         .agg(F.count("*").alias("n_readings"), F.avg("power").alias("avg_power"))
     )
-    return start_stream(periods, publish, checkpoint, every)
+    return start_small_aggregate(periods, publish, checkpoint, every)
 
 
 def region_energy_table(spark: SparkSession, path: str | Location) -> PartitionedTable:
@@ -100,4 +100,4 @@ def stream_region_energy(
     days = readings.groupBy(region(), utc_date("ts").alias("day")).agg(
         F.count("*").alias("n_readings"), total_energy()
     )
-    return start_stream(days, publish, checkpoint, every)
+    return start_small_aggregate(days, publish, checkpoint, every)

@@ -21,7 +21,7 @@ from wattshed.session import cached, run_together
 from wattshed.sources.readings import ReadingsTable
 from wattshed.sources.storage import Location
 from wattshed.sources.tables import ChunkedTable, FileLayout, Step
-from wattshed.streaming.batches import start_stream
+from wattshed.streaming.batches import start_small_aggregate, start_stream
 
 HEALTH = struct(
     period=TIMESTAMP,
@@ -73,4 +73,4 @@ def stream_ingest_health(
     def publish(changed: DataFrame, step: Step) -> None:
         table.upsert(changed, ["period"], step)
 
-    return start_stream(ingest_health(messages, topic), publish, checkpoint, every)
+    return start_small_aggregate(ingest_health(messages, topic), publish, checkpoint, every)

@@ -28,8 +28,8 @@ SPELL = struct(
 
 def latest_readings(readings: DataFrame) -> DataFrame:
     """Each meter's reading with the greatest time; among equal times, the last stored."""
-    newest = readings.groupBy("meter_id").agg(F.max(F.struct("ts", "id", *MEASURES)).alias("newest"))
-    return newest.select("meter_id", "newest.*").select(*READING.names)
+    newest = F.max(F.struct("ts", "id", *MEASURES)).alias("newest")
+    return readings.groupBy("meter_id").agg(newest).select("*", "newest.*").select(*READING.names)
 
 
 def flag_silent(latest: DataFrame, as_of: datetime, after: timedelta = SILENT_AFTER) -> DataFrame:
@@ -40,7 +40,8 @@ def flag_silent(latest: DataFrame, as_of: datetime, after: timedelta = SILENT_AF
 def latest_table(spark: SparkSession, path: str | Location) -> PartitionedTable:
     """One reading per meter, in shards by a hash of the meter id."""
     shard = F.pmod(F.xxhash64("meter_id"), LATEST_SHARDS)
-    return PartitionedTable(spark, path, READING, "shard", shard, FileLayout(("meter_id",))).create()
+    layout = FileLayout(("meter_id",))
+    return PartitionedTable(spark, path, READING, "shard", shard, layout).create()
 
 
 def stream_latest_readings(
