@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import inspect
 import pkgutil
 
 import pytest
@@ -17,9 +18,10 @@ from wattshed.plans import tables, timings
 def defined_in_sql(*module_names: str) -> list:
     cases = []
     for name in module_names or [module.name for module in pkgutil.iter_modules(plans.__path__)]:
-        members = vars(importlib.import_module(f"{plans.__name__}.{name}"))
-        for plan_name, plan in members.items():
-            if callable(plan) and (sql := members.get(f"{plan_name.upper()}_SQL")):
+        module = importlib.import_module(f"{plans.__name__}.{name}")
+        for plan_name, plan in inspect.getmembers(module, inspect.isfunction):
+            is_plan = plan.__module__ == module.__name__ and not plan_name.startswith("_")
+            if is_plan and (sql := getattr(module, f"{plan_name.upper()}_SQL", None)):
                 cases.append(pytest.param(plan, sql, id=plan_name))
     return cases
 

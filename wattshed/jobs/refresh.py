@@ -82,7 +82,8 @@ def build_until_run(raw: ReadingsTable, rollup: RollupTable, run_at: datetime) -
     """Replace a rollup by all buckets up to the end of the policy window of ``run_at``."""
     _, end = rollup.policy.window(run_at)
     totals = bucket_totals(raw.scan(None, end - MICROSECOND), rollup.policy.width)
-    rollup.overwrite(totals, [Step(POLICY_RUNS, epoch_micros(run_at))])
+    rollup.overwrite(totals)
+    rollup.record(Step(POLICY_RUNS, epoch_micros(run_at)))
 
 
 def refresh_window(raw: ReadingsTable, rollup: RollupTable, run_at: datetime) -> None:

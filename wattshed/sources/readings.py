@@ -24,8 +24,6 @@ BY_METER = ("meter_id", "-ts", "id")
 # How compaction leaves a cold chunk. No other file has this codec, so the name of a file tells.
 COMPACTED = FileLayout(("-ts", "id"), "zstd")
 
-_INCOMPLETE = "every reading needs an id, a meter_id and a ts"
-
 
 class ReadingsTable(ChunkedTable):
     """Readings in time chunks. Rows are only ever added; a repeated reading is stored again."""
@@ -57,11 +55,13 @@ class ReadingsTable(ChunkedTable):
         except FileNotFoundError:
             return cls(spark, path).create()
 
-    def overwrite(self, rows: DataFrame, steps: Iterable[Step] = ()) -> Self:
+    def overwrite(self, rows: DataFrame) -> Self:
         """Replace the table with readings that have their ids; bad input leaves it as it was."""
-        if not rows.where(F.col("id").isNull() | ~_is_placed()).isEmpty():
-            raise ValueError(_INCOMPLETE)
-        return super().overwrite(_with_provenance(rows), steps)
+        # As a filter, the test for nulls is answered from Parquet statistics.
+        unplaced = rows.where(~_is_placed()).select(F.lit(None).cast("long").alias("id"))
+        last_id = _highest_id(rows.select("id").unionByName(unplaced))
+        self._rebuild(_with_provenance(rows), {"last_id": last_id})
+        return self
 
     def retire_chunks(self, chunks: Iterable[int], horizon: datetime, archive: Location) -> None:
         """Move ``chunks``, which end by ``horizon``, out of the table and into ``archive``."""
@@ -86,7 +86,7 @@ class ReadingsTable(ChunkedTable):
         Ids are given out by the tasks that write the files, each from a range of its own, so
         they stay unique when a task is retried and need neither a global sort nor a second pass.
         """
-        last_id = self._last_id()
+        last_id = self._state().get("last_id", 0)
         added = {"id": F.lit(None).cast("long"), "load_id": F.lit(step.writer)}
         unnumbered = _with_provenance(rows.withColumns(added)).select(*self.schema.names)
         # A row that cannot be stored gets no id, so checking the staged files reads one column.
@@ -94,14 +94,7 @@ class ReadingsTable(ChunkedTable):
         self._write(self._balanced(unnumbered).withColumn("id", new_id), staged, self.layout)
 
         written = self.spark.read.schema(self.schema).parquet(str(staged))
-        highest, n_refused = written.agg(F.max("id"), F.count_if(F.col("id").isNull())).first()
-        if n_refused:
-            raise ValueError(_INCOMPLETE)
-        return {"last_id": last_id if highest is None else highest}
-
-    def _last_id(self) -> int:
-        noted = self._state().get("last_id")
-        return noted if noted is not None else self.read().agg(F.max("id")).first()[0] or 0
+        return {"last_id": max(last_id, _highest_id(written))}
 
 
 def quarantine_table(spark: SparkSession, path: str | Location) -> ChunkedTable:
@@ -114,6 +107,14 @@ def _is_placed() -> Column:
     return F.col("meter_id").isNotNull() & F.col("ts").isNotNull()
 
 
+def _highest_id(rows: DataFrame) -> int:
+    """The highest ``id``, or 0 if there are no rows. A null id marks a row that is refused."""
+    highest, n_refused = rows.agg(F.max("id"), F.count_if(F.col("id").isNull())).first()
+    if n_refused:
+        raise ValueError("every reading needs an id, a meter_id and a ts")
+    return highest or 0
+
+
 def _with_provenance(rows: DataFrame) -> DataFrame:
     """Add whichever provenance columns ``rows`` lack, as nulls."""
     present = set(rows.columns)

@@ -116,13 +116,9 @@ class PartitionedTable:
         self.recover()
         return self
 
-    def overwrite(self, rows: DataFrame, steps: Iterable[Step] = ()) -> Self:
-        """Replace the table with ``rows``, which already contain the effect of ``steps``."""
-        self._stored_state()
-        state = self._blank_state() | {"steps": dict(steps)}
-        self._save_state(state | {"complete": False})
-        self._write(self._clustered(rows, self.layout), self.data, self.layout)
-        self._save_state(state)
+    def overwrite(self, rows: DataFrame) -> Self:
+        """Replace the table, its settings and its memory of steps included, with ``rows``."""
+        self._rebuild(rows, {})
         return self
 
     def append(self, rows: DataFrame, step: Step) -> bool:
@@ -173,13 +169,13 @@ class PartitionedTable:
             if touched:
                 self.replace_partitions(touched, combine(self.read(touched), changes), step)
 
-    def upsert(self, rows: DataFrame, key: list[str], step: Step | None = None) -> None:
+    def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Insert ``rows``, replacing the stored rows that have the same ``key``."""
 
         def replace_by_key(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(new, key, "left_anti").unionByName(new)
 
-        self.merge(rows.select(*self.schema.names), replace_by_key, step)
+        self.merge(rows.select(*self.schema.names), replace_by_key)
 
     def record(self, step: Step) -> None:
         """Note that ``step`` is done, for work that is harmless to repeat."""
@@ -207,6 +203,14 @@ class PartitionedTable:
             state = self._publish(state)
         return state
 
+    def _rebuild(self, rows: DataFrame, notes: dict) -> None:
+        """Readers refuse the table until it is complete again, so none sees a part of it."""
+        self._stored_state()
+        state = self._blank_state() | notes
+        self._save_state(state | {"complete": False})
+        self._write(self._clustered(rows, self.layout), self.data, self.layout)
+        self._save_state(state)
+
     def _commit(self, change: dict, step: Step | None, notes: dict | None = None) -> None:
         state = self._state() | (notes or {}) | {"pending": change}
         if step is not None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable
 from datetime import timedelta
@@ -16,6 +17,8 @@ from wattshed.sources.tables import Step
 
 SMALL_STATE_PARTITIONS = 4
 
+_changing_settings = threading.Lock()
+
 
 def start_stream(
     stream: DataFrame,
@@ -50,20 +53,24 @@ def start_stream(
 
 def start_small_aggregate(
     aggregate: DataFrame,
-    write_batch: Callable[[DataFrame, Step], None],
+    publish: Callable[[DataFrame], None],
     checkpoint: str | Location,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Like :func:`start_stream`, for an aggregate with a few rows per day whatever its input.
+    """Start passing the changed rows of an aggregate with a few rows per day to ``publish``.
+
+    The rows hold running totals, so upserting a repeated batch changes nothing. It must not be
+    skipped, and so comes without a step: Spark's state advances only when the batch is read.
 
     Spark keeps a state store per shuffle partition and commits each of them in every batch. With
     the thousands of partitions of a large cluster that would be most of the work, so the query
     is started with a few. The input is still read and pre-aggregated by as many tasks as ever.
     """
     settings, key = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(key)
-    settings.set(key, SMALL_STATE_PARTITIONS)
-    try:
-        return start_stream(aggregate, write_batch, checkpoint, every)
-    finally:
-        settings.set(key, usual)
+    with _changing_settings:
+        usual = settings.get(key)
+        settings.set(key, SMALL_STATE_PARTITIONS)
+        try:
+            return start_stream(aggregate, lambda changed, _: publish(changed), checkpoint, every)
+        finally:
+            settings.set(key, usual)

@@ -23,7 +23,7 @@ from wattshed.operators.filters import trailing
 from wattshed.operators.power import N_PEAKS, PEAK_LOOKBACK, peak_order
 from wattshed.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, struct
 from wattshed.sources.storage import Location
-from wattshed.sources.tables import ChunkedTable, FileLayout, PartitionedTable, Step
+from wattshed.sources.tables import ChunkedTable, FileLayout, PartitionedTable
 from wattshed.streaming.batches import start_small_aggregate
 
 POWER_SERIES = struct(period=TIMESTAMP, n_readings=BIGINT, avg_power=DOUBLE)
@@ -54,8 +54,8 @@ def stream_peak_periods(
     The series begins a week before the job does. The week that is ranked moves on with ``now``.
     """
 
-    def publish(changed: DataFrame, step: Step) -> None:
-        series.upsert(changed, ["period"], step)
+    def publish(changed: DataFrame) -> None:
+        series.upsert(changed, ["period"])
         week = series.scan(clock.floor_time(now() - PEAK_LOOKBACK, QUARTER_HOUR))
         top = week.orderBy(*peak_order()).limit(N_PEAKS)
         # The window has no partitions, but it comes after the limit and so sees ten rows.
@@ -94,8 +94,8 @@ def stream_region_energy(
         days = unchanged.unionByName(changed)
         return days.withColumn("month_to_date", F.sum("total_energy").over(so_far))
 
-    def publish(changed: DataFrame, step: Step) -> None:
-        table.merge(changed, restate_months, step)
+    def publish(changed: DataFrame) -> None:
+        table.merge(changed, restate_months)
 
     days = readings.groupBy(region(), utc_date("ts").alias("day")).agg(
         F.count("*").alias("n_readings"), total_energy()

@@ -70,7 +70,7 @@ def stream_ingest_health(
     The counts live in Spark's state, which grows by 96 small rows a day whatever the traffic.
     """
 
-    def publish(changed: DataFrame, step: Step) -> None:
-        table.upsert(changed, ["period"], step)
+    def publish(changed: DataFrame) -> None:
+        table.upsert(changed, ["period"])
 
     return start_small_aggregate(ingest_health(messages, topic), publish, checkpoint, every)
