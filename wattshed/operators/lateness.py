@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.clock import DAY, HOUR
+from wattshed.clock import DAY, HOUR, MICROSECOND, from_epoch_micros
 from wattshed.functions.meters import region
 from wattshed.functions.time import instant, no_later_than, time_bucket
 from wattshed.operators.energy import total_energy
-from wattshed.operators.filters import union_all
+from wattshed.operators.filters import during, union_all
 from wattshed.policies import POLICIES, RefreshPolicy
 from wattshed.sources.storage import materialize
 
@@ -38,10 +38,15 @@ def near_late_readings(stored: DataFrame, late: DataFrame) -> DataFrame:
     """The stored readings of those meters and days for which there is a late reading.
 
     No bucket is longer than a day, so these are all that a late reading can share one with.
+    The span of the days is also a filter, which keeps older history out of the scan.
     """
     day = time_bucket(DAY, "ts").alias("day")
     touched = materialize(late.select("meter_id", day).distinct())
-    return stored.select("*", day).join(touched, ["meter_id", "day"], "left_semi").drop("day")
+    first, last = touched.agg(F.unix_micros(F.min("day")), F.unix_micros(F.max("day"))).first()
+    if first is None:
+        return stored.limit(0)
+    in_span = during(stored, from_epoch_micros(first), from_epoch_micros(last) + DAY - MICROSECOND)
+    return in_span.select("*", day).join(touched, ["meter_id", "day"], "left_semi").drop("day")
 
 
 def stale_buckets(

@@ -18,11 +18,13 @@ MAX_CONCURRENT_JOBS = 16
 # Spark's default timestamp encoding has no statistics, so time filters could skip no row group.
 _SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-# On one machine, listing folders is faster without a Spark job, and small writes are bound by
-# the number of files rather than by bytes, so they should still be spread over all cores.
 _SINGLE_MACHINE_SETTINGS = {
+    # Local folders are listed faster without a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # A small write is bound by its number of files, so it should still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # A chunk is often a single file, which only as many cores can read as it has row groups.
+    "parquet.block.row.count.limit": "125000",
 }
 
 

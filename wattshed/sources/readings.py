@@ -88,10 +88,10 @@ class ReadingsTable(ChunkedTable):
         """
         last_id = self._state().get("last_id", 0)
         added = {"id": F.lit(None).cast("long"), "load_id": F.lit(step.writer)}
-        unnumbered = _with_provenance(rows.withColumns(added)).select(*self.schema.names)
+        unnumbered = self._clustered(_with_provenance(rows.withColumns(added)), self.layout)
         # A row that cannot be stored gets no id, so checking the staged files reads one column.
         new_id = F.when(_is_placed(), F.monotonically_increasing_id() + (last_id + 1))
-        self._write(self._balanced(unnumbered).withColumn("id", new_id), staged, self.layout)
+        self._write(unnumbered.withColumn("id", new_id), staged, self.layout)
 
         written = self.spark.read.schema(self.schema).parquet(str(staged))
         return {"last_id": max(last_id, _highest_id(written))}

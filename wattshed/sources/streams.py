@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from wattshed.session import configure
 from wattshed.sources.storage import Location
 
+# Keeps the batches of a job that has fallen far behind to a size that a cluster can hold.
+MAX_FILES_PER_BATCH = 10_000
+
 REPLAY_BATCHES = 3
 FILES_PER_REPLAYED_BATCH = 4
 
@@ -22,12 +25,10 @@ def read_landing_folder(
     spark: SparkSession,
     folder: str | Location,
     schema: StructType,
-    files_per_batch: int | None = None,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """A stream of the Parquet files that appear in ``folder``, oldest first."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))
 
 
@@ -50,4 +51,5 @@ def replay_table(
             writer = rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
             writer.parquet(str(spool))
         path, rows = spool, spark.read.schema(schema).parquet(str(spool))
-    return read_landing_folder(spark, path, schema, math.ceil(len(rows.inputFiles()) / batches))
+    files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MAX_FILES_PER_BATCH)
+    return read_landing_folder(spark, path, schema, files_per_batch)

@@ -246,26 +246,24 @@ class PartitionedTable:
 
     def _stage_load(self, rows: DataFrame, staged: Location, step: Step) -> dict:
         """Write a load's files and return what else to note in the table's state."""
-        self._write(self._balanced(rows.select(*self.schema.names)), staged, self.layout)
+        self._write(self._clustered(rows, self.layout), staged, self.layout)
         return {}
 
     def _clustered(self, rows: DataFrame, layout: FileLayout) -> DataFrame:
-        """Cut the sorted rows into even ranges: a large partition or key spans several tasks."""
+        """Sort the rows and cut them into ranges of even size, one per task.
+
+        A large partition or a hot meter thus spans many tasks, and a small partition gets one
+        file. Even identical rows are split, by the task that they came from.
+        """
         order = [F.col(self.partition_name), *layout.order()]
         return (
             rows.select(*self.schema.names, self.partition_value.alias(self.partition_name))
-            .repartitionByRange(*order)
+            .withColumn("origin", F.spark_partition_id())
+            .repartitionByRange(*order, "origin")
+            .drop("origin")
             .sortWithinPartitions(*order)
         )
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Group rows by partition in one pass, letting Spark split the large partitions."""
-        return (
-            rows.withColumn(self.partition_name, self.partition_value)
-            .hint("rebalance", self.partition_name)
-            .sortWithinPartitions(self.partition_name, *self.layout.order())
-        )
-
     def _write(
         self, rows: DataFrame, folder: Location, layout: FileLayout, overwrite: str = "static"
     ) -> None:

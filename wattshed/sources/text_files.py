@@ -58,16 +58,17 @@ def unpack_archive(archive: DataFrame, folder: Location) -> None:
     """
     if (folder / "names" / "_SUCCESS").exists():
         return
-    lines = archive.withColumn("file", F.sha2("file_name", 256))
+    digest = F.sha2("file_name", 256)
     (
-        lines.repartitionByRange("file", "line_no")
+        archive.repartitionByRange("file_name", "line_no")
+        .withColumn("file", digest)
         .sortWithinPartitions("file", "line_no")
         .select("file", "line")
         .write.mode("overwrite")
         .partitionBy("file")
         .text(str(folder / "files"))
     )
-    names = archive.select("file_name").distinct().withColumn("file", F.sha2("file_name", 256))
+    names = archive.select("file_name").distinct().withColumn("file", digest)
     names.write.mode("overwrite").parquet(str(folder / "names"))
 
 
