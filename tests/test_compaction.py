@@ -55,6 +55,22 @@ def test_a_stop_between_groups_of_chunks_loses_and_doubles_nothing(table, stoppe
     assert all(".zstd." in file.name for file in data_files(table) - data_files(table, FEB_2))
 
 
+def test_the_running_policy_compacts_only_when_another_chunk_goes_cold(spark, table):
+    def loose_chunks() -> set[int]:
+        loose = table.files().where(~compaction.is_compacted(F.col("path")))
+        return {chunk for (chunk,) in rows_of(loose.select("chunk"))}
+
+    instants = iter([at("02-02 08:00"), at("02-02 23:59"), RUN_AT])
+    between_batches = compaction.compaction_policy(table, now=lambda: next(instants))
+    between_batches()
+    assert loose_chunks() == {FEB_1, FEB_2}
+    table.append(readings(spark, [reading(A, "01-31")]), Step("late"))
+    between_batches()
+    assert loose_chunks() == {JAN_31, FEB_1, FEB_2}
+    between_batches()
+    assert loose_chunks() == {FEB_2}
+
+
 def test_a_backfill_recompacts_only_what_it_touches_and_can_be_rerun(spark, table, stopped_at):
     compaction.compact_cold_chunks(table, RUN_AT)
     untouched, load = data_files(table, JAN_31), Step("late")

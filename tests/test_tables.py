@@ -14,7 +14,7 @@ from wattshed.jobs import chunking
 from wattshed.schemas import READING
 from wattshed.sources.readings import LAYOUTS, ReadingsTable, quarantine_table
 from wattshed.sources.storage import Location
-from wattshed.sources.tables import Step, UnfinishedWriteError
+from wattshed.sources.tables import ConcurrentWriteError, Step, UnfinishedWriteError
 
 JAN_31, FEB_1, FEB_2 = (epoch_seconds(at(day)) for day in ("01-31", "02-01", "02-02"))
 LATE = [reading(A, "02-01 00:05", 9.0), reading(B, "1969-12-31"), reading(B, "1969-12-31")]
@@ -64,8 +64,9 @@ def test_files_keep_each_meter_together_newest_first_with_usable_statistics(spar
 
 
 def test_one_hot_meter_and_instant_is_spread_over_many_tasks(spark, home):
-    copies = spark.range(60_000).join(readings(spark, [reading(A, "02-01")]).drop("id"))
+    copies = spark.range(0, 60_000, 1, 12).join(readings(spark, [reading(A, "02-01")]).drop("id"))
     table = ReadingsTable(spark, home / "hot").overwrite(copies)
+    table.append(copies, Step("again"))
     assert max(pq.read_metadata(file).num_rows for file in data_files(table)) < 20_000
 
 
@@ -123,6 +124,17 @@ def test_a_partition_lost_in_the_middle_of_its_rewrite_comes_back(table, edges,
     assert_rows(table.read().select(*READING.names), rows_of(edges))
 
 
+def test_a_rewrite_gives_up_rather_than_lose_a_concurrent_load(spark, table, monkeypatch):
+    def load_meanwhile(staged):
+        ReadingsTable.open(spark, table.location).append(readings(spark, LATE), Step("late"))
+        return [FEB_1]
+
+    monkeypatch.setattr(table, "partitions_of", load_meanwhile)
+    with pytest.raises(ConcurrentWriteError):
+        table.replace_partitions([FEB_1], table.read([FEB_1]))
+    assert table.read().count() == 13
+
+
 def test_finished_writes_leave_nothing_in_staging(spark, table):
     table.append(readings(spark, LATE), Step("late"))
     table.upsert(table.read([FEB_2]), ["id"])

@@ -13,7 +13,7 @@ from wattshed.cli import reports, rollups, streams, tables
 from wattshed.cli.commands import Command
 from wattshed.session import build_session
 from wattshed.sources.csv_files import write_csv
-from wattshed.sources.tables import UnfinishedWriteError
+from wattshed.sources.tables import ConcurrentWriteError, UnfinishedWriteError
 
 COMMANDS = [
     member
@@ -49,7 +49,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             write_csv(result, csv_folder)
         elif result is not None:
             result.show(n_shown, truncate=False)
-    except (OSError, ValueError, UnfinishedWriteError) as error:
+    except (OSError, ValueError, ConcurrentWriteError, UnfinishedWriteError) as error:
         print(f"wattshed {command.name}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -13,7 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.cli.commands import ROLLUPS, TABLE, argument, command, duration
 from wattshed.clock import MINUTE
+from wattshed.jobs.compaction import compaction_policy
 from wattshed.jobs.region_report import ingest_to_region_report
+from wattshed.operators.messages import METER_TOPIC
 from wattshed.policies import QUARTER_HOURLY
 from wattshed.schemas import LATE_READING, MESSAGE, READING
 from wattshed.sources.readings import ReadingsTable, quarantine_table
@@ -44,15 +46,30 @@ LIVE_TABLES = {
 }
 
 
-@command(SOURCE, TABLE, HOME, *TRIGGER)
+@command(
+    SOURCE,
+    TABLE,
+    HOME,
+    *TRIGGER,
+    argument("--topic", "the topic to take, with all below it", default=METER_TOPIC),
+    duration("--compact-after", "also compact chunks at this age"),
+)
 def ingest(
-    spark: SparkSession, source: str, table: str, home: str, every: timedelta | None
+    spark: SparkSession,
+    source: str,
+    table: str,
+    home: str,
+    every: timedelta | None,
+    topic: str,
+    compact_after: timedelta | None,
 ) -> None:
     """Store meter messages as readings, and rejected ones in HOME/quarantine."""
     messages = read_landing_folder(spark, source, MESSAGE)
     raw = ReadingsTable.open_or_create(spark, table)
     quarantine = quarantine_table(spark, f"{home}/quarantine")
-    run_until_stopped(ingest_stream(messages, raw, quarantine, f"{home}/checkpoint", every))
+    upkeep = None if compact_after is None else compaction_policy(raw, compact_after)
+    query = ingest_stream(messages, raw, quarantine, f"{home}/checkpoint", every, topic, upkeep)
+    run_until_stopped(query)
 
 
 @command(argument("name", "which table", choices=LIVE_TABLES), SOURCE, HOME, *TRIGGER)

@@ -52,7 +52,10 @@ def write_layouts(
 
 
 def rechunk(source: ReadingsTable, path: str | Location, interval: timedelta) -> ReadingsTable:
-    """Replace the table at ``path`` by a copy of ``source``, ids included, in other chunks."""
+    """Replace the table at ``path`` by a copy of ``source``, ids included, in other chunks.
+
+    The copy is a new table: it does not know which loads and files its rows came in with.
+    """
     copy = ReadingsTable(source.spark, path, interval, source.layout.codec)
     _require_apart(source.location, copy.location)
     return copy.overwrite(source.read())

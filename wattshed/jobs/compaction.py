@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed import clock
 from wattshed.operators.energy import energy_by_meter_and_month
 from wattshed.operators.filters import union_labelled
 from wattshed.operators.power import weekly_periods
@@ -50,6 +51,28 @@ def compact_cold_chunks(
     return list(sizes)
 
 
+def compaction_policy(
+    table: ReadingsTable,
+    older_than: timedelta = COLD_AFTER,
+    now: Callable[[], datetime] = clock.now,
+) -> Callable[[], None]:
+    """A function for a table's long-running writer to call between its writes.
+
+    It compacts when the next chunk has gone cold, and otherwise returns at once. So a trickle of
+    late readings does not have their chunks rewritten after every batch.
+    """
+    cold_until = None
+
+    def compact_if_due() -> None:
+        nonlocal cold_until
+        run_at = now()
+        if table.chunk_of(run_at - older_than) != cold_until:
+            compact_cold_chunks(table, run_at, older_than)
+            cold_until = table.chunk_of(run_at - older_than)
+
+    return compact_if_due
+
+
 def backfill(
     table: ReadingsTable,
     late: DataFrame,

@@ -42,6 +42,10 @@ class UnfinishedWriteError(RuntimeError):
     """The rows asked for are being replaced, or were when a job stopped."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Two jobs wrote to one table at once. This one changed nothing and can be run again."""
+
+
 class Step(NamedTuple):
     """Names a change so that it is applied once: a load, or the n-th batch of a stream."""
 
@@ -125,10 +129,11 @@ class PartitionedTable:
         """Add ``rows`` as new files. Returns False, adding nothing, if ``step`` was applied."""
         if self.has_applied(step):
             return False
+        began_at = self._state()["version"]
         with scratch_folder(self.location / "staging") as scratch:
             staged = scratch / "rows"
             notes = self._stage_load(rows, staged, step)
-            self._commit({"append": self._relative(staged)}, step, notes)
+            self._commit(began_at, {"append": self._relative(staged)}, step, notes)
         return True
 
     def replace_partitions(
@@ -141,6 +146,7 @@ class PartitionedTable:
         """Make ``rows``, which may be computed from ``partitions``, their whole content."""
         if self.has_applied(step):
             return
+        began_at = self._state()["version"]
         with scratch_folder(self.location / "staging") as scratch:
             staged = materialize(rows.select(*self.schema.names), scratch / "rows")
             replaced, filled = set(partitions), set(self.partitions_of(staged))
@@ -152,7 +158,7 @@ class PartitionedTable:
                 "emptied": sorted((replaced - filled) & set(self.partitions())),
                 "layout": asdict(layout or self.layout),
             }
-            self._commit(change, step)
+            self._commit(began_at, change, step, {})
 
     def merge(
         self,
@@ -211,8 +217,12 @@ class PartitionedTable:
         self._write(self._clustered(rows, self.layout), self.data, self.layout)
         self._save_state(state)
 
-    def _commit(self, change: dict, step: Step | None, notes: dict | None = None) -> None:
-        state = self._state() | (notes or {}) | {"pending": change}
+    def _commit(self, began_at: int, change: dict, step: Step | None, notes: dict) -> None:
+        """Note a staged change and put it in place, unless it rests on an outdated table."""
+        state = self._state()
+        if state["version"] != began_at:
+            raise ConcurrentWriteError(f"another job has written to {self.location} meanwhile")
+        state |= notes | {"version": began_at + 1, "pending": change}
         if step is not None:
             state["steps"][step.writer] = step.number
         self._save_state(state)
@@ -230,6 +240,8 @@ class PartitionedTable:
         return state
 
     def _move_files_in(self, staged: Location) -> None:
+        if not staged.exists():
+            raise FileNotFoundError(f"the staged load {staged} is gone")
         names = [name for name in staged.children() if name.startswith(self.partition_name)]
         run_together(self.spark, lambda name: (staged / name).move_into(self.data / name), names)
 
@@ -253,7 +265,8 @@ class PartitionedTable:
         """Sort the rows and cut them into ranges of even size, one per task.
 
         A large partition or a hot meter thus spans many tasks, and a small partition gets one
-        file. Even identical rows are split, by the task that they came from.
+        file. Even identical rows are split, by the input split that they came from, which stays
+        the same when a task is retried.
         """
         order = [F.col(self.partition_name), *layout.order()]
         return (
@@ -296,7 +309,7 @@ class PartitionedTable:
         return str(folder).removeprefix(f"{self.location}/")
 
     def _blank_state(self) -> dict:
-        return {"settings": self.settings, "complete": True, "steps": {}, "pending": None}
+        return dict(settings=self.settings, complete=True, version=0, steps={}, pending=None)
 
     def _stored_state(self) -> dict | None:
         """The state on disk, None for an unused path, and an error for someone else's folder."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,16 +41,21 @@ def ingest_stream(
     checkpoint: str | Location,
     every: timedelta | None = None,
     topic: str = METER_TOPIC,
+    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Store each message on ``topic`` as a reading, or in the quarantine with its reason.
 
     The job keeps no state and has no watermark: a reading of any age goes to its own chunk.
+    While it runs it is the table's only writer, so upkeep such as compaction goes in
+    ``after_batch``.
     """
 
     def store(batch: DataFrame, step: Step) -> None:
         with cached(batch):
             rows = {table: accepted_readings(batch), quarantine: rejected_messages(batch)}
             run_together(table.spark, lambda target: target.append(rows[target], step), rows)
+        if after_batch is not None:
+            after_batch()
 
     return start_stream(validate_messages(filter_topic(messages, topic)), store, checkpoint, every)
 
