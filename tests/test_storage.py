@@ -12,6 +12,7 @@ from wattshed.sources.storage import (
     scratch_folder,
     shared_folder,
     write_json,
+    write_once,
 )
 
 
@@ -42,6 +43,18 @@ def test_a_scratch_folder_removes_only_itself_and_only_on_success(home):
     assert failed.exists() and (home / "neighbour").read_text() == "keep me"
 
 
+def test_a_folder_written_once_appears_whole_and_is_never_replaced(home):
+    def stop_midway(folder):
+        (folder / "half").write_text("x")
+        raise KeyError
+
+    with pytest.raises(KeyError):
+        write_once(home / "new/target", stop_midway)
+    for name in ("first", "second"):
+        write_once(home / "new/target", lambda folder, name=name: (folder / name).write_text("x"))
+    assert (home / "new/target").children() == ["first"]
+
+
 def test_a_half_written_json_file_reads_as_its_earlier_content(home):
     file = home / "state.json"
     assert read_json(file) is None

@@ -64,12 +64,20 @@ def test_files_keep_each_meter_together_newest_first_with_usable_statistics(spar
 
 
 def test_one_hot_meter_and_instant_is_spread_over_many_tasks(spark, home):
-    copies = spark.range(0, 60_000, 1, 12).join(readings(spark, [reading(A, "02-01")]).drop("id"))
+    copies = spark.range(60_000).join(readings(spark, [reading(A, "02-01")]).drop("id"))
     table = ReadingsTable(spark, home / "hot").overwrite(copies)
-    table.append(copies, Step("again"))
     assert max(pq.read_metadata(file).num_rows for file in data_files(table)) < 20_000
 
 
+def test_a_load_of_identical_rows_is_spread_over_many_tasks(spark, home):
+    n_copies = 1_200_000
+    copies = spark.range(0, n_copies, 1, 12).join(readings(spark, [reading(A, "02-01")]).drop("id"))
+    table = ReadingsTable(spark, home / "hot").create()
+    table.append(copies, Step("resent"))
+    assert max(pq.read_metadata(file).num_rows for file in data_files(table)) < n_copies / 3
+    assert table.read().select("id").distinct().count() == n_copies
+
+
 @pytest.mark.parametrize("bad", [reading(None, "02-01"), reading(A, None)])
 def test_readings_without_meter_or_time_are_refused_and_change_nothing(spark, table, bad):
     before, rows = data_files(table), readings(spark, [*LATE, bad])

@@ -61,6 +61,10 @@ def epoch_micros(moment: datetime) -> int:
     return (as_utc(moment) - EPOCH) // MICROSECOND
 
 
+def from_epoch_seconds(seconds: int) -> datetime:
+    return EPOCH + seconds * SECOND
+
+
 def from_epoch_micros(micros: int) -> datetime:
     return EPOCH + micros * MICROSECOND
 

@@ -6,9 +6,11 @@ twice never counts a reading twice.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +19,11 @@ from wattshed.clock import (
     DAY,
     MICROSECOND,
     SECOND,
-    as_utc,
+    ceil_time,
     epoch_micros,
     floor_time,
     from_epoch_micros,
+    from_epoch_seconds,
 )
 from wattshed.functions.time import instant, time_bucket
 from wattshed.operators.filters import during, union_labelled
@@ -40,6 +43,8 @@ from wattshed.sources.rollups import RollupTable
 from wattshed.sources.storage import materialize
 from wattshed.sources.tables import PartitionedTable, Step
 
+log = logging.getLogger(__name__)
+
 # Writers whose step numbers are instants in epoch microseconds.
 SCHEDULE_START = "schedule-start"
 POLICY_RUNS = "refresh-policy"
@@ -54,28 +59,25 @@ def refresh_full(
     Once retention has taken old readings out, the rollups are all that is left of them, and a
     rebuild has to be confirmed with ``discard_history``.
     """
-    if raw.history_start() is not None and not discard_history:
-        raise ValueError(f"a rebuild would lose the history before {raw.history_start()}")
+    if raw.retired_chunks() and not discard_history:
+        raise ValueError("a rebuild would lose the history of the chunks that retention dropped")
     build_rollups(raw.scan(), rollups)
 
 
 def build_rollups(readings: DataFrame, rollups: Sequence[RollupTable]) -> None:
     """Replace the rollups by those of ``readings``.
 
-    Only the finest is computed from the readings. Any whose buckets are made up of its buckets
-    adds up its sums and counts, which gives the same means from far fewer rows.
+    Only the finest is computed from the readings. Each other one adds up the sums and counts of
+    the one before, if its buckets are made up of those: the same means from far fewer rows.
     """
-    finest, *others = sorted(rollups, key=lambda rollup: rollup.policy.width)
-    finest.overwrite(bucket_totals(readings, finest.policy.width))
-
-    def build(rollup: RollupTable) -> None:
+    finer = None
+    for rollup in sorted(rollups, key=lambda rollup: rollup.policy.width):
         width = rollup.policy.width
-        if width % finest.policy.width:
+        if finer is None or width % finer.policy.width:
             rollup.overwrite(bucket_totals(readings, width))
         else:
-            rollup.overwrite(add_totals(finest.read(), width))
-
-    run_together(finest.spark, build, others)
+            rollup.overwrite(add_totals(finer.read(), width))
+        finer = rollup
 
 
 def build_until_run(raw: ReadingsTable, rollup: RollupTable, run_at: datetime) -> None:
@@ -86,19 +88,31 @@ def build_until_run(raw: ReadingsTable, rollup: RollupTable, run_at: datetime) -
     rollup.record(Step(POLICY_RUNS, epoch_micros(run_at)))
 
 
-def refresh_window(raw: ReadingsTable, rollup: RollupTable, run_at: datetime) -> None:
-    """Run the rollup's policy once: recompute the buckets in its window and keep all others.
+def refresh_range(raw: ReadingsTable, rollup: RollupTable, start: datetime, end: datetime) -> None:
+    """Recompute the buckets that lie wholly between ``start`` and ``end``, and keep all others.
 
-    Only the raw chunks and the rollup chunks that overlap the window are read.
+    Only the raw chunks and the rollup chunks that overlap the range are read. The range begins
+    after any chunk that retention has dropped, as the rollup is all that is left of it.
     """
+    dropped_until = [from_epoch_seconds(chunk) + raw.interval for chunk in raw.retired_chunks()]
+    width = rollup.policy.width
+    first = max(ceil_time(moment, width) for moment in [start, *dropped_until])
+    last = floor_time(end, width) - MICROSECOND
+    if first > last:
+        return
     rollup.recover()
-    start, end = rollup.policy.window(run_at)
-    _require_history(raw, start)
-    last = end - MICROSECOND
-    chunks = rollup.chunks_covering(start, last)
-    kept = rollup.read(chunks).where(~F.col("bucket").between(instant(start), instant(last)))
-    recomputed = bucket_totals(raw.scan(start, last), rollup.policy.width)
-    rollup.replace_partitions(chunks, kept.unionByName(recomputed))
+    chunks = rollup.chunks_covering(first, last)
+    kept = rollup.read(chunks).where(~F.col("bucket").between(instant(first), instant(last)))
+    rollup.replace_partitions(chunks, kept.unionByName(bucket_totals(raw.scan(first, last), width)))
+
+
+def refresh_window(
+    raw: ReadingsTable, rollup: RollupTable, run_at: datetime, first_missed: datetime | None = None
+) -> None:
+    """Run the rollup's policy once, reaching back to the window of a ``first_missed`` run."""
+    start, _ = rollup.policy.window(first_missed or run_at)
+    _, end = rollup.policy.window(run_at)
+    refresh_range(raw, rollup, start, end)
     rollup.record(Step(POLICY_RUNS, epoch_micros(run_at)))
 
 
@@ -119,25 +133,31 @@ def run_due(
     Call this from any scheduler, as often as you like. A policy goes on from its last finished
     run. One that never ran starts at ``since``, or else with its latest run. Before each run, the
     ``arrivals`` received by then are appended to the raw table; they must be complete to ``now``.
+
+    Without arrivals, all runs would see the same readings. A policy that is behind then catches
+    up with a single run over all of the windows that it missed.
     """
     due: dict[datetime, list[RollupTable]] = {}
+    first_missed: dict[RollupTable, datetime] = {}
     for rollup in rollups:
-        for run_at in _runs_due(rollup, now, since):
+        runs = _runs_due(rollup, now, since)
+        if runs and arrivals is None:
+            first_missed[rollup], runs = runs[0], runs[-1:]
+        for run_at in runs:
             due.setdefault(run_at, []).append(rollup)
 
+    def run(run_at: datetime, rollup: RollupTable) -> tuple[datetime, str]:
+        refresh_window(raw, rollup, run_at, first_missed.get(rollup))
+        return run_at, rollup.policy.label
+
     made = []
-    for run_at, refreshed in sorted(due.items()):
+    for run_at in sorted(due):
         if arrivals is not None:
             append_arrivals(raw, arrivals, run_at)
-        refresh_windows(raw, refreshed, run_at)
-        made += [(run_at, rollup.policy.label) for rollup in refreshed]
+        made += run_together(raw.spark, partial(run, run_at), due[run_at])
     return made
 
 
-def refresh_windows(raw: ReadingsTable, rollups: Sequence[RollupTable], run_at: datetime) -> None:
-    run_together(raw.spark, lambda rollup: refresh_window(raw, rollup, run_at), rollups)
-
-
 def append_arrivals(raw: ReadingsTable, arrivals: DataFrame, until: datetime) -> None:
     """Append the readings received by ``until`` that no earlier call appended."""
     previous = _last_instant(raw, ARRIVALS)
@@ -155,7 +175,7 @@ def apply_late_data(
 ) -> None:
     """Append readings of any age and run each policy, which takes in those within its window."""
     raw.append(late, load)
-    refresh_windows(raw, rollups, run_at)
+    run_together(raw.spark, lambda rollup: refresh_window(raw, rollup, run_at), rollups)
 
 
 def repair_rollups(
@@ -166,12 +186,14 @@ def repair_rollups(
     Only the raw chunks of the days with a late reading are read, once for all widths. Returns
     the recomputed buckets by ``width``, with the ``action`` that each needed.
     """
-    days = _days_of(late)
-    if days:
-        _require_history(raw, min(days))
     raw.append(late, load)
+    chunks, retired = set(), raw.retired_chunks()
+    for day in _days_of(late):
+        if retired.isdisjoint(raw.chunks_of_day(day)):
+            chunks.update(raw.chunks_of_day(day))
+        else:
+            log.warning("cannot repair %s, as retention has dropped its readings", day.date())
 
-    chunks = {chunk for day in days for chunk in raw.chunks_covering(day, day + DAY - SECOND)}
     finest = SECOND * math.gcd(*[rollup.policy.width // SECOND for rollup in rollups])
     n_late = F.count_if(F.col("load_id") == load.writer).alias("n_late")
     readings = near_late_readings(raw.read(chunks), late)
@@ -228,16 +250,9 @@ def _runs_due(rollup: RollupTable, now: datetime, since: datetime | None) -> lis
 
 def _days_of(readings: DataFrame) -> list[datetime]:
     midnights = readings.select(F.unix_micros(time_bucket(DAY, "ts"))).distinct()
-    return [from_epoch_micros(row[0]) for row in midnights.dropna().collect()]
+    return [from_epoch_micros(row[0]) for row in midnights.collect()]
 
 
 def _last_instant(table: PartitionedTable, writer: str) -> datetime | None:
     micros = table.last_step(writer)
     return None if micros is None else from_epoch_micros(micros)
-
-
-def _require_history(raw: ReadingsTable, start: datetime) -> None:
-    """Refuse to recompute buckets from a raw table that no longer has all of their readings."""
-    history_start = raw.history_start()
-    if history_start is not None and as_utc(start) < history_start:
-        raise ValueError(f"retention has taken the readings before {history_start} out")

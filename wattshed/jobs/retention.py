@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.clock import DAY, EPOCH, MICROSECOND, SECOND, floor_time
+from wattshed.clock import DAY, MICROSECOND, floor_time, from_epoch_seconds
 from wattshed.functions.time import time_bucket, utc_date
 from wattshed.policies import POLICIES
 from wattshed.sources.readings import ReadingsTable
@@ -38,25 +38,24 @@ def apply_retention(
     if keep_for < daily.policy.start_offset:
         raise ValueError("raw readings must be kept as long as the rollup's policy looks back")
     raw.recover()
-    horizon = floor_time(floor_time(run_at - keep_for, DAY), raw.interval)
-    expired = raw.chunks_ended_by(horizon)
+    expired = raw.chunks_ended_by(floor_time(run_at - keep_for, DAY))
     if not expired:
         return []
 
     uncovered = _uncovered_days(raw, daily, expired)
-    held = {chunk for day in uncovered for chunk in raw.chunks_covering(day, day + DAY - SECOND)}
+    held = {chunk for day in uncovered for chunk in raw.chunks_of_day(day)}
     if uncovered:
         log.warning("keeping %d expired days that %s lacks", len(uncovered), daily.location)
     dropped = [chunk for chunk in expired if chunk not in held]
     if dropped:
-        dropped_until = EPOCH + max(dropped) * SECOND + raw.interval
-        raw.retire_chunks(dropped, dropped_until, archive / f"expired-{uuid.uuid4().hex}")
+        raw.retire_chunks(dropped, archive / f"expired-{uuid.uuid4().hex}")
     return dropped
 
 
 def retention_report(raw: ReadingsTable, daily: RollupTable) -> DataFrame:
     """Each day's meters and energy from the rollup, and how many of its raw rows remain."""
-    history = daily.read().groupBy(utc_date("bucket").alias("day")).agg(
+    days = daily.read().groupBy(utc_date("bucket").alias("day"))
+    history = days.agg(
         F.count_distinct("meter_id").alias("n_meters"), F.sum("total_energy").alias("total_energy")
     )
     remaining = raw.read().groupBy(utc_date("ts").alias("day")).count()
@@ -71,11 +70,13 @@ def retention_report(raw: ReadingsTable, daily: RollupTable) -> DataFrame:
 
 def _uncovered_days(raw: ReadingsTable, daily: RollupTable, expired: list[int]) -> list[datetime]:
     """The days of the ``expired`` chunks on whose number of readings the two tables disagree."""
-    start = floor_time(EPOCH + min(expired) * SECOND, DAY)
-    end = EPOCH + max(expired) * SECOND + raw.interval - MICROSECOND
+    start = floor_time(from_epoch_seconds(min(expired)), DAY)
+    end = from_epoch_seconds(max(expired)) + raw.interval - MICROSECOND
     stored = raw.read(expired).groupBy(time_bucket(DAY, "ts").alias("day")).count()
-    rolled_up = daily.scan(start, end).groupBy(time_bucket(DAY, "bucket").alias("day")).agg(
-        F.sum("n_readings").alias("count")
+    rolled_up = (
+        daily.scan(start, end)
+        .groupBy(time_bucket(DAY, "bucket").alias("day"))
+        .agg(F.sum("n_readings").alias("count"))
     )
     days = stored.join(rolled_up, ["day", "count"], "left_anti").select(F.unix_seconds("day"))
-    return [EPOCH + row[0] * SECOND for row in days.collect()]
+    return [from_epoch_seconds(row[0]) for row in days.collect()]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.operators import dashboard
 from wattshed.plans.footprint import STORAGE_STATS_SQL
-from wattshed.plans.snapshot import AS_OF_SQL, DASHBOARD_METER, DASHBOARD_RANGE
+from wattshed.plans.snapshot import AS_OF, AS_OF_SQL, DASHBOARD_METER
 from wattshed.sources.dataset import read_current_files, read_readings, read_table
 
 _IN_RANGE_SQL = f"""
@@ -24,11 +26,14 @@ METER_OR_FLEET_SERIES_SQL = f"""
 """
 
 
-def meter_or_fleet_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_or_fleet_series(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str = DASHBOARD_METER
+) -> DataFrame:
     """The first panel in both its states: with a meter selected, and then with none."""
     readings = read_readings(spark, data_dir)
-    selected = dashboard.meter_or_fleet_series(readings, *DASHBOARD_RANGE, DASHBOARD_METER)
-    return selected.unionByName(dashboard.meter_or_fleet_series(readings, *DASHBOARD_RANGE))
+    start, end = dashboard.time_range(end=as_of)
+    selected = dashboard.meter_or_fleet_series(readings, start, end, meter_id)
+    return selected.unionByName(dashboard.meter_or_fleet_series(readings, start, end))
 
 
 DAILY_ENERGY_RANGE_SQL = f"""
@@ -39,9 +44,10 @@ DAILY_ENERGY_RANGE_SQL = f"""
 """
 
 
-def daily_energy_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_energy_range(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Energy per day of the dashboard's range."""
-    return dashboard.daily_energy_range(read_readings(spark, data_dir), *DASHBOARD_RANGE)
+    start, end = dashboard.time_range(end=as_of)
+    return dashboard.daily_energy_range(read_readings(spark, data_dir), start, end)
 
 
 DAILY_POWER_RANGE_SQL = f"""
@@ -52,9 +58,10 @@ DAILY_POWER_RANGE_SQL = f"""
 """
 
 
-def daily_power_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_power_range(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Mean power per day of the dashboard's range."""
-    return dashboard.daily_power_range(read_readings(spark, data_dir), *DASHBOARD_RANGE)
+    start, end = dashboard.time_range(end=as_of)
+    return dashboard.daily_power_range(read_readings(spark, data_dir), start, end)
 
 
 REGION_ENERGY_RANGE_SQL = f"""
@@ -66,9 +73,10 @@ REGION_ENERGY_RANGE_SQL = f"""
 """
 
 
-def region_energy_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_energy_range(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Energy within the dashboard's range by region and month."""
-    return dashboard.region_energy_range(read_readings(spark, data_dir), *DASHBOARD_RANGE)
+    start, end = dashboard.time_range(end=as_of)
+    return dashboard.region_energy_range(read_readings(spark, data_dir), start, end)
 
 
 DASHBOARD_REFRESH_SQL = f"""
@@ -83,13 +91,15 @@ DASHBOARD_REFRESH_SQL = f"""
 """
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str = DASHBOARD_METER
+) -> DataFrame:
     """The series of all six panels for one range and one selected meter."""
     return dashboard.dashboard_series(
         read_readings(spark, data_dir),
         read_table(spark, data_dir, "table_catalog"),
         read_current_files(spark, data_dir),
         read_table(spark, data_dir, "query_timings"),
-        *DASHBOARD_RANGE,
-        DASHBOARD_METER,
+        end=as_of,
+        meter_id=meter_id,
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.operators import energy
@@ -31,9 +33,11 @@ MONTHLY_ENERGY_BY_REGION_SQL = f"""
 """
 
 
-def monthly_energy_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_energy_by_region(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Energy by region and month over the last twelve months."""
-    return energy.monthly_energy_by_region(read_readings(spark, data_dir), AS_OF)
+    return energy.monthly_energy_by_region(read_readings(spark, data_dir), as_of)
 
 
 TODAY_VS_YESTERDAY_SQL = f"""
@@ -45,9 +49,9 @@ TODAY_VS_YESTERDAY_SQL = f"""
 """
 
 
-def today_vs_yesterday(spark: SparkSession, data_dir: str) -> DataFrame:
+def today_vs_yesterday(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The energy of each day that the last 48 hours touch."""
-    return energy.today_vs_yesterday(read_readings(spark, data_dir), AS_OF)
+    return energy.today_vs_yesterday(read_readings(spark, data_dir), as_of)
 
 
 HOURLY_TODAY_VS_YESTERDAY_SQL = f"""
@@ -61,9 +65,11 @@ HOURLY_TODAY_VS_YESTERDAY_SQL = f"""
 """
 
 
-def hourly_today_vs_yesterday(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_today_vs_yesterday(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Each region's energy in each hour of today against the same hour of yesterday."""
-    return energy.hourly_today_vs_yesterday(read_readings(spark, data_dir), AS_OF)
+    return energy.hourly_today_vs_yesterday(read_readings(spark, data_dir), as_of)
 
 
 WEEKLY_ENERGY_TREND_SQL = """

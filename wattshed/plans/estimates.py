@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.operators import base_load, clusters, forecast, outliers, sketches
@@ -39,11 +41,11 @@ def load_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.load_profile_clusters(read_readings(spark, data_dir))
 
 
-def load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_forecast(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each meter's hourly power today as forecast from the days before, beside the outcome."""
-    return forecast.load_forecast(read_readings(spark, data_dir), AS_OF)
+    return forecast.load_forecast(read_readings(spark, data_dir), as_of)
 
 
-def load_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_forecast_errors(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The mean absolute error of today's forecast, beside that of each meter's plain mean."""
-    return forecast.forecast_errors(load_forecast(spark, data_dir))
+    return forecast.forecast_errors(load_forecast(spark, data_dir, as_of))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +20,9 @@ HOURLY_POWER_TODAY_SQL = f"""
 """
 
 
-def hourly_power_today(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_power_today(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's mean power of all meters, hour by hour."""
-    return power.hourly_power_today(read_readings(spark, data_dir), AS_OF)
+    return power.hourly_power_today(read_readings(spark, data_dir), as_of)
 
 
 PEAK_PERIODS_SQL = f"""
@@ -35,9 +35,9 @@ PEAK_PERIODS_SQL = f"""
 """
 
 
-def peak_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_periods(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The ten quarter hours of the past week with the highest mean power."""
-    return power.peak_periods(read_readings(spark, data_dir), AS_OF)
+    return power.peak_periods(read_readings(spark, data_dir), as_of)
 
 
 COUNT_ROWS_SQL = "SELECT count(*) AS n_readings FROM meter_readings"
@@ -69,9 +69,9 @@ DAILY_POWER_TREND_SQL = f"""
 """
 
 
-def daily_power_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_power_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Mean power of all meters on each of the last 28 days."""
-    return power.daily_power_trend(read_readings(spark, data_dir), AS_OF)
+    return power.daily_power_trend(read_readings(spark, data_dir), as_of)
 
 
 RECENT_READINGS_SQL = f"""
@@ -82,9 +82,11 @@ RECENT_READINGS_SQL = f"""
 """
 
 
-def recent_readings(spark: SparkSession, data_dir: str, meter_id: str | None = None) -> DataFrame:
+def recent_readings(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str | None = None
+) -> DataFrame:
     """The last hour's raw power readings, of all meters unless one is named."""
-    return power.recent_readings(read_readings(spark, data_dir), AS_OF, meter_id)
+    return power.recent_readings(read_readings(spark, data_dir), as_of, meter_id)
 
 
 _METER_RAW_SQL = f"""
@@ -99,24 +101,32 @@ METER_RAW_1H_SQL = _METER_RAW_SQL.format(width="1 HOUR", lookback="7 DAY")
 METER_RAW_1D_SQL = _METER_RAW_SQL.format(width="1 DAY", lookback="30 DAY")
 
 
-def meter_raw_15min(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_raw_15min(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str = BENCHMARK_METER
+) -> DataFrame:
     """One meter's 15-minute mean power over the last day, from raw readings."""
-    return _meter_raw(spark, data_dir, QUARTER_HOUR)
+    return _meter_raw(spark, data_dir, QUARTER_HOUR, as_of, meter_id)
 
 
-def meter_raw_1h(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_raw_1h(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str = BENCHMARK_METER
+) -> DataFrame:
     """One meter's hourly mean power over the last 7 days, from raw readings."""
-    return _meter_raw(spark, data_dir, HOUR)
+    return _meter_raw(spark, data_dir, HOUR, as_of, meter_id)
 
 
-def meter_raw_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_raw_1d(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str = BENCHMARK_METER
+) -> DataFrame:
     """One meter's daily mean power over the last 30 days, from raw readings."""
-    return _meter_raw(spark, data_dir, DAY)
+    return _meter_raw(spark, data_dir, DAY, as_of, meter_id)
 
 
-def _meter_raw(spark: SparkSession, data_dir: str, width: timedelta) -> DataFrame:
+def _meter_raw(
+    spark: SparkSession, data_dir: str, width: timedelta, as_of: datetime, meter_id: str
+) -> DataFrame:
     readings = read_readings(spark, data_dir)
-    return power.meter_power(readings, width, AS_OF, BENCHMARK_METER).orderBy("bucket")
+    return power.meter_power(readings, width, as_of, meter_id).orderBy("bucket")
 
 
 DAILY_LOAD_PROFILE_SQL = """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.jobs.dedupe import write_clean_copy
@@ -73,9 +75,9 @@ DAILY_COMPLETENESS_SQL = f"""
 """
 
 
-def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_completeness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How many of its 288 daily reports each meter delivered on each of the last 28 days."""
-    return quality.daily_completeness(read_readings(spark, data_dir), AS_OF)
+    return quality.daily_completeness(read_readings(spark, data_dir), as_of)
 
 
 READING_GAPS_SQL = """

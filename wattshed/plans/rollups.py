@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.clock import DAY, HOUR, MINUTE, QUARTER_HOUR, floor_time
@@ -79,24 +81,32 @@ METER_ROLLUP_1H_SQL = _METER_ROLLUP_SQL.format(rollup=ROLLUP_1H_SQL, lookback="7
 METER_ROLLUP_1D_SQL = _METER_ROLLUP_SQL.format(rollup=ROLLUP_1D_SQL, lookback="30 DAY")
 
 
-def meter_rollup_15min(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_rollup_15min(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str = BENCHMARK_METER
+) -> DataFrame:
     """One meter's 15-minute mean power over the last day, from the stored rollup."""
-    return _meter_rollup(spark, data_dir, QUARTER_HOURLY)
+    return _meter_rollup(spark, data_dir, QUARTER_HOURLY, as_of, meter_id)
 
 
-def meter_rollup_1h(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_rollup_1h(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str = BENCHMARK_METER
+) -> DataFrame:
     """One meter's hourly mean power over the last 7 days, from the stored rollup."""
-    return _meter_rollup(spark, data_dir, HOURLY)
+    return _meter_rollup(spark, data_dir, HOURLY, as_of, meter_id)
 
 
-def meter_rollup_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_rollup_1d(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str = BENCHMARK_METER
+) -> DataFrame:
     """One meter's daily mean power over the last 30 days, from the stored rollup."""
-    return _meter_rollup(spark, data_dir, DAILY)
+    return _meter_rollup(spark, data_dir, DAILY, as_of, meter_id)
 
 
-def _meter_rollup(spark: SparkSession, data_dir: str, policy: RefreshPolicy) -> DataFrame:
+def _meter_rollup(
+    spark: SparkSession, data_dir: str, policy: RefreshPolicy, as_of: datetime, meter_id: str
+) -> DataFrame:
     totals = stored_rollup(spark, data_dir, policy).scan()
-    series = rollups.meter_power_from_rollup(totals, policy.width, AS_OF, BENCHMARK_METER)
+    series = rollups.meter_power_from_rollup(totals, policy.width, as_of, meter_id)
     return series.orderBy("bucket")
 
 
@@ -127,9 +137,11 @@ RAW_VS_ROLLUP_SQL = f"""
 """
 
 
-def raw_vs_rollup(spark: SparkSession, data_dir: str, meter_id: str | None = None) -> DataFrame:
+def raw_vs_rollup(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str | None = None
+) -> DataFrame:
     """The raw meter queries beside their twins on the rollups, for every meter or for one."""
-    return refresh.compare_with_raw(*stored_system(spark, data_dir), AS_OF, meter_id)
+    return refresh.compare_with_raw(*stored_system(spark, data_dir), as_of, meter_id)
 
 
 REFRESH_FULL_SQL = f"""
@@ -154,23 +166,21 @@ REFRESH_WINDOW_SQL = f"""
 """
 
 
-def refresh_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_window(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The three rollups after the late readings were appended and each policy ran once."""
     raw, tables = stored_system(spark, data_dir)
-    refresh.apply_late_data(raw, tables, read_late_readings(spark, data_dir), LATE_LOAD, AS_OF)
+    refresh.apply_late_data(raw, tables, read_late_readings(spark, data_dir), LATE_LOAD, as_of)
     return refresh.rollup_figures(tables)
 
 
-# The hour around the last midnight, in which all three policies come due.
-SCHEDULE_START = floor_time(AS_OF, DAY) - 30 * MINUTE
-SCHEDULE_END = SCHEDULE_START + HOUR
-
 REFRESH_SCHEDULE_SQL = f"""
     SELECT width, meter_id, bucket, {FIGURES_SQL}
     FROM {_STORED_AND_LATE_SQL}
     WHERE NOT late OR EXISTS (
         FROM generate_series(
-            TIMESTAMPTZ '{SCHEDULE_START}', TIMESTAMPTZ '{SCHEDULE_END}', INTERVAL 15 MINUTE
+            date_trunc('day', {AS_OF_SQL}) - INTERVAL 30 MINUTE,
+            date_trunc('day', {AS_OF_SQL}) + INTERVAL 30 MINUTE,
+            INTERVAL 15 MINUTE
         ) runs(run_at)
         WHERE run_at = time_bucket(length, run_at) AND received_at <= run_at
             AND {_IN_WINDOW_SQL.format(run_at="run_at")}
@@ -179,11 +189,12 @@ REFRESH_SCHEDULE_SQL = f"""
 """
 
 
-def refresh_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three rollups after an hour of scheduled runs, during which late readings arrive."""
+def refresh_schedule(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The three rollups after the runs of the hour around midnight, as late readings arrive."""
     raw, tables = stored_system(spark, data_dir)
     arrivals = read_late_readings(spark, data_dir)
-    refresh.run_due(raw, tables, SCHEDULE_END, arrivals, since=SCHEDULE_START)
+    start = floor_time(as_of, DAY) - 30 * MINUTE
+    refresh.run_due(raw, tables, start + HOUR, arrivals, since=start)
     return refresh.rollup_figures(tables)
 
 
@@ -211,12 +222,12 @@ ROLLUP_WITH_RAW_TAIL_SQL = f"""
 """
 
 
-def rollup_with_raw_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_with_raw_tail(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Hourly figures from the stored rollup, completed from raw readings where it ends."""
     home = work_folder(spark, "raw-tail")
     raw = stored_readings(spark, data_dir, home)
     hourly = RollupTable(spark, home / "hourly", HOURLY)
-    refresh.build_until_run(raw, hourly, AS_OF)
+    refresh.build_until_run(raw, hourly, as_of)
     raw.append(read_late_readings(spark, data_dir), LATE_LOAD)
     return refresh.current_figures(raw, hourly)
 
@@ -233,10 +244,10 @@ ROLLUP_STALENESS_SQL = f"""
 """
 
 
-def rollup_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_staleness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The buckets that one policy run leaves wrong, as their late readings miss its window."""
     stored, late = read_readings(spark, data_dir), read_late_readings(spark, data_dir)
-    return lateness.stale_buckets(stored, late, AS_OF)
+    return lateness.stale_buckets(stored, late, as_of)
 
 
 ARRIVAL_LATENESS_SQL = """

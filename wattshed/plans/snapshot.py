@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 
 from wattshed.jobs.chunking import write_chunked, write_layouts
 from wattshed.jobs.refresh import build_rollups
-from wattshed.operators.dashboard import time_range
 from wattshed.policies import POLICIES, RefreshPolicy
 from wattshed.session import run_together
 from wattshed.sources.dataset import read_readings, table_path
@@ -20,9 +19,8 @@ from wattshed.sources.rollups import RollupTable, rollup_tables
 from wattshed.sources.storage import Location, work_folder
 from wattshed.sources.tables import Step
 
-# A dataset is a snapshot, so "now" is the moment at which it was taken.
+# A dataset is a snapshot, so "now" is when it was taken. Plans default to this moment.
 AS_OF = datetime(2025, 3, 6, 20, 37, 30, tzinfo=timezone.utc)
-DASHBOARD_RANGE = time_range(end=AS_OF)
 
 BENCHMARK_METER = "1000000000"
 DASHBOARD_METER = "1000000932"

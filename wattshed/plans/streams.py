@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.jobs.refresh import rollup_figures
@@ -62,14 +64,14 @@ STREAM_PEAK_PERIODS_SQL = f"""
 """
 
 
-def stream_peak_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_peak_periods(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The fleet's live 15-minute power series, with the rank of its ten peak periods."""
     home = work_folder(spark, "stream-peaks")
     series = fleet.power_series_table(spark, home / "series")
     peaks = fleet.peaks_table(spark, home / "peaks")
     readings = stream_table(spark, data_dir, "meter_readings", home / "spool")
     fleet.stream_peak_periods(
-        readings, series, peaks, home / "checkpoint", now=lambda: AS_OF
+        readings, series, peaks, home / "checkpoint", now=lambda: as_of
     ).awaitTermination()
     return series.read().join(peaks.read().select("period", "peak_rank"), "period", "left")
 
@@ -100,13 +102,15 @@ STREAM_LATEST_READINGS_SQL = f"""
 """
 
 
-def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_readings(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Each meter's newest reading, and whether the meter has fallen silent."""
     home = work_folder(spark, "stream-latest")
     table = meters.latest_table(spark, home / "latest")
     readings = stream_table(spark, data_dir, "meter_readings", home / "spool")
     meters.stream_latest_readings(readings, table, home / "checkpoint").awaitTermination()
-    return meters.flag_silent(table.read(), AS_OF)
+    return meters.flag_silent(table.read(), as_of)
 
 
 STREAM_ONLINE_SPELLS_SQL = """

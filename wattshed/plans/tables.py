@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,10 +64,10 @@ SCAN_READINGS_SQL = f"""
 """
 
 
-def scan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_readings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The past week's readings from each layout, opening only the chunks that overlap it."""
     scans = {
-        name: table.scan(AS_OF - WEEK, AS_OF).select(*READING.names)
+        name: table.scan(as_of - WEEK, as_of).select(*READING.names)
         for name, table in stored_layouts(spark, data_dir).items()
     }
     return union_labelled("layout", scans)
@@ -116,10 +118,10 @@ CHUNK_EXPERIMENT_SQL = f"""
 """
 
 
-def chunk_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def chunk_experiment(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Rows and chunks of the 3-hour and 1-week copies of the stored readings."""
     home = work_folder(spark, "chunk-experiment")
-    return chunking.chunk_experiment(stored_readings(spark, data_dir, home), home / "copies", AS_OF)
+    return chunking.chunk_experiment(stored_readings(spark, data_dir, home), home / "copies", as_of)
 
 
 COMPACT_COLD_CHUNKS_SQL = f"""
@@ -127,10 +129,10 @@ COMPACT_COLD_CHUNKS_SQL = f"""
 """
 
 
-def compact_cold_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_cold_chunks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The stored readings after compaction, each marked by the kind of file it now lies in."""
     table = stored_readings(spark, data_dir)
-    compaction.compact_cold_chunks(table, AS_OF)
+    compaction.compact_cold_chunks(table, as_of)
     compacted = compaction.is_compacted(F.input_file_name())
     return table.scan().select(*READING.names, "chunk_start", compacted.alias("compacted"))
 
@@ -144,9 +146,11 @@ COMPACTED_COUNTS_SQL = f"""
 """
 
 
-def compression_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def compression_experiment(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """What compacting the cold chunks saves on an uncompressed table of each layout."""
-    return compaction.compression_experiment(stored_layouts(spark, data_dir, "none"), AS_OF)
+    return compaction.compression_experiment(stored_layouts(spark, data_dir, "none"), as_of)
 
 
 BACKFILL_COMPACTED_CHUNKS_SQL = f"""
@@ -160,11 +164,13 @@ BACKFILL_COMPACTED_CHUNKS_SQL = f"""
 """
 
 
-def backfill_compacted_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_compacted_chunks(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Each chunk of a compacted table after the late readings were merged into it."""
     table = stored_readings(spark, data_dir)
-    compaction.compact_cold_chunks(table, AS_OF)
-    compaction.backfill(table, read_late_readings(spark, data_dir), LATE_LOAD, AS_OF)
+    compaction.compact_cold_chunks(table, as_of)
+    compaction.backfill(table, read_late_readings(spark, data_dir), LATE_LOAD, as_of)
     return compaction.backfill_report(table, LATE_LOAD)
 
 
@@ -177,10 +183,10 @@ APPLY_RETENTION_SQL = f"""
 """
 
 
-def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each day's history from the daily rollup, after raw chunks over 30 days old were dropped."""
     raw, (daily,) = stored_system(spark, data_dir, [DAILY])
-    retention.apply_retention(raw, daily, AS_OF, work_folder(spark, "archive"))
+    retention.apply_retention(raw, daily, as_of, work_folder(spark, "archive"))
     return retention.retention_report(raw, daily)
 
 

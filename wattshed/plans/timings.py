@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,31 +37,37 @@ BASELINE_WORKLOAD_SQL = f"""
 """
 
 
-def baseline_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_workload(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The answers to the four baseline queries from each layout, which must be the same."""
     layouts = stored_layouts(spark, data_dir)
-    answers = {name: benchmark.baseline_answers(table, AS_OF) for name, table in layouts.items()}
+    answers = {name: benchmark.baseline_answers(table, as_of) for name, table in layouts.items()}
     return union_labelled("layout", answers)
 
 
-def layout_latency_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+def layout_latency_benchmark(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The timing logs of three runs of the baseline queries on each layout."""
     output = work_folder(spark, "benchmark")
-    return benchmark.time_layouts(stored_layouts(spark, data_dir), output, AS_OF)
+    return benchmark.time_layouts(stored_layouts(spark, data_dir), output, as_of)
 
 
-def rollup_latency_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_latency_benchmark(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str = BENCHMARK_METER
+) -> DataFrame:
     """The timing log of three runs of one meter's queries, on raw readings and on the rollups."""
-    workload = benchmark.rollup_workload(*stored_system(spark, data_dir), BENCHMARK_METER, AS_OF)
+    workload = benchmark.rollup_workload(*stored_system(spark, data_dir), meter_id, as_of)
     log = benchmark.time_workload(workload, work_folder(spark, "benchmark"))
     return read_timing_logs(spark, {"1-day": log})
 
 
-def compression_latency_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+def compression_latency_benchmark(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """By how many percent compaction changes the measured run times on the one-day layout."""
     home = work_folder(spark, "benchmark")
     layouts = {"1-day": stored_readings(spark, data_dir, home)}
-    return timings.timing_change(benchmark.time_compaction(layouts, home / "logs", AS_OF))
+    return timings.timing_change(benchmark.time_compaction(layouts, home / "logs", as_of))
 
 
 TIMING_STATS_SQL = """

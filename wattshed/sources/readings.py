@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import datetime, timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.clock import DAY, WEEK, parse_duration, parse_instant
+from wattshed.clock import DAY, MICROSECOND, WEEK, parse_duration
 from wattshed.schemas import PROVENANCE, REJECTED_MESSAGE, STORED_READING
 from wattshed.session import run_together
 from wattshed.sources.storage import Location
@@ -63,11 +63,10 @@ class ReadingsTable(ChunkedTable):
         self._rebuild(_with_provenance(rows), {"last_id": last_id})
         return self
 
-    def retire_chunks(self, chunks: Iterable[int], horizon: datetime, archive: Location) -> None:
-        """Move ``chunks``, which end by ``horizon``, out of the table and into ``archive``."""
-        state = self.recover()
-        horizon = max(horizon, self.history_start() or horizon)
-        self._save_state(state | {"history_start": horizon.isoformat()})
+    def retire_chunks(self, chunks: Collection[int], archive: Location) -> None:
+        """Move ``chunks`` out of the table and into ``archive``, and remember that they left."""
+        retired = sorted(self.retired_chunks().union(chunks))
+        self._save_state(self.recover() | {"retired": retired})
         archive.make_folder()
 
         def retire(chunk: int) -> None:
@@ -75,10 +74,12 @@ class ReadingsTable(ChunkedTable):
 
         run_together(self.spark, retire, chunks)
 
-    def history_start(self) -> datetime | None:
-        """The time before which retention may have taken readings out; None if it never has."""
-        noted = self._state().get("history_start")
-        return None if noted is None else parse_instant(noted)
+    def retired_chunks(self) -> set[int]:
+        """The chunks whose readings are gone, even if late ones have been stored there since."""
+        return set(self._state().get("retired", ()))
+
+    def chunks_of_day(self, midnight: datetime) -> range:
+        return self.chunks_covering(midnight, midnight + DAY - MICROSECOND)
 
     def _stage_load(self, rows: DataFrame, staged: Location, step: Step) -> dict:
         """Number the new rows upwards from the highest stored id, leaving holes between tasks.

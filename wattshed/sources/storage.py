@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -29,6 +29,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self._qualified().rpartition("/")[0])
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -137,6 +141,17 @@ def scratch_folder(parent: Location) -> Iterator[Location]:
     file_system.delete(path, True)
 
 
+def write_once(target: Location, write: Callable[[Location], None]) -> None:
+    """Unless ``target`` exists, have ``write`` fill a new folder and then give it that path.
+
+    So the target is whole if it is there at all, and nothing is ever written over.
+    """
+    if not target.exists():
+        with scratch_folder(target.parent) as scratch:
+            write(scratch / "draft")
+            (scratch / "draft").move_to(target)
+
+
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Write ``rows`` to a new Parquet table, by default in the shared folder, and read it back.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattshed.session import configure
-from wattshed.sources.storage import Location
+from wattshed.sources.storage import Location, write_once
 
 # Keeps the batches of a job that has fallen far behind to a size that a cluster can hold.
 MAX_FILES_PER_BATCH = 10_000
@@ -42,14 +42,18 @@ def replay_table(
     """A Parquet table as a stream of about ``batches`` batches, to backfill a streaming job.
 
     A stream takes whole files. A table with enough of them is read where it is; any other is
-    first cut, in its own row order, into smaller files in the new folder ``spool``.
+    first cut, in its own row order, into smaller files in the new folder ``spool``, which a
+    restart reads again.
     """
     rows = configure(spark).read.schema(schema).parquet(str(path))
-    if len(rows.inputFiles()) < batches:
-        if not (spool / "_SUCCESS").exists():
-            rows_per_file = math.ceil(rows.count() / (batches * FILES_PER_REPLAYED_BATCH))
-            writer = rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
-            writer.parquet(str(spool))
-        path, rows = spool, spark.read.schema(schema).parquet(str(spool))
-    files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MAX_FILES_PER_BATCH)
+
+    def cut_up(folder: Location) -> None:
+        rows_per_file = math.ceil(rows.count() / (batches * FILES_PER_REPLAYED_BATCH))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(str(folder))
+
+    n_files = len(rows.inputFiles())
+    if n_files < batches:
+        write_once(spool, cut_up)
+        path, n_files = spool, len(spark.read.schema(schema).parquet(str(spool)).inputFiles())
+    files_per_batch = min(math.ceil(n_files / batches), MAX_FILES_PER_BATCH)
     return read_landing_folder(spark, path, schema, files_per_batch)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.schemas import STRING, struct
-from wattshed.sources.storage import Location, materialize
+from wattshed.sources.storage import Location, materialize, write_once
 
 _BLOCK = ["file_name", "part", "block"]
 _FILE_NAMES = struct(file=STRING, file_name=STRING)
@@ -56,20 +56,21 @@ def unpack_archive(archive: DataFrame, folder: Location) -> None:
     folders are named by digest, because an archived name need not be a safe path. Nothing is
     done if the archive was unpacked there before.
     """
-    if (folder / "names" / "_SUCCESS").exists():
-        return
     digest = F.sha2("file_name", 256)
-    (
-        archive.repartitionByRange("file_name", "line_no")
-        .withColumn("file", digest)
-        .sortWithinPartitions("file", "line_no")
-        .select("file", "line")
-        .write.mode("overwrite")
-        .partitionBy("file")
-        .text(str(folder / "files"))
-    )
-    names = archive.select("file_name").distinct().withColumn("file", digest)
-    names.write.mode("overwrite").parquet(str(folder / "names"))
+
+    def unpack(draft: Location) -> None:
+        (
+            archive.repartitionByRange("file_name", "line_no")
+            .withColumn("file", digest)
+            .sortWithinPartitions("file", "line_no")
+            .select("file", "line")
+            .write.partitionBy("file")
+            .text(str(draft / "files"))
+        )
+        names = archive.select("file_name").distinct().withColumn("file", digest)
+        names.write.parquet(str(draft / "names"))
+
+    write_once(folder, unpack)
 
 
 def read_unpacked_lines(spark: SparkSession, folder: Location) -> DataFrame:

@@ -66,7 +66,7 @@ def stream_rollups_with_lateness(
 ) -> StreamingQuery:
     """Store every arrival, and add it to each rollup whose policy still looks that far back.
 
-    Lateness is judged by the reading's own ``received_at``, so the outcome does not depend on
+    Lateness goes by the reading's own ``received_at``, so the outcome does not depend on
     how the stream is cut into batches. What a rollup leaves out is set aside in ``too_late``.
     """
     for rollup in rollups:
