@@ -20,6 +20,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
+        # The tests of executor loss take away far more work than a real cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = build_session("wattshed-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -79,6 +79,9 @@ def test_refreshing_and_reading_rollups(deployment, run, ask):
     run("refresh-full ~/readings ~/rollups")
     run("refresh-due ~/readings ~/rollups --arrivals ~/late --at 2024-02-02T00:05")
     run("refresh-window ~/readings ~/rollups/1_day --at 2024-02-03")
+    run("refresh-range ~/readings ~/rollups/1_hour 2024-01-01 2024-03-01")
+    query = "SELECT sum(total_energy) AS kwh FROM rollup_1_day"
+    assert ask(f"sql '{query}' ~/readings --rollups ~/rollups") == [{"kwh": "7.125"}]
     assert len(ask("repair ~/readings ~/rollups ~/late again")) == 3
     pairs = ask(f"raw-vs-rollup ~/readings ~/rollups --at 2024-02-01 --meter-id {A}")
     assert all(row["raw_avg_power"] == row["rollup_avg_power"] for row in pairs)

@@ -5,8 +5,12 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.awkward_dataset import awkward_tables, write_dataset
@@ -15,18 +19,28 @@ from wattshed import plans
 from wattshed.plans import tables, timings
 
 
-def defined_in_sql(*module_names: str) -> list:
-    cases = []
-    for name in module_names or [module.name for module in pkgutil.iter_modules(plans.__path__)]:
+class Comparison(NamedTuple):
+    plan: Callable[..., DataFrame]
+    sql: str
+    dataset: str
+
+
+def comparisons_on(dataset: str, module_names: list[str]) -> Iterator[Comparison]:
+    for name in module_names:
         module = importlib.import_module(f"{plans.__name__}.{name}")
         for plan_name, plan in inspect.getmembers(module, inspect.isfunction):
             is_plan = plan.__module__ == module.__name__ and not plan_name.startswith("_")
             if is_plan and (sql := getattr(module, f"{plan_name.upper()}_SQL", None)):
-                cases.append(pytest.param(plan, sql, id=plan_name))
-    return cases
+                yield Comparison(plan, sql, dataset)
 
 
-REPORTS = defined_in_sql("power", "energy", "dashboard", "quality", "footprint")
+ALL_MODULES = [module.name for module in pkgutil.iter_modules(plans.__path__)]
+REPORT_MODULES = ["power", "energy", "dashboard", "quality", "footprint"]
+COMPARISONS = [
+    *comparisons_on("sf0.001", ALL_MODULES),
+    *comparisons_on("awkward", [*REPORT_MODULES, "ingest", "timings"]),
+    *comparisons_on("empty", REPORT_MODULES),
+]
 
 
 @pytest.fixture(scope="module")
@@ -39,20 +53,24 @@ def empty(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.mark.parametrize(("plan", "sql"), defined_in_sql())
-def test_plan_matches_its_sql(spark, datasets, plan, sql):
-    data_dir = str(datasets / "sf0.001")
-    assert_matches_sql(plan(spark, data_dir), sql, data_dir)
+@pytest.fixture(scope="module")
+def verdicts(request, spark, datasets, awkward, empty) -> Iterator[dict[Comparison, Future]]:
+    """Work on the selected comparisons four at a time, as one small job leaves most cores idle."""
+    folders = {"sf0.001": str(datasets / "sf0.001"), "awkward": awkward, "empty": empty}
 
+    def compare(plan: Callable[..., DataFrame], sql: str, dataset: str) -> None:
+        assert_matches_sql(plan(spark, folders[dataset]), sql, folders[dataset])
 
-@pytest.mark.parametrize(("plan", "sql"), REPORTS)
-def test_report_matches_its_sql_on_awkward_rows(spark, awkward, plan, sql):
-    assert_matches_sql(plan(spark, awkward), sql, awkward)
+    tests = [item for item in request.session.items if "verdicts" in item.fixturenames]
+    selected = [test.callspec.params["comparison"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {comparison: pool.submit(compare, *comparison) for comparison in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("plan", "sql"), REPORTS)
-def test_report_matches_its_sql_on_empty_tables(spark, empty, plan, sql):
-    assert_matches_sql(plan(spark, empty), sql, empty)
+@pytest.mark.parametrize("comparison", COMPARISONS, ids=lambda c: f"{c.plan.__name__}-{c.dataset}")
+def test_plan_matches_its_sql(verdicts, comparison):
+    verdicts[comparison].result()
 
 
 def test_chunk_experiment_counts_zero_for_an_empty_source(spark, empty):

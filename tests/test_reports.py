@@ -32,6 +32,9 @@ def test_an_unknown_mean_tops_the_peaks_and_ties_go_to_the_earlier(edges):
         (at("01-31 23:45"), 6.0),
     ]
     assert_rows(power.peak_periods(edges, EDGE_AS_OF, k=4), expected, ordered=True)
+    ranked = power.ranked_peaks(power.weekly_periods(edges, EDGE_AS_OF), k=5)
+    places = enumerate([*expected, (at("02-02 00:00"), 6.0)], 1)
+    assert_rows(ranked, [(*peak, place) for place, peak in places])
 
 
 def test_monthly_energy_lists_each_months_largest_consumer_first(edges):

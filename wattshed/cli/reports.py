@@ -39,6 +39,7 @@ from wattshed.sources.dataset import read_current_files, read_table
 from wattshed.sources.readings import ReadingsTable
 from wattshed.sources.rollups import rollup_tables
 from wattshed.sources.storage import Location
+from wattshed.sources.views import register_views
 
 START = moment("--start", "the first time to read")
 END = moment("--end", "the last time to read")
@@ -110,6 +111,27 @@ def report(
     return run(readings, at) if run in CLOCKED_REPORTS else run(readings)
 
 
+@command(
+    argument("query", "Spark SQL over the views readings, rollup_15_minutes and so on"),
+    TABLE,
+    argument("--rollups", "the folder of the three rollups"),
+    START,
+    END,
+)
+def sql(
+    spark: SparkSession,
+    query: str,
+    table: str,
+    rollups: str | None,
+    start: datetime | None,
+    end: datetime | None,
+) -> DataFrame:
+    """Answer a SQL query, which may use time_bucket('15 minutes', ts)."""
+    stored = [] if rollups is None else rollup_tables(spark, rollups)
+    register_views(ReadingsTable.open(spark, table), stored, start, end)
+    return spark.sql(query)
+
+
 @command(
     TABLE,
     argument("dataset", "the folder with table_catalog, chunk_files and query_timings"),

@@ -35,6 +35,15 @@ def refresh_window(spark: SparkSession, table: str, rollup: str, at: datetime) -
     refresh.refresh_window(ReadingsTable.open(spark, table), RollupTable.open(spark, rollup), at)
 
 
+@command(TABLE, ROLLUP, moment("start", "the start of the range"), moment("end", "its end"))
+def refresh_range(
+    spark: SparkSession, table: str, rollup: str, start: datetime, end: datetime
+) -> None:
+    """Recompute one rollup's buckets in a time range, whatever its policy."""
+    raw, stored = ReadingsTable.open(spark, table), RollupTable.open(spark, rollup)
+    refresh.refresh_range(raw, stored, start, end)
+
+
 @command(
     TABLE,
     ROLLUPS,

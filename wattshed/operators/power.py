@@ -38,14 +38,26 @@ def weekly_periods(readings: DataFrame, as_of: datetime) -> DataFrame:
     return mean_power_by(trailing(readings, as_of, PEAK_LOOKBACK), QUARTER_HOUR, "period")
 
 
-def peak_order() -> list[Column]:
+def top_periods(periods: DataFrame, k: int = N_PEAKS) -> DataFrame:
     """Highest mean first. A period of unknown power may hide a peak, so it tops the list."""
-    return [F.desc_nulls_first("avg_power"), F.asc("period")]
+    return periods.orderBy(F.desc_nulls_first("avg_power"), "period").limit(k)
 
 
 def peak_periods(readings: DataFrame, as_of: datetime, k: int = N_PEAKS) -> DataFrame:
     """The ``k`` quarter hours of the past week with the highest mean power."""
-    return weekly_periods(readings, as_of).orderBy(*peak_order()).limit(k)
+    return top_periods(weekly_periods(readings, as_of), k)
+
+
+def ranked_peaks(periods: DataFrame, k: int = N_PEAKS) -> DataFrame:
+    """The :func:`top_periods` with their place as ``peak_rank``, for storing without an order."""
+    standing = F.struct(F.col("avg_power").isNull(), "avg_power", -F.unix_micros("period"))
+    entry = F.struct(standing, F.struct(*periods.columns).alias("peak"))
+    in_order = F.sort_array(F.collect_list(entry), asc=False)
+    return (
+        top_periods(periods, k)
+        .select(F.posexplode(in_order).alias("position", "entry"))
+        .select("entry.peak.*", (F.col("position") + 1).alias("peak_rank"))
+    )
 
 
 def count_rows(readings: DataFrame) -> DataFrame:

@@ -41,6 +41,11 @@ class RefreshPolicy:
         """The width in words, as reports show it."""
         return format_duration(self.width)
 
+    @property
+    def name(self) -> str:
+        """The width as it appears in the names of folders and views."""
+        return self.label.replace(" ", "_")
+
     def window(self, run_at: datetime) -> tuple[datetime, datetime]:
         """The half-open span of the whole buckets that a run at ``run_at`` recomputes."""
         return (

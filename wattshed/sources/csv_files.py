@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattshed.operators.filters import union_labelled
-from wattshed.schemas import NEW_READING, TIMED_RUN, WIRE_NAMES
+from wattshed.schemas import NEW_READING, TIMED_RUN, WIRE_NAMES, struct
 from wattshed.sources.storage import Location
 
 # RFC 4180, keeping white space, with times in UTC unless they name an offset.
@@ -42,8 +42,9 @@ def read_csv(
     spark: SparkSession, path: str | Location, schema: StructType, **options: str
 ) -> DataFrame:
     """CSV files with a header, mapped onto ``schema`` by position. A bad row is an error."""
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.options(**options).csv(str(path))
+    on_wire = struct(**{WIRE_NAMES.get(field.name, field.name): field.dataType for field in schema})
+    reader = spark.read.schema(on_wire).options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    return reader.options(**options).csv(str(path)).toDF(*schema.names)
 
 
 def export_readings(readings: DataFrame, folder: str | Location) -> None:

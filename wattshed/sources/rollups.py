@@ -54,7 +54,7 @@ def rollup_tables(
     """
 
     def find(policy: RefreshPolicy) -> RollupTable:
-        path = Location(spark, folder) / policy.label.replace(" ", "_")
+        path = Location(spark, folder) / policy.name
         try:
             return RollupTable.open(spark, path)
         except FileNotFoundError:

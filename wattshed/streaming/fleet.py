@@ -20,7 +20,7 @@ from wattshed.functions.meters import region
 from wattshed.functions.time import time_bucket, utc_date
 from wattshed.operators.energy import total_energy
 from wattshed.operators.filters import trailing
-from wattshed.operators.power import N_PEAKS, PEAK_LOOKBACK, peak_order
+from wattshed.operators.power import PEAK_LOOKBACK, ranked_peaks
 from wattshed.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, struct
 from wattshed.sources.storage import Location
 from wattshed.sources.tables import ChunkedTable, FileLayout, PartitionedTable
@@ -57,10 +57,7 @@ def stream_peak_periods(
     def publish(changed: DataFrame) -> None:
         series.upsert(changed, ["period"])
         week = series.scan(clock.floor_time(now() - PEAK_LOOKBACK, QUARTER_HOUR))
-        top = week.orderBy(*peak_order()).limit(N_PEAKS)
-        # The window has no partitions, but it comes after the limit and so sees ten rows.
-        rank = F.row_number().over(Window.orderBy(*peak_order()))
-        peaks.overwrite(top.withColumn("peak_rank", rank))
+        peaks.overwrite(ranked_peaks(week))
 
     periods = (
         trailing(readings, now(), PEAK_LOOKBACK)
