@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_dataset import awkward_tables, write_dataset
 from wattshed.session import build_session
 from wattshed.sources.storage import Location
 
@@ -34,6 +35,11 @@ def datasets() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
 @pytest.fixture
 def home(spark: SparkSession, tmp_path: Path) -> Location:
     return Location(spark, str(tmp_path))

@@ -147,6 +147,7 @@ def test_mistakes_are_reported_without_a_stack_trace(spark, home, run, capsys):
     for line, complaint in [
         ("baseline '~/no; such table'", "there is no table"),
         ("load-csv ~/missing.csv ~/readings", "nothing to read"),
+        ("append ~/missing ~/readings load", "PATH_NOT_FOUND"),
         ("refresh-window ~/readings ~/readings", "not a rollup"),
         ("raw-vs-rollup ~/readings ~/rollups --meter-id ' '", "blank"),
         ("monthly-energy ~/rollups/1_hour", "not a day"),
@@ -155,6 +156,14 @@ def test_mistakes_are_reported_without_a_stack_trace(spark, home, run, capsys):
         assert complaint in capsys.readouterr().err
 
 
+def test_a_bad_file_fails_the_command_but_not_the_other_files(run, ask, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/good.csv").write_text(HISTORY)
+    (tmp_path / "inbox/bad.csv").write_text(HISTORY + "oops\n")
+    run("load-csv ~/inbox ~/readings", status=1)
+    assert ask("report count-rows ~/readings") == [{"n_readings": "1"}]
+
+
 def test_streams_run_until_stopped_unless_told_otherwise():
     parse = build_parser().parse_args
     assert parse(["ingest", "a", "b", "c"]).every == MINUTE

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import itertools
 import pkgutil
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -13,10 +14,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.awkward_dataset import awkward_tables, write_dataset
-from tests.compare import assert_matches_sql, rows_of
+from tests.awkward_dataset import write_dataset
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from wattshed import plans
+from wattshed.operators.timings import rollup_speedup
 from wattshed.plans import tables, timings
+from wattshed.sources.readings import LAYOUTS
 
 
 class Comparison(NamedTuple):
@@ -43,11 +46,6 @@ COMPARISONS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())
-
-
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"), {})
@@ -110,3 +108,15 @@ def test_compression_latency_compares_both_phases(spark, awkward):
     changes = timings.compression_latency_benchmark(spark, awkward).collect()
     assert sorted(row.query_id for row in changes) == ["Q2", "Q3"]
     assert all(row.before_ms > 0 and row.after_ms > 0 for row in changes)
+
+
+def test_the_layout_benchmark_logs_three_runs_of_four_queries_per_layout(spark, awkward):
+    log = timings.layout_latency_benchmark(spark, awkward).where("execution_ms > 0")
+    expected = itertools.product(LAYOUTS, ["Q1", "Q2", "Q3", "Q4"], [1, 2, 3])
+    assert_rows(log.select("layout", "query_id", "run"), expected)
+
+
+def test_the_rollup_benchmark_feeds_the_speedup_report(spark, awkward):
+    log = timings.rollup_latency_benchmark(spark, awkward).withColumn("phase", F.lit("before"))
+    pairs = rollup_speedup(log).where("speedup > 0").select("pair")
+    assert_rows(pairs, [("15M",), ("1H",), ("1D",)])

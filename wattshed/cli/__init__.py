@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from wattshed.cli import reports, rollups, streams, tables
@@ -22,6 +23,15 @@ COMMANDS = [
     if isinstance(member, Command)
 ]
 
+# Errors whose message says what to do, so that a stack trace would only be in the way.
+EXPLAINED_ERRORS = (
+    AnalysisException,
+    ConcurrentWriteError,
+    OSError,
+    UnfinishedWriteError,
+    ValueError,
+)
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wattshed", description="Meter telemetry jobs on Spark.")
@@ -49,7 +59,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             write_csv(result, csv_folder)
         elif result is not None:
             result.show(n_shown, truncate=False)
-    except (OSError, ValueError, ConcurrentWriteError, UnfinishedWriteError) as error:
+    except EXPLAINED_ERRORS as error:
         print(f"wattshed {command.name}: {error}", file=sys.stderr)
         return 1
-    return 0
+    return 0 if command.fails_if is None or result.where(command.fails_if).isEmpty() else 1

@@ -15,10 +15,14 @@ Argument = tuple[str, dict[str, Any]]
 
 @dataclass(frozen=True)
 class Command:
-    """A function of a session and of the parsed ``arguments``, which may return a result."""
+    """A function of a session and of the parsed ``arguments``, which may return a result.
+
+    The command fails, after showing that result, if one of its rows meets ``fails_if``.
+    """
 
     run: Callable[..., DataFrame | None]
     arguments: tuple[Argument, ...]
+    fails_if: str | None
 
     @property
     def name(self) -> str:
@@ -33,8 +37,8 @@ class Command:
         return get_type_hints(self.run)["return"] is DataFrame
 
 
-def command(*arguments: Argument) -> Callable[[Callable], Command]:
-    return lambda run: Command(run, arguments)
+def command(*arguments: Argument, fails_if: str | None = None) -> Callable[[Callable], Command]:
+    return lambda run: Command(run, arguments, fails_if)
 
 
 def argument(name: str, meaning: str, **options: Any) -> Argument:

@@ -32,13 +32,13 @@ def write_chunked(spark: SparkSession, source: str, table: str, interval: timede
     chunking.write_chunked(spark, source, table, interval)
 
 
-@command(CSV_PATH)
+@command(CSV_PATH, fails_if="NOT loadable")
 def check_csv(spark: SparkSession, path: str) -> DataFrame:
     """Say of each CSV file whether it would load, and where it first fails."""
     return bulk_load.check_csv(spark, path).orderBy("loadable", "file_name")
 
 
-@command(CSV_PATH, TABLE)
+@command(CSV_PATH, TABLE, fails_if="NOT loadable")
 def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Load CSV files, each wholly or not at all. Files loaded before are passed over."""
     report = bulk_load.load_csv(path, ReadingsTable.open_or_create(spark, table))

@@ -91,6 +91,7 @@ def fit_clusters(profiles: DataFrame, k: int, restarts: int) -> Attempt:
     mean_profile = F.array(*[F.avg(F.col("profile")[hour]) for hour in HOURS])
     moving = attempts
     for _ in range(MAX_ITERATIONS):
+        # Only k rows per attempt are collected.
         clusters = (
             _assign(_per_attempt(profiles, [attempt.means for attempt in moving]))
             .groupBy("attempt", "nearest")

@@ -85,6 +85,7 @@ def daily_completeness(readings: DataFrame, as_of: datetime, days: int = 28) ->
             _count_distinct_below(SLOTS_PER_DAY, F.col("slot")).alias("n_slots"),
         )
     )
+    # A meter's calendar has at most one entry per reported day.
     entry = F.when(F.col("day").isNotNull(), F.struct("day", F.struct("n_readings", "n_slots")))
     calendars = delivered.groupBy("meter_id").agg(
         F.map_from_entries(F.collect_list(entry)).alias("calendar")

@@ -101,7 +101,7 @@ class PartitionedTable:
         return sorted(int(name.removeprefix(prefix)) for name in names)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` belong in, whether they exist yet or not."""
+        """The partitions that ``rows`` belong in, existing or not: one number per folder."""
         return sorted(row[0] for row in rows.select(self.partition_value).distinct().collect())
 
     def partition_folder(self, partition: int) -> Location:
