@@ -78,6 +78,11 @@ def test_any_bad_line_fails_its_file_and_the_lowest_line_is_the_header(spark):
     assert_rows(verdicts, expected)
 
 
+def test_a_header_that_looks_like_a_reading_hides_no_bad_line(spark):
+    lines = [("f", n, line) for n, line in enumerate([GOOD, GOOD, "oops", "oops"], 1)]
+    assert_rows(validate_files(frame(spark, FILE_LINE, lines)), [("f", 3, 2, 3, False)])
+
+
 def test_each_file_loads_wholly_or_not_at_all(table, inbox):
     write(inbox / "windows.csv", "", GOOD, GOOD, ending="\r\n")
     write(inbox / "no_header.csv", GOOD, GOOD)
@@ -138,7 +143,8 @@ def test_an_archive_unpacks_to_files_in_parts_whatever_their_names(spark, home,
     lines += [("", 1, ""), ("", 2, "a\rb"), ("_hidden", 1, "x")]
     unpack_archive(frame(spark, FILE_LINE, reversed(lines)), home / "archive")
     assert len(list(tmp_path.rglob("*.txt"))) > 3
-    read_back = number_lines(materialize(read_unpacked_lines(spark, home / "archive")))
+    placed = read_unpacked_lines(spark, home / "archive").withColumn("n", F.lit(1))
+    read_back = number_lines(materialize(placed))
     assert_rows(read_back.select(*FILE_LINE.names), lines)
 
 

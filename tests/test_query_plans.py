@@ -11,10 +11,11 @@ from tests.samples import EDGE_AS_OF, EDGE_READINGS, A, readings
 from wattshed.cli.reports import CLOCKED_REPORTS, REPORTS
 from wattshed.clock import QUARTER_HOUR
 from wattshed.jobs.benchmark import plan_text
-from wattshed.operators import continuity, energy, power, quality, rollups
+from wattshed.operators import continuity, energy, lateness, power, quality, rollups
 from wattshed.operators.messages import validate_messages
 from wattshed.plans.dashboard import dashboard_refresh
-from wattshed.sources.dataset import read_table
+from wattshed.plans.ingest import validate_csv_files
+from wattshed.sources.dataset import read_late_readings, read_readings, read_table
 from wattshed.sources.readings import ReadingsTable
 
 
@@ -67,11 +68,27 @@ def test_top_meters_scan_once_and_cut_their_ranking_before_its_shuffle(stored):
     assert re.search(r"row_number\(\), 10, Partial", plan_text(top))
 
 
+@pytest.mark.parametrize(
+    ("threshold", "first_step"), [("10MB", "BroadcastHashJoin"), ("-1", "HashAggregate")]
+)
+def test_raw_readings_are_never_shuffled_to_meet_late_ones(spark, datasets, threshold, first_step):
+    session, data_dir = spark.newSession(), str(datasets / "sf0.001")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    raw, late = read_readings(session, data_dir), read_late_readings(session, data_dir)
+    plan = operators(lateness.totals_near_late_readings(raw, late, QUARTER_HOUR))
+    assert plan.index(first_step) < plan.index("Exchange")
+
+
 def test_the_dashboard_scans_the_readings_twice_for_four_panels(spark, datasets):
     plan = plan_text(dashboard_refresh(spark, str(datasets / "sf0.001")))
     assert plan.count("meter_readings.parquet") == 2
 
 
+def test_a_file_full_of_bad_lines_is_cut_down_before_its_shuffle(spark, datasets):
+    plan = plan_text(validate_csv_files(spark, str(datasets / "sf0.001")))
+    assert re.search(r"row_number\(\), 2, Partial", plan)
+
+
 def test_a_payload_is_parsed_once_even_under_a_filter(spark, datasets):
     messages = read_table(spark, str(datasets / "sf0.001"), "meter_messages")
     plan = plan_text(validate_messages(messages).where(F.col("reason").isNull()))

@@ -8,12 +8,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.operators.csv_lines import file_verdicts, parse_lines
+from wattshed.operators.csv_lines import file_verdicts, parse_lines, tally_lines
 from wattshed.schemas import BIGINT, BOOLEAN, NEW_READING, STRING, struct
 from wattshed.sources.readings import ReadingsTable
-from wattshed.sources.storage import Location, materialize, scratch_folder, shared_folder
+from wattshed.sources.storage import (
+    Location,
+    materialize,
+    scratch_folder,
+    shared_folder,
+    work_folder,
+)
 from wattshed.sources.tables import Step
-from wattshed.sources.text_files import number_lines, read_lines
+from wattshed.sources.text_files import BLOCK, number_lines, read_lines
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +37,8 @@ LOAD_REPORT = struct(
 
 def check_csv(spark: SparkSession, path: str | Location) -> DataFrame:
     """What :func:`load_csv` would report about the files at ``path``, without loading them."""
-    return _report(number_lines(materialize(parse_lines(read_lines(spark, path)))))
+    parsed = parse_lines(read_lines(spark, path))
+    return file_verdicts(_numbered_tallies(parsed, work_folder(spark, "csv-check")), FILE)
 
 
 def load_csv(path: str | Location, table: ReadingsTable) -> DataFrame:
@@ -53,14 +60,19 @@ def load_lines(placed_lines: DataFrame, table: ReadingsTable) -> DataFrame:
     step = Step(f"{LOAD_PREFIX}{uuid.uuid4().hex}")
     with scratch_folder(shared_folder(table.spark)) as scratch:
         parsed = materialize(parse_lines(placed_lines), scratch / "lines")
-        numbered = number_lines(parsed, scratch / "blocks")
-        report = materialize(_report(numbered), _report_folder(table, step))
-        failed = report.where(~F.col("loadable")).select("file_name")
-        accepted = numbered.where(F.col("line_no") > 1).join(failed, "file_name", "left_anti")
+        tallies = _numbered_tallies(parsed, scratch)
+        report = materialize(file_verdicts(tallies, FILE), _report_folder(table, step))
+        failed = materialize(report.where("NOT loadable").select("file_name"), scratch / "failed")
+        # Most headers fall away for not being readings. The few that look like one are named.
+        deceptive_headers = tallies.where((F.col("line_no") == 1) & ~F.col("bad"))
+        accepted = (
+            parsed.where(F.col("ts").isNotNull())
+            .join(failed, "file_name", "left_anti")
+            .join(materialize(deceptive_headers, scratch / "headers"), "position", "left_anti")
+        )
         table.append(accepted.select("file_name", *NEW_READING.names), step)
-
-    if n_failed := failed.count():
-        log.warning("%d files were not loaded; see %s", n_failed, _report_folder(table, step))
+        if n_failed := failed.count():
+            log.warning("%d files were not loaded; see %s", n_failed, _report_folder(table, step))
     return report
 
 
@@ -74,8 +86,9 @@ def loaded_files(table: ReadingsTable) -> DataFrame | None:
     return table.spark.read.schema(LOAD_REPORT).parquet(*folders).where("loadable")
 
 
-def _report(numbered: DataFrame) -> DataFrame:
-    return file_verdicts(numbered, F.col("line_no") > 1, "file_version")
+def _numbered_tallies(parsed: DataFrame, scratch: Location) -> DataFrame:
+    tallies = tally_lines(parsed, [*BLOCK, "file_version"], "position")
+    return number_lines(materialize(tallies, scratch / "tallies"), scratch / "blocks")
 
 
 def _report_folder(table: ReadingsTable, load: Step) -> Location:

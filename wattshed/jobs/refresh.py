@@ -7,7 +7,6 @@ twice never counts a reading twice.
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from wattshed.clock import (
     DAY,
     MICROSECOND,
-    SECOND,
     ceil_time,
     epoch_micros,
     floor_time,
@@ -27,7 +25,7 @@ from wattshed.clock import (
 )
 from wattshed.functions.time import instant, time_bucket
 from wattshed.operators.filters import during, union_labelled
-from wattshed.operators.lateness import near_late_readings
+from wattshed.operators.lateness import totals_near_late_readings
 from wattshed.operators.rollups import (
     BUCKET_KEY,
     add_totals,
@@ -36,6 +34,7 @@ from wattshed.operators.rollups import (
     raw_vs_rollup,
     with_raw_tail,
 )
+from wattshed.policies import common_width
 from wattshed.schemas import NEW_READING
 from wattshed.session import run_together
 from wattshed.sources.readings import ReadingsTable
@@ -194,10 +193,9 @@ def repair_rollups(
         else:
             log.warning("cannot repair %s, as retention has dropped its readings", day.date())
 
-    finest = SECOND * math.gcd(*[rollup.policy.width // SECOND for rollup in rollups])
+    finest = common_width(rollup.policy for rollup in rollups)
     n_late = F.count_if(F.col("load_id") == load.writer).alias("n_late")
-    readings = near_late_readings(raw.read(chunks), late)
-    nearby = materialize(bucket_totals(readings, finest, [n_late]))
+    nearby = materialize(totals_near_late_readings(raw.read(chunks), late, finest, [n_late]))
 
     def repair(rollup: RollupTable) -> DataFrame:
         totals = add_totals(nearby, rollup.policy.width, [F.sum("n_late").alias("n_late")])

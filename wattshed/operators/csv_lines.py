@@ -11,7 +11,7 @@ schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.text import DATE_TIME_PATTERN, NUMBER_PATTERN, date_time_value
@@ -46,27 +46,53 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
-    """Say of each file in ``file_name, line_no, line`` whether it loads, and if not, where not.
+    """Say of each file in ``file_name, line_no, line`` whether it loads, and if not, where not."""
+    tallies = materialize(tally_lines(parse_lines(lines), ["file_name"], "line_no"))
+    return file_verdicts(tallies, ["file_name"])
 
-    A file's header is its line with the lowest number.
-    """
-    headers = materialize(lines.groupBy("file_name").agg(F.min("line_no").alias("header_no")))
-    parsed = parse_lines(lines).join(headers, "file_name")
-    return file_verdicts(parsed, F.col("line_no") > F.col("header_no"))
 
+def tally_lines(parsed: DataFrame, keys: list[str], number: str) -> DataFrame:
+    """Shrink parsed lines to one row per ``bad`` line and one for all the good lines of ``keys``.
 
-def file_verdicts(parsed: DataFrame, is_data: Column, *more_keys: str) -> DataFrame:
-    """Per file: ``n_lines`` of data, ``n_bad`` of them, ``first_bad_line`` and ``loadable``."""
-    bad_line_no = F.when(is_data & F.col("ts").isNull(), F.col("line_no"))
+    A row counts its lines as ``n`` and has the lowest ``number`` among them. The good lines of
+    even the largest file thus come down to one row per task before anything is shuffled.
+    """
+    bad_number = F.when(F.col("ts").isNull(), F.col(number))
     return (
-        parsed.withColumn("bad_line_no", bad_line_no)
-        .groupBy("file_name", *more_keys)
-        .agg(
-            F.count_if(is_data).alias("n_lines"),
-            F.count("bad_line_no").alias("n_bad"),
-            F.min("bad_line_no").alias("first_bad_line"),
-        )
-        .withColumn("loadable", F.col("n_bad") == 0)
+        parsed.groupBy(*keys, bad_number.alias("bad_number"))
+        .agg(F.min(number).alias(number), F.count("*").alias("n"))
+        .select(*keys, number, "n", F.col("bad_number").isNotNull().alias("bad"))
+    )
+
+
+def file_verdicts(tallies: DataFrame, file: list[str]) -> DataFrame:
+    """Per ``file``: ``n_lines`` of data, ``n_bad`` of them, ``first_bad_line`` and ``loadable``.
+
+    The header is the line with the lowest ``line_no``. It is not held against the file, so where
+    it is among the bad lines, as it usually is, the first to count is the second of them.
+    """
+    files = tallies.groupBy(*file).agg(
+        (F.sum("n") - 1).alias("n_lines"),
+        F.count_if("bad").alias("n_unparsed"),
+        F.min(F.when(F.col("bad"), F.col("line_no"))).alias("first_unparsed"),
+        F.min_by("bad", "line_no").alias("bad_header"),
+    )
+    # Spark keeps only each task's two lowest lines of a file for this window.
+    second_unparsed = (
+        tallies.where("bad")
+        .withColumn("rank", F.row_number().over(Window.partitionBy(*file).orderBy("line_no")))
+        .where(F.col("rank") == 2)
+        .select(*file, "line_no")
+    )
+    bad_header = F.col("bad_header")
+    n_bad = F.col("n_unparsed") - bad_header.cast("long")
+    first_bad_line = F.when(bad_header, F.col("line_no")).otherwise(F.col("first_unparsed"))
+    return files.join(second_unparsed, file, "left").select(
+        *file,
+        "n_lines",
+        n_bad.alias("n_bad"),
+        first_bad_line.alias("first_bad_line"),
+        (n_bad == 0).alias("loadable"),
     )
 
 

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.clock import DAY, HOUR, MICROSECOND, from_epoch_micros
 from wattshed.functions.meters import region
 from wattshed.functions.time import instant, no_later_than, time_bucket
 from wattshed.operators.energy import total_energy
-from wattshed.operators.filters import during, union_all
-from wattshed.policies import POLICIES, RefreshPolicy
+from wattshed.operators.filters import during, union_labelled
+from wattshed.operators.rollups import bucket_totals
+from wattshed.policies import POLICIES, RefreshPolicy, common_width
 from wattshed.sources.storage import materialize
 
 # The longest delay of each band. They are the offsets of the refresh windows.
@@ -34,19 +35,26 @@ def arrival_lateness(arrivals: DataFrame) -> DataFrame:
     return bands.withColumn("share", F.col("n_readings") / region_readings)
 
 
-def near_late_readings(stored: DataFrame, late: DataFrame) -> DataFrame:
-    """The stored readings of those meters and days for which there is a late reading.
+def totals_near_late_readings(
+    stored: DataFrame, late: DataFrame, width: timedelta, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """The bucket totals of ``stored``, for those meters and days that have a ``late`` reading.
 
-    No bucket is longer than a day, so these are all that a late reading can share one with.
-    The span of the days is also a filter, which keeps older history out of the scan.
+    No bucket is longer than a day, so these are all that a late reading can share one with. The
+    span of the days keeps older history out of the scan. If the meters and days are few enough to
+    broadcast, Spark moves the join before the totals; if not, a hot meter is totalled first.
     """
-    day = time_bucket(DAY, "ts").alias("day")
-    touched = materialize(late.select("meter_id", day).distinct())
+    touched = materialize(late.select("meter_id", time_bucket(DAY, "ts").alias("day")).distinct())
     first, last = touched.agg(F.unix_micros(F.min("day")), F.unix_micros(F.max("day"))).first()
     if first is None:
-        return stored.limit(0)
+        return bucket_totals(stored.limit(0), width, extra)
     in_span = during(stored, from_epoch_micros(first), from_epoch_micros(last) + DAY - MICROSECOND)
-    return in_span.select("*", day).join(touched, ["meter_id", "day"], "left_semi").drop("day")
+    return (
+        bucket_totals(in_span, width, extra)
+        .withColumn("day", time_bucket(DAY, "bucket"))
+        .join(touched, ["meter_id", "day"], "left_semi")
+        .drop("day")
+    )
 
 
 def stale_buckets(
@@ -60,18 +68,12 @@ def stale_buckets(
     ``stored`` are the readings that the rollups already reflect. The readings are totalled once
     at the finest width, and each total then counts towards its bucket of every width.
     """
-    is_late = F.col("is_late")
-    readings = union_all(
-        part.select("meter_id", "ts", "energy", F.lit(flag).alias("is_late"))
-        for part, flag in [(near_late_readings(stored, late), False), (late, True)]
-    )
-    finest = min(policy.width for policy in policies)
-    slots = readings.groupBy("meter_id", time_bucket(finest, "ts").alias("slot")).agg(
-        F.count_if(~is_late).alias("n_stored"),
-        F.count_if(is_late).alias("n_missed"),
-        F.sum(F.when(~is_late, F.col("energy"))).alias("stored_energy"),
-        F.sum("energy").alias("true_energy"),
-    )
+    finest = common_width(policies)
+    totals = {
+        "stored": totals_near_late_readings(stored, late, finest),
+        "late": bucket_totals(late, finest),
+    }
+    slots = union_labelled("origin", totals).withColumnRenamed("bucket", "slot")
 
     placements = []
     for policy in policies:
@@ -86,11 +88,16 @@ def stale_buckets(
             )
         )
 
-    sums = ["n_stored", "n_missed", "stored_energy", "true_energy"]
+    is_late, n_readings = F.col("origin") == "late", F.col("n_readings")
     return (
         slots.select("*", F.inline(F.array(*placements)))
         .where(F.col("reason").isNotNull())
         .groupBy("width", "meter_id", "bucket", "reason")
-        .agg(*[F.sum(name).alias(name) for name in sums])
+        .agg(
+            F.sum(F.when(is_late, 0).otherwise(n_readings)).alias("n_stored"),
+            F.sum(F.when(is_late, n_readings).otherwise(0)).alias("n_missed"),
+            F.sum(F.when(~is_late, F.col("total_energy"))).alias("stored_energy"),
+            F.sum("total_energy").alias("true_energy"),
+        )
         .where(F.col("n_missed") > 0)
     )

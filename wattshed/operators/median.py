@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattshed.sources.storage import materialize
 
 SKETCH_ACCURACY = 10_000
+N_SALTS = 16
 
 
 def exact_median(
@@ -22,14 +23,18 @@ def exact_median(
     values = rows.select(key, F.col(value).alias("value")).where(F.col("value").isNotNull())
     margin = 3 / accuracy
     quantiles = [max(0.5 - margin, 0.0), min(0.5 + margin, 1.0)]
+    # The salt spreads a hot key over many tasks, should there be too many keys to broadcast.
     brackets = materialize(
-        values.groupBy(key).agg(F.percentile_approx("value", quantiles, accuracy).alias("bracket"))
+        values.groupBy(key)
+        .agg(F.percentile_approx("value", quantiles, accuracy).alias("bracket"))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
     )
 
     observed, low, high = F.col("value"), F.col("bracket")[0], F.col("bracket")[1]
     side = F.when(observed < low, -1).when(observed > high, 1).otherwise(0)
     bins = (
-        values.join(brackets, key)
+        values.withColumn("salt", F.pmod(F.hash("value"), N_SALTS))
+        .join(brackets, [key, "salt"])
         .groupBy(key, side.alias("side"), F.when(side == 0, observed).alias("inner"))
         .agg(F.count("*").alias("n"), F.min("value").alias("least"), F.max("value").alias("most"))
     )

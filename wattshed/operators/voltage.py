@@ -69,6 +69,7 @@ def _near(measured: DataFrame, out_of_band: DataFrame, max_silence: timedelta) -
 
     Two such readings close enough to form an episode lie in the same or adjacent slots, so any
     normal reading between them is kept. The great majority, which is far from any, is not.
+    The slots are stored so that Spark broadcasts them if it can, and splits a hot one if not.
     """
     slot = steps_since_epoch(max_silence, "ts").alias("slot")
     slots = materialize(out_of_band.select("meter_id", slot).distinct())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass, fields
 from datetime import datetime, timedelta
 from typing import Self
@@ -10,6 +12,7 @@ from wattshed.clock import (
     DAY,
     HOUR,
     QUARTER_HOUR,
+    SECOND,
     ceil_time,
     floor_time,
     format_duration,
@@ -67,6 +70,11 @@ class RefreshPolicy:
         return cls(**{name: parse_duration(text) for name, text in settings.items()})
 
 
+def common_width(policies: Iterable[RefreshPolicy]) -> timedelta:
+    """The widest bucket of which the buckets of all these rollups are made up."""
+    return SECOND * math.gcd(*[policy.width // SECOND for policy in policies])
+
+
 QUARTER_HOURLY = RefreshPolicy(QUARTER_HOUR, 3 * DAY, HOUR, period=QUARTER_HOUR)
 HOURLY = RefreshPolicy(HOUR, 7 * DAY, HOUR, period=HOUR)
 DAILY = RefreshPolicy(DAY, 30 * DAY, DAY, period=DAY)

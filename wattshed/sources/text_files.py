@@ -1,8 +1,8 @@
 """Reading text files in parallel while still knowing the number of each line.
 
 A line is first given a place: its ``file_name``, the ``part`` and ``block`` that one task read,
-and a ``position`` that rises by one from line to line within that block. Line numbers follow
-from the blocks' sizes, so even a file of terabytes is never sorted or read by a single task.
+and a ``position`` that is unique and rises by one from line to line within the block. Line numbers
+follow from the blocks' sizes, so even a file of terabytes is never sorted or read by one task.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wattshed.schemas import STRING, struct
 from wattshed.sources.storage import Location, materialize, write_once
 
-_BLOCK = ["file_name", "part", "block"]
+BLOCK = ["file_name", "part", "block"]
 _FILE_NAMES = struct(file=STRING, file_name=STRING)
 
 
@@ -36,16 +36,20 @@ def read_lines(spark: SparkSession, path: str | Location, **options: str) -> Dat
     )
 
 
-def number_lines(placed: DataFrame, scratch: Location | None = None) -> DataFrame:
-    """Turn places into ``line_no``, from 1. ``placed`` must be stored, as it is read twice."""
-    blocks = placed.groupBy(*_BLOCK).agg(F.min("position").alias("start"), F.count("*").alias("n"))
+def number_lines(tallies: DataFrame, scratch: Location | None = None) -> DataFrame:
+    """Add the ``line_no``, from 1, that each row's ``position`` has in its file.
+
+    A row may stand for ``n`` lines of its block, so that the lines which need no number of their
+    own can be folded together first. ``tallies`` must be stored, as it is read twice.
+    """
+    blocks = tallies.groupBy(*BLOCK).agg(F.min("position").alias("start"), F.sum("n").alias("n"))
     in_file = Window.partitionBy("file_name").orderBy("part", "block")
     lines_before = F.sum("n").over(in_file) - F.col("n")
-    shifts = blocks.select(*_BLOCK, (lines_before + 1 - F.col("start")).alias("shift"))
+    shifts = blocks.select(*BLOCK, (lines_before + 1 - F.col("start")).alias("shift"))
     return (
-        placed.join(materialize(shifts, scratch), _BLOCK)
+        tallies.join(materialize(shifts, scratch), BLOCK)
         .withColumn("line_no", F.col("position") + F.col("shift"))
-        .drop("part", "block", "position", "shift")
+        .drop("shift")
     )
 
 

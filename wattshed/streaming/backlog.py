@@ -49,11 +49,12 @@ def add_new_readings(
     with scratch_folder(shared_folder(table.spark)) as scratch:
         candidates = materialize(first_copies(arrivals), scratch / "candidates")
         # An anti join can only broadcast the stored side, so that side is narrowed down first.
+        # With a small batch Spark does that in the scan; with a large one, after merging copies.
         known = (
             stored.read(stored.partitions_of(candidates))
             .select(*READING_KEY)
-            .join(candidates, READING_KEY, "left_semi")
             .distinct()
+            .join(candidates, READING_KEY, "left_semi")
         )
         table.merge(
             candidates.join(known, READING_KEY, "left_anti"),
