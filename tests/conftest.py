@@ -23,6 +23,10 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "America/St_Johns",
         # The tests of executor loss take away far more work than a real cluster would.
         "spark.stage.maxConsecutiveAttempts": "100",
+        # Local folders are listed faster without a Spark job.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # A small write is bound by its number of files, so it should still use every core.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     }
     session = build_session("wattshed-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -32,6 +36,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def datasets() -> Path:
     """The folder that holds the datasets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -18,15 +18,6 @@ MAX_CONCURRENT_JOBS = 16
 # Spark's default timestamp encoding has no statistics, so time filters could skip no row group.
 _SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-_SINGLE_MACHINE_SETTINGS = {
-    # Local folders are listed faster without a Spark job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    # A small write is bound by its number of files, so it should still use every core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    # A chunk is often a single file, which only as many cores can read as it has row groups.
-    "parquet.block.row.count.limit": "125000",
-}
-
 
 def build_session(
     app_name: str = "wattshed",
@@ -49,15 +40,14 @@ def build_session(
 
 def configure(spark: SparkSession) -> SparkSession:
     """Give ``spark`` the library's settings wherever its owner has not chosen a value."""
-    settings = _SETTINGS | (_SINGLE_MACHINE_SETTINGS if on_one_machine(spark) else {})
-    for key, value in settings.items():
+    for key, value in _SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
 def on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def run_together(

@@ -31,7 +31,7 @@ class Location:
 
     @property
     def parent(self) -> Location:
-        return Location(self.spark, self._qualified().rpartition("/")[0])
+        return Location(self.spark, self.qualified().rpartition("/")[0])
 
     def exists(self) -> bool:
         file_system, path = self._resolve()
@@ -39,7 +39,7 @@ class Location:
 
     def contains(self, other: Location) -> bool:
         """Whether ``other`` is this location or lies below it, however the two are spelled."""
-        return f"{other._qualified()}/".startswith(f"{self._qualified()}/")
+        return f"{other.qualified()}/".startswith(f"{self.qualified()}/")
 
     def children(self) -> list[str]:
         """The names inside this folder; none if it does not exist."""
@@ -75,14 +75,18 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         file_system, path = self._resolve()
         stream = file_system.create(path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
-    def _qualified(self) -> str:
+    def qualified(self) -> str:
+        """The full path, with its file system."""
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toString()
 

@@ -37,6 +37,9 @@ log = logging.getLogger(__name__)
 
 MAX_ROWS_PER_FILE = 10_000_000
 
+# A row group is the least that a meter lookup reads, and the least that one core can be given.
+ROWS_PER_GROUP = 125_000
+
 
 class UnfinishedWriteError(RuntimeError):
     """The rows asked for are being replaced, or were when a job stopped."""
@@ -59,6 +62,7 @@ class FileLayout:
 
     sort_by: tuple[str, ...]
     codec: str = "snappy"
+    rows_per_group: int = ROWS_PER_GROUP
 
     def order(self) -> list[Column]:
         return [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in self.sort_by]
@@ -285,6 +289,7 @@ class PartitionedTable:
             .option("partitionOverwriteMode", overwrite)
             .option("compression", layout.codec)
             .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+            .option("parquet.block.row.count.limit", layout.rows_per_group)
             .partitionBy(self.partition_name)
             .parquet(str(folder))
         )
