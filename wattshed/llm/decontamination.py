@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -51,7 +52,7 @@ class LeakSearch:
     min_similarity: float = 0.3
     copy_share: float = 0.7
     paraphrase_share: float = 0.45
-    answer_share: float = 0.8
+    answer_share: float = 0.9
     min_words: int = 8
     block_bytes: int = 2**22
 
@@ -68,6 +69,7 @@ class BenchmarkIndex:
     def __init__(self, items: Words, answers: Words, space: LatentSpace, search: LeakSearch):
         self.items, self.answers, self.space, self.search = items, answers, space, search
         self.passages = space.terms.passages(items)
+        self.weights = space.idf[self.passages.whole()]
         vectors = space.embed(self.passages)
         self.lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
         self.directions = vectors / self.lengths[:, None]
@@ -110,9 +112,12 @@ class BenchmarkIndex:
         first = max(start - width, 0)
         around = text[first : start + 2 * width].tolist()
 
-        needed = max(math.ceil(search.paraphrase_share * len(wanted)), search.min_words)
-        if sum(map(set(around).__contains__, wanted)) < needed:
+        # Any two passages have common little words, so the words in common must carry weight.
+        weights = self.weights[query].tolist()
+        present = compress(weights, map(set(around).__contains__, wanted))
+        if sum(present) < search.paraphrase_share * sum(weights):
             return None
+        needed = max(math.ceil(search.paraphrase_share * len(wanted)), search.min_words)
         share = Pattern(wanted).best_match(around, needed) / len(wanted)
         if not share:
             return None
