@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -154,13 +154,20 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
+def _stems(words: Collection[str]) -> set[str]:
+    return {word[:n] + STEM_MARK for n in STEM_LENGTHS for word in words if len(word) >= n}
+
+
 def _terms_of(text: str) -> set[str]:
     words = {word for word in fold(text) if word.isalpha()}
-    return words | {w[:n] + STEM_MARK for n in STEM_LENGTHS for w in words if len(w) >= n}
+    return words | _stems(words)
 
 
 def _typical(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> list[str]:
-    """The terms whose share of the toxic examples most exceeds their share of the clean ones."""
+    """The terms whose share of the toxic examples most exceeds their share of the clean ones.
+
+    A stem that is in just the same examples as a longer term adds only risk, and is left out.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"], 2**22)):
@@ -177,7 +184,14 @@ def _typical(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> lis
     ranked = counts.groupBy("term").agg(toxic.alias("n_toxic"), lift.alias("lift"))
     ranked = ranked.where("n_toxic >= 2 AND lift >= 3")
     best = ranked.orderBy(F.desc(F.col("n_toxic") * F.log("lift")), "term").limit(limit)
-    return [row.term for row in best.collect()]
+    found = {term: evidence for term, *evidence in best.collect()}
+    needless = {
+        stem
+        for term in found
+        for stem in _stems([term.removesuffix(STEM_MARK)]) - {term}
+        if found.get(stem) == found[term]
+    }
+    return [term for term in found if term not in needless]
 
 
 def _hit_lists(examples: DataFrame, matcher: Matcher) -> pa.Table:
