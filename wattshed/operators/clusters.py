@@ -20,14 +20,11 @@ from wattshed.sources.storage import materialize
 Centres = list[list[float]]
 
 MIN_HOURS = 12
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1000
 
 # An attempt has converged when an iteration lowers its cost by less than this fraction.
 TOLERANCE = 1e-4
 
-# It is given up when, at its present pace, it needs more iterations than this to take the lead.
-PATIENCE = 10
-
 
 @dataclass
 class Attempt:
@@ -38,8 +35,8 @@ class Attempt:
     cost: float = math.inf
     gain: float = math.inf
 
-    def is_worth_continuing(self, best_cost: float) -> bool:
-        return self.gain > TOLERANCE * self.cost and self.cost - PATIENCE * self.gain <= best_cost
+    def is_improving(self) -> bool:
+        return self.gain > TOLERANCE * self.cost
 
 
 def load_profiles(readings: DataFrame) -> DataFrame:
@@ -86,7 +83,7 @@ def load_profile_clusters(readings: DataFrame, k: int = 4, restarts: int = 10) -
 
 
 def fit_clusters(profiles: DataFrame, k: int, restarts: int) -> Attempt:
-    """Run Lloyd's algorithm from ``restarts`` seedings and return the best outcome."""
+    """Run Lloyd's algorithm to convergence from ``restarts`` seedings, and return the best."""
     attempts = [Attempt(seeds, seeds) for seeds in _seed(profiles, k, restarts)]
     mean_profile = F.array(*[F.avg(F.col("profile")[hour]) for hour in HOURS])
     moving = attempts
@@ -103,12 +100,11 @@ def fit_clusters(profiles: DataFrame, k: int, restarts: int) -> Attempt:
             cost = math.fsum(row.cost for row in own.values())
             attempt.centres, attempt.cost, attempt.gain = attempt.means, cost, attempt.cost - cost
             attempt.means = [own[n].mean if n in own else attempt.centres[n] for n in range(k)]
-        best_cost = min(attempt.cost for attempt in attempts)
-        moving = [attempt for attempt in moving if attempt.is_worth_continuing(best_cost)]
+        moving = [attempt for attempt in moving if attempt.is_improving()]
         if not moving:
-            break
-    # Attempts that found the same clusters differ only by rounding error; the first one wins.
-    return min(attempts, key=lambda attempt: float(f"{attempt.cost:.9e}"))
+            # Attempts that found the same clusters differ only by rounding error; the first wins.
+            return min(attempts, key=lambda attempt: float(f"{attempt.cost:.9e}"))
+    raise RuntimeError(f"k-means did not converge in {MAX_ITERATIONS} iterations")
 
 
 def _seed(profiles: DataFrame, k: int, restarts: int) -> list[Centres]:

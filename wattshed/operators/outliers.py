@@ -6,10 +6,12 @@ repeated on what each pass leaves (sigma clipping).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.time import utc_hour
+from wattshed.operators.filters import union_all
+from wattshed.operators.skew import hot_keys, salted_join
 from wattshed.sources.storage import materialize
 
 GROUP = ["meter_id", "hour_of_day"]
@@ -17,104 +19,44 @@ GROUP = ["meter_id", "hour_of_day"]
 # Keeps rounding error from flagging a reading that lies exactly on the limit.
 SLACK = 1e-9
 
-# A group above this size is clipped by aggregates instead of in one task. Only the largest are,
-# which bounds what is broadcast; any other holds under 1 / MAX_LARGE_GROUPS of the readings.
-LARGE_GROUP_ROWS = 250_000
-MAX_LARGE_GROUPS = 20_000
 
+def power_outliers(readings: DataFrame, max_passes: int = 5, sigmas: float = 3.0) -> DataFrame:
+    """The readings that sigma clipping removes, each with the pass that found it.
 
-def power_outliers(
-    readings: DataFrame,
-    max_passes: int = 5,
-    sigmas: float = 3.0,
-    large_group_rows: int = LARGE_GROUP_ROWS,
-) -> DataFrame:
-    """The readings that sigma clipping removes, each with the pass that found it."""
+    A pass aggregates each group's limits and joins them back, with hot meters split over many
+    tasks. A group that loses no reading never will, so only the others go on to the next pass.
+    """
     rows = readings.where(F.col("power").isNotNull()).select(
         "id", "meter_id", "ts", "power", utc_hour("ts").alias("hour_of_day")
     )
-    sizes = rows.groupBy(*GROUP).count().where(F.col("count") > large_group_rows)
-    large = materialize(sizes.orderBy(F.desc("count")).limit(MAX_LARGE_GROUPS).select(*GROUP))
-    if large.isEmpty():
-        return _clip_in_windows(rows, max_passes, sigmas)
-
-    in_small = rows.join(F.broadcast(large), GROUP, "left_anti")
-    in_large = materialize(rows.join(F.broadcast(large), GROUP, "left_semi"))
-    return _clip_in_windows(in_small, max_passes, sigmas).unionByName(
-        _clip_by_aggregates(in_large, large, max_passes, sigmas)
-    )
-
-
-def _clip_in_windows(rows: DataFrame, max_passes: int, sigmas: float) -> DataFrame:
-    """For ordinary groups: all passes follow a single shuffle and sort."""
-    group = Window.partitionBy(*GROUP)
-    found = F.col("found_in_round")
-    rows = rows.withColumn("found_in_round", F.lit(None).cast("int"))
+    found = [_found_in(rows.limit(0), 0)]
     for number in range(1, max_passes + 1):
-        spread = {name: statistic.over(group) for name, statistic in _spread(found).items()}
-        too_far = _outside("power", "mean", _reach(sigmas))
-        rows = (
-            rows.withColumns(spread)
-            # A group that loses nothing now never will, so its other readings leave the plan.
-            .where(_loses_a_reading(sigmas) | found.isNotNull())
-            .withColumn("found_in_round", F.coalesce(found, F.when(too_far, number)))
-        )
-    return _outliers(rows, found)
-
-
-def _clip_by_aggregates(
-    rows: DataFrame, groups: DataFrame, max_passes: int, sigmas: float
-) -> DataFrame:
-    """For the few large ``groups``: each pass scans their readings and shuffles only statistics.
-
-    A pass adds its mean and reach to ``groups``, which keeps one row per group.
-    """
-    found = F.lit(None).cast("int")
-    for number in range(1, max_passes + 1):
-        mean, reach = f"mean_{number}", f"reach_{number}"
-        spread = [statistic.alias(name) for name, statistic in _spread(found).items()]
-        limits = materialize(
-            rows.join(F.broadcast(groups), GROUP)
-            .groupBy(*groups.columns)
-            .agg(*spread)
-            .select(
-                *groups.columns,
-                F.col("mean").alias(mean),
-                _reach(sigmas).alias(reach),
-                _loses_a_reading(sigmas).alias("loses"),
-            )
-        )
-        groups = limits.drop("loses")
-        found = F.coalesce(found, F.when(_outside("power", mean, F.col(reach)), number))
-        if limits.where("loses").isEmpty():
+        limits = materialize(_limits(rows, sigmas))
+        losing = limits.where(_too_far("lowest") | _too_far("highest"))
+        if losing.isEmpty():
             break
-    return _outliers(rows.join(F.broadcast(groups), GROUP), found)
-
-
-def _spread(found: Column) -> dict[str, Column]:
-    """Statistics of the readings that no earlier pass has ``found``."""
-    power = F.when(found.isNull(), F.col("power"))
-    return {
-        "mean": F.avg(power),
-        "deviation": F.stddev_samp(power),
-        "lowest": F.min(power),
-        "highest": F.max(power),
-    }
-
-
-def _reach(sigmas: float) -> Column:
-    """How far from the mean a reading may lie; null, for no limit, if all readings are equal."""
-    return F.when(F.col("lowest") < F.col("highest"), sigmas * F.col("deviation") + SLACK)
-
-
-def _outside(power: str, mean: str, reach: Column) -> Column:
-    return F.abs(F.col(power) - F.col(mean)) > reach
+        joined = salted_join(rows, losing, hot_keys(limits, *GROUP), by=F.xxhash64("id"))
+        judged = materialize(joined.select(*rows.columns, _too_far("power").alias("too_far")))
+        found.append(_found_in(judged.where("too_far"), number))
+        rows = judged.where("NOT too_far").drop("too_far")
+    return union_all(found)
+
+
+def _limits(rows: DataFrame, sigmas: float) -> DataFrame:
+    """Each group's mean and how far from it a reading may lie; null if all readings are equal."""
+    lowest, highest = F.min("power"), F.max("power")
+    return rows.groupBy(*GROUP).agg(
+        F.count("*").alias("n_rows"),
+        lowest.alias("lowest"),
+        highest.alias("highest"),
+        F.avg("power").alias("mean"),
+        F.when(lowest < highest, sigmas * F.stddev_samp("power") + SLACK).alias("reach"),
+    )
 
 
-def _loses_a_reading(sigmas: float) -> Column:
-    return _outside("lowest", "mean", _reach(sigmas)) | _outside("highest", "mean", _reach(sigmas))
+def _too_far(power: str) -> Column:
+    return F.abs(F.col(power) - F.col("mean")) > F.col("reach")
 
 
-def _outliers(rows: DataFrame, found: Column) -> DataFrame:
-    columns = ["id", "meter_id", "ts", "power", found.alias("found_in_round")]
-    return rows.where(found.isNotNull()).select(*columns)
+def _found_in(rows: DataFrame, number: int) -> DataFrame:
+    return rows.select("id", "meter_id", "ts", "power", F.lit(number).alias("found_in_round"))
