@@ -18,6 +18,9 @@ ACCEPTED = {
     b'{"meter_id":"7","timestamp":<T>,"power":1.5}': ("7", SENT, 1.5),
     b'{"id":7,"time":<T>}': ("7", SENT, None),
     b'{"id":12345678901234567890123}': ("12345678901234567890123", RECEIVED, None),
+    b'{"x":{"id":1},"id":-%s}' % (b"123" * 14): ("-" + "123" * 14, RECEIVED, None),
+    b'{"meter":%s}' % (b"9" * 400): ("9" * 400, RECEIVED, None),
+    b'{"meter_id":"1.5E41"}': ("1.5E41", RECEIVED, None),
     b'{"meter_id":"","id":0,"meter":"9","timestamp":<T>}': ("9", SENT, None),
     b'{"meter_id":[],"id":{},"meter":" 9 "}': (" 9 ", RECEIVED, None),
     b'{"meter_id":"0","timestamp":<T>,"extra":1}': ("0", SENT, None),

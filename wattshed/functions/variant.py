@@ -29,6 +29,15 @@ def member_text(document: Column, name: str) -> Column:
     return F.try_variant_get(document, f"$.{name}", "string")
 
 
+def with_all_digits(text: Column, source: Column, name: str) -> Column:
+    """The ``text`` of member ``name``, taken again from the JSON ``source`` if it may be rounded.
+
+    A variant holds a whole number of over 38 digits as a double, which is written with an exponent.
+    """
+    rounded = text.contains("E") | text.endswith("Infinity")
+    return F.coalesce(F.when(rounded, F.get_json_object(source, f"$.{name}")), text)
+
+
 def unless_empty(text: Column, document: Column, name: str) -> Column:
     """The ``text`` of member ``name``, or null if that is false, zero or empty. ``"0"`` is not."""
     is_string = F.schema_of_variant(F.try_variant_get(document, f"$.{name}", "variant")) == "STRING"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattshed.clock import QUARTER_HOUR
 from wattshed.functions.text import decode_utf8, parse_date_time, parse_number
 from wattshed.functions.time import time_bucket
-from wattshed.functions.variant import json_type, member_text, unless_empty
+from wattshed.functions.variant import json_type, member_text, unless_empty, with_all_digits
 from wattshed.schemas import MEASURES, NEW_READING, REJECTED_MESSAGE, WIRE_NAMES
 
 METER_TOPIC = "energy/meters"
@@ -52,9 +52,13 @@ def normalize_fields(parsed: DataFrame) -> DataFrame:
     def filled(name: str) -> Column:
         return unless_empty(F.col(f"{name}_text"), document, name)
 
+    def meter_id(name: str) -> Column:
+        return with_all_digits(F.col(f"{name}_text"), decode_utf8(F.col("payload")), name)
+
+    meter_ids = [F.when(filled(name).isNotNull(), meter_id(name)) for name in METER_MEMBERS]
     return _add_once(parsed, **texts).withColumns(
         {
-            "meter_id": F.coalesce(*map(filled, METER_MEMBERS)),
+            "meter_id": F.coalesce(*meter_ids),
             "ts_text": F.coalesce(filled("timestamp"), "time_text"),
         }
     )
