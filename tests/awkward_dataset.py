@@ -19,6 +19,9 @@ LOOKBACKS = [timedelta(0), HOUR, DAY, 2 * DAY, 3 * DAY, 7 * DAY, 28 * DAY, 30 *
 EDGES = [AS_OF - back for back in LOOKBACKS] + [floor_time(AS_OF, DAY), at("1970-01-01")]
 NUDGES = [n * 5 * MINUTE for n in range(-4, 8)] + [-MICROSECOND, MICROSECOND]
 
+# What meters send whose clock was never set.
+SENTINELS = [at("0001-01-01"), at("9999-12-31 23:59:59.999999")]
+
 
 def write_dataset(folder: Path, tables: dict[str, list]) -> str:
     """Write every table of a dataset; those not in ``tables`` are empty."""
@@ -35,8 +38,11 @@ def awkward_tables() -> dict[str, list]:
         row | {"received_at": rng.choice(EDGES[:3] + [floor_time(AS_OF, DAY)]) + rng.choice(NUDGES)}
         for row in [_reading(rng) for _ in range(300)] + rng.sample(stored, 30)
     ]
+    unset = [reading(BENCHMARK_METER, ts, 3.0, voltage=0.0, energy=0.25) for ts in SENTINELS]
+    late += [row | {"received_at": floor_time(AS_OF, DAY)} for row in unset]
+    late += [row | {"received_at": AS_OF, "meter_id": "m"} for row in unset]
     return {
-        "meter_readings": numbered(stored),
+        "meter_readings": numbered(stored + unset),
         "late_readings": late + rng.sample(late, 20),
         "meter_messages": [_message(rng, number) for number in range(200)],
         "history_lines": _history_lines(),

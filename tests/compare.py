@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattshed.sources.dataset import TABLE_SCHEMAS, table_path
 
@@ -56,7 +57,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         expected = connection.sql(sql)
         types = [SPARK_TYPE_OF[str(kind)] for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_rows(result, expected.fetchall())
+        # Times are compared as numbers, as a chunk may begin or end outside of Python's years.
+        times = [name for name, kind in result.dtypes if kind == "timestamp"]
+        columns = [f'epoch_us("{name}")' if name in times else f'"{name}"' for name in result.columns]
+        numeric = result.withColumns({name: F.unix_micros(name) for name in times})
+        assert_rows(numeric, expected.project(", ".join(columns)).fetchall())
 
 
 def _same(got: object, wanted: object) -> bool:

@@ -9,13 +9,17 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_dataset import write_dataset
+from tests.compare import assert_rows, rows_of
 from tests.samples import EDGE_READINGS, A, at, land, numbered, reading
 from wattshed.cli import build_parser, main
+from wattshed.cli.reports import CLOCKED_REPORTS, REPORTS, report
 from wattshed.cli.streams import LIVE_TABLES
 from wattshed.clock import MINUTE
 from wattshed.jobs import region_report
+from wattshed.plans.snapshot import AS_OF, stored_readings
 from wattshed.schemas import LATE_READING, MESSAGE, READING
 from wattshed.sources.readings import ReadingsTable
+from wattshed.sources.storage import shared_folder
 
 HISTORY = "header\n1a,2024-02-01T00:00:00,3,,,,0.25\n"
 MESSAGES = [
@@ -89,6 +93,11 @@ def test_refreshing_and_reading_rollups(deployment, run, ask):
     current = ask("current-figures ~/readings ~/rollups/1_hour")
     assert {row["source"] for row in current} == {"raw", "rollup"}
 
+    series = ask(f"meter-series ~/rollups/1_day {A} --at 2024-03-02")
+    assert [row["bucket"][:10] for row in series] == ["2024-02-01", "2024-02-02"]
+
+    run("maintain ~/readings ~/rollups --at 2024-03-02")
+    assert len(ask("list-chunks ~/readings")) == 2
     run("retain ~/readings ~/rollups/1_day ~/archive --at 2025-01-01")
     assert ask("scan ~/readings") == []
     assert len(ask("monthly-energy ~/rollups/1_day")) == 3
@@ -99,7 +108,9 @@ def test_reports_and_benchmarks(deployment, run, ask, tmp_path):
     assert len(ask(f"scan ~/readings --start 2024-02-02 --meter-id {A}")) == 2
     assert len(ask("baseline ~/readings --at 2024-02-02")) == 2 + 6 + 3 + 1
     write_dataset(tmp_path, {"table_catalog": [("t", "1 day")]})
-    assert len({row["panel"] for row in ask("dashboard ~/readings ~ --end 2024-02-03")}) == 5
+    panels = ask("dashboard ~/readings --dataset ~ --end 2024-02-03")
+    assert len({row["panel"] for row in panels}) == 5
+    assert ask("performance-panel ~ --dataset") == []
 
     timed = ask("time-layouts ~/bench 1-day=~/readings --runs 2")
     assert [row["query_id"] for row in timed] == ["Q1", "Q2", "Q3", "Q4"] * 2
@@ -110,6 +121,35 @@ def test_reports_and_benchmarks(deployment, run, ask, tmp_path):
     assert paired == {side + width for side in ("RAW_", "CAGG_") for width in ("15M", "1H", "1D")}
 
 
+def test_from_a_csv_file_to_every_panel_on_nothing_but_the_librarys_own_files(inputs, run, ask):
+    run("load-csv ~/history.csv ~/readings")
+    trials = ask("performance-study ~/readings 1a ~/study --at 2024-02-20 --runs 1")
+    assert len(trials) == 24
+    assert {(row["phase"], row["n_compacted"]) for row in trials} == {("before", "0"), ("after", "1")}
+
+    logs = "--logs 1-day=~/study/before/1-day/timings"
+    assert len({row["panel"] for row in ask(f"dashboard ~/readings {logs} --end 2024-02-20")}) == 6
+    assert len({row["panel"] for row in ask("performance-panel ~/study")}) == 4
+    changes = ask("time-compaction ~/trial mine=~/readings --runs 1")
+    assert sorted(row["query_id"] for row in changes) == ["Q2", "Q3"]
+    assert "mine" in {row["subject"] for row in ask("performance-panel ~/trial")}
+
+
+def test_a_command_leaves_no_intermediate_files(spark, deployment, ask):
+    before = shared_folder(spark).children()
+    assert ask("report base-load-fit ~/readings") and ask("check-csv ~/history.csv")
+    assert shared_folder(spark).children() == before
+
+
+def test_narrowing_a_scan_to_a_reports_look_back_changes_no_answer(spark, awkward):
+    table = stored_readings(spark, awkward)
+    for name, run in REPORTS.items():
+        if CLOCKED_REPORTS.get(run):
+            narrowed = report.run(spark, name, str(table.location), AS_OF, None, None, None)
+            assert len(narrowed.inputFiles()) < len(table.scan().inputFiles())
+            assert_rows(narrowed, rows_of(run(table.scan(), AS_OF)))
+
+
 def test_experiments(deployment, ask):
     assert [row["n_rows"] for row in ask("chunk-experiment ~/readings ~/copies")] == ["10"] * 2
     assert [row["n_rows"] for row in ask("compression-experiment ~/plain ~/layouts")] == ["10"] * 3

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
+from tests.metrics import counting_rows
 from tests.samples import EDGE_READINGS, A, at, data_files, reading, readings
 from wattshed.clock import MICROSECOND, epoch_seconds
 from wattshed.jobs import compaction
@@ -45,7 +46,23 @@ def test_a_compacted_chunk_is_compressed_and_newest_first_across_its_files(table
     assert times == sorted(times, reverse=True)
 
 
-@pytest.mark.parametrize("name", ["_commit", "_rewrite_from_staging", "_save_state"])
+def test_compaction_writes_each_row_once_and_keeps_meter_lookups_cheap(spark, home):
+    n_meters, number = 300_000, F.col("id")
+    fleet = spark.range(n_meters).join(readings(spark, [reading(A, "01-31")]).drop("id"))
+    meter_id = (number * 7919 % n_meters).cast("string")
+    ts = F.timestamp_seconds(JAN_31 + number / 4)
+    table = ReadingsTable(spark, home / "fleet")
+    table.overwrite(fleet.withColumns({"meter_id": meter_id, "ts": ts}))
+
+    with counting_rows(spark) as compacting:
+        compaction.compact_cold_chunks(table, RUN_AT)
+    with counting_rows(spark) as looking_up:
+        assert len(table.scan().where(F.col("meter_id") == "150000").collect()) == 1
+    assert compacting.written == n_meters
+    assert looking_up.read < n_meters / 2
+
+
+@pytest.mark.parametrize("name", ["_commit", "_move_in", "_save_state"])
 def test_a_stop_between_groups_of_chunks_loses_and_doubles_nothing(table, stopped_at, name):
     rows = rows_of(table.read())
     with stopped_at(ReadingsTable, name, after_calls=1):
@@ -75,7 +92,7 @@ def test_a_backfill_recompacts_only_what_it_touches_and_can_be_rerun(spark, tabl
     compaction.compact_cold_chunks(table, RUN_AT)
     untouched, load = data_files(table, JAN_31), Step("late")
     late = readings(spark, [reading(A, day, energy=1.0) for day in ("01-05", "02-01", "02-02")])
-    with stopped_at(ReadingsTable, "_rewrite_from_staging"):
+    with stopped_at(ReadingsTable, "_move_in"):
         compaction.backfill(table, late, load, RUN_AT)
     for _ in range(2):
         compaction.backfill(table, late, load, RUN_AT)

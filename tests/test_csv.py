@@ -2,14 +2,17 @@ from __future__ import annotations
 
 import gzip
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.samples import at, frame, reading, readings
+from wattshed.clock import WEEK
 from wattshed.jobs.benchmark import write_timing_pivot
-from wattshed.jobs.bulk_load import check_csv, load_csv
+from wattshed.jobs.bulk_load import check_csv, load_csv, loaded_files
+from wattshed.jobs.chunking import rechunk
 from wattshed.operators.csv_lines import parse_lines, validate_files
 from wattshed.schemas import FILE_LINE, NEW_READING
 from wattshed.sources.csv_files import export_readings, read_exported_readings
@@ -116,7 +119,44 @@ def test_a_second_load_takes_only_new_and_mended_files(table, inbox):
     assert_rows(stored, [("first.csv", 1), ("mended.csv", 2), ("same_content.csv", 1)])
 
 
-@pytest.mark.parametrize(("owner", "name"), [(ReadingsTable, "_commit"), (Location, "move_into")])
+def test_a_name_is_no_pattern_and_a_hidden_file_is_reported(spark, table, inbox):
+    for name in ("x[1].csv", "x1.csv", "*.csv", "{a,b} 100%.csv", "_b.csv", ".c.csv", "_SUCCESS"):
+        write(inbox / name, HEADER, f"{name.replace(',', '')},{T},,,,,")
+    load_csv(str(inbox / "x[1].csv"), table)
+    load_csv(str(inbox / "*.csv"), table)
+    assert_rows(table.read().select("meter_id"), [("x[1].csv",), ("*.csv",)])
+
+    for report in (check_csv(spark, str(inbox)), load_csv(str(inbox), table)):
+        refused = by_name(report.where("NOT loadable")).select("file_name", "n_lines")
+        assert_rows(refused, [("_b.csv", None), (".c.csv", None)])
+    assert table.read().count() == 4
+    assert_rows(load_csv(str(inbox / "_b.csv"), table).select("loadable"), [(False,)])
+
+
+def test_a_touched_file_is_not_loaded_again_and_an_untouched_one_not_opened(home, table, inbox):
+    file = inbox / "Öst 100%.csv"
+    write(file, HEADER, GOOD, GOOD)
+    load_csv(str(inbox), table)
+    os.utime(file, (0, 1_000_000))
+    assert load_csv(str(inbox), table).isEmpty()
+
+    file.write_bytes(b"\n" * file.stat().st_size)
+    os.utime(file, (0, 1_000_000))
+    for holder in (table, rechunk(table, home / "weekly", WEEK)):
+        assert load_csv(str(inbox), holder).isEmpty()
+        assert holder.read().count() == 2
+        assert_rows(loaded_files(holder).select("n_lines"), [(2,)])
+
+
+def test_a_file_that_is_replaced_by_other_readings_is_loaded_again(table, inbox):
+    for number, line in enumerate([f"7,{T},1,,,,", f"7,{T},,1,,,"]):
+        write(inbox / "latest.csv", HEADER, line)
+        os.utime(inbox / "latest.csv", (0, number))
+        load_csv(str(inbox), table)
+    assert table.read().count() == 2
+
+
+@pytest.mark.parametrize(("owner", "name"), [(ReadingsTable, "_commit"), (Location, "move_to")])
 def test_a_load_retried_after_a_stop_is_stored_once(table, inbox, stopped_at, owner, name):
     write(inbox / "a.csv", HEADER, GOOD, GOOD)
     with stopped_at(owner, name):

@@ -20,6 +20,7 @@ from wattshed import plans
 from wattshed.operators.timings import rollup_speedup
 from wattshed.plans import tables, timings
 from wattshed.sources.readings import LAYOUTS
+from wattshed.sources.storage import materialize
 
 
 class Comparison(NamedTuple):
@@ -41,7 +42,7 @@ ALL_MODULES = [module.name for module in pkgutil.iter_modules(plans.__path__)]
 REPORT_MODULES = ["power", "energy", "dashboard", "quality", "footprint"]
 COMPARISONS = [
     *comparisons_on("sf0.001", ALL_MODULES),
-    *comparisons_on("awkward", [*REPORT_MODULES, "ingest", "timings"]),
+    *comparisons_on("awkward", ALL_MODULES),
     *comparisons_on("empty", REPORT_MODULES),
 ]
 
@@ -104,9 +105,9 @@ def test_shorter_chunks_take_more_room(spark, awkward):
     assert rows_of(stats.select("table_name")) == [("1-week",), ("1-day",), ("3-hour",)]
 
 
-def test_compression_latency_compares_both_phases(spark, awkward):
+def test_compression_latency_compares_both_phases_on_every_layout(spark, awkward):
     changes = timings.compression_latency_benchmark(spark, awkward).collect()
-    assert sorted(row.query_id for row in changes) == ["Q2", "Q3"]
+    assert sorted(row[:2] for row in changes) == sorted(itertools.product(LAYOUTS, ["Q2", "Q3"]))
     assert all(row.before_ms > 0 and row.after_ms > 0 for row in changes)
 
 
@@ -120,3 +121,18 @@ def test_the_rollup_benchmark_feeds_the_speedup_report(spark, awkward):
     log = timings.rollup_latency_benchmark(spark, awkward).withColumn("phase", F.lit("before"))
     pairs = rollup_speedup(log).where("speedup > 0").select("pair")
     assert_rows(pairs, [("15M",), ("1H",), ("1D",)])
+
+
+def test_the_study_times_every_trial_on_tables_of_the_right_size(spark, awkward):
+    trials = materialize(timings.performance_study(spark, awkward))
+    measured = "n_runs = 3 AND bytes_table > 0 AND 0 < min_ms AND avg_ms BETWEEN min_ms AND max_ms"
+    assert trials.count() == trials.where(measured).count() == 24
+    assert trials.where("(phase = 'before') = (pct_change IS NULL)").count() == 24
+    assert trials.where("phase = 'before' AND n_compacted > 0").isEmpty()
+
+    after = trials.where("phase = 'after'").select("layout", "n_chunks", "n_compacted").distinct()
+    chunks = f"SELECT * EXCLUDE (n_rows) FROM ({tables.COMPACTED_COUNTS_SQL})"
+    assert_matches_sql(after, chunks, awkward)
+    answers = trials.where("query_id LIKE 'Q%'").select("layout", "query_id", "n_rows").distinct()
+    sizes = f"SELECT layout, query_id, count(*) AS n_rows FROM ({timings.BASELINE_WORKLOAD_SQL})"
+    assert_matches_sql(answers, f"{sizes} GROUP BY ALL", awkward)

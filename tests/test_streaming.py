@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
+from tests.metrics import counting_rows
 from tests.samples import (
     EDGE_READINGS,
     A,
@@ -30,9 +31,9 @@ from wattshed.schemas import LATE_READING, MESSAGE, READING
 from wattshed.sources.readings import ReadingsTable, quarantine_table
 from wattshed.sources.rollups import RollupTable, rollup_tables
 from wattshed.sources.streams import read_landing_folder, replay_table
-from wattshed.sources.tables import PartitionedTable
-from wattshed.streaming import backlog, fleet, ingest, meters, rollups
-from wattshed.streaming.batches import start_stream
+from wattshed.sources.tables import PartitionedTable, Step
+from wattshed.streaming import backlog, batches, fleet, ingest, meters, rollups
+from wattshed.streaming.batches import start_small_aggregate, start_stream
 
 NOON = at("02-01 12:00")
 
@@ -118,6 +119,38 @@ def test_the_streamed_rollup_equals_the_batch_rollup(spark, home, feed, feed_and
     assert future <= data_files(table)
 
 
+def test_an_upsert_writes_as_much_as_its_batch_until_the_table_is_folded(spark, home, monkeypatch):
+    def on_each_day(meter_ids) -> list[dict]:
+        return [reading(str(m), NOON - n * DAY, 1.0 * m) for m in meter_ids for n in range(20)]
+
+    monkeypatch.setattr(batches, "APPENDS_PER_FOLD", 2)
+    table = RollupTable(spark, home / "rollup", QUARTER_HOURLY).create()
+    fed, written = [], []
+    for number, rows in enumerate([on_each_day(range(50)), on_each_day([7]), on_each_day([7])]):
+        with counting_rows(spark) as counted:
+            rollups.add_to_rollup(table, readings(spark, rows), Step("stream", number))
+        fed += rows
+        written.append(counted.written)
+        assert_rows(figures(table.read()), rows_of(rollup(readings(spark, fed), QUARTER_HOUR)))
+    assert written == [1000, 20, 20 + 1000]
+    assert spark.read.parquet(str(table.data)).count() == 1000
+
+
+def test_a_small_aggregate_has_few_state_stores_without_changing_the_session(
+    spark, home, monkeypatch
+):
+    def start_and_look(*arguments):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        return start_stream(*arguments)
+
+    monkeypatch.setattr(batches, "start_stream", start_and_look)
+    land(home / "landing", READING, [reading(A, NOON)])
+    counts = read_landing_folder(spark, home / "landing", READING).groupBy("ts").count()
+    start_small_aggregate(counts, rows_of, home / "checkpoint").awaitTermination()
+    stores = [name for name in (home / "checkpoint/state/0").children() if name.isdigit()]
+    assert len(stores) == batches.SMALL_STATE_PARTITIONS
+
+
 def test_each_rollup_allows_its_own_lateness_to_the_microsecond(spark, home, feed, feed_and_crash):
     raw, tables = ReadingsTable(spark, home / "t").create(), rollup_tables(spark, home / "rollups")
     too_late = rollups.too_late_table(spark, home / "too_late")
@@ -171,7 +204,7 @@ def test_an_older_reading_never_replaces_the_newest(spark, home, feed, feed_and_
     assert_rows(latest.select("id", "power", "silent"), [(1, 1.0, False), (4, None, True)])
 
 
-def test_a_late_reading_joins_two_spells_from_different_chunks(spark, home, feed, feed_and_crash):
+def test_a_late_reading_joins_two_stored_spells(spark, home, feed, feed_and_crash):
     table = meters.spells_table(spark, home / "spells")
     job = (meters.stream_online_spells, READING, [table])
     first, bridge, last = at("01-31 23:45"), at("02-01 00:00"), at("02-01 00:15")
@@ -199,10 +232,10 @@ def test_the_backlog_keeps_the_first_copy_of_what_is_new(spark, home, feed, feed
 def test_a_replayed_table_comes_whole_and_in_several_batches(spark, home, n_files):
     rows = numbered(reading(A, NOON) for _ in range(60))
     land(home / "table", READING, *[rows[n::n_files] for n in range(n_files)])
-    batches = []
+    seen = []
     stream = replay_table(spark, home / "table", READING, home / "spool").select("id")
-    query = start_stream(stream, lambda rows, _: batches.append(rows_of(rows)), home / "checkpoint")
+    query = start_stream(stream, lambda rows, _: seen.append(rows_of(rows)), home / "checkpoint")
     query.awaitTermination()
-    assert len(batches) == 3
-    assert sorted(sum(batches, [])) == [(n,) for n in range(1, 61)]
+    assert len(seen) == 3
+    assert sorted(sum(seen, [])) == [(n,) for n in range(1, 61)]
     assert (home / "spool").exists() == (n_files == 1)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
+from tests.metrics import counting_rows
 from tests.samples import EDGE_AS_OF, EDGE_READINGS, A, B, at, data_files, reading, readings
 from wattshed.clock import WEEK, epoch_seconds
 from wattshed.jobs import chunking
@@ -30,6 +31,14 @@ def table(spark, home, edges):
     return ReadingsTable(spark, home / "readings").overwrite(edges)
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """A session whose tasks are as small against the tests' tables as real ones are in practice."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    return session
+
+
 def csv_rows(folder: Location) -> list[list[str]]:
     (file,) = Path(str(folder)).glob("*.csv")
     return list(csv.reader(file.read_text().splitlines()))
@@ -63,14 +72,15 @@ def test_files_keep_each_meter_together_newest_first_with_usable_statistics(spar
         assert pq.read_metadata(file).row_group(0).column(2).statistics.has_min_max
 
 
-def test_one_hot_meter_and_instant_is_spread_over_many_tasks(spark, home):
+def test_one_hot_meter_and_instant_is_spread_over_many_tasks(small_tasks, home):
+    spark = small_tasks
     copies = spark.range(60_000).join(readings(spark, [reading(A, "02-01")]).drop("id"))
     table = ReadingsTable(spark, home / "hot").overwrite(copies)
     assert max(pq.read_metadata(file).num_rows for file in data_files(table)) < 20_000
 
 
-def test_a_load_of_identical_rows_is_spread_over_many_tasks(spark, home):
-    n_copies = 1_200_000
+def test_a_load_of_identical_rows_is_spread_over_many_tasks(small_tasks, home):
+    spark, n_copies = small_tasks, 1_200_000
     copies = spark.range(0, n_copies, 1, 12).join(readings(spark, [reading(A, "02-01")]).drop("id"))
     table = ReadingsTable(spark, home / "hot").create()
     table.append(copies, Step("resent"))
@@ -120,10 +130,10 @@ def test_replacing_partitions_can_empty_one_and_keeps_to_those_named(table):
         table.replace_partitions([FEB_1], table.read())
 
 
-def test_a_partition_lost_in_the_middle_of_its_rewrite_comes_back(table, edges, home, stopped_at):
-    with stopped_at(ReadingsTable, "_rewrite_from_staging"):
+def test_a_partition_lost_in_the_middle_of_its_rewrite_comes_back(table, edges, stopped_at):
+    with stopped_at(ReadingsTable, "_move_in"):
         table.replace_partitions([FEB_1], table.read([FEB_1]))
-    table.partition_folder(FEB_1).move_to(home / "lost")
+    assert not table.partition_folder(FEB_1).exists()
 
     with pytest.raises(UnfinishedWriteError):
         table.scan()
@@ -133,16 +143,39 @@ def test_a_partition_lost_in_the_middle_of_its_rewrite_comes_back(table, edges,
 
 
 def test_a_rewrite_gives_up_rather_than_lose_a_concurrent_load(spark, table, monkeypatch):
-    def load_meanwhile(staged):
+    def load_meanwhile(*arguments):
         ReadingsTable.open(spark, table.location).append(readings(spark, LATE), Step("late"))
-        return [FEB_1]
+        ReadingsTable._write(table, *arguments)
 
-    monkeypatch.setattr(table, "partitions_of", load_meanwhile)
+    monkeypatch.setattr(table, "_write", load_meanwhile)
     with pytest.raises(ConcurrentWriteError):
         table.replace_partitions([FEB_1], table.read([FEB_1]))
     assert table.read().count() == 13
 
 
+def test_a_rewrite_stopped_between_two_partitions_keeps_the_one_that_is_in(table, stopped_at):
+    rows = rows_of(table.read())
+    with stopped_at(Location, "move_to", after_calls=3):
+        table.replace_partitions([FEB_1, FEB_2], table.read([FEB_1, FEB_2]))
+    table.recover()
+    assert_rows(table.read(), rows)
+
+
+def test_a_source_is_read_once_and_each_row_is_written_once(spark, home, edges):
+    evaluated = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: evaluated.add(1) or True, "boolean").asNondeterministic()
+    with counting_rows(spark) as rows:
+        table = ReadingsTable(spark, home / "t").overwrite(edges.where(counted()))
+        table.replace_partitions([FEB_1], table.read([FEB_1]))
+    assert (evaluated.value, rows.written) == (10, 10 + 7)
+
+
+def test_replaced_files_are_set_aside_and_not_erased(table, tmp_path):
+    names = {file.name for file in data_files(table, FEB_1)}
+    table.replace_partitions([FEB_1], table.read([FEB_1]))
+    assert {file.name for file in tmp_path.glob("readings/superseded/*/*/*.parquet")} == names
+
+
 def test_finished_writes_leave_nothing_in_staging(spark, table):
     table.append(readings(spark, LATE), Step("late"))
     table.upsert(table.read([FEB_2]), ["id"])
@@ -170,6 +203,9 @@ def test_rechunk_replaces_everything_also_after_a_stop(spark, home, table, edges
     ReadingsTable(spark, home / "copy").overwrite(readings(spark, LATE))
     with stopped_at(ReadingsTable, "_write"):
         chunking.rechunk(table, home / "copy", WEEK)
+    assert ReadingsTable.open(spark, home / "copy").read().count() == len(LATE)
+    with stopped_at(ReadingsTable, "_move_in"):
+        chunking.rechunk(table, home / "copy", WEEK)
     with pytest.raises(UnfinishedWriteError):
         ReadingsTable.open(spark, home / "copy").read()
 

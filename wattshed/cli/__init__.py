@@ -8,20 +8,16 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.cli import reports, rollups, streams, tables
-from wattshed.cli.commands import Command
-from wattshed.session import build_session
+from wattshed.cli.commands import Command, commands_in
+from wattshed.session import build_session, cached
 from wattshed.sources.csv_files import write_csv
+from wattshed.sources.storage import temporary_work
 from wattshed.sources.tables import ConcurrentWriteError, UnfinishedWriteError
 
-COMMANDS = [
-    member
-    for module in (tables, streams, rollups, reports)
-    for member in vars(module).values()
-    if isinstance(member, Command)
-]
+COMMANDS = commands_in(tables, streams, rollups, reports)
 
 # Errors whose message says what to do, so that a stack trace would only be in the way.
 EXPLAINED_ERRORS = (
@@ -33,10 +29,12 @@ EXPLAINED_ERRORS = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("wattshed", description="Meter telemetry jobs on Spark.")
+def build_parser(
+    commands: Sequence[Command] = COMMANDS, description: str = "Meter telemetry jobs on Spark."
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("wattshed", description=description)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in commands:
         sub = subparsers.add_parser(command.name, help=command.summary, description=command.summary)
         for name, options in command.arguments:
             sub.add_argument(name, **options)
@@ -47,19 +45,33 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return the exit status."""
-    options = vars(build_parser().parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    parser: argparse.ArgumentParser | None = None,
+) -> int:
+    """Run one command and return the exit status. Its intermediate files go when it is done."""
+    options = vars((parser or build_parser()).parse_args(argv))
     command, csv_folder, n_shown = options.pop("command"), options.pop("csv"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wattshed").setLevel(logging.INFO)
-    try:
-        result = command.run(spark or build_session(f"wattshed {command.name}"), **options)
+
+    def present(result: DataFrame | None) -> None:
         if csv_folder is not None:
             write_csv(result, csv_folder)
         elif result is not None:
             result.show(n_shown, truncate=False)
+
+    spark = spark or build_session(f"wattshed {command.name}")
+    try:
+        with temporary_work(spark):
+            result = command.run(spark, **options)
+            if command.fails_if is None:
+                present(result)
+                return 0
+            with cached(result):
+                present(result)
+                return 0 if result.where(command.fails_if).isEmpty() else 1
     except EXPLAINED_ERRORS as error:
         print(f"wattshed {command.name}: {error}", file=sys.stderr)
         return 1
-    return 0 if command.fails_if is None or result.where(command.fails_if).isEmpty() else 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from types import ModuleType
 from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -41,6 +42,10 @@ def command(*arguments: Argument, fails_if: str | None = None) -> Callable[[Call
     return lambda run: Command(run, arguments, fails_if)
 
 
+def commands_in(*modules: ModuleType) -> list[Command]:
+    return [m for module in modules for m in vars(module).values() if isinstance(m, Command)]
+
+
 def argument(name: str, meaning: str, **options: Any) -> Argument:
     return name, {"help": meaning, **options}
 
@@ -57,8 +62,8 @@ def moment(name: str, meaning: str, **options: Any) -> Argument:
     return argument(name, f"{meaning} (ISO-8601 or 'now')", type=clock.parse_instant, **options)
 
 
-def named_paths(name: str, meaning: str) -> Argument:
-    return argument(name, meaning, nargs="+", type=named_path, metavar="NAME=PATH")
+def named_paths(name: str, meaning: str, **options: Any) -> Argument:
+    return argument(name, meaning, nargs="+", type=named_path, metavar="NAME=PATH", **options)
 
 
 def named_path(text: str) -> tuple[str, str]:

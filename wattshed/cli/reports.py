@@ -14,10 +14,13 @@ from wattshed.cli.commands import (
     TABLE,
     argument,
     command,
+    flag,
     moment,
     named_paths,
 )
-from wattshed.jobs import benchmark
+from wattshed.clock import DAY, HOUR
+from wattshed.jobs import benchmark, study
+from wattshed.jobs.chunking import file_listing, table_catalog
 from wattshed.operators import (
     base_load,
     clusters,
@@ -30,22 +33,23 @@ from wattshed.operators import (
     sketches,
     voltage,
 )
-from wattshed.operators.dashboard import dashboard_series, time_range
+from wattshed.operators import dashboard as panels
 from wattshed.operators.filters import for_meter
-from wattshed.operators.timings import timing_stats
-from wattshed.schemas import READING
+from wattshed.operators.timings import timing_change, timing_stats
+from wattshed.schemas import READING, TIMED_RUN
 from wattshed.sources.csv_files import read_timing_logs
 from wattshed.sources.dataset import read_current_files, read_table
 from wattshed.sources.readings import ReadingsTable
 from wattshed.sources.rollups import rollup_tables
-from wattshed.sources.storage import Location
+from wattshed.sources.storage import Location, no_rows
 from wattshed.sources.views import register_views
 
 START = moment("--start", "the first time to read")
 END = moment("--end", "the last time to read")
+METER_ID = argument("meter_id", "the meter to query")
 RUNS = argument("--runs", "how often to run each query", type=int, default=benchmark.DEFAULT_RUNS)
 
-# Reports that are functions of the readings alone, and those that also depend on the clock.
+# Reports that are functions of the readings alone.
 TIMELESS_REPORTS = (
     base_load.base_load_fit,
     clusters.load_profile_clusters,
@@ -68,18 +72,20 @@ TIMELESS_REPORTS = (
     sketches.approx_power_quantiles,
     voltage.voltage_excursions,
 )
-CLOCKED_REPORTS = (
-    energy.hourly_today_vs_yesterday,
-    energy.monthly_energy_by_region,
-    energy.today_vs_yesterday,
-    forecast.load_forecast,
-    power.daily_power_trend,
-    power.hourly_power_today,
-    power.peak_periods,
-    power.recent_readings,
-    quality.daily_completeness,
-)
-REPORTS = {run.__name__.replace("_", "-"): run for run in TIMELESS_REPORTS + CLOCKED_REPORTS}
+
+# Reports that also depend on the clock, with the furthest that each looks back, if there is a limit.
+CLOCKED_REPORTS = {
+    energy.hourly_today_vs_yesterday: 2 * DAY,
+    energy.monthly_energy_by_region: 366 * DAY,
+    energy.today_vs_yesterday: 2 * DAY,
+    forecast.load_forecast: None,
+    power.daily_power_trend: 28 * DAY,
+    power.hourly_power_today: DAY,
+    power.peak_periods: power.PEAK_LOOKBACK,
+    power.recent_readings: HOUR,
+    quality.daily_completeness: None,
+}
+REPORTS = {run.__name__.replace("_", "-"): run for run in (*TIMELESS_REPORTS, *CLOCKED_REPORTS)}
 
 
 @command(TABLE, START, END, METER)
@@ -106,8 +112,10 @@ def report(
     meter_id: str | None,
 ) -> DataFrame:
     """Run one report over a table, or over a time range or meter of it."""
-    readings = for_meter(ReadingsTable.open(spark, table).scan(start, end), meter_id)
     run = REPORTS[name]
+    if lookback := CLOCKED_REPORTS.get(run):
+        start = max(at - lookback, start or at - lookback)
+    readings = for_meter(ReadingsTable.open(spark, table).scan(start, end), meter_id)
     return run(readings, at) if run in CLOCKED_REPORTS else run(readings)
 
 
@@ -134,7 +142,9 @@ def sql(
 
 @command(
     TABLE,
-    argument("dataset", "the folder with table_catalog, chunk_files and query_timings"),
+    named_paths("--tables", "the tables of the storage panel; by default TABLE", default=[]),
+    named_paths("--logs", "each layout's timing log, for the timings panel", default=[]),
+    argument("--dataset", "take those two panels from this folder's exported tables instead"),
     moment("--start", "the start of the range; by default 30 days before its end"),
     moment("--end", "the end of the range", default="now"),
     argument("--meter-id", "the meter to chart; by default the mean of all", default=""),
@@ -142,21 +152,56 @@ def sql(
 def dashboard(
     spark: SparkSession,
     table: str,
-    dataset: str,
+    tables: list[tuple[str, str]],
+    logs: list[tuple[str, str]],
+    dataset: str | None,
     start: datetime | None,
     end: datetime,
     meter_id: str,
 ) -> DataFrame:
     """Produce the series of all six dashboard panels."""
-    return dashboard_series(
-        ReadingsTable.open(spark, table).scan(*time_range(start, end)),
-        read_table(spark, dataset, "table_catalog"),
-        read_current_files(spark, dataset),
-        read_table(spark, dataset, "query_timings"),
-        start,
-        end,
-        meter_id,
-    )
+    if dataset is None:
+        opened = _open_all(spark, tables or [("readings", table)])
+        catalog, files = table_catalog(spark, opened), file_listing(opened)
+        timings = read_timing_logs(spark, dict(logs)) if logs else no_rows(spark, TIMED_RUN)
+    else:
+        catalog = read_table(spark, dataset, "table_catalog")
+        files = read_current_files(spark, dataset)
+        timings = read_table(spark, dataset, "query_timings")
+    readings = ReadingsTable.open(spark, table).scan(*panels.time_range(start, end))
+    return panels.dashboard_series(readings, catalog, files, timings, start, end, meter_id)
+
+
+@command(
+    argument("folder", "what performance-study or time-compaction wrote"),
+    flag("--dataset", "the folder holds the exported query_timings and chunk_files instead"),
+)
+def performance_panel(spark: SparkSession, folder: str, dataset: bool) -> DataFrame:
+    """Show what rollups, layouts and compression gain, from recorded times and sizes."""
+    if dataset:
+        records = [read_table(spark, folder, name) for name in ("query_timings", "chunk_files")]
+    else:
+        records = study.read_records(Location(spark, folder))
+    return panels.performance_panel(*records).orderBy("panel", "subject", "layout", "phase")
+
+
+@command(TABLE, METER_ID, OUTPUT, AT, RUNS)
+def performance_study(
+    spark: SparkSession, table: str, meter_id: str, output: str, at: datetime, runs: int
+) -> DataFrame:
+    """Time and size copies of a table in each layout, compressed and not, and write all panels."""
+    source, folder = ReadingsTable.open(spark, table), Location(spark, output)
+    trials = study.performance_study(source, folder, at, meter_id, runs)
+    return trials.orderBy("query_id", "layout", trials["phase"].desc())
+
+
+@command(OUTPUT, named_paths("layouts", "the tables to compact"), AT, RUNS)
+def time_compaction(
+    spark: SparkSession, output: str, layouts: list[tuple[str, str]], at: datetime, runs: int
+) -> DataFrame:
+    """Compact each table, and show how that changes the times of the week and history queries."""
+    records = study.time_compaction(_open_all(spark, layouts), Location(spark, output), at, runs)
+    return timing_change(records.timings)
 
 
 @command(TABLE, AT)
@@ -170,11 +215,10 @@ def time_layouts(
     spark: SparkSession, output: str, layouts: list[tuple[str, str]], at: datetime, runs: int
 ) -> DataFrame:
     """Time the baseline queries on each table, writing a timing log and the plans."""
-    tables = {name: ReadingsTable.open(spark, path) for name, path in layouts}
-    return benchmark.time_layouts(tables, Location(spark, output), at, runs)
+    return benchmark.time_layouts(_open_all(spark, layouts), Location(spark, output), at, runs)
 
 
-@command(TABLE, ROLLUPS, argument("meter_id", "the meter to query"), OUTPUT, AT, RUNS)
+@command(TABLE, ROLLUPS, METER_ID, OUTPUT, AT, RUNS)
 def time_rollups(
     spark: SparkSession,
     table: str,
@@ -195,3 +239,7 @@ def time_rollups(
 def timing_pivot(spark: SparkSession, output: str, logs: list[tuple[str, str]]) -> DataFrame:
     """Write the table of mean run time by query and layout."""
     return benchmark.write_timing_pivot(spark, dict(logs), output)
+
+
+def _open_all(spark: SparkSession, tables: list[tuple[str, str]]) -> dict[str, ReadingsTable]:
+    return {name: ReadingsTable.open(spark, path) for name, path in tables}

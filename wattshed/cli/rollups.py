@@ -41,7 +41,8 @@ def refresh_range(
 ) -> None:
     """Recompute one rollup's buckets in a time range, whatever its policy."""
     raw, stored = ReadingsTable.open(spark, table), RollupTable.open(spark, rollup)
-    refresh.refresh_range(raw, stored, start, end)
+    for day in refresh.refresh_range(raw, stored, start, end):
+        log.warning("skipped the dropped day %s; maintain adds its late readings", day.date())
 
 
 @command(
@@ -73,7 +74,7 @@ def refresh_due(
     argument("load_id", "names the load, so that a retry adds nothing"),
 )
 def repair(spark: SparkSession, table: str, rollups: str, source: str, load_id: str) -> DataFrame:
-    """Append late readings and recompute just the buckets that they touch."""
+    """Append late readings and mend just the buckets that they touch."""
     raw, late = ReadingsTable.open(spark, table), spark.read.schema(NEW_READING).parquet(source)
     return refresh.repair_rollups(raw, rollup_tables(spark, rollups), late, Step(load_id))
 
@@ -87,6 +88,12 @@ def raw_vs_rollup(
     return refresh.compare_with_raw(raw, rollup_tables(spark, rollups), at, meter_id)
 
 
+@command(ROLLUP, argument("meter_id", "the meter to show"), AT)
+def meter_series(spark: SparkSession, rollup: str, meter_id: str, at: datetime) -> DataFrame:
+    """Show one meter's recent mean power from a rollup alone."""
+    return RollupTable.open(spark, rollup).meter_series(at, meter_id)
+
+
 @command(TABLE, ROLLUP, METER)
 def current_figures(
     spark: SparkSession, table: str, rollup: str, meter_id: str | None

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.cli.commands import ROLLUPS, TABLE, argument, command, duration
 from wattshed.clock import MINUTE
+from wattshed.jobs.bulk_load import load_csv
 from wattshed.jobs.compaction import compaction_policy
 from wattshed.jobs.region_report import ingest_to_region_report
 from wattshed.operators.messages import METER_TOPIC
@@ -22,7 +23,6 @@ from wattshed.sources.readings import ReadingsTable, quarantine_table
 from wattshed.sources.rollups import RollupTable, rollup_tables
 from wattshed.sources.storage import Location
 from wattshed.sources.streams import read_landing_folder
-from wattshed.sources.text_files import read_lines
 from wattshed.streaming import backlog, fleet, meters
 from wattshed.streaming.ingest import health_table, ingest_stream, stream_ingest_health
 from wattshed.streaming.rollups import stream_rollup, stream_rollups_with_lateness, too_late_table
@@ -122,7 +122,7 @@ def filter_backlog(
 )
 def run_all(spark: SparkSession, history: str, messages: str, home: str) -> DataFrame:
     """Load history, ingest messages, build the rollups and report per region and day."""
-    report = ingest_to_region_report(read_lines(spark, history), messages, Location(spark, home))
+    report = ingest_to_region_report(partial(load_csv, history), messages, Location(spark, home))
     return report.orderBy("day", "region")
 
 

@@ -7,14 +7,24 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.cli.commands import AT, OUTPUT, TABLE, argument, command, duration, flag, named_paths
+from wattshed.cli.commands import (
+    AT,
+    OUTPUT,
+    ROLLUPS,
+    TABLE,
+    argument,
+    command,
+    duration,
+    flag,
+    named_paths,
+)
 from wattshed.clock import DAY
-from wattshed.jobs import bulk_load, chunking, compaction, retention
+from wattshed.jobs import bulk_load, chunking, compaction, maintenance, retention
 from wattshed.jobs.dedupe import write_clean_copy
 from wattshed.schemas import NEW_READING
 from wattshed.sources.csv_files import export_readings
 from wattshed.sources.readings import ReadingsTable
-from wattshed.sources.rollups import RollupTable
+from wattshed.sources.rollups import RollupTable, rollup_tables
 from wattshed.sources.storage import Location
 from wattshed.sources.tables import Step
 
@@ -24,6 +34,7 @@ CSV_PATH = argument("path", "a bulk CSV file, or a folder of them")
 SOURCE = argument("source", "readings in plain Parquet files")
 INTERVAL = duration("--interval", "the length of a chunk", default=DAY)
 OLDER_THAN = duration("--older-than", "the age of a cold chunk", default=compaction.COLD_AFTER)
+KEEP_FOR = duration("--keep-for", "how long raw chunks stay", default=retention.KEEP_RAW_FOR)
 
 
 @command(SOURCE, TABLE, INTERVAL)
@@ -81,20 +92,49 @@ def compact(spark: SparkSession, table: str, at: datetime, older_than: timedelta
 
 @command(
     TABLE,
-    argument("daily", "the daily rollup"),
+    argument("rollup", "the rollups that must cover a chunk before it goes", nargs="+"),
     argument("archive", "where dropped chunks are moved to"),
     AT,
-    duration("--keep-for", "how long raw chunks stay", default=retention.KEEP_RAW_FOR),
+    KEEP_FOR,
 )
 def retain(
-    spark: SparkSession, table: str, daily: str, archive: str, at: datetime, keep_for: timedelta
+    spark: SparkSession,
+    table: str,
+    rollup: list[str],
+    archive: str,
+    at: datetime,
+    keep_for: timedelta,
 ) -> None:
-    """Drop the expired raw chunks that the daily rollup covers."""
-    raw, rollup = ReadingsTable.open(spark, table), RollupTable.open(spark, daily)
-    chunks = retention.apply_retention(raw, rollup, at, Location(spark, archive), keep_for)
+    """Drop the expired raw chunks that the rollups cover."""
+    raw, rollups = ReadingsTable.open(spark, table), [RollupTable.open(spark, r) for r in rollup]
+    chunks = retention.apply_retention(raw, rollups, at, Location(spark, archive), keep_for)
     log.info("moved %d chunks to %s", len(chunks), archive)
 
 
+@command(
+    TABLE,
+    ROLLUPS,
+    AT,
+    KEEP_FOR,
+    OLDER_THAN,
+    argument("--archive", "where dropped chunks are moved to; by default TABLE/archive"),
+)
+def maintain(
+    spark: SparkSession,
+    table: str,
+    rollups: str,
+    at: datetime,
+    keep_for: timedelta,
+    older_than: timedelta,
+    archive: str | None,
+) -> None:
+    """Take all new readings into the rollups, drop expired chunks and compact cold ones."""
+    raw, stored = ReadingsTable.open(spark, table), rollup_tables(spark, rollups)
+    folder = None if archive is None else Location(spark, archive)
+    dropped, compacted = maintenance.maintain(raw, stored, at, keep_for, older_than, folder)
+    log.info("dropped %d chunks and compacted %d", len(dropped), len(compacted))
+
+
 @command(TABLE)
 def list_chunks(spark: SparkSession, table: str) -> DataFrame:
     """List a table's chunks with their ranges, rows and sizes."""

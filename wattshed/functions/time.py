@@ -6,6 +6,7 @@ a few integer operations per row instead of a time-zone lookup.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -17,9 +18,9 @@ from wattshed.clock import DAY, HOUR, MICROSECOND, SECOND, as_utc, epoch_micros
 BUCKET_ORIGIN = datetime(2000, 1, 3, tzinfo=timezone.utc)
 
 
-def instant(moment: datetime) -> Column:
-    """A timestamp literal."""
-    return F.lit(as_utc(moment))
+def instant(moment: datetime | int) -> Column:
+    """A timestamp literal. Epoch microseconds reach beyond the years that ``datetime`` has."""
+    return F.timestamp_micros(F.lit(moment)) if isinstance(moment, int) else F.lit(as_utc(moment))
 
 
 def time_bucket(width: timedelta, ts: Column | str, origin: datetime = BUCKET_ORIGIN) -> Column:
@@ -35,6 +36,16 @@ def steps_since_epoch(step: timedelta, ts: Column | str) -> Column:
     return F.floor(F.unix_seconds(ts) / (step // SECOND))
 
 
+def epoch_day(ts: Column | str) -> Column:
+    """The start of the day that holds ``ts``, in epoch seconds."""
+    return steps_since_epoch(DAY, ts) * (DAY // SECOND)
+
+
+def on_days(days: Collection[int], ts: Column | str) -> Column:
+    """Whether ``ts`` lies on one of the ``days``, given as by :func:`epoch_day`."""
+    return epoch_day(ts).isin(sorted(days)) if days else F.lit(False)
+
+
 def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(steps_since_epoch(DAY, ts).cast("int"))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
@@ -11,14 +11,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed import clock
-from wattshed.jobs.compaction import compact_cold_chunks
-from wattshed.operators.energy import monthly_energy_per_meter
+from wattshed.clock import DAY, HOUR, floor_time
+from wattshed.operators.energy import energy_by_meter_and_month, monthly_energy_per_meter
 from wattshed.operators.filters import union_labelled
-from wattshed.operators.power import hourly_power_today, meter_power, peak_periods, power_summary
-from wattshed.operators.rollups import meter_power_from_rollup
+from wattshed.operators.power import (
+    PEAK_LOOKBACK,
+    hourly_power_today,
+    mean_power_by,
+    meter_power,
+    peak_periods,
+    power_summary,
+)
 from wattshed.operators.timings import RAW_PREFIX, ROLLUP_PREFIX, timing_pivot
+from wattshed.policies import METER_LOOKBACK
 from wattshed.schemas import TIMED_RUN
-from wattshed.session import run_together
 from wattshed.sources.csv_files import read_timing_logs, write_csv, write_timing_log
 from wattshed.sources.readings import ReadingsTable
 from wattshed.sources.rollups import RollupTable
@@ -45,13 +51,17 @@ class Query(NamedTuple):
 
 
 def baseline_workload(table: ReadingsTable, as_of: datetime) -> list[Query]:
-    """Four queries that between them read a day, a week and the whole of a table."""
-    readings = table.scan()
+    """Four queries that between them read a day, a week and the whole of a table.
+
+    Each lists its files when it is built, as that is part of what a layout costs.
+    """
+    today = partial(table.scan, floor_time(as_of, DAY))
+    week = partial(table.scan, as_of - PEAK_LOOKBACK)
     return [
-        Query("Q1", "Mean power by hour today", partial(hourly_power_today, readings, as_of)),
-        Query("Q2", "Peak quarter hours of the week", partial(peak_periods, readings, as_of)),
-        Query("Q3", "Energy by meter and month", partial(monthly_energy_per_meter, readings)),
-        Query("Q4", "Power over the whole table", partial(power_summary, readings)),
+        Query("Q1", "Mean power by hour today", lambda: hourly_power_today(today(), as_of)),
+        Query("Q2", "Peak quarter hours of the week", lambda: peak_periods(week(), as_of)),
+        Query("Q3", "Energy by meter and month", lambda: monthly_energy_per_meter(table.scan())),
+        Query("Q4", "Power over the whole table", lambda: power_summary(table.scan())),
     ]
 
 
@@ -62,26 +72,29 @@ def rollup_workload(
     if not meter_id.strip():
         raise ValueError("the meter id is blank")
 
-    def query(operator: Callable, rows: DataFrame, width: timedelta) -> DataFrame:
-        return operator(rows, width, as_of, meter_id).orderBy("bucket")
+    def raw_series(width: timedelta) -> DataFrame:
+        recent = raw.scan(as_of - METER_LOOKBACK[width])
+        return meter_power(recent, width, as_of, meter_id).orderBy("bucket")
 
     queries = []
     for rollup in rollups:
-        width, label = rollup.policy.width, rollup.policy.label
-        count, unit = label.split()
-        pair, subject = count + unit[0].upper(), f"One meter's power per {label}"
-        from_raw = partial(query, meter_power, raw.scan(), width)
-        from_rollup = partial(query, meter_power_from_rollup, rollup.scan(), width)
+        count, unit = rollup.policy.label.split()
+        pair, subject = count + unit[0].upper(), f"One meter's power per {rollup.policy.label}"
+        from_raw = partial(raw_series, rollup.policy.width)
+        from_rollup = partial(rollup.meter_series, as_of, meter_id)
         queries.append(Query(RAW_PREFIX + pair, f"{subject}, from raw readings", from_raw))
         queries.append(Query(ROLLUP_PREFIX + pair, f"{subject}, from the rollup", from_rollup))
     return queries
 
 
 def baseline_answers(table: ReadingsTable, as_of: datetime) -> DataFrame:
-    """The rows of all four baseline queries, with null in the columns that a query lacks."""
+    """The rows of all four baseline queries, unsorted, with null in the columns that one lacks."""
+    history = table.scan()
     answers = {
-        query.query_id: query.build().withColumnsRenamed({"hour": "period", "month": "period"})
-        for query in baseline_workload(table, as_of)
+        "Q1": mean_power_by(table.scan(floor_time(as_of, DAY)), HOUR, "period"),
+        "Q2": peak_periods(table.scan(as_of - PEAK_LOOKBACK), as_of),
+        "Q3": energy_by_meter_and_month(history).withColumnRenamed("month", "period"),
+        "Q4": power_summary(history),
     }
     return union_labelled("query_id", answers).select(*ANSWER_COLUMNS)
 
@@ -91,8 +104,8 @@ def time_workload(
 ) -> Location:
     """Run the queries in turn, ``runs`` times over, and return the folder of their timing log.
 
-    A time covers planning and computing every result row, which is then discarded where it was
-    computed. The plan of each run is saved under ``output/plans``.
+    A time covers listing files, planning, and computing every result row, which is then discarded
+    where it was computed. The plan of each run is saved under ``output/plans``.
     """
     if runs < 1:
         raise ValueError("a benchmark needs at least one run")
@@ -117,35 +130,15 @@ def time_layouts(
     output: Location,
     as_of: datetime,
     runs: int = DEFAULT_RUNS,
-    only: Collection[str] = (),
 ) -> DataFrame:
-    """Time the baseline queries, or ``only`` some, on each table in turn, and return the logs."""
-    logs = {}
-    for name, table in layouts.items():
-        workload = [q for q in baseline_workload(table, as_of) if not only or q.query_id in only]
-        logs[name] = time_workload(workload, output / name, runs)
+    """Time the baseline queries on each table in turn, and return the logs."""
+    logs = {
+        name: time_workload(baseline_workload(table, as_of), output / name, runs)
+        for name, table in layouts.items()
+    }
     return read_timing_logs(output.spark, logs)
 
 
-def time_compaction(
-    layouts: Mapping[str, ReadingsTable],
-    output: Location,
-    as_of: datetime,
-    runs: int = DEFAULT_RUNS,
-) -> DataFrame:
-    """Time the week and history queries on each table, compact it, and time them again.
-
-    Returns the logs with their ``phase``, ready for ``timings.timing_change``.
-    """
-
-    def time_phase(phase: str) -> DataFrame:
-        return time_layouts(layouts, output / phase, as_of, runs, only=("Q2", "Q3"))
-
-    before = time_phase("before")
-    run_together(output.spark, partial(compact_cold_chunks, run_at=as_of), layouts.values())
-    return union_labelled("phase", {"before": before, "after": time_phase("after")})
-
-
 def write_timing_pivot(
     spark: SparkSession, logs: Mapping[str, str | Location], output: str | Location
 ) -> DataFrame:

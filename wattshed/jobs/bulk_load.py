@@ -1,89 +1,131 @@
-"""Loading bulk CSV files into the readings table, each file wholly or not at all."""
+"""Loading bulk CSV files into the readings table, each file wholly or not at all, and once.
+
+The table keeps a ledger of the files that it holds. A file is known by its name and a digest of
+its readings. Its size and modification time only decide whether it has to be opened to find out.
+"""
 
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
+from wattshed import clock
 from wattshed.operators.csv_lines import file_verdicts, parse_lines, tally_lines
-from wattshed.schemas import BIGINT, BOOLEAN, NEW_READING, STRING, struct
+from wattshed.operators.skew import hot_keys, salted_join
+from wattshed.schemas import BIGINT, NEW_READING, STRING, struct
 from wattshed.sources.readings import ReadingsTable
 from wattshed.sources.storage import (
     Location,
     materialize,
+    no_rows,
     scratch_folder,
     shared_folder,
     work_folder,
+    write_once,
 )
 from wattshed.sources.tables import Step
-from wattshed.sources.text_files import BLOCK, number_lines, read_lines
+from wattshed.sources.text_files import BLOCK, list_files, number_lines, read_listed_lines
 
 log = logging.getLogger(__name__)
 
 FILE = ["file_name", "file_version"]
-LOAD_PREFIX = "csv-"
-LOAD_REPORT = struct(
-    file_name=STRING,
-    file_version=STRING,
-    n_lines=BIGINT,
-    n_bad=BIGINT,
-    first_bad_line=BIGINT,
-    loadable=BOOLEAN,
-)
+CONTENT = ["file_name", "digest"]
+DIGEST = DecimalType(38, 0)
+LEDGER = struct(file_name=STRING, file_version=STRING, digest=DIGEST, n_lines=BIGINT)
+
+# The writer of all bulk loads. Its step numbers are the loads' starts in epoch microseconds.
+LOADS = "csv-loads"
 
 
 def check_csv(spark: SparkSession, path: str | Location) -> DataFrame:
     """What :func:`load_csv` would report about the files at ``path``, without loading them."""
-    parsed = parse_lines(read_lines(spark, path))
-    return file_verdicts(_numbered_tallies(parsed, work_folder(spark, "csv-check")), FILE)
+    files = list_files(spark, path)
+    parsed = parse_lines(read_listed_lines(files.where("readable")))
+    verdicts = file_verdicts(_numbered_tallies(parsed, work_folder(spark, "csv-check")), FILE)
+    return _with_unreadable(verdicts, files)
 
 
 def load_csv(path: str | Location, table: ReadingsTable) -> DataFrame:
-    """Load a CSV file, or all files below a folder, and return a verdict for each new file."""
-    return load_lines(read_lines(table.spark, path), table)
+    """Load a CSV file, or all files below a folder, and return a verdict for each new file.
+
+    A file that Spark cannot open because of its name is not loadable and has no count of lines.
+    """
+    files = list_files(table.spark, path)
+    changed = files.where("readable").join(_ledger(table), FILE, "left_anti")
+    return _with_unreadable(load_lines(read_listed_lines(changed), table), files)
 
 
 def load_lines(placed_lines: DataFrame, table: ReadingsTable) -> DataFrame:
-    """Append the readings of every file without a bad line, and report on all files.
+    """Append the readings of every new file without a bad line, and report on all new files.
 
     Files that the table already holds are passed over, so a load can be retried, or repeated
     once the failed files are mended, without doubling anything. The report is kept with the
-    table. Each line is parsed once, and only accepted readings are shuffled.
+    table. Each line is parsed once.
     """
-    loaded = loaded_files(table)
-    if loaded is not None:
-        placed_lines = placed_lines.join(loaded.select(*FILE), FILE, "left_anti")
-
-    step = Step(f"{LOAD_PREFIX}{uuid.uuid4().hex}")
+    ledger = _ledger(table)
+    step = Step(LOADS, max(clock.epoch_micros(clock.now()), (table.last_step(LOADS) or 0) + 1))
+    records = _records_of(table, step.number)
     with scratch_folder(shared_folder(table.spark)) as scratch:
         parsed = materialize(parse_lines(placed_lines), scratch / "lines")
         tallies = _numbered_tallies(parsed, scratch)
-        report = materialize(file_verdicts(tallies, FILE), _report_folder(table, step))
-        failed = materialize(report.where("NOT loadable").select("file_name"), scratch / "failed")
+        files = file_verdicts(tallies, FILE).join(_digests(parsed), FILE)
+        files = materialize(files, scratch / "files")
+        new = files.join(ledger.withColumn("loadable", F.lit(True)), [*CONTENT, "loadable"], "anti")
+        report = materialize(new.select(files.drop("digest").columns), records / "report")
+        entries = ledger.unionByName(files.where("loadable").select(*LEDGER.names)).distinct()
+        entries.write.parquet(str(records / "ledger"))
+
         # Most headers fall away for not being readings. The few that look like one are named.
         deceptive_headers = tallies.where((F.col("line_no") == 1) & ~F.col("bad"))
-        accepted = (
-            parsed.where(F.col("ts").isNotNull())
-            .join(failed, "file_name", "left_anti")
-            .join(materialize(deceptive_headers, scratch / "headers"), "position", "left_anti")
-        )
+        large_files = hot_keys(files.withColumnRenamed("n_lines", "n_rows"), "file_name")
+        accepted = salted_join(
+            parsed.where(F.col("ts").isNotNull()),
+            report.where("loadable").select("file_name"),
+            large_files,
+            by=F.col("position"),
+        ).join(materialize(deceptive_headers, scratch / "headers"), "position", "left_anti")
         table.append(accepted.select("file_name", *NEW_READING.names), step)
-        if n_failed := failed.count():
-            log.warning("%d files were not loaded; see %s", n_failed, _report_folder(table, step))
+    if n_failed := report.where("NOT loadable").count():
+        log.warning("%d files were not loaded; see %s", n_failed, records / "report")
     return report
 
 
-def loaded_files(table: ReadingsTable) -> DataFrame | None:
-    """The verdicts of all files whose readings are in ``table``; None before the first load."""
+def loaded_files(table: ReadingsTable) -> DataFrame:
+    """``file_name, digest, n_lines`` of every file whose readings are in ``table``."""
+    return _ledger(table).drop("file_version").distinct()
+
+
+def copy_ledger(source: ReadingsTable, copy: ReadingsTable) -> None:
+    """Let ``copy`` know the files of ``source``, for when it has taken over that table's rows."""
+    ledger = _ledger(source)
+    if (last_load := source.last_step(LOADS)) is not None:
+        target = _records_of(copy, last_load) / "ledger"
+        write_once(target, lambda draft: ledger.write.parquet(str(draft)))
+
+
+def _ledger(table: ReadingsTable) -> DataFrame:
+    """Each load writes the ledger anew, and it counts from when the table has noted that load."""
     table.recover()
-    loads = [step for step in table.applied_steps() if step.writer.startswith(LOAD_PREFIX)]
-    if not loads:
-        return None
-    folders = [str(_report_folder(table, step)) for step in loads]
-    return table.spark.read.schema(LOAD_REPORT).parquet(*folders).where("loadable")
+    if (last_load := table.last_step(LOADS)) is None:
+        return no_rows(table.spark, LEDGER)
+    return table.spark.read.schema(LEDGER).parquet(str(_records_of(table, last_load) / "ledger"))
+
+
+def _digests(parsed: DataFrame) -> DataFrame:
+    """A sum of hashes, which is the same however the file is split among tasks."""
+    nulls = [F.isnull(name) for name in NEW_READING.names]
+    hashed = F.xxhash64(*NEW_READING.names, *nulls).cast(DIGEST)
+    return parsed.groupBy(*FILE).agg(F.sum(hashed).alias("digest"))
+
+
+def _with_unreadable(verdicts: DataFrame, files: DataFrame) -> DataFrame:
+    unreadable = files.where("NOT readable").select(*FILE, F.lit(False).alias("loadable"))
+    if not unreadable.isEmpty():
+        log.warning("Spark cannot open files named like %s; rename them", unreadable.first()[0])
+    return verdicts.unionByName(unreadable, allowMissingColumns=True)
 
 
 def _numbered_tallies(parsed: DataFrame, scratch: Location) -> DataFrame:
@@ -91,5 +133,5 @@ def _numbered_tallies(parsed: DataFrame, scratch: Location) -> DataFrame:
     return number_lines(materialize(tallies, scratch / "tallies"), scratch / "blocks")
 
 
-def _report_folder(table: ReadingsTable, load: Step) -> Location:
-    return table.location / "load_reports" / load.writer
+def _records_of(table: ReadingsTable, load: int) -> Location:
+    return table.location / "loads" / str(load)

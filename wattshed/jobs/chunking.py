@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from wattshed.clock import DAY, format_duration
 from wattshed.functions.time import instant
+from wattshed.jobs.bulk_load import copy_ledger
+from wattshed.jobs.compaction import is_compacted
 from wattshed.operators.filters import union_labelled
 from wattshed.operators.footprint import storage_bytes, storage_stats
 from wattshed.schemas import READING
 from wattshed.session import run_together
 from wattshed.sources.csv_files import write_csv
 from wattshed.sources.readings import LAYOUTS, ReadingsTable
-from wattshed.sources.storage import Location, materialize
+from wattshed.sources.storage import Location, materialize, require_apart
 from wattshed.sources.tables import ChunkedTable
 
 # The copies that the chunk experiment makes of the one-day table.
@@ -36,7 +38,7 @@ def write_chunked(
 ) -> ReadingsTable:
     """Make the table at ``path`` hold exactly the readings of the plain Parquet ``source``."""
     table = ReadingsTable(spark, path, interval, codec)
-    _require_apart(Location(spark, source), table.location)
+    require_apart(Location(spark, source), table.location)
     return table.overwrite(spark.read.schema(READING).parquet(str(source)))
 
 
@@ -54,11 +56,14 @@ def write_layouts(
 def rechunk(source: ReadingsTable, path: str | Location, interval: timedelta) -> ReadingsTable:
     """Replace the table at ``path`` by a copy of ``source``, ids included, in other chunks.
 
-    The copy is a new table: it does not know which loads and files its rows came in with.
+    The copy knows which loads and files it holds and which days retention has dropped, so it can
+    take the place of the source.
     """
     copy = ReadingsTable(source.spark, path, interval, source.layout.codec)
-    _require_apart(source.location, copy.location)
-    return copy.overwrite(source.read())
+    require_apart(source.location, copy.location)
+    copy.claim()
+    copy_ledger(source, copy)
+    return copy.copy_from(source)
 
 
 def chunk_listing(table: ChunkedTable) -> DataFrame:
@@ -95,13 +100,22 @@ def layout_summary(tables: Mapping[str, ChunkedTable], run_at: datetime) -> Data
     return union_labelled("table_name", {name: summarise(table) for name, table in tables.items()})
 
 
+def table_catalog(spark: SparkSession, tables: Mapping[str, ChunkedTable]) -> DataFrame:
+    """The ``table_name`` of each of the tables, with or without files."""
+    return spark.tvf.explode(F.lit(list(tables))).toDF("table_name")
+
+
+def file_listing(tables: Mapping[str, ChunkedTable]) -> DataFrame:
+    """The named tables' real files, in the form that the storage reports take."""
+    compacted = is_compacted(F.col("path")).alias("compacted")
+    columns = [_chunk_name(), F.lit("data").alias("kind"), compacted, "size_bytes"]
+    listings = {name: table.files().select(*columns) for name, table in tables.items()}
+    return union_labelled("table_name", listings)
+
+
 def storage_report(spark: SparkSession, tables: Mapping[str, ChunkedTable]) -> DataFrame:
     """The readable size, chunk count and bytes of each named table, from its file listing."""
-    catalog = spark.tvf.explode(F.lit(list(tables))).toDF("table_name")
-    columns = [_chunk_name(), F.lit("data").alias("kind"), "size_bytes"]
-    files = union_labelled(
-        "table_name", {name: table.files().select(*columns) for name, table in tables.items()}
-    )
+    catalog, files = table_catalog(spark, tables), file_listing(tables)
     return storage_stats(catalog, files).join(storage_bytes(catalog, files), "table_name")
 
 
@@ -121,7 +135,7 @@ def chunk_experiment(
 
     def prepare(name: str) -> ReadingsTable:
         copy = ReadingsTable(source.spark, output / name, EXPERIMENT_COPIES[name])
-        _require_apart(source.location, copy.location)
+        require_apart(source.location, copy.location)
         if not skip_load:
             copy.overwrite(source.read())
         elif recreate:
@@ -141,8 +155,3 @@ def chunk_experiment(
 
 def _chunk_name() -> Column:
     return F.concat(F.lit("chunk="), F.col("chunk").cast("string")).alias("chunk_name")
-
-
-def _require_apart(source: Location, destination: Location) -> None:
-    if destination.contains(source) or source.contains(destination):
-        raise ValueError(f"the destination {destination} overlaps the source {source}")

@@ -1,17 +1,17 @@
 """Bringing stored rollups in line with the raw table: in full, by policy, or where touched.
 
-Every refresh recomputes its buckets from raw readings instead of adding to them, so running one
-twice never counts a reading twice.
+A refresh recomputes its buckets from raw readings instead of adding to them, so running one twice
+never counts a reading twice. Only the days that retention has dropped cannot be recomputed. Their
+late readings are added to the stored totals, and each rollup notes up to which id it has done so.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.clock import (
@@ -19,11 +19,12 @@ from wattshed.clock import (
     MICROSECOND,
     ceil_time,
     epoch_micros,
+    epoch_seconds,
     floor_time,
     from_epoch_micros,
     from_epoch_seconds,
 )
-from wattshed.functions.time import instant, time_bucket
+from wattshed.functions.time import epoch_day, instant, on_days
 from wattshed.operators.filters import during, union_labelled
 from wattshed.operators.lateness import totals_near_late_readings
 from wattshed.operators.rollups import (
@@ -34,7 +35,7 @@ from wattshed.operators.rollups import (
     raw_vs_rollup,
     with_raw_tail,
 )
-from wattshed.policies import common_width
+from wattshed.policies import METER_LOOKBACK, common_width
 from wattshed.schemas import NEW_READING
 from wattshed.session import run_together
 from wattshed.sources.readings import ReadingsTable
@@ -42,13 +43,15 @@ from wattshed.sources.rollups import RollupTable
 from wattshed.sources.storage import materialize
 from wattshed.sources.tables import PartitionedTable, Step
 
-log = logging.getLogger(__name__)
-
 # Writers whose step numbers are instants in epoch microseconds.
 SCHEDULE_START = "schedule-start"
 POLICY_RUNS = "refresh-policy"
 ARRIVALS = "scheduled-arrivals"
 
+# Writers whose step numbers are the highest id of the raw table that they have dealt with.
+CAUGHT_UP = "caught-up"
+RETIRED_DAYS = "retired-days"
+
 
 def refresh_full(
     raw: ReadingsTable, rollups: Sequence[RollupTable], discard_history: bool = False
@@ -58,7 +61,7 @@ def refresh_full(
     Once retention has taken old readings out, the rollups are all that is left of them, and a
     rebuild has to be confirmed with ``discard_history``.
     """
-    if raw.retired_chunks() and not discard_history:
+    if raw.retired_days() and not discard_history:
         raise ValueError("a rebuild would lose the history of the chunks that retention dropped")
     build_rollups(raw.scan(), rollups)
 
@@ -87,22 +90,27 @@ def build_until_run(raw: ReadingsTable, rollup: RollupTable, run_at: datetime) -
     rollup.record(Step(POLICY_RUNS, epoch_micros(run_at)))
 
 
-def refresh_range(raw: ReadingsTable, rollup: RollupTable, start: datetime, end: datetime) -> None:
+def refresh_range(
+    raw: ReadingsTable, rollup: RollupTable, start: datetime, end: datetime
+) -> list[datetime]:
     """Recompute the buckets that lie wholly between ``start`` and ``end``, and keep all others.
 
-    Only the raw chunks and the rollup chunks that overlap the range are read. The range begins
-    after any chunk that retention has dropped, as the rollup is all that is left of it.
+    Only the raw chunks and the rollup chunks that overlap the range are read. The rollup is all
+    that is left of the days that retention has dropped, so those are kept too, and returned.
     """
-    dropped_until = [from_epoch_seconds(chunk) + raw.interval for chunk in raw.retired_chunks()]
     width = rollup.policy.width
-    first = max(ceil_time(moment, width) for moment in [start, *dropped_until])
-    last = floor_time(end, width) - MICROSECOND
+    first, last = ceil_time(start, width), floor_time(end, width) - MICROSECOND
     if first > last:
-        return
+        return []
+    span = range(epoch_seconds(floor_time(first, DAY)), epoch_seconds(last) + 1)
+    skipped = sorted(day for day in raw.retired_days() if day in span)
+
     rollup.recover()
     chunks = rollup.chunks_covering(first, last)
-    kept = rollup.read(chunks).where(~F.col("bucket").between(instant(first), instant(last)))
-    rollup.replace_partitions(chunks, kept.unionByName(bucket_totals(raw.scan(first, last), width)))
+    renewed = F.col("bucket").between(instant(first), instant(last)) & ~on_days(skipped, "bucket")
+    totals = bucket_totals(raw.scan(first, last).where(~on_days(skipped, "ts")), width)
+    rollup.replace_partitions(chunks, rollup.read(chunks).where(~renewed).unionByName(totals))
+    return [from_epoch_seconds(day) for day in skipped]
 
 
 def refresh_window(
@@ -180,32 +188,52 @@ def apply_late_data(
 def repair_rollups(
     raw: ReadingsTable, rollups: Sequence[RollupTable], late: DataFrame, load: Step
 ) -> DataFrame:
-    """Append ``late`` readings and recompute exactly the buckets they fall in, at any age.
+    """Append ``late`` readings and mend exactly the buckets that they fall in, at any age.
 
     Only the raw chunks of the days with a late reading are read, once for all widths. Returns
-    the recomputed buckets by ``width``, with the ``action`` that each needed.
+    the mended buckets by ``width``, as now stored, with the ``action`` that each needed.
     """
     raw.append(late, load)
-    chunks, retired = set(), raw.retired_chunks()
-    for day in _days_of(late):
-        if retired.isdisjoint(raw.chunks_of_day(day)):
-            chunks.update(raw.chunks_of_day(day))
-        else:
-            log.warning("cannot repair %s, as retention has dropped its readings", day.date())
+    days = _days_of(late)
+    _take_in(raw, rollups, late, days, F.col("load_id") == load.writer)
 
-    finest = common_width(rollup.policy for rollup in rollups)
-    n_late = F.count_if(F.col("load_id") == load.writer).alias("n_late")
-    nearby = materialize(totals_near_late_readings(raw.read(chunks), late, finest, [n_late]))
-
-    def repair(rollup: RollupTable) -> DataFrame:
-        totals = add_totals(nearby, rollup.policy.width, [F.sum("n_late").alias("n_late")])
-        touched = totals.where(F.col("n_late") > 0)
-        rollup.upsert(touched, BUCKET_KEY)
+    def mended(rollup: RollupTable) -> DataFrame:
+        added = bucket_totals(late, rollup.policy.width)
+        added = added.select(*BUCKET_KEY, F.col("n_readings").alias("n_late"))
+        stored = rollup.read(rollup.chunks_of_days(days)).join(added, BUCKET_KEY)
         existed = F.col("n_readings") > F.col("n_late")
-        return figures(touched, F.when(existed, "update").otherwise("insert").alias("action"))
+        return figures(stored, F.when(existed, "update").otherwise("insert").alias("action"))
+
+    return union_labelled("width", {rollup.policy.label: mended(rollup) for rollup in rollups})
+
+
+def catch_up(raw: ReadingsTable, rollups: Sequence[RollupTable]) -> None:
+    """Bring the rollups in line with every reading stored since the last call, of whatever age.
+
+    Ids rise from load to load, so the new readings are found from Parquet statistics. A rollup
+    that does not exist yet is built.
+    """
+    raw.recover()
+    step = Step(CAUGHT_UP, raw.last_id())
+    if missing := [rollup for rollup in rollups if not rollup.exists()]:
+        refresh_full(raw, missing)
+    if behind := [r for r in rollups if r not in missing and not r.has_applied(step)]:
+        reached = [rollup.last_step(CAUGHT_UP) for rollup in behind]
+        is_new = _has_id_above(None if None in reached else min(reached))
+        new = raw.read().where(is_new)
+        _take_in(raw, behind, new, _days_of(new), is_new)
+    for rollup in rollups:
+        rollup.record(step)
+
 
-    repaired = run_together(raw.spark, repair, rollups)
-    return union_labelled("width", {r.policy.label: rows for r, rows in zip(rollups, repaired)})
+def add_readings_of_retired_days(raw: ReadingsTable, rollup: RollupTable) -> None:
+    """Add to ``rollup``, once each, the readings that came for a day after it was dropped."""
+    raw.recover()
+    step = Step(RETIRED_DAYS, raw.last_id())
+    if chunks := raw.chunks_of_days(raw.retired_days()).intersection(raw.partitions()):
+        unseen = raw.is_retired() & _has_id_above(rollup.last_step(RETIRED_DAYS))
+        rollup.append(bucket_totals(raw.read(chunks).where(unseen), rollup.policy.width), step)
+    rollup.record(step)
 
 
 def rollup_figures(rollups: Sequence[RollupTable]) -> DataFrame:
@@ -217,13 +245,13 @@ def compare_with_raw(
     raw: ReadingsTable, rollups: Sequence[RollupTable], as_of: datetime, meter_id: str | None = None
 ) -> DataFrame:
     """The meter queries answered from the raw table and from each rollup, side by side."""
-    pairs = {
-        rollup.policy.label: raw_vs_rollup(
-            raw.scan(), rollup.scan(), rollup.policy.width, as_of, meter_id
-        )
-        for rollup in rollups
-    }
-    return union_labelled("width", pairs)
+
+    def compare(rollup: RollupTable) -> DataFrame:
+        width = rollup.policy.width
+        start = as_of - METER_LOOKBACK[width]
+        return raw_vs_rollup(raw.scan(start), rollup.scan(start), width, as_of, meter_id)
+
+    return union_labelled("width", {rollup.policy.label: compare(rollup) for rollup in rollups})
 
 
 def current_figures(raw: ReadingsTable, rollup: RollupTable) -> DataFrame:
@@ -232,8 +260,8 @@ def current_figures(raw: ReadingsTable, rollup: RollupTable) -> DataFrame:
     if previous is None:
         raise ValueError(f"the policy of {rollup.location} has not run yet")
     _, refreshed_until = rollup.policy.window(previous)
-    tail = raw.scan(refreshed_until)
-    return with_raw_tail(rollup.scan(), tail, rollup.policy.width, refreshed_until)
+    stored, tail = rollup.scan(None, refreshed_until - MICROSECOND), raw.scan(refreshed_until)
+    return with_raw_tail(stored, tail, rollup.policy.width, refreshed_until)
 
 
 def _runs_due(rollup: RollupTable, now: datetime, since: datetime | None) -> list[datetime]:
@@ -246,9 +274,34 @@ def _runs_due(rollup: RollupTable, now: datetime, since: datetime | None) -> lis
     return policy.runs_between(start, now)
 
 
-def _days_of(readings: DataFrame) -> list[datetime]:
-    midnights = readings.select(F.unix_micros(time_bucket(DAY, "ts"))).distinct()
-    return [from_epoch_micros(row[0]) for row in midnights.collect()]
+def _take_in(
+    raw: ReadingsTable,
+    rollups: Sequence[RollupTable],
+    new: DataFrame,
+    days: set[int],
+    is_new: Column,
+) -> None:
+    """Mend the buckets of ``new`` readings, which lie on ``days`` and meet ``is_new`` in ``raw``."""
+    whole_days = raw.read(raw.chunks_of_days(days - raw.retired_days())).where(~raw.is_retired())
+    finest = common_width(rollup.policy for rollup in rollups)
+    touched = [F.bool_or(is_new).alias("touched")]
+    nearby = materialize(totals_near_late_readings(whole_days, new, finest, touched))
+
+    def mend(rollup: RollupTable) -> None:
+        totals = add_totals(nearby, rollup.policy.width, [F.bool_or("touched").alias("touched")])
+        rollup.upsert(totals.where("touched"), BUCKET_KEY)
+        if not days.isdisjoint(raw.retired_days()):
+            add_readings_of_retired_days(raw, rollup)
+
+    run_together(raw.spark, mend, rollups)
+
+
+def _has_id_above(last_id: int | None) -> Column:
+    return F.lit(True) if last_id is None else F.col("id") > last_id
+
+
+def _days_of(readings: DataFrame) -> set[int]:
+    return {day for (day,) in readings.select(epoch_day("ts")).distinct().collect()}
 
 
 def _last_instant(table: PartitionedTable, writer: str) -> datetime | None:

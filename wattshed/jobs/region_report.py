@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.meters import region
 from wattshed.functions.time import utc_date
-from wattshed.jobs.bulk_load import load_lines, loaded_files
+from wattshed.jobs.bulk_load import loaded_files
 from wattshed.jobs.refresh import refresh_full
 from wattshed.operators.messages import filter_topic
 from wattshed.schemas import MESSAGE
@@ -20,20 +22,20 @@ from wattshed.streaming.ingest import ingest_stream
 
 
 def ingest_to_region_report(
-    history_lines: DataFrame, messages_path: str | Location, home: Location
+    load_history: Callable[[ReadingsTable], object], messages_path: str | Location, home: Location
 ) -> DataFrame:
     """Load bulk files and stream messages into one table, roll it up, and report by region.
 
-    ``history_lines`` come from :mod:`wattshed.sources.text_files`. The tables, the quarantine and
-    the stream's checkpoint are kept in ``home``. Each stage knows what it has done, so after a
-    stop anywhere the same call finishes the work and doubles nothing.
+    ``load_history`` is one of the loads of :mod:`wattshed.jobs.bulk_load`. The tables, the
+    quarantine and the stream's checkpoint are kept in ``home``. Each stage knows what it has done,
+    so after a stop anywhere the same call finishes the work and doubles nothing.
     """
     spark = home.spark
     raw = ReadingsTable.open_or_create(spark, home / "readings")
     quarantine = quarantine_table(spark, home / "quarantine")
     rollups = rollup_tables(spark, home / "rollups")
 
-    load_lines(history_lines, raw)
+    load_history(raw)
     messages = replay_table(spark, messages_path, MESSAGE, home / "spool")
     ingest_stream(messages, raw, quarantine, home / "checkpoint").awaitTermination()
     reconcile(raw, quarantine, spark.read.schema(MESSAGE).parquet(str(messages_path)))
@@ -43,8 +45,7 @@ def ingest_to_region_report(
 
 def reconcile(raw: ReadingsTable, quarantine: ChunkedTable, messages: DataFrame) -> None:
     """Raise an error unless the table holds a row for each loaded line and accepted message."""
-    files = loaded_files(raw)
-    n_loaded = 0 if files is None else files.agg(F.zeroifnull(F.sum("n_lines"))).first()[0]
+    n_loaded = loaded_files(raw).agg(F.zeroifnull(F.sum("n_lines"))).first()[0]
     n_accepted = filter_topic(messages).count() - quarantine.read().count()
     n_stored = raw.read().count()
     if n_stored != n_loaded + n_accepted:

@@ -1,20 +1,23 @@
-"""Retention: old raw chunks leave the table, while the daily rollup keeps their history."""
+"""Retention: old raw chunks leave the table, while the rollups keep their history."""
 
 from __future__ import annotations
 
 import logging
-import uuid
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.clock import DAY, MICROSECOND, floor_time, from_epoch_seconds
-from wattshed.functions.time import time_bucket, utc_date
+from wattshed.clock import DAY, floor_time
+from wattshed.functions.time import epoch_day, utc_date
+from wattshed.jobs.refresh import add_readings_of_retired_days
 from wattshed.policies import POLICIES
+from wattshed.session import run_together
 from wattshed.sources.readings import ReadingsTable
 from wattshed.sources.rollups import RollupTable
 from wattshed.sources.storage import Location
+from wattshed.sources.tables import ChunkedTable
 
 log = logging.getLogger(__name__)
 
@@ -24,31 +27,48 @@ KEEP_RAW_FOR = max(policy.start_offset for policy in POLICIES)
 
 def apply_retention(
     raw: ReadingsTable,
-    daily: RollupTable,
+    rollups: Sequence[RollupTable],
     run_at: datetime,
     archive: Location,
     keep_for: timedelta = KEEP_RAW_FOR,
 ) -> list[int]:
     """Drop the chunks that ended ``keep_for`` ago or more from the table, and return them.
 
-    A chunk stays as long as the rollup counts fewer or more readings for one of its days than
-    the raw table does. Dropped chunks are moved to a new folder in ``archive``, on the same file
+    A chunk stays as long as one of the ``rollups`` counts fewer or more readings for one of its
+    days than the raw table does. Late readings for a day that was dropped before are first added
+    to the rollups. Dropped chunks are moved to a new folder in ``archive``, on the same file
     system. Nothing is erased, and the remaining chunks are not touched.
     """
-    if keep_for < daily.policy.start_offset:
-        raise ValueError("raw readings must be kept as long as the rollup's policy looks back")
+    if keep_for < max(rollup.policy.start_offset for rollup in rollups):
+        raise ValueError("raw readings must be kept as long as a rollup's policy looks back")
+    return drop_covered_chunks(raw, rollups, run_at - keep_for, archive)
+
+
+def drop_covered_chunks(
+    raw: ReadingsTable, rollups: Sequence[RollupTable], cutoff: datetime, archive: Location
+) -> list[int]:
+    """Drop the chunks of the whole days before ``cutoff`` whose readings all ``rollups`` have."""
+    if not rollups:
+        raise ValueError("without a rollup, dropping chunks would lose their history")
     raw.recover()
-    expired = raw.chunks_ended_by(floor_time(run_at - keep_for, DAY))
+    expired = raw.chunks_ended_by(floor_time(cutoff, DAY))
     if not expired:
         return []
 
-    uncovered = _uncovered_days(raw, daily, expired)
-    held = {chunk for day in uncovered for chunk in raw.chunks_of_day(day)}
+    whole_days = raw.days_of_chunks(expired) - raw.retired_days()
+    stored = _readings_per_day(raw, whole_days, F.count("*"))
+
+    def days_lacking(rollup: RollupTable) -> set[int]:
+        add_readings_of_retired_days(raw, rollup)
+        rolled_up = _readings_per_day(rollup, whole_days, F.sum("n_readings"))
+        return {day for day in whole_days if stored.get(day) != rolled_up.get(day)}
+
+    uncovered = set().union(*run_together(raw.spark, days_lacking, rollups))
     if uncovered:
-        log.warning("keeping %d expired days that %s lacks", len(uncovered), daily.location)
-    dropped = [chunk for chunk in expired if chunk not in held]
+        log.warning("keeping %d expired days that a rollup does not cover", len(uncovered))
+    dropped = sorted(set(expired) - raw.chunks_of_days(uncovered))
     if dropped:
-        raw.retire_chunks(dropped, archive / f"expired-{uuid.uuid4().hex}")
+        raw.retire_chunks(dropped, archive)
     return dropped
 
 
@@ -68,15 +88,6 @@ def retention_report(raw: ReadingsTable, daily: RollupTable) -> DataFrame:
     )
 
 
-def _uncovered_days(raw: ReadingsTable, daily: RollupTable, expired: list[int]) -> list[datetime]:
-    """The days of the ``expired`` chunks on whose number of readings the two tables disagree."""
-    start = floor_time(from_epoch_seconds(min(expired)), DAY)
-    end = from_epoch_seconds(max(expired)) + raw.interval - MICROSECOND
-    stored = raw.read(expired).groupBy(time_bucket(DAY, "ts").alias("day")).count()
-    rolled_up = (
-        daily.scan(start, end)
-        .groupBy(time_bucket(DAY, "bucket").alias("day"))
-        .agg(F.sum("n_readings").alias("count"))
-    )
-    days = stored.join(rolled_up, ["day", "count"], "left_anti").select(F.unix_seconds("day"))
-    return [from_epoch_seconds(row[0]) for row in days.collect()]
+def _readings_per_day(table: ChunkedTable, days: set[int], count: Column) -> dict[int, int]:
+    rows = table.read(table.chunks_of_days(days))
+    return dict(rows.groupBy(epoch_day(table.time_column)).agg(count).collect())

@@ -1,10 +1,10 @@
-"""The six panels of the operations dashboard. Time ranges include both of their ends."""
+"""The panels of the operations dashboard. Time ranges include both of their ends."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed import clock
@@ -13,12 +13,17 @@ from wattshed.functions.meters import region
 from wattshed.functions.time import time_bucket, utc_month
 from wattshed.operators.energy import energy_by_region_and_month
 from wattshed.operators.filters import during, for_meter, union_all, union_labelled
-from wattshed.operators.footprint import storage_stats
+from wattshed.operators.footprint import compression_ratio, storage_stats
 from wattshed.operators.power import mean_power_by, power_points
-from wattshed.operators.timings import mean_times
+from wattshed.operators.timings import layout_ranking, mean_times, rollup_speedup, timing_change
+from wattshed.schemas import DOUBLE, STRING, struct
 
 DEFAULT_RANGE = 30 * DAY
 
+PERFORMANCE_FIGURE = struct(
+    subject=STRING, layout=STRING, phase=STRING, baseline=DOUBLE, measured=DOUBLE, value=DOUBLE
+)
+
 
 def time_range(
     start: datetime | None = None, end: datetime | None = None
@@ -38,13 +43,7 @@ def meter_or_fleet_series(
 
     Leaving the field blank thus never sends every meter's raw readings to a browser.
     """
-    in_range = during(readings, start, end)
-    if meter_id:
-        return power_points(for_meter(in_range, meter_id)).orderBy("time")
-    means = mean_power_by(in_range, QUARTER_HOUR, "time")
-    return means.select(
-        "time", F.col("avg_power").alias("value"), F.lit(None).cast("string").alias("meter_id")
-    ).orderBy("time")
+    return _series_points(during(readings, start, end), meter_id).orderBy("time")
 
 
 def daily_energy_range(readings: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -75,7 +74,7 @@ def dashboard_series(
 ) -> DataFrame:
     """All six panels as ``panel, series, time, value``. The clock is read once for all."""
     start, end = time_range(start, end)
-    series = meter_or_fleet_series(readings, start, end, meter_id)
+    series = _series_points(during(readings, start, end), meter_id)
     chunk_count = F.col("chunk_count").cast("double")
     panels = {
         "meter_series": series.select(F.col("meter_id").alias("series"), "time", "value"),
@@ -87,6 +86,38 @@ def dashboard_series(
     return union_all([union_labelled("panel", panels), _fleet_panels(during(readings, start, end))])
 
 
+def performance_panel(timings: DataFrame, files: DataFrame) -> DataFrame:
+    """What rollups, layouts and compression gain, each as a ``baseline`` and what was ``measured``.
+
+    ``value`` is their ratio, or for the change in run time a percentage. ``layout`` and ``phase``
+    are null in the parts that do not tell them apart.
+    """
+
+    def part(rows: DataFrame, subject: str, *numbers: Column | str) -> DataFrame:
+        labels = [F.col(n) if n in rows.columns else F.lit(None) for n in ("layout", "phase")]
+        named = rows.select(subject, *labels, *numbers).toDF(*PERFORMANCE_FIGURE.names)
+        return named.select([F.col(f.name).cast(f.dataType) for f in PERFORMANCE_FIGURE])
+
+    fastest = F.min("avg_ms").over(Window.partitionBy("phase", "query_id"))
+    speedups, ranking = rollup_speedup(timings), layout_ranking(timings)
+    changes, savings = timing_change(timings), compression_ratio(files)
+    parts = {
+        "rollup_speedup": part(speedups, "pair", "raw_ms", "rollup_ms", "speedup"),
+        "layout_ranking": part(ranking, "query_id", fastest, "avg_ms", "slowdown"),
+        "timing_change": part(changes, "query_id", "before_ms", "after_ms", "pct_change"),
+        "compression_ratio": part(savings, "table_name", "bytes_before", "bytes_after", "ratio"),
+    }
+    return union_labelled("panel", parts)
+
+
+def _series_points(readings: DataFrame, meter_id: str) -> DataFrame:
+    if meter_id:
+        return power_points(for_meter(readings, meter_id))
+    return mean_power_by(readings, QUARTER_HOUR, "time").select(
+        "time", F.col("avg_power").alias("value"), F.lit(None).cast("string").alias("meter_id")
+    )
+
+
 def _fleet_panels(readings: DataFrame) -> DataFrame:
     """The three panels that sum over all meters, from one scan of the readings."""
     days = readings.groupBy(region(), time_bucket(DAY, "ts").alias("day")).agg(

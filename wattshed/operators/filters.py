@@ -15,8 +15,8 @@ from wattshed.functions.time import instant
 
 def during(
     rows: DataFrame,
-    start: datetime | None = None,
-    end: datetime | None = None,
+    start: datetime | int | None = None,
+    end: datetime | int | None = None,
     time_column: str = "ts",
 ) -> DataFrame:
     """The rows from ``start`` to ``end``, both included; either may be left out.

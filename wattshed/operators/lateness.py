@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.clock import DAY, HOUR, MICROSECOND, from_epoch_micros
+from wattshed.clock import DAY, HOUR, MICROSECOND
 from wattshed.functions.meters import region
 from wattshed.functions.time import instant, no_later_than, time_bucket
 from wattshed.operators.energy import total_energy
@@ -48,7 +48,7 @@ def totals_near_late_readings(
     first, last = touched.agg(F.unix_micros(F.min("day")), F.unix_micros(F.max("day"))).first()
     if first is None:
         return bucket_totals(stored.limit(0), width, extra)
-    in_span = during(stored, from_epoch_micros(first), from_epoch_micros(last) + DAY - MICROSECOND)
+    in_span = during(stored, first, last + DAY // MICROSECOND - 1)
     return (
         bucket_totals(in_span, width, extra)
         .withColumn("day", time_bucket(DAY, "bucket"))

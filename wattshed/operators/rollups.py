@@ -35,9 +35,12 @@ def bucket_totals(
     )
 
 
-def add_totals(totals: DataFrame, width: timedelta, extra: Sequence[Column] = ()) -> DataFrame:
-    """Add up totals of the same or a finer width into one row per meter and bucket."""
-    return totals.groupBy("meter_id", time_bucket(width, "bucket").alias("bucket")).agg(
+def add_totals(
+    totals: DataFrame, width: timedelta | None = None, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Add up totals into one row per meter and bucket: their own, or one of a greater ``width``."""
+    bucket = F.col("bucket") if width is None else time_bucket(width, "bucket").alias("bucket")
+    return totals.groupBy("meter_id", bucket).agg(
         F.sum("n_readings").alias("n_readings"),
         F.sum("n_power").alias("n_power"),
         F.sum("sum_power").alias("sum_power"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.jobs import bulk_load, quarantine, region_report
@@ -191,9 +193,9 @@ INGEST_TO_REGION_REPORT_SQL = f"""
 def ingest_to_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures per region, after loading the files and streaming the messages."""
     home = work_folder(spark, "region-report")
-    history = _history_files(spark, data_dir, home / "history")
+    load_history = partial(bulk_load.load_lines, _history_files(spark, data_dir, home / "history"))
     messages_path = table_path(data_dir, "meter_messages")
-    return region_report.ingest_to_region_report(history, messages_path, home)
+    return region_report.ingest_to_region_report(load_history, messages_path, home)
 
 
 def _history_files(spark: SparkSession, data_dir: str, folder: Location) -> DataFrame:

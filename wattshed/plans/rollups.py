@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.clock import DAY, HOUR, MINUTE, QUARTER_HOUR, floor_time
-from wattshed.jobs import refresh
+from wattshed.jobs import maintenance, refresh
 from wattshed.operators import lateness, rollups
 from wattshed.plans.snapshot import (
     AS_OF,
@@ -18,7 +18,7 @@ from wattshed.plans.snapshot import (
     stored_rollup,
     stored_system,
 )
-from wattshed.policies import DAILY, HOURLY, QUARTER_HOURLY, RefreshPolicy
+from wattshed.policies import DAILY, HOURLY, QUARTER_HOURLY
 from wattshed.sources.csv_files import write_csv
 from wattshed.sources.dataset import read_late_readings, read_readings
 from wattshed.sources.rollups import RollupTable, rollup_tables
@@ -85,29 +85,21 @@ def meter_rollup_15min(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str = BENCHMARK_METER
 ) -> DataFrame:
     """One meter's 15-minute mean power over the last day, from the stored rollup."""
-    return _meter_rollup(spark, data_dir, QUARTER_HOURLY, as_of, meter_id)
+    return stored_rollup(spark, data_dir, QUARTER_HOURLY).meter_series(as_of, meter_id)
 
 
 def meter_rollup_1h(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str = BENCHMARK_METER
 ) -> DataFrame:
     """One meter's hourly mean power over the last 7 days, from the stored rollup."""
-    return _meter_rollup(spark, data_dir, HOURLY, as_of, meter_id)
+    return stored_rollup(spark, data_dir, HOURLY).meter_series(as_of, meter_id)
 
 
 def meter_rollup_1d(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str = BENCHMARK_METER
 ) -> DataFrame:
     """One meter's daily mean power over the last 30 days, from the stored rollup."""
-    return _meter_rollup(spark, data_dir, DAILY, as_of, meter_id)
-
-
-def _meter_rollup(
-    spark: SparkSession, data_dir: str, policy: RefreshPolicy, as_of: datetime, meter_id: str
-) -> DataFrame:
-    totals = stored_rollup(spark, data_dir, policy).scan()
-    series = rollups.meter_power_from_rollup(totals, policy.width, as_of, meter_id)
-    return series.orderBy("bucket")
+    return stored_rollup(spark, data_dir, DAILY).meter_series(as_of, meter_id)
 
 
 MONTHLY_ENERGY_FROM_ROLLUP_SQL = """
@@ -213,6 +205,27 @@ def rollup_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.repair_rollups(raw, tables, read_late_readings(spark, data_dir), LATE_LOAD)
 
 
+LIFECYCLE_MAINTENANCE_SQL = f"""
+    SELECT width, meter_id, bucket, {FIGURES_SQL},
+           CASE WHEN bucket::DATE + 1 <= {AS_OF_SQL} - INTERVAL 30 DAY THEN 'dropped'
+                WHEN bucket::DATE + 1 <= {AS_OF_SQL} - INTERVAL 24 HOUR THEN 'compacted'
+                ELSE 'warm' END AS chunk_state,
+           if(chunk_state = 'dropped', 0, count(*)) AS raw_rows
+    FROM {_STORED_AND_LATE_SQL}
+    GROUP BY width, meter_id, bucket
+"""
+
+
+def lifecycle_maintenance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The rollups after upkeep at 18:00 the day before, the late readings, and upkeep now."""
+    home = work_folder(spark, "lifecycle")
+    raw, tables = stored_readings(spark, data_dir, home), rollup_tables(spark, home / "rollups")
+    maintenance.maintain(raw, tables, floor_time(as_of, DAY) - 6 * HOUR)
+    raw.append(read_late_readings(spark, data_dir), LATE_LOAD)
+    maintenance.maintain(raw, tables, as_of)
+    return maintenance.lifecycle_report(raw, tables)
+
+
 ROLLUP_WITH_RAW_TAIL_SQL = f"""
     SELECT meter_id, bucket, {FIGURES_SQL},
            if(bucket + length <= {AS_OF_SQL} - end_offset, 'rollup', 'raw') AS "source"

@@ -186,7 +186,7 @@ APPLY_RETENTION_SQL = f"""
 def apply_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each day's history from the daily rollup, after raw chunks over 30 days old were dropped."""
     raw, (daily,) = stored_system(spark, data_dir, [DAILY])
-    retention.apply_retention(raw, daily, as_of, work_folder(spark, "archive"))
+    retention.apply_retention(raw, [daily], as_of, work_folder(spark, "archive"))
     return retention.retention_report(raw, daily)
 
 

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.jobs import benchmark
-from wattshed.operators import timings
+from wattshed.jobs import benchmark, study
+from wattshed.operators import dashboard, timings
 from wattshed.operators.filters import union_labelled
 from wattshed.plans.energy import MONTHLY_ENERGY_PER_METER_SQL
+from wattshed.plans.footprint import COMPRESSION_RATIO_SQL
 from wattshed.plans.power import HOURLY_POWER_TODAY_SQL, PEAK_PERIODS_SQL, POWER_SUMMARY_SQL
 from wattshed.plans.snapshot import (
     AS_OF,
@@ -64,10 +65,18 @@ def rollup_latency_benchmark(
 def compression_latency_benchmark(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """By how many percent compaction changes the measured run times on the one-day layout."""
-    home = work_folder(spark, "benchmark")
-    layouts = {"1-day": stored_readings(spark, data_dir, home)}
-    return timings.timing_change(benchmark.time_compaction(layouts, home / "logs", as_of))
+    """By how many percent compaction changes the measured run times on each layout."""
+    layouts, output = stored_layouts(spark, data_dir, "none"), work_folder(spark, "benchmark")
+    return timings.timing_change(study.time_compaction(layouts, output, as_of).timings)
+
+
+def performance_study(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, meter_id: str = BENCHMARK_METER
+) -> DataFrame:
+    """Times and sizes of each layout before and after compression, and times of the rollups."""
+    home = work_folder(spark, "study")
+    source = stored_readings(spark, data_dir, home)
+    return study.performance_study(source, home / "study", as_of, meter_id)
 
 
 TIMING_STATS_SQL = """
@@ -156,3 +165,26 @@ LAYOUT_RANKING_SQL = """
 def layout_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layouts ranked by logged run time for each query, to choose a chunk interval."""
     return timings.layout_ranking(read_table(spark, data_dir, "query_timings"))
+
+
+PERFORMANCE_PANEL_SQL = f"""
+    SELECT 'rollup_speedup' AS panel, pair AS subject, layout, phase, raw_ms AS baseline,
+           rollup_ms AS measured, speedup AS "value"
+    FROM ({ROLLUP_SPEEDUP_SQL})
+    UNION ALL
+    SELECT 'layout_ranking', query_id, layout, phase,
+           min(avg_ms) OVER (PARTITION BY phase, query_id), avg_ms, slowdown
+    FROM ({LAYOUT_RANKING_SQL})
+    UNION ALL
+    SELECT 'timing_change', query_id, layout, NULL, before_ms, after_ms, pct_change
+    FROM ({TIMING_CHANGE_SQL})
+    UNION ALL
+    SELECT 'compression_ratio', table_name, NULL, NULL, bytes_before, bytes_after, ratio
+    FROM ({COMPRESSION_RATIO_SQL})
+"""
+
+
+def performance_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rollups, layouts and compression gain, from the logged run times and file listings."""
+    logged, files = (read_table(spark, data_dir, name) for name in ("query_timings", "chunk_files"))
+    return dashboard.performance_panel(logged, files)

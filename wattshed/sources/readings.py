@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import datetime, timedelta
+from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.clock import DAY, MICROSECOND, WEEK, parse_duration
+from wattshed.clock import DAY, WEEK, parse_duration
+from wattshed.functions.time import on_days
 from wattshed.schemas import PROVENANCE, REJECTED_MESSAGE, STORED_READING
-from wattshed.session import run_together
 from wattshed.sources.storage import Location
-from wattshed.sources.tables import ChunkedTable, FileLayout, Step, stored_settings
+from wattshed.sources.tables import Change, ChunkedTable, FileLayout, Step, stored_settings
 
 # The chunk lengths that the experiments compare, by the names that reports give them.
 LAYOUTS = {"1-day": DAY, "3-hour": timedelta(hours=3), "1-week": WEEK}
@@ -22,7 +22,8 @@ LAYOUTS = {"1-day": DAY, "3-hour": timedelta(hours=3), "1-week": WEEK}
 BY_METER = ("meter_id", "-ts", "id")
 
 # How compaction leaves a cold chunk. No other file has this codec, so the name of a file tells.
-COMPACTED = FileLayout(("-ts", "id"), "zstd")
+# In time order the statistics say nothing about meters, so a Bloom filter takes their place.
+COMPACTED = FileLayout(("-ts", "id"), "zstd", across_files=True, bloom_filter="meter_id")
 
 
 class ReadingsTable(ChunkedTable):
@@ -57,29 +58,39 @@ class ReadingsTable(ChunkedTable):
 
     def overwrite(self, rows: DataFrame) -> Self:
         """Replace the table with readings that have their ids; bad input leaves it as it was."""
-        # As a filter, the test for nulls is answered from Parquet statistics.
-        unplaced = rows.where(~_is_placed()).select(F.lit(None).cast("long").alias("id"))
-        last_id = _highest_id(rows.select("id").unionByName(unplaced))
-        self._rebuild(_with_provenance(rows), {"last_id": last_id})
-        return self
+        return self._overwrite(rows, {})
 
-    def retire_chunks(self, chunks: Collection[int], archive: Location) -> None:
-        """Move ``chunks`` out of the table and into ``archive``, and remember that they left."""
-        retired = sorted(self.retired_chunks().union(chunks))
-        self._save_state(self.recover() | {"retired": retired})
-        archive.make_folder()
+    def copy_from(self, source: ReadingsTable) -> Self:
+        """Replace the table with the readings of ``source``, and with all that it remembers."""
+        state = source.recover()
+        memory = {key: state[key] for key in ("steps", "last_id", "retired") if key in state}
+        return self._overwrite(source.read(), memory)
 
-        def retire(chunk: int) -> None:
-            self.partition_folder(chunk).move_to(archive / f"chunk={chunk}")
+    def last_id(self) -> int:
+        """The highest id ever stored. Any reading that is appended later gets a higher one."""
+        return self._state().get("last_id", 0)
 
-        run_together(self.spark, retire, chunks)
+    def retire_chunks(self, chunks: Collection[int], archive: Location) -> None:
+        """Move ``chunks`` to a new folder in ``archive``, and remember the days that they left."""
+        state = self.recover()
+        state["retired"] = sorted(self.retired_days() | self.days_of_chunks(chunks))
+        if not archive.shares_file_system(self.location):
+            raise ValueError(f"the archive {archive} is not on the table's file system")
+        archive.make_folder()
+        self._commit(state, Change(leaving=sorted(chunks), archive=archive.qualified()))
 
-    def retired_chunks(self) -> set[int]:
-        """The chunks whose readings are gone, even if late ones have been stored there since."""
+    def retired_days(self) -> set[int]:
+        """The days that have lost readings, even if late ones have been stored for them since."""
         return set(self._state().get("retired", ()))
 
-    def chunks_of_day(self, midnight: datetime) -> range:
-        return self.chunks_covering(midnight, midnight + DAY - MICROSECOND)
+    def is_retired(self, time_column: str = "ts") -> Column:
+        """Whether a time lies on one of the :meth:`retired_days`."""
+        return on_days(self.retired_days(), time_column)
+
+    def _overwrite(self, rows: DataFrame, memory: dict) -> Self:
+        checked = _with_provenance(rows).withColumn("id", F.when(_is_placed(), F.col("id")))
+        self._rebuild(checked, lambda staged: {"last_id": self._highest_id(staged)} | memory)
+        return self
 
     def _stage_load(self, rows: DataFrame, staged: Location, step: Step) -> dict:
         """Number the new rows upwards from the highest stored id, leaving holes between tasks.
@@ -87,15 +98,23 @@ class ReadingsTable(ChunkedTable):
         Ids are given out by the tasks that write the files, each from a range of its own, so
         they stay unique when a task is retried and need neither a global sort nor a second pass.
         """
-        last_id = self._state().get("last_id", 0)
+        last_id = self.last_id()
         added = {"id": F.lit(None).cast("long"), "load_id": F.lit(step.writer)}
         unnumbered = self._clustered(_with_provenance(rows.withColumns(added)), self.layout)
-        # A row that cannot be stored gets no id, so checking the staged files reads one column.
         new_id = F.when(_is_placed(), F.monotonically_increasing_id() + (last_id + 1))
         self._write(unnumbered.withColumn("id", new_id), staged, self.layout)
+        return {"last_id": max(last_id, self._highest_id(staged))}
+
+    def _highest_id(self, staged: Location) -> int:
+        """The highest staged id, or 0. A row that cannot be stored was staged without one.
 
+        So only that column is read, and the source of the rows no second time.
+        """
         written = self.spark.read.schema(self.schema).parquet(str(staged))
-        return {"last_id": max(last_id, _highest_id(written))}
+        highest, n_refused = written.agg(F.max("id"), F.count_if(F.col("id").isNull())).first()
+        if n_refused:
+            raise ValueError("every reading needs an id, a meter_id and a ts")
+        return highest or 0
 
 
 def quarantine_table(spark: SparkSession, path: str | Location) -> ChunkedTable:
@@ -108,14 +127,6 @@ def _is_placed() -> Column:
     return F.col("meter_id").isNotNull() & F.col("ts").isNotNull()
 
 
-def _highest_id(rows: DataFrame) -> int:
-    """The highest ``id``, or 0 if there are no rows. A null id marks a row that is refused."""
-    highest, n_refused = rows.agg(F.max("id"), F.count_if(F.col("id").isNull())).first()
-    if n_refused:
-        raise ValueError("every reading needs an id, a meter_id and a ts")
-    return highest or 0
-
-
 def _with_provenance(rows: DataFrame) -> DataFrame:
     """Add whichever provenance columns ``rows`` lack, as nulls."""
     present = set(rows.columns)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import timedelta
+from datetime import datetime, timedelta
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.clock import DAY, HOUR, WEEK, parse_duration
-from wattshed.policies import POLICIES, RefreshPolicy
+from wattshed.operators.rollups import add_totals, meter_power_from_rollup
+from wattshed.policies import METER_LOOKBACK, POLICIES, RefreshPolicy
 from wattshed.schemas import BUCKET_TOTALS
 from wattshed.sources.storage import Location
 from wattshed.sources.tables import ChunkedTable, FileLayout, stored_settings
@@ -18,7 +19,9 @@ from wattshed.sources.tables import ChunkedTable, FileLayout, stored_settings
 class RollupTable(ChunkedTable):
     """A rollup of one width. Its refresh policy is recorded with it.
 
-    A chunk is the unit that an upsert rewrites. By default it is a day for buckets under an hour
+    Totals that are appended to it are added to those of their buckets.
+
+    A chunk is the unit that a refresh rewrites. By default it is a day for buckets under an hour
     and a week for others; a large fleet that is refreshed often does well with a shorter one.
     """
 
@@ -32,7 +35,9 @@ class RollupTable(ChunkedTable):
         interval = interval or (DAY if policy.width < HOUR else WEEK)
         layout = FileLayout(("meter_id", "bucket"))
         settings = {"refresh_policy": policy.to_settings()}
-        super().__init__(spark, path, BUCKET_TOTALS, "bucket", interval, layout, settings)
+        super().__init__(
+            spark, path, BUCKET_TOTALS, "bucket", interval, layout, settings, combine=add_totals
+        )
         self.policy = policy
 
     @classmethod
@@ -44,6 +49,12 @@ class RollupTable(ChunkedTable):
         policy = RefreshPolicy.from_settings(settings["refresh_policy"])
         return cls(spark, path, policy, parse_duration(settings["chunk_interval"]))
 
+    def meter_series(self, as_of: datetime, meter_id: str) -> DataFrame:
+        """One meter's mean power over the look-back of this width, in time order."""
+        width = self.policy.width
+        totals = self.scan(as_of - METER_LOOKBACK[width])
+        return meter_power_from_rollup(totals, width, as_of, meter_id).orderBy("bucket")
+
 
 def rollup_tables(
     spark: SparkSession, folder: str | Location, policies: Iterable[RefreshPolicy] = POLICIES

@@ -7,12 +7,24 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattshed.session import configure, on_one_machine
 
+# Where a session keeps its work folders while a `temporary_work` block runs.
+_WORK_FOLDER_SETTING = "spark.wattshed.workFolder"
+
+
+class FileStatus(NamedTuple):
+    path: str
+    uri: str
+    size: int
+    modified_ms: int
+
 
 class Location:
     """A path on local disk, HDFS or an object store."""
@@ -41,6 +53,10 @@ class Location:
         """Whether ``other`` is this location or lies below it, however the two are spelled."""
         return f"{other.qualified()}/".startswith(f"{self.qualified()}/")
 
+    def shares_file_system(self, other: Location) -> bool:
+        """Whether a file can get from here to ``other`` by being renamed."""
+        return self._resolve()[0].getUri() == other._resolve()[0].getUri()
+
     def children(self) -> list[str]:
         """The names inside this folder; none if it does not exist."""
         file_system, path = self._resolve()
@@ -48,6 +64,20 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def files(self) -> Iterator[FileStatus]:
+        """This file, or every file below this folder, whatever its name."""
+        file_system, path = self._resolve()
+        waiting = [file_system.getFileStatus(path)]
+        while waiting:
+            status = waiting.pop()
+            path = status.getPath()
+            if status.isDirectory():
+                waiting.extend(file_system.listStatus(path))
+            else:
+                # Spark spells the URI of a file without its empty authority.
+                uri = path.toUri().toString().replace(":///", ":/", 1)
+                yield FileStatus(str(path), uri, status.getLen(), status.getModificationTime())
+
     def make_folder(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
@@ -58,13 +88,11 @@ class Location:
         if not file_system.rename(path, target._resolve()[1]):
             raise OSError(f"could not move {self} to {target}")
 
-    def move_into(self, target: Location) -> None:
-        """Make this folder's files the files of ``target``, next to any it already has."""
+    def moves_into(self, target: Location) -> list[tuple[Location, Location]]:
+        """The fewest moves that put this folder's files into ``target``, next to any there."""
         if not target.exists():
-            self.move_to(target)
-            return
-        for name in self.children():
-            (self / name).move_to(target / name)
+            return [(self, target)]
+        return [(self / name, target / name) for name in self.children()]
 
     def read_text(self) -> str:
         file_system, path = self._resolve()
@@ -95,6 +123,11 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def require_apart(source: Location, destination: Location) -> None:
+    if destination.contains(source) or source.contains(destination):
+        raise ValueError(f"the destination {destination} overlaps the source {source}")
+
+
 def write_json(file: Location, content: dict) -> None:
     """Write ``content`` twice, one copy after the other, so a stop always leaves one whole."""
     text = json.dumps(content, indent=2)
@@ -129,7 +162,8 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def work_folder(spark: SparkSession, purpose: str) -> Location:
     """A place in the shared folder that no other run uses."""
-    return shared_folder(spark) / f"wattshed-{purpose}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_WORK_FOLDER_SETTING, None) or shared_folder(spark)
+    return Location(spark, parent) / f"wattshed-{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -145,6 +179,21 @@ def scratch_folder(parent: Location) -> Iterator[Location]:
     file_system.delete(path, True)
 
 
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Keep the session's intermediate results in one scratch folder for as long as the block runs.
+
+    A lazy result may rest on them, so it has to be written or shown before the block ends.
+    """
+    outer = spark.conf.get(_WORK_FOLDER_SETTING, "")
+    with scratch_folder(shared_folder(spark)) as folder:
+        spark.conf.set(_WORK_FOLDER_SETTING, str(folder))
+        try:
+            yield
+        finally:
+            spark.conf.set(_WORK_FOLDER_SETTING, outer)
+
+
 def write_once(target: Location, write: Callable[[Location], None]) -> None:
     """Unless ``target`` exists, have ``write`` fill a new folder and then give it that path.
 
@@ -166,3 +215,9 @@ def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     path = str(folder or work_folder(spark, "step"))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that Spark knows to be empty, and so plans away."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)

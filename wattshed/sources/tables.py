@@ -5,33 +5,44 @@ A table is a folder::
     table.json                         its settings, and the steps already applied to it
     data/chunk=1741219200/*.parquet    ordinary partitions, readable by any Parquet reader
     staging/                           rows on their way in
+    superseded/                        partitions that were replaced; no job reads them again
 
 Spark retries lost tasks by itself, but a job that is stopped between two writes would load rows
-twice, or lose a partition that it was rewriting from its own contents. So a change is first
-written to ``staging``, then noted in ``table.json``, and only then put in place; the next writer
-completes a change that was noted and skips a step that was applied. One job at a time may write
-to a table.
+twice, or lose a partition that it was rewriting from its own contents. So a change is written to
+``staging`` in its final form, then noted in ``table.json``, and only then moved into place; the
+next writer completes a change that was noted and skips a step that was applied. Each row is
+written once, and nothing is erased. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass
+import uuid
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
+from itertools import chain
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattshed.clock import SECOND, epoch_seconds, floor_time, format_duration
+from wattshed.clock import DAY, SECOND, epoch_seconds, format_duration
 from wattshed.functions.time import steps_since_epoch
 from wattshed.operators.filters import during
 from wattshed.schemas import BIGINT, struct
 from wattshed.session import configure, run_together
-from wattshed.sources.storage import Location, materialize, read_json, scratch_folder, write_json
+from wattshed.sources.storage import (
+    Location,
+    materialize,
+    no_rows,
+    read_json,
+    scratch_folder,
+    write_json,
+)
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +51,14 @@ MAX_ROWS_PER_FILE = 10_000_000
 # A row group is the least that a meter lookup reads, and the least that one core can be given.
 ROWS_PER_GROUP = 125_000
 
+# Parquet picks the smallest Bloom filter that suits a row group, from 256 kB down to 1 kB.
+_BLOOM_FILTER_OPTIONS = {
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.max.bytes": 2**18,
+    "parquet.bloom.filter.candidates.number#{column}": 9,
+    "parquet.bloom.filter.enabled#{column}": True,
+}
+
 
 class UnfinishedWriteError(RuntimeError):
     """The rows asked for are being replaced, or were when a job stopped."""
@@ -58,15 +77,45 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class FileLayout:
-    """Row order and compression within a partition. ``-ts`` sorts by ``ts`` descending."""
+    """Row order and compression within a partition. ``-ts`` sorts by ``ts`` descending.
+
+    The order holds within each file, and with ``across_files`` from one file to the next, which
+    costs a sampling pass. Lookups skip row groups by the column that comes first in the order,
+    and by the one that has a ``bloom_filter``.
+    """
 
     sort_by: tuple[str, ...]
     codec: str = "snappy"
+    across_files: bool = False
+    bloom_filter: str | None = None
     rows_per_group: int = ROWS_PER_GROUP
 
     def order(self) -> list[Column]:
         return [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in self.sort_by]
 
+    def options(self) -> dict:
+        bloom_options = _BLOOM_FILTER_OPTIONS if self.bloom_filter else {}
+        return {
+            "compression": self.codec,
+            "maxRecordsPerFile": MAX_ROWS_PER_FILE,
+            "parquet.block.row.count.limit": self.rows_per_group,
+            **{key.format(column=self.bloom_filter): value for key, value in bloom_options.items()},
+        }
+
+
+@dataclass
+class Change:
+    """The partitions ``leaving`` move out, and those ``entering`` move in from ``staged``.
+
+    What leaves goes to an ``archive``, or else to the table's folder of superseded partitions.
+    """
+
+    staged: str = ""
+    entering: list[int] = field(default_factory=list)
+    leaving: list[int] = field(default_factory=list)
+    archive: str | None = None
+    name: str = field(default_factory=lambda: uuid.uuid4().hex)
+
 
 def stored_settings(spark: SparkSession, path: str | Location) -> dict:
     """The settings that the table at ``path`` was created with."""
@@ -77,7 +126,13 @@ def stored_settings(spark: SparkSession, path: str | Location) -> dict:
 
 
 class PartitionedTable:
-    """Rows of a fixed schema, in one folder per value of a whole-number expression."""
+    """Rows of a fixed schema, in one folder per value of a whole-number expression.
+
+    A table may have a ``combine`` function, which makes one row of all that have the same key,
+    in whatever portions it is applied. An update is then just appended, at a cost that does not
+    depend on the table's size. Readers combine the partitions that were appended to, until
+    :meth:`fold` does so for good.
+    """
 
     def __init__(
         self,
@@ -88,6 +143,7 @@ class PartitionedTable:
         partition_value: Column,
         layout: FileLayout,
         settings: dict | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = configure(spark)
         self.location = Location(spark, path)
@@ -97,28 +153,36 @@ class PartitionedTable:
         self.partition_value = partition_value
         self.layout = layout
         self.settings = {"columns": schema.simpleString(), **(settings or {})}
+        self.combine = combine
 
     def partitions(self) -> list[int]:
         """The stored partitions in ascending order. Only the top folder is listed."""
-        prefix = f"{self.partition_name}="
-        names = [name for name in self.data.children() if name.startswith(prefix)]
-        return sorted(int(name.removeprefix(prefix)) for name in names)
+        return self._partitions_in(self.data)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong in, existing or not: one number per folder."""
         return sorted(row[0] for row in rows.select(self.partition_value).distinct().collect())
 
-    def partition_folder(self, partition: int) -> Location:
-        return self.data / f"{self.partition_name}={partition}"
+    def partition_folder(self, partition: int, parent: Location | None = None) -> Location:
+        return (parent or self.data) / f"{self.partition_name}={partition}"
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions; the others' files are not even listed."""
         is_wanted = None if partitions is None else set(partitions).__contains__
         return self._read_partitioned(is_wanted).drop(self.partition_name)
 
+    def exists(self) -> bool:
+        """Whether the table was created, or written to its end at least once."""
+        return (self._stored_state() or {}).get("complete", False)
+
+    def claim(self) -> None:
+        """Mark an unused folder as this table's, though there is nothing to read in it yet."""
+        if self._stored_state() is None:
+            self._save_state(self._blank_state() | {"complete": False})
+
     def create(self) -> Self:
         """Create the table empty unless it exists, in which case its settings must match."""
-        if self._stored_state() is None:
+        if not self.exists():
             self._save_state(self._blank_state())
         self.data.make_folder()
         self.recover()
@@ -126,18 +190,24 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> Self:
         """Replace the table, its settings and its memory of steps included, with ``rows``."""
-        self._rebuild(rows, {})
+        self._rebuild(rows, lambda staged: {})
         return self
 
     def append(self, rows: DataFrame, step: Step) -> bool:
-        """Add ``rows`` as new files. Returns False, adding nothing, if ``step`` was applied."""
+        """Add ``rows`` as new files. Returns False, adding nothing, if ``step`` was applied.
+
+        If the table combines its rows, ``rows`` must be combined among themselves already.
+        """
         if self.has_applied(step):
             return False
-        began_at = self._state()["version"]
-        with scratch_folder(self.location / "staging") as scratch:
-            staged = scratch / "rows"
+        state = self._state()
+        with self._staging() as staged:
             notes = self._stage_load(rows, staged, step)
-            self._commit(began_at, {"append": self._relative(staged)}, step, notes)
+            change = self._change_from(staged)
+            if self.combine is not None:
+                for partition in map(str, set(change.entering) & set(self.partitions())):
+                    state["appends"][partition] = state["appends"].get(partition, 0) + 1
+            self._commit(state | notes, change, step)
         return True
 
     def replace_partitions(
@@ -150,19 +220,13 @@ class PartitionedTable:
         """Make ``rows``, which may be computed from ``partitions``, their whole content."""
         if self.has_applied(step):
             return
-        began_at = self._state()["version"]
-        with scratch_folder(self.location / "staging") as scratch:
-            staged = materialize(rows.select(*self.schema.names), scratch / "rows")
-            replaced, filled = set(partitions), set(self.partitions_of(staged))
-            if not filled <= replaced:
-                raise ValueError(f"some rows belong in other partitions: {filled - replaced}")
-            change = {
-                "replace": self._relative(scratch / "rows"),
-                "filled": sorted(filled),
-                "emptied": sorted((replaced - filled) & set(self.partitions())),
-                "layout": asdict(layout or self.layout),
-            }
-            self._commit(began_at, change, step, {})
+        state, replaced, layout = self._state(), set(partitions), layout or self.layout
+        with self._staging() as staged:
+            self._write(self._clustered(rows, layout), staged, layout)
+            change = self._change_from(staged, leaving=replaced & set(self.partitions()))
+            if strays := set(change.entering) - replaced:
+                raise ValueError(f"some rows belong in other partitions: {strays}")
+            self._commit(state, change, step)
 
     def merge(
         self,
@@ -173,8 +237,8 @@ class PartitionedTable:
         """Replace just the partitions that ``changes`` fall in by ``combine(stored, changes)``."""
         if self.has_applied(step):
             return
-        with scratch_folder(self.location / "staging") as scratch:
-            changes = materialize(changes, scratch / "changes")
+        with self._staging() as staged:
+            changes = materialize(changes, staged)
             touched = self.partitions_of(changes)
             if touched:
                 self.replace_partitions(touched, combine(self.read(touched), changes), step)
@@ -187,16 +251,20 @@ class PartitionedTable:
 
         self.merge(rows.select(*self.schema.names), replace_by_key)
 
+    def fold(self, min_appends: int = 1) -> list[int]:
+        """Store the partitions that were appended to so often in combined form; return them."""
+        appends = self.recover()["appends"]
+        due = sorted(int(partition) for partition, n in appends.items() if n >= min_appends)
+        if due:
+            self.replace_partitions(due, self.read(due))
+        return due
+
     def record(self, step: Step) -> None:
         """Note that ``step`` is done, for work that is harmless to repeat."""
         if not self.has_applied(step):
             state = self._state()
             self._save_state(state | {"steps": state["steps"] | dict([step])})
 
-    def applied_steps(self) -> list[Step]:
-        """The last step of every writer that has changed the table."""
-        return [Step(writer, number) for writer, number in self._state()["steps"].items()]
-
     def last_step(self, writer: str) -> int | None:
         return self._state()["steps"].get(writer)
 
@@ -207,58 +275,78 @@ class PartitionedTable:
 
     def recover(self) -> dict:
         """Finish the change that a stopped job had begun, if any, and return the table's state."""
-        state = self._state()
-        if state["pending"] is not None:
-            log.warning("finishing a stopped write to %s: %s", self.location, state["pending"])
-            state = self._publish(state)
-        return state
+        return self._finish(self._state())
+
+    def _finish(self, state: dict) -> dict:
+        if state["pending"] is None:
+            return state
+        log.warning("finishing a stopped write to %s: %s", self.location, state["pending"])
+        return self._publish(state)
+
+    def _rebuild(self, rows: DataFrame, notes_on: Callable[[Location], dict]) -> None:
+        """The old table stays as it is until the new one is staged and ``notes_on`` has seen it."""
+        self.claim()
+        state = self._blank_state() | {"version": self._finish(self._stored_state())["version"]}
+        with self._staging() as staged:
+            self._write(self._clustered(rows, self.layout), staged, self.layout)
+            self._commit(state | notes_on(staged), self._change_from(staged, self.partitions()))
+
+    @contextmanager
+    def _staging(self) -> Iterator[Location]:
+        with scratch_folder(self.location / "staging") as scratch:
+            yield scratch / "rows"
 
-    def _rebuild(self, rows: DataFrame, notes: dict) -> None:
-        """Readers refuse the table until it is complete again, so none sees a part of it."""
-        self._stored_state()
-        state = self._blank_state() | notes
-        self._save_state(state | {"complete": False})
-        self._write(self._clustered(rows, self.layout), self.data, self.layout)
-        self._save_state(state)
+    def _change_from(self, staged: Location, leaving: Collection[int] = ()) -> Change:
+        relative = str(staged).removeprefix(f"{self.location}/")
+        return Change(relative, self._partitions_in(staged), sorted(leaving))
 
-    def _commit(self, began_at: int, change: dict, step: Step | None, notes: dict) -> None:
-        """Note a staged change and put it in place, unless it rests on an outdated table."""
-        state = self._state()
-        if state["version"] != began_at:
+    def _commit(self, state: dict, change: Change, step: Step | None = None) -> None:
+        """Note a change and put it in place, unless the ``state`` that it rests on is outdated."""
+        if self._stored_state()["version"] != state["version"]:
             raise ConcurrentWriteError(f"another job has written to {self.location} meanwhile")
-        state |= notes | {"version": began_at + 1, "pending": change}
-        if step is not None:
-            state["steps"][step.writer] = step.number
+        gone = set(map(str, change.leaving))
+        state = state | {
+            "version": state["version"] + 1,
+            "pending": asdict(change),
+            "steps": state["steps"] | dict([step] if step else []),
+            "appends": {key: n for key, n in state["appends"].items() if key not in gone},
+        }
         self._save_state(state)
         self._publish(state)
 
     def _publish(self, state: dict) -> dict:
         """Put the pending change in place. Doing so again, after any part of it, is harmless."""
-        change = state["pending"]
-        if "append" in change:
-            self._move_files_in(self.location / change["append"])
-        else:
-            self._rewrite_from_staging(change)
+        change = Change(**state["pending"])
+        staged = self.location / change.staged
+        if change.entering and not staged.exists():
+            raise FileNotFoundError(f"the staged rows {staged} are gone")
+        waiting = self._partitions_in(staged)
+        swapped_already = set(change.entering) - set(waiting)
+        self._move_out(set(change.leaving) - swapped_already, change)
+        self._move_in(waiting, staged)
         state = state | {"pending": None}
         self._save_state(state)
         return state
 
-    def _move_files_in(self, staged: Location) -> None:
-        if not staged.exists():
-            raise FileNotFoundError(f"the staged load {staged} is gone")
-        names = [name for name in staged.children() if name.startswith(self.partition_name)]
-        run_together(self.spark, lambda name: (staged / name).move_into(self.data / name), names)
-
-    def _rewrite_from_staging(self, change: dict) -> None:
-        layout = FileLayout(**change["layout"])
-        rows = self.spark.read.schema(self.schema).parquet(str(self.location / change["replace"]))
-        if change["filled"]:
-            self._write(self._clustered(rows, layout), self.data, layout, overwrite="dynamic")
-        # A dynamic overwrite passes over partitions that receive no row.
-        for partition in change["emptied"]:
-            rows.limit(0).write.parquet(
-                str(self.partition_folder(partition)), mode="overwrite", compression=layout.codec
-            )
+    def _move_out(self, partitions: set[int], change: Change) -> None:
+        if not partitions:
+            return
+        target = Location(self.spark, change.archive or self.location / "superseded") / change.name
+        target.make_folder()
+
+        def move(partition: int) -> None:
+            self.partition_folder(partition).move_to(self.partition_folder(partition, target))
+
+        run_together(self.spark, move, partitions & set(self.partitions()))
+
+    def _move_in(self, partitions: list[int], staged: Location) -> None:
+        def moves_of(partition: int) -> list[tuple[Location, Location]]:
+            source = self.partition_folder(partition, staged)
+            return source.moves_into(self.partition_folder(partition))
+
+        self.data.make_folder()
+        moves = chain.from_iterable(run_together(self.spark, moves_of, partitions))
+        run_together(self.spark, lambda move: Location.move_to(*move), moves)
 
     def _stage_load(self, rows: DataFrame, staged: Location, step: Step) -> dict:
         """Write a load's files and return what else to note in the table's state."""
@@ -266,55 +354,56 @@ class PartitionedTable:
         return {}
 
     def _clustered(self, rows: DataFrame, layout: FileLayout) -> DataFrame:
-        """Sort the rows and cut them into ranges of even size, one per task.
+        """Deal the rows out to tasks of even size, and sort each task's share.
 
-        A large partition or a hot meter thus spans many tasks, and a small partition gets one
-        file. Even identical rows are split, by the input split that they came from, which stays
-        the same when a task is retried.
+        A large partition or a hot meter spans many tasks, and a small partition gets one file.
+        Even identical rows are split, by the input split that they came from, which stays the
+        same when a task is retried.
         """
         order = [F.col(self.partition_name), *layout.order()]
-        return (
-            rows.select(*self.schema.names, self.partition_value.alias(self.partition_name))
-            .withColumn("origin", F.spark_partition_id())
-            .repartitionByRange(*order, "origin")
-            .drop("origin")
-            .sortWithinPartitions(*order)
-        )
+        rows = rows.select(*self.schema.names, self.partition_value.alias(self.partition_name))
+        if layout.across_files:
+            rows = rows.withColumn("origin", F.spark_partition_id())
+            dealt = rows.repartitionByRange(*order, "origin").drop("origin")
+        else:
+            dealt = rows.hint("rebalance", self.partition_name)
+        return dealt.sortWithinPartitions(*order)
 
-    def _write(
-        self, rows: DataFrame, folder: Location, layout: FileLayout, overwrite: str = "static"
-    ) -> None:
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite)
-            .option("compression", layout.codec)
-            .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-            .option("parquet.block.row.count.limit", layout.rows_per_group)
-            .partitionBy(self.partition_name)
-            .parquet(str(folder))
-        )
+    def _write(self, rows: DataFrame, folder: Location, layout: FileLayout) -> None:
+        rows.write.options(**layout.options()).partitionBy(self.partition_name).parquet(str(folder))
 
     def _read_partitioned(self, is_wanted: Callable[[int], bool] | None) -> DataFrame:
-        pending = self._state()["pending"] or {}
-        unsettled = {*pending.get("filled", ()), *pending.get("emptied", ())}
+        state = self._state()
+        unsettled = set(Change(**state["pending"] or {}).leaving)
         known = set(self.partitions()) | unsettled
         wanted = known if is_wanted is None else set(filter(is_wanted, known))
         if wanted & unsettled:
             raise UnfinishedWriteError(f"partitions of {self.location} are being replaced")
 
+        in_parts = wanted & set(map(int, state["appends"]))
+        rows = self._read_folders(wanted - in_parts, known)
+        if not in_parts:
+            return rows
+        combined = self.combine(self._read_folders(in_parts, known).drop(self.partition_name))
+        return rows.unionByName(combined.withColumn(self.partition_name, self.partition_value))
+
+    def _read_folders(self, wanted: set[int], known: set[int]) -> DataFrame:
         schema = struct(self.schema, **{self.partition_name: BIGINT})
         if not wanted:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return no_rows(self.spark, schema)
         folders = [self.data] if wanted == known else map(self.partition_folder, sorted(wanted))
         reader = self.spark.read.schema(schema).option("basePath", str(self.data))
         return reader.parquet(*map(str, folders))
 
-    def _relative(self, folder: Location) -> str:
-        return str(folder).removeprefix(f"{self.location}/")
+    def _partitions_in(self, folder: Location) -> list[int]:
+        prefix = f"{self.partition_name}="
+        names = [name for name in folder.children() if name.startswith(prefix)]
+        return sorted(int(name.removeprefix(prefix)) for name in names)
 
     def _blank_state(self) -> dict:
-        return dict(settings=self.settings, complete=True, version=0, steps={}, pending=None)
+        return dict(
+            settings=self.settings, complete=True, version=0, steps={}, appends={}, pending=None
+        )
 
     def _stored_state(self) -> dict | None:
         """The state on disk, None for an unused path, and an error for someone else's folder."""
@@ -323,14 +412,14 @@ class PartitionedTable:
             raise FileExistsError(f"{self.location} holds something that is not a table")
         if state is not None and state["settings"]["columns"] != self.settings["columns"]:
             raise FileExistsError(f"{self.location} holds another kind of table")
-        return state
+        return state and self._blank_state() | state
 
     def _state(self) -> dict:
         state = self._stored_state()
         if state is None:
             raise FileNotFoundError(f"there is no table at {self.location}")
         if not state["complete"]:
-            raise UnfinishedWriteError(f"{self.location} is being rebuilt, or its rebuild stopped")
+            raise UnfinishedWriteError(f"the first write to {self.location} has not finished")
         if state["settings"] != self.settings:
             raise ValueError(f"the table at {self.location} has the settings {state['settings']}")
         return state
@@ -342,7 +431,9 @@ class PartitionedTable:
 class ChunkedTable(PartitionedTable):
     """A table partitioned into chunks: half-open ranges of time, counted from the epoch.
 
-    A chunk is named by its start in epoch seconds. Only chunks that hold a row exist.
+    A chunk is named by its start in epoch seconds, and so is a day. Unlike ``datetime``, such
+    numbers do not overflow on the dates that a meter with a wrong clock sends. Only chunks that
+    hold a row exist.
     """
 
     def __init__(
@@ -354,19 +445,28 @@ class ChunkedTable(PartitionedTable):
         interval: timedelta,
         layout: FileLayout,
         settings: dict | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         settings = {"chunk_interval": format_duration(interval), **(settings or {})}
         chunk = steps_since_epoch(interval, time_column) * (interval // SECOND)
-        super().__init__(spark, path, schema, "chunk", chunk, layout, settings)
+        super().__init__(spark, path, schema, "chunk", chunk, layout, settings, combine)
         self.time_column = time_column
         self.interval = interval
 
     def chunk_of(self, moment: datetime) -> int:
-        return epoch_seconds(floor_time(moment, self.interval))
+        return self.chunks_covering(moment, moment).start
 
     def chunks_covering(self, start: datetime, end: datetime) -> range:
         """The chunks, stored or not, for the times from ``start`` to ``end``, both included."""
-        return range(self.chunk_of(start), self.chunk_of(end) + 1, self.interval // SECOND)
+        return _steps_over(epoch_seconds(start), epoch_seconds(end) + 1, self.interval)
+
+    def chunks_of_days(self, days: Iterable[int]) -> set[int]:
+        """The chunks, stored or not, that overlap any of the ``days``."""
+        return {n for day in days for n in _steps_over(day, day + DAY // SECOND, self.interval)}
+
+    def days_of_chunks(self, chunks: Iterable[int]) -> set[int]:
+        length = self.interval // SECOND
+        return {day for chunk in chunks for day in _steps_over(chunk, chunk + length, DAY)}
 
     def chunks_ended_by(self, cutoff: datetime) -> list[int]:
         """The stored chunks that lie wholly before ``cutoff``."""
@@ -403,3 +503,9 @@ class ChunkedTable(PartitionedTable):
             "path",
             F.col("length").alias("size_bytes"),
         )
+
+
+def _steps_over(start: int, end: int, step: timedelta) -> range:
+    """The starts of the ``step``s since the epoch that overlap a half-open span of seconds."""
+    seconds = step // SECOND
+    return range(start - start % seconds, end, seconds)

@@ -7,26 +7,58 @@ follow from the blocks' sizes, so even a file of terabytes is never sorted or re
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattshed.schemas import STRING, struct
-from wattshed.sources.storage import Location, materialize, write_once
+from wattshed.schemas import BIGINT, BOOLEAN, INT, STRING, struct
+from wattshed.sources.storage import Location, materialize, no_rows, write_once
 
 BLOCK = ["file_name", "part", "block"]
+
+_FILE = struct(file_name=STRING, file_version=STRING)
+_LISTED_FILE = struct(_FILE, path=STRING, readable=BOOLEAN)
+_PLACED_LINE = struct(_FILE, part=INT, block=BIGINT, position=BIGINT, line=STRING)
 _FILE_NAMES = struct(file=STRING, file_name=STRING)
 
+# What writers leave beside their data, and the names of the files that Spark refuses to open.
+_MARKER = re.compile(r"/(?:_SUCCESS|\.[^/]*\.crc|_temporary/.*)\Z", re.DOTALL)
+_HIDDEN = re.compile(r"(?:/[_.][^/]*|\._COPYING_)\Z")
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
-def read_lines(spark: SparkSession, path: str | Location, **options: str) -> DataFrame:
-    """The placed lines of a file, or of all files below a folder, named by their paths.
 
-    ``file_version`` changes when a file is replaced by another of the same name.
+def list_files(spark: SparkSession, path: str | Location) -> DataFrame:
+    """``file_name, file_version, path, readable`` for a file, or for all below a folder.
+
+    Only checksums, success markers and the unfinished output of other jobs are left out.
+    ``file_version`` changes when a file is written to.
     """
-    if not Location(spark, path).exists():
+    root = Location(spark, path)
+    if not root.exists():
         raise FileNotFoundError(f"there is nothing to read at {path}")
+    own_part = len(root.qualified())
+    files = [
+        (file.uri, f"{file.size}@{file.modified_ms}", file.path, not _HIDDEN.search(file.path))
+        for file in root.files()
+        if not _MARKER.search(file.path, own_part)
+    ]
+    return spark.createDataFrame(files, _LISTED_FILE)
+
+
+def read_listed_lines(files: DataFrame) -> DataFrame:
+    """The placed lines of some of the files that :func:`list_files` found."""
+    return read_lines(files.sparkSession, [path for (path,) in files.select("path").collect()])
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str | Location], **options: str) -> DataFrame:
+    """The placed lines of exactly these files or folders; no character in a path is a wildcard."""
+    if not paths:
+        return no_rows(spark, _PLACED_LINE)
     reader = spark.read.schema(struct(line=STRING)).options(recursiveFileLookup=True, **options)
     modified = F.unix_millis("_metadata.file_modification_time")
-    return reader.text(str(path)).select(
+    return reader.text([_GLOB_CHARACTER.sub(r"\\\g<0>", str(path)) for path in paths]).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.concat_ws("@", "_metadata.file_size", modified).alias("file_version"),
         F.lit(0).alias("part"),
@@ -84,7 +116,7 @@ def read_unpacked_lines(spark: SparkSession, folder: Location) -> DataFrame:
     part = F.split_part(path, F.lit("-"), F.lit(2)).cast("int")
     names = spark.read.schema(_FILE_NAMES).parquet(str(folder / "names"))
     return (
-        read_lines(spark, folder / "files", lineSep="\n")
+        read_lines(spark, [folder / "files"], lineSep="\n")
         .withColumns({"file": F.substring_index(path, "/", 1), "part": part})
         .withColumn("file_version", F.lit(str(folder)))
         .drop("file_name")

@@ -18,7 +18,7 @@ from wattshed.schemas import LATE_READING, MEASURES
 from wattshed.sources.readings import ReadingsTable
 from wattshed.sources.storage import Location, materialize, scratch_folder, shared_folder
 from wattshed.sources.tables import ChunkedTable, FileLayout, Step
-from wattshed.streaming.batches import start_stream
+from wattshed.streaming.batches import add_batch, start_stream
 
 READING_KEY = ["meter_id", "ts"]
 
@@ -34,7 +34,7 @@ def first_copies(arrivals: DataFrame) -> DataFrame:
 
 def new_readings_table(spark: SparkSession, path: str | Location) -> ChunkedTable:
     layout = FileLayout(("meter_id", "-ts"))
-    return ChunkedTable(spark, path, LATE_READING, "ts", DAY, layout).create()
+    return ChunkedTable(spark, path, LATE_READING, "ts", DAY, layout, combine=first_copies).create()
 
 
 def add_new_readings(
@@ -56,11 +56,7 @@ def add_new_readings(
             .distinct()
             .join(candidates, READING_KEY, "left_semi")
         )
-        table.merge(
-            candidates.join(known, READING_KEY, "left_anti"),
-            lambda earlier, new: first_copies(earlier.unionByName(new)),
-            step,
-        )
+        add_batch(table, candidates.join(known, READING_KEY, "left_anti"), step)
 
 
 def stream_new_readings(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
 from collections.abc import Callable
 from datetime import timedelta
@@ -13,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from wattshed.clock import SECOND
 from wattshed.session import configure
 from wattshed.sources.storage import Location, read_json, write_json
-from wattshed.sources.tables import Step
+from wattshed.sources.tables import PartitionedTable, Step
 
 SMALL_STATE_PARTITIONS = 4
 
-_changing_settings = threading.Lock()
+# A partition is rewritten once it has been appended to this often: twice a day at a batch a minute.
+APPENDS_PER_FOLD = 720
 
 
 def start_stream(
@@ -51,6 +51,12 @@ def start_stream(
     return writer.trigger(processingTime=f"{every // SECOND} seconds").start()
 
 
+def add_batch(table: PartitionedTable, rows: DataFrame, step: Step) -> None:
+    """Add a batch's combined ``rows`` to a table that combines them with the earlier ones."""
+    table.append(rows, step)
+    table.fold(APPENDS_PER_FOLD)
+
+
 def start_small_aggregate(
     aggregate: DataFrame,
     publish: Callable[[DataFrame], None],
@@ -66,11 +72,19 @@ def start_small_aggregate(
     the thousands of partitions of a large cluster that would be most of the work, so the query
     is started with a few. The input is still read and pre-aggregated by as many tasks as ever.
     """
-    settings, key = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
-    with _changing_settings:
-        usual = settings.get(key)
-        settings.set(key, SMALL_STATE_PARTITIONS)
-        try:
-            return start_stream(aggregate, lambda changed, _: publish(changed), checkpoint, every)
-        finally:
-            settings.set(key, usual)
+    own = _in_own_session(aggregate, {"spark.sql.shuffle.partitions": SMALL_STATE_PARTITIONS})
+    return start_stream(own, lambda changed, _: publish(changed), checkpoint, every)
+
+
+def _in_own_session(rows: DataFrame, settings: dict) -> DataFrame:
+    """The same rows in a new session, so that its ``settings`` affect no other job."""
+    spark, view = rows.sparkSession, f"wattshed_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    chosen = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in (chosen | settings).items():
+        session.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

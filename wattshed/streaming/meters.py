@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from wattshed.clock import HOUR, WEEK, from_epoch_micros
-from wattshed.functions.time import instant, no_later_than
-from wattshed.operators.continuity import MAX_SILENCE, join_spells, number_spells, online_spells
-from wattshed.operators.filters import union_labelled
+from wattshed.clock import HOUR
+from wattshed.functions.time import instant
+from wattshed.operators.continuity import join_spells, number_spells, online_spells
 from wattshed.schemas import BIGINT, DOUBLE, MEASURES, READING, STRING, TIMESTAMP, struct
-from wattshed.sources.storage import Location, materialize, scratch_folder, shared_folder
-from wattshed.sources.tables import ChunkedTable, FileLayout, PartitionedTable, Step
-from wattshed.streaming.batches import start_stream
+from wattshed.sources.storage import Location
+from wattshed.sources.tables import FileLayout, PartitionedTable, Step
+from wattshed.streaming.batches import add_batch, start_stream
 
 SILENT_AFTER = HOUR
-LATEST_SHARDS = 8
+METER_SHARDS = 8
 
 SPELL = struct(
     meter_id=STRING, first_ts=TIMESTAMP, last_ts=TIMESTAMP, n_readings=BIGINT, total_energy=DOUBLE
@@ -38,10 +38,8 @@ def flag_silent(latest: DataFrame, as_of: datetime, after: timedelta = SILENT_AF
 
 
 def latest_table(spark: SparkSession, path: str | Location) -> PartitionedTable:
-    """One reading per meter, in shards by a hash of the meter id."""
-    shard = F.pmod(F.xxhash64("meter_id"), LATEST_SHARDS)
-    layout = FileLayout(("meter_id",))
-    return PartitionedTable(spark, path, READING, "shard", shard, layout).create()
+    """One reading per meter: of those appended, the newest."""
+    return _by_meter(spark, path, READING, FileLayout(("meter_id",)), latest_readings)
 
 
 def stream_latest_readings(
@@ -53,60 +51,38 @@ def stream_latest_readings(
     """Keep each meter's newest reading in ``table``. An older one never replaces it."""
 
     def upsert(batch: DataFrame, step: Step) -> None:
-        table.merge(
-            latest_readings(batch),
-            lambda stored, new: latest_readings(stored.unionByName(new)),
-            step,
-        )
+        add_batch(table, latest_readings(batch), step)
 
     return start_stream(readings, upsert, checkpoint, every)
 
 
-def spells_table(spark: SparkSession, path: str | Location) -> ChunkedTable:
-    """Spells by the time they end, so that those long over are not read for new readings."""
+def spells_table(spark: SparkSession, path: str | Location) -> PartitionedTable:
+    """Each meter's spells. Appended spells that overlap or adjoin stored ones become one."""
     layout = FileLayout(("meter_id", "first_ts"))
-    return ChunkedTable(spark, path, SPELL, "last_ts", WEEK, layout).create()
-
-
-def add_to_spells(table: ChunkedTable, readings: DataFrame, step: Step) -> None:
-    """Extend, join or open the stored spells so that they take in ``readings``."""
-    if table.has_applied(step):
-        return
-    with scratch_folder(shared_folder(table.spark)) as scratch:
-        new = materialize(online_spells(readings), scratch / "new")
-        earliest = new.agg(F.unix_micros(F.min("first_ts"))).first()[0]
-        if earliest is None:
-            return
-        stored = table.scan(from_epoch_micros(earliest) - MAX_SILENCE).select(*SPELL.names)
-        touched = _touched_spells(stored, new)
-        joined = join_spells(number_spells(touched.unionByName(new)))
-        table.merge(union_labelled("change", {"remove": touched, "add": joined}), _apply, step)
+    return _by_meter(spark, path, SPELL, layout, lambda spells: join_spells(number_spells(spells)))
 
 
 def stream_online_spells(
     readings: DataFrame,
-    table: ChunkedTable,
+    table: PartitionedTable,
     checkpoint: str | Location,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep every meter's spells in ``table``, joining two when a late reading closes their gap."""
-    return start_stream(readings, partial(add_to_spells, table), checkpoint, every)
-
-
-def _touched_spells(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored spells within reach of the span of their meter's new readings."""
-    spans = new.groupBy("meter_id").agg(
-        F.min("first_ts").alias("span_start"), F.max("last_ts").alias("span_end")
-    )
-    return (
-        stored.join(spans, "meter_id")
-        .where(no_later_than(MAX_SILENCE, "last_ts", "span_start"))
-        .where(no_later_than(MAX_SILENCE, "span_end", "first_ts"))
-        .select(*SPELL.names)
-    )
-
-
-def _apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    removed, added = (changes.where(F.col("change") == kind) for kind in ("remove", "add"))
-    kept = stored.join(removed, ["meter_id", "first_ts"], "left_anti")
-    return kept.unionByName(added.drop("change"))
+
+    def extend(batch: DataFrame, step: Step) -> None:
+        add_batch(table, online_spells(batch), step)
+
+    return start_stream(readings, extend, checkpoint, every)
+
+
+def _by_meter(
+    spark: SparkSession,
+    path: str | Location,
+    schema: StructType,
+    layout: FileLayout,
+    combine: Callable[[DataFrame], DataFrame],
+) -> PartitionedTable:
+    """A table in shards by a hash of the meter id, so that all rows of a meter meet in one."""
+    shard = F.pmod(F.xxhash64("meter_id"), METER_SHARDS)
+    return PartitionedTable(spark, path, schema, "shard", shard, layout, combine=combine).create()

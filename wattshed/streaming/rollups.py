@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattshed.clock import DAY
 from wattshed.functions.time import no_later_than
 from wattshed.operators.filters import union_labelled
-from wattshed.operators.rollups import add_totals, bucket_totals
+from wattshed.operators.rollups import bucket_totals
 from wattshed.policies import RefreshPolicy
 from wattshed.schemas import LATE_READING, STRING, struct
 from wattshed.session import cached, run_together
@@ -25,19 +25,14 @@ from wattshed.sources.readings import ReadingsTable
 from wattshed.sources.rollups import RollupTable
 from wattshed.sources.storage import Location
 from wattshed.sources.tables import ChunkedTable, FileLayout, Step
-from wattshed.streaming.batches import start_stream
+from wattshed.streaming.batches import add_batch, start_stream
 
 TOO_LATE = struct(LATE_READING, width=STRING)
 
 
 def add_to_rollup(rollup: RollupTable, readings: DataFrame, step: Step) -> None:
-    """Add ``readings`` to their buckets, rewriting only the chunks that those lie in."""
-    width = rollup.policy.width
-    rollup.merge(
-        bucket_totals(readings, width),
-        lambda stored, new: add_totals(stored.unionByName(new), width),
-        step,
-    )
+    """Add ``readings`` to their buckets, writing nothing but their own totals."""
+    add_batch(rollup, bucket_totals(readings, rollup.policy.width), step)
 
 
 def stream_rollup(
@@ -68,16 +63,18 @@ def stream_rollups_with_lateness(
 
     Lateness goes by the reading's own ``received_at``, so the outcome does not depend on
     how the stream is cut into batches. What a rollup leaves out is set aside in ``too_late``.
+    So is a reading for a day that retention has dropped, which the next retention run adds.
     """
     for rollup in rollups:
         rollup.create()
 
     def store(batch: DataFrame, step: Step) -> None:
-        missed = {r.policy.label: batch.where(~_in_time(r.policy)) for r in rollups}
+        counted = {rollup: _in_time(rollup.policy) & ~raw.is_retired() for rollup in rollups}
+        missed = {rollup.policy.label: batch.where(~counted[rollup]) for rollup in rollups}
         writes = [
             partial(raw.append, batch),
             partial(too_late.append, union_labelled("width", missed)),
-            *[partial(add_to_rollup, r, batch.where(_in_time(r.policy))) for r in rollups],
+            *[partial(add_to_rollup, r, batch.where(counted[r])) for r in rollups],
         ]
         with cached(batch):
             run_together(raw.spark, lambda write: write(step), writes)
