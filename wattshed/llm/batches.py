@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import wattshed
-from wattshed.sources.storage import work_folder
+from wattshed.sources.storage import shared_folder
 
 # One list, numpy array or Arrow array for each field of a schema.
 Columns = Sequence[Sequence]
@@ -36,7 +37,8 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    target = work_folder(spark, "code") / _ARCHIVE
+    # Executors that start later fetch it too, so it has to outlive any one job's work folder.
+    target = shared_folder(spark) / f"wattshed-code-{uuid.uuid4().hex}" / _ARCHIVE
     target.write_bytes(content.getvalue())
     context.addPyFile(target.qualified())
 

@@ -1,63 +1,23 @@
-"""Joins, samples and intermediate tables that hold up under hot keys and lost executors."""
+"""Samples and intermediate tables that several of the text operators need."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.session import shuffle_partitions
 from wattshed.sources.storage import work_folder
 
-# A key with fewer rows than this is never worth splitting.
-MIN_SLICE_ROWS = 64
-
 # The most buckets that Spark allows a table by default.
 MAX_BUCKETS = 100_000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(name, F.lit("")).alias(name)
 
 
-def hot_keys(counts: DataFrame, *keys: str) -> DataFrame:
-    """The keys too large for one shuffle partition, each with the ``n_slices`` to cut it into.
-
-    ``counts`` is a stored table of the ``n_rows`` of every key. A hot key has more than half of
-    a partition's fair share, so there are fewer than two per partition: few enough to broadcast.
-    """
-    total = counts.agg(F.sum("n_rows")).first()[0] or 0
-    share = max(total // (2 * shuffle_partitions(counts.sparkSession)) + 1, MIN_SLICE_ROWS)
-    hot = counts.where(F.col("n_rows") > share)
-    return F.broadcast(hot.select(*keys, F.ceil(F.col("n_rows") / share).alias("n_slices")))
-
-
-def deal_into_slices(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    """Add a ``slice`` that deals out the rows of each hot key, identical ones included.
-
-    ``rows`` must be stored, so that a retried task deals them in the same way.
-    """
-    turn = F.monotonically_increasing_id() + F.spark_partition_id()
-    dealt = F.zeroifnull(F.pmod(turn, "n_slices"))
-    return rows.join(hot, _keys_of(hot), "left").withColumn("slice", dealt).drop("n_slices")
-
-
-def copy_to_slices(table: DataFrame, hot: DataFrame) -> DataFrame:
-    """Repeat the row of each hot key once for every ``slice`` of that key."""
-    every = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("n_slices") - 1)))
-    return table.join(hot, _keys_of(hot), "left").withColumn("slice", every).drop("n_slices")
-
-
-def salted_join(rows: DataFrame, table: DataFrame, hot: DataFrame) -> DataFrame:
-    """Join stored ``rows`` to a ``table`` of one row per key, with the ``hot`` keys split."""
-    on = [*_keys_of(hot), "slice"]
-    return deal_into_slices(rows, hot).join(copy_to_slices(table, hot), on).drop("slice")
-
-
 def store_bucketed(rows: DataFrame, *keys: str) -> DataFrame:
     """Store ``rows`` in the shared folder, so that joins on ``keys`` never shuffle them."""
     spark, name = rows.sparkSession, f"wattshed_{uuid.uuid4().hex}"
@@ -78,7 +38,3 @@ def sample_by_key(rows: DataFrame, key: str, limit: int) -> DataFrame:
     likely = rows.select(lot.alias("lot")).where(F.col("lot") < 2 * limit / n_rows)
     last = likely.orderBy("lot").limit(limit).agg(F.max("lot")).first()[0]
     return rows.where(lot <= F.lit(last))
-
-
-def _keys_of(hot: DataFrame) -> list[str]:
-    return hot.columns[:-1]

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.frames import copy_to_slices, deal_into_slices, hot_keys, store_bucketed
+from wattshed.llm.frames import store_bucketed
 from wattshed.operators.filters import union_labelled
+from wattshed.operators.skew import copy_to_slices, deal_into_slices, hot_keys
 from wattshed.sources.storage import materialize
 
 TRUST, DISTRUST = "trust", "distrust"

@@ -29,6 +29,9 @@ FORMS = {
 }
 MIN_SECRET_LENGTH = 6
 
+# Filler such as xxxxxxxx is unlike any identifier, but a key has more different characters.
+MIN_DIFFERENT_CHARACTERS = 6
+
 PLACEHOLDER = "[SECRET]"
 
 SPANS = struct(secrets=ArrayType(struct(kind=STRING, start=INT, end=INT)))
@@ -72,7 +75,8 @@ class SecretScanner:
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 
     def looks_random(self, token: str) -> bool:
-        return self.model.bits(token) >= max(self.min_bits, self.min_bits_per_char * len(token))
+        needed = max(self.min_bits, self.min_bits_per_char * len(token))
+        return len(set(token)) >= MIN_DIFFERENT_CHARACTERS and self.model.bits(token) >= needed
 
 
 def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:

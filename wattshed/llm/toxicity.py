@@ -143,6 +143,10 @@ def fit_weights(hits: pa.Table, prior: np.ndarray, bias: float) -> tuple[np.ndar
         slope = per_term(errors) + _RIDGE * (ahead - centre) + toll
         previous, weights = weights, np.maximum(ahead - slope / curvature, floor)
         ahead = weights + step / (step + 3) * (weights - previous)
+
+    # A lower bias must not silence the terms that the examples say nothing about.
+    unseen = per_term(np.ones(len(toxic))) == 0
+    weights[unseen] *= weights[-1] / bias if weights[-1] < bias < 0 else 1
     return weights[:-1], float(weights[-1])
 
 

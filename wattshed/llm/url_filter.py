@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.frames import hot_keys, salted_join, text_or_empty
+from wattshed.llm.frames import text_or_empty
 from wattshed.llm.link_graph import DISTRUST, STEPS, TRUST, propagate
 from wattshed.operators.filters import union_labelled
+from wattshed.operators.skew import hot_keys, salted_join
 from wattshed.sources.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -42,6 +43,12 @@ class Rule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {self.verdict!r}")
 
+    @classmethod
+    def named(cls, verdict: str, name: str) -> Rule:
+        """The rule for a name such as ``example.org/news/``."""
+        host, _, path = name.partition("/")
+        return cls(verdict, host, f"/{path}")
+
     @property
     def name(self) -> str:
         return self.host + self.path
