@@ -7,7 +7,6 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.session import shuffle_partitions
 from wattshed.sources.storage import work_folder
 
 # The most buckets that Spark allows a table by default.
@@ -18,10 +17,10 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(name, F.lit("")).alias(name)
 
 
-def store_bucketed(rows: DataFrame, *keys: str) -> DataFrame:
+def store_bucketed(rows: DataFrame, keys: list[str], n_buckets: int) -> DataFrame:
     """Store ``rows`` in the shared folder, so that joins on ``keys`` never shuffle them."""
     spark, name = rows.sparkSession, f"wattshed_{uuid.uuid4().hex}"
-    writer = rows.write.bucketBy(min(shuffle_partitions(spark), MAX_BUCKETS), *keys)
+    writer = rows.write.bucketBy(min(n_buckets, MAX_BUCKETS), keys)
     writer.saveAsTable(name, "parquet", path=str(work_folder(spark, "step")), compression="zstd")
     stored = spark.table(name)
     # The table is external, so this frees the name and leaves the files to the DataFrame.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wattshed.llm.frames import store_bucketed
 from wattshed.operators.filters import union_labelled
 from wattshed.operators.skew import copy_to_slices, deal_into_slices, hot_keys
+from wattshed.session import shuffle_partitions
 from wattshed.sources.storage import materialize
 
 TRUST, DISTRUST = "trust", "distrust"
@@ -35,6 +36,7 @@ def propagate(
     host, weight``. Each score adds up to 1 over all hosts, or is 0 throughout without a seed.
     Scaling it so at the end stands for sending what reaches a dead end back to the seeds.
     """
+    spark = links.sparkSession
     forward = links.select(F.col("source").alias("host"), F.col("target").alias("next"))
     backward = links.select(F.col("target").alias("host"), F.col("source").alias("next"))
     moves = union_labelled("kind", {TRUST: forward, DISTRUST: backward})
@@ -44,7 +46,7 @@ def propagate(
     hubs, place = hot_keys(degrees, *_NODE), [*_NODE, "slice"]
     shares = deal_into_slices(moves, hubs).join(copy_to_slices(degrees, hubs), place)
     shares = shares.select(*place, "next", (damping / F.col("n_rows")).alias("share"))
-    shares = store_bucketed(shares.repartition(*place), *place)
+    shares = store_bucketed(shares.repartition(*place), place, shuffle_partitions(spark))
 
     scores = restarts = seeds.select(*_NODE, F.col("weight").cast("double").alias("score"))
     for step in range(1, steps + 1):

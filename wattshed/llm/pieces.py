@@ -24,8 +24,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
@@ -84,7 +85,9 @@ class PieceModel:
 
     def segment(self, chunk: bytes) -> bytes:
         """The packed ids of one chunk."""
-        ids = self.segmenter.encode(chunk.decode())
+        return self.pack(self.segmenter.encode(chunk.decode()))
+
+    def pack(self, ids: list[int]) -> bytes:
         return np.array([*ids, self.size], self.packed_type).tobytes()
 
     def unpack(self, packed: bytes) -> pa.ListArray:
@@ -94,22 +97,34 @@ class PieceModel:
         offsets = offsets_of(np.diff(ends, prepend=-1) - 1)
         return pa.ListArray.from_arrays(offsets, values[values != self.size].astype(np.int32))
 
+    def reserved_ids(self, add_bos: bool, add_eos: bool) -> tuple[list[int], list[int]]:
+        """What comes before and after the ids of a text."""
+        before, after = [self.processor.bos_id()] * add_bos, [self.processor.eos_id()] * add_eos
+        if -1 in before + after:
+            raise ValueError("the model has no such start or end id")
+        return before, after
+
 
 def encode_pieces(
     docs: DataFrame,
     model_path: str | Path,
     add_bos: bool = False,
     add_eos: bool = True,
+    round_trip: bool = False,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``doc_id, ids`` for every row: the ids that SentencePiece gives its whole ``text``.
 
+    With ``round_trip`` there is also ``decoded``, the text that :func:`decode_pieces` would give,
+    made while the ids are at hand.
+
     A null text is an empty one, which has only the start and end ids asked for. Null and repeated
     document ids pass through, and other columns are ignored. A model with a piece that crosses a
     word boundary is refused.
     """
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast(PieceModel(model_path))
+    ends = model.value.reserved_ids(add_bos, add_eos)
     texts = docs.select("doc_id", text_or_empty())
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(math.ceil(n_bytes / TEXT_BYTES_PER_SHARD), 4 * shuffle_partitions(spark))
@@ -117,16 +132,11 @@ def encode_pieces(
     id_type = texts.schema["doc_id"].dataType
     block_row = struct(block=BIGINT, doc_id=id_type, positions=BINARY, shard=INT, chunks=BINARY)
     cut = partial(_cut_blocks, model=model, n_shards=n_shards, block_bytes=block_bytes)
-    blocks = store_bucketed(map_batches(texts, cut, block_row), "block")
+    blocks = store_bucketed(map_batches(texts, cut, block_row), ["block"], n_shards)
 
     lists = blocks.where(F.col("shard").isNotNull()).select("block", "shard", "chunks")
     layouts = blocks.where(F.col("shard").isNull()).select("block", "doc_id", "positions")
-    encoded = _join_by_position(layouts, _segment_shards(lists, model), model)
-
-    processor = model.value.processor
-    before = _reserved("start", processor.bos_id()) if add_bos else []
-    after = _reserved("end", processor.eos_id()) if add_eos else []
-    return encoded.withColumn("ids", F.concat(*before, "ids", *after))
+    return _join_by_position(layouts, _segment_shards(lists, model), model, ends, round_trip)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | Path) -> DataFrame:
@@ -138,28 +148,27 @@ def decode_pieces(encoded: DataFrame, model_path: str | Path) -> DataFrame:
     ship_package(spark)
     processor = spark.sparkContext.broadcast(SentencePieceProcessor(model_file=str(model_path)))
 
-    def decode(ids: pa.ListScalar) -> str:
-        numbers = ids.values.drop_null().to_numpy()
-        known = numbers[(numbers >= 0) & (numbers < processor.value.vocab_size())]
-        return processor.value.decode(known.tolist()) if len(known) else ""
-
     @F.arrow_udf(STRING)
     def decoded(lists: pa.Array) -> pa.Array:
-        return pa.array(map(decode, lists), pa.string(), size=len(lists))
+        return _decode(processor.value, lists)
 
     return encoded.withColumn("text", decoded(F.coalesce("ids", F.array())))
 
 
-def _reserved(name: str, piece_id: int) -> list[Column]:
-    if piece_id < 0:
-        raise ValueError(f"the model has no {name} id")
-    return [F.array(F.lit(piece_id))]
+def _decode(processor: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
+    def decode(ids: pa.ListScalar) -> str:
+        numbers = ids.values.drop_null().to_numpy()
+        known = numbers[(numbers >= 0) & (numbers < processor.vocab_size())]
+        return processor.decode(known.tolist()) if len(known) else ""
+
+    return pa.array(map(decode, lists), pa.string(), size=len(lists))
 
 
 def _cut_blocks(
     batches: Iterator[pa.RecordBatch], model: Broadcast, n_shards: int, block_bytes: int
 ) -> Iterator[Columns]:
     """For each block, a row of positions per text and a row of distinct chunks per shard."""
+    compressor = zstandard.ZstdCompressor()
     blocks = (batch[part] for batch in batches for part in slices(batch["text"], block_bytes))
     for block, rows in enumerate(blocks, start=TaskContext.get().partitionId() << 32):
         texts = rows["text"]
@@ -172,7 +181,7 @@ def _cut_blocks(
         shards, sizes = np.unique(shard_of, return_counts=True)
         lists = [_SEPARATOR.join(distinct[order[a:b]]) for a, b in pairwise(offsets_of(sizes))]
         nulls = [None] * len(lists)
-        yield [block] * len(lists), nulls, nulls, shards, lists
+        yield [block] * len(lists), nulls, nulls, shards, list(map(compressor.compress, lists))
 
         positions = np.argsort(order).astype("<i4")[coded.indices.to_numpy()]
         layouts = [positions[a:b].tobytes() for a, b in pairwise(offsets_of(np.hstack(counts)))]
@@ -181,36 +190,48 @@ def _cut_blocks(
 
 
 def _segment_shards(lists: DataFrame, model: Broadcast) -> DataFrame:
-    """The packed ids of each list of chunks."""
+    """The packed ids of each list of chunks. Both are compressed for their shuffles."""
     schema = to_arrow_schema(_ANSWER)
 
     def answer(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table: dict[bytes, bytes] = {}
+        compressor = zstandard.ZstdCompressor()
         for batch in shard:
             answers = []
             for listed in batch["chunks"]:
-                chunks = listed.as_py().split(_SEPARATOR)
+                chunks = zstandard.decompress(listed.as_py()).split(_SEPARATOR)
                 table.update({new: model.value.segment(new) for new in chunks if new not in table})
-                answers.append(b"".join(map(table.get, chunks)))
+                answers.append(compressor.compress(b"".join(map(table.get, chunks))))
             yield record_batch([batch["block"], batch["shard"], answers], schema)
 
     return lists.groupBy("shard").applyInArrow(answer, _ANSWER)
 
 
-def _join_by_position(layouts: DataFrame, answers: DataFrame, model: Broadcast) -> DataFrame:
+def _join_by_position(
+    layouts: DataFrame,
+    answers: DataFrame,
+    model: Broadcast,
+    ends: tuple[list[int], list[int]],
+    round_trip: bool,
+) -> DataFrame:
+    """The ``ends`` are the first two entries of each block's table, and every text picks both."""
     encoded = struct(doc_id=layouts.schema["doc_id"].dataType, ids=ArrayType(INT))
+    encoded = struct(encoded, decoded=STRING) if round_trip else encoded
     schema = to_arrow_schema(encoded)
 
     def pick(rows: pa.RecordBatch, table: pa.ListArray) -> pa.RecordBatch:
-        positions = [np.frombuffer(packed, "<i4") for packed in rows["positions"].to_pylist()]
-        picked = table.take(np.hstack(positions))
-        starts = picked.offsets.take(offsets_of([len(text) for text in positions]))
+        texts = [np.frombuffer(packed, "<i4") for packed in rows["positions"].to_pylist()]
+        picked = table.take(np.concatenate([part for t in texts for part in ([0], t + 2, [1])]))
+        starts = picked.offsets.take(offsets_of([len(text) + 2 for text in texts]))
         ids = pa.ListArray.from_arrays(starts, picked.values)
-        return record_batch([rows["doc_id"], ids], schema)
+        decoded = [_decode(model.value.processor, ids)] if round_trip else []
+        return record_batch([rows["doc_id"], ids, *decoded], schema)
 
     def assemble(texts: pa.Table, shards: pa.Table) -> pa.Table:
-        table = model.value.unpack(b"".join(shards.sort_by("shard")["packed_ids"].to_pylist()))
+        packed = map(zstandard.decompress, shards.sort_by("shard")["packed_ids"].to_pylist())
+        table = model.value.unpack(b"".join([*map(model.value.pack, ends), *packed]))
         parts = [rows[part] for rows in texts.to_batches() for part in slices(rows["positions"])]
         return pa.Table.from_batches([pick(rows, table) for rows in parts], schema)
 
-    return layouts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, encoded)
+    blocks = layouts.groupBy("block").cogroup(answers.groupBy("block"))
+    return blocks.applyInArrow(assemble, encoded)

@@ -119,11 +119,11 @@ def word_piece_counts(
 def encode_with_digests(docs: DataFrame, tokenizer_dir: str | Path | None = None) -> DataFrame:
     """Each row's ``ids``, with digests of them and of the text that they decode to."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    return pieces.decode_pieces(pieces.encode_pieces(docs, model), model).select(
+    return pieces.encode_pieces(docs, model, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
