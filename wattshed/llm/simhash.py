@@ -73,7 +73,9 @@ def close_pairs(
     """
     if max_distance < 0 or cell_size < 2**max_distance:
         raise ValueError("max_distance must be at least 0, and cell_size 2 ** max_distance")
-    cells = _small_cells(_pivot_table(fingerprints, n_pivots), max_distance + 1, cell_size)
+    members = _small_cells(fingerprints.select("fingerprint"), max_distance + 1, cell_size)
+    # The distances are several times the size of a fingerprint, so they follow the last shuffle.
+    cells = _pivot_table(members.repartition("cell"), n_pivots)
     left = cells.select("cell", F.col("fingerprint").alias("low"), F.col("to_pivots").alias("a"))
     right = cells.select("cell", F.col("fingerprint").alias("high"), F.col("to_pivots").alias("b"))
     gaps = [F.abs(F.col("a")[pivot] - F.col("b")[pivot]) for pivot in range(n_pivots)]
@@ -132,18 +134,17 @@ def _distance(one: Column, other: Column) -> Column:
 def _pivot_table(fingerprints: DataFrame, n_pivots: int) -> DataFrame:
     """Fingerprints are spread evenly, so pseudo-random pivots are as good as chosen ones."""
     distances = [_distance(F.col("fingerprint"), F.xxhash64(F.lit(n))) for n in range(n_pivots)]
-    to_pivots = F.array(*distances).cast("array<tinyint>").alias("to_pivots")
-    return fingerprints.select("fingerprint", to_pivots)
+    return fingerprints.withColumn("to_pivots", F.array(*distances).cast("array<tinyint>"))
 
 
-def _small_cells(table: DataFrame, n_parts: int, cell_size: int) -> DataFrame:
-    """The rows of ``table``, once for each ``cell`` of at most ``cell_size`` that they are in."""
-    crowded = table.withColumns({"cell": F.lit(0), "parts": F.lit(_even_parts(n_parts))})
+def _small_cells(fingerprints: DataFrame, n_parts: int, cell_size: int) -> DataFrame:
+    """Each ``fingerprint`` once for every ``cell`` of at most ``cell_size`` that it is in."""
+    crowded = fingerprints.withColumns({"cell": F.lit(0), "parts": F.lit(_even_parts(n_parts))})
     levels = []
     while True:
         part = F.col("part")
         cell = F.xxhash64("cell", part, part.bitwiseAND(F.col("fingerprint"))).alias("cell")
-        members = crowded.withColumn("part", F.explode("parts")).select(cell, *table.columns)
+        members = crowded.withColumn("part", F.explode("parts")).select(cell, "fingerprint")
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
         sizes = materialize(members.groupBy("cell").agg(F.count("*").alias("n_rows"), varying))
         small = F.col("n_rows") <= cell_size
