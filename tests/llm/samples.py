@@ -37,8 +37,8 @@ ODD_TEXTS = [
     "two words",
     "  leading,   inner and trailing  ",
     "line\nbreaks\r\n\n\nline\nline",
-    "ÀÉÎ İß ǅ ﬁ K ſ é no\xa0break em space \x1c\x85\x00",
-    "日本語のテキスト 🔌👩‍🔬 \U0010ffff �﻿",
+    "ÀÉÎ İß ǅ ﬁ \u212a ſ e\u0301 no\xa0break em\u2003space \x1c\x85\x00",
+    "日本語のテキスト 🔌👩\u200d🔬 \U0010ffff �\ufeff",
     "▁marked▁▁words ▁ <s></s><unk> <0x41>",
     "x" * 30_000,
     "la " * 5000,
@@ -59,7 +59,8 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({n: F.lit("in the way") for n in CLASHING_NAMES if n not in rows.columns})
+    extra = [name for name in CLASHING_NAMES if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(extra, F.lit("in the way")))
 
 
 def odd_documents(spark: SparkSession) -> DataFrame:

@@ -25,6 +25,7 @@ SPACING = {
     "x<pre>\n  a  b\n\n\t<b>c</b>\n</pre>y": "x\n\n  a  b\n\n\tc\n\ny",
     "<blockquote><p>a<p>b</blockquote>": "  a\n\n  b",
     "a<span style='display:block'>b</span><div style='display: inline'>c</div>d": "a\nb\ncd",
+    f"a&#{'9' * 5000};b": "a\ufffdb",
     "a&nbsp;&nbsp;b &lt;&amp&#x263A;&bogus; 1 < 2 <3": "a  b <&☺&bogus; 1 < 2 <3",
 }
 VISIBILITY = {
@@ -53,6 +54,7 @@ TABLES = {
     "<table><tr><td>a<br>bb<td>c<tr><td>日本<td>d": "a     c\nbb\n日本  d",
     "<table><caption>a</caption><tbody><tr>b<td>c</table>d": "a\nb\nc\n\nd",
     "<table><td><table><td>a<td>b</table><td>c</table>": "a  b  c",
+    "<table>" + f"<td>{'a' * 100}" * 4: "\n".join(["a" * 100] * 4),
     f"<table><td>{'a' * 200}<td colspan=999999999>b": f"{'a' * 200}\nb",
 }
 PAGES = SPACING | VISIBILITY | LISTS | TABLES
@@ -72,7 +74,10 @@ def test_no_tag_soup_loses_or_doubles_a_word(tags):
     assert sorted(map(int, re.findall(r"\[(\d+)]", text))) == list(range(len(tags)))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<blockquote>"])
+@pytest.mark.parametrize(
+    "opening",
+    ["<div>", "<b>", "<ul><li>", "<table><td>", "<blockquote>", f"<b>{'<i>' * 20}<dl></b>"],
+)
 def test_any_depth_of_nesting_keeps_all_text(opening):
     assert render_html(f"{opening}x " * 3000).count("x") == 3000
 

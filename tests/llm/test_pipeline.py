@@ -65,5 +65,6 @@ def test_commands_chain_through_parquet_folders(spark, data_dir, tmp_path):
     assert run("decontaminate ~/unique @/benchmark.parquet ~/fair") == 0
     assert run("redact-secrets ~/fair ~/safe") == 0
     assert run("count-tokens ~/safe ~/counted") == 0
-    assert_rows(spark.read.parquet(f"{tmp_path}/counted").select("doc_id", "text"), SURVIVORS.items())
+    counted = spark.read.parquet(f"{tmp_path}/counted")
+    assert_rows(counted.select("doc_id", "text"), SURVIVORS.items())
     assert run("count-tokens ~/safe ~/counted") == 1

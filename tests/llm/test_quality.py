@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
-from tests.llm.samples import ODD_ROWS, documents, odd_documents, prose, table
+from tests.llm.samples import ODD_ROWS, documents, odd_documents, prose, table, with_clashes
 from wattshed.jobs.benchmark import plan_text
 from wattshed.llm import plans, quality
 from wattshed.llm.dataset import read_text_table
@@ -24,7 +24,7 @@ def plain_counts(text: str | None) -> tuple:
     lines = [line for line in text.split("\n") if line.strip(" \t\r\x0b\x0c")]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = len({n + k for n, window in enumerate(windows) if seen[window] > 1 for k in range(3)})
+    repeated = len({n + k for n, three in enumerate(windows) if seen[three] > 1 for k in range(3)})
     n_symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(words) < 50 or 100 * repeated > 50 * len(words)
     n_copies = len(lines) - len(set(lines))
@@ -45,14 +45,23 @@ def test_odd_rows_are_counted_as_in_plain_python(spark):
     assert judged.where("kept IS NULL OR (base_failed AND kept)").count() == 0
 
 
+def test_rows_that_share_an_id_stay_only_together(spark):
+    rows = [(1, prose(1)), (1, prose(1)), (2, prose(2)), (2, None), (None, prose(3)), (4, "short")]
+    docs = with_clashes(table(spark, "documents", rows))
+    kept = quality.drop_low_quality(docs)
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id"), [(1,), (1,), (None,)])
+
+
 @pytest.mark.parametrize("texts", [[], [None, " "]], ids=["no rows", "no words"])
 def test_nothing_to_sketch(spark, texts):
-    assert_rows(quality.judge_quality(documents(spark, texts)).select("kept"), [(False,)] * len(texts))
+    judged = quality.judge_quality(documents(spark, texts))
+    assert_rows(judged.select("kept"), [(False,)] * len(texts))
 
 
 def test_overlapping_repeats_and_the_limits_of_the_base_rule(spark):
     rng, distinct = random.Random(2), [f"w{n}" for n in range(100)]
-    texts = [" ".join(rng.choices(["a", "b", "ab", "c\n"], k=rng.randrange(30))) for _ in range(300)]
+    texts = [" ".join(rng.choices(["a", "b", "ab", "c\n"], k=n % 30)) for n in range(300)]
     texts += [" ".join(distinct[:n]) for n in (49, 50)]
     texts += [" ".join(distinct[:n] + distinct[:25]) for n in (75, 74)]
     judged = quality.judge_quality(documents(spark, texts))
@@ -63,7 +72,7 @@ def test_overlapping_repeats_and_the_limits_of_the_base_rule(spark):
 def test_windows_that_only_share_a_hash_are_no_repeats(spark):
     word = F.col("id").cast("string")
     alike = spark.range(400_000).groupBy(F.hash(F.lit("a"), F.lit("b"), word))
-    one, other = alike.agg(F.collect_list(word).alias("words")).where("size(words) = 2").first().words
+    _, (one, other) = alike.agg(F.collect_list(word).alias("w")).where("size(w) = 2").first()
     measured = quality.measure_texts(documents(spark, [f"a b {one} a b {other}"]))
     assert measured.first().n_repeat_words == 0
 
@@ -84,8 +93,8 @@ def test_merged_sketches_give_the_fences_of_the_exact_quartiles(spark):
     signals = [quality.Signal("x", "value", "one", 0.0, two_sided=True)]
     rows = [("en", "web", float(value), 1) for value in values]
     measures = spark.createDataFrame(rows, "lang string, source string, value double, one int")
-    halves = [quality.sketch_signals(measures.where(w), signals) for w in ("value < 1", "value >= 1")]
-    merged = quality.merge_sketches(halves[0].union(halves[1]), ["lang", "source"], signals)
+    low, high = (quality.sketch_signals(measures.where(f"value {c} 1"), signals) for c in "<>")
+    merged = quality.merge_sketches(low.union(high), ["lang", "source"], signals)
 
     (fences,) = quality.adaptive_fences(materialize(merged), signals, reach=0).collect()
     assert fences.n_rows == len(values)
@@ -104,6 +113,7 @@ def test_a_corpus_keeps_its_good_documents_and_loses_its_junk(spark, corpus):
     judged = plans.quality_verdicts(spark, corpus)
     texts = rows_of(read_text_table(spark, corpus, "documents").select("doc_id", "text"))
     assert_rows(base_columns(judged), [(n, *plain_counts(text)) for n, text in texts])
-    labelled = judged.where("NOT base_failed").join(read_text_table(spark, corpus, "labels"), "doc_id")
+    labels = read_text_table(spark, corpus, "labels")
+    labelled = judged.where("NOT base_failed").join(labels, "doc_id")
     kept = dict(rows_of(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept[1] >= 0.99 and kept[0] <= 0.05

@@ -71,7 +71,7 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 @pytest.mark.parametrize(("max_distance", "cell_size"), [(3, 32), (1, 4), (0, 1)])
-def test_no_pair_is_lost_when_the_cells_of_a_dense_cluster_are_split(spark, max_distance, cell_size):
+def test_no_pair_is_lost_when_a_dense_cluster_is_split(spark, max_distance, cell_size):
     rng = random.Random(3)
     centre, unsteady = rng.getrandbits(64), [63, *rng.sample(range(63), 17)]
     values = {centre ^ sum(1 << bit for bit in rng.sample(unsteady, n % 7)) for n in range(500)}

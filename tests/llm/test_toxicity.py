@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 
 import pytest
 from hypothesis import given, settings
@@ -23,7 +24,8 @@ TERMS = ["idiot*", "scum", "loser", "fail", "go away"]
 HITS = {
     "You IDIOTS, idiot!!": ["idiot*"] * 2,
     "іdіоt ѕсum ΙDΙΟΤ": ["idiot*", "idiot*", "scum"],
-    "ｉｄｉｏｔ 𝐬𝐜𝐮𝐦 lo​s\xader l̶o̶s̶e̶r̶": ["idiot*", "loser", "loser", "scum"],
+    "ｉｄｉｏｔ 𝐬𝐜𝐮𝐦": ["idiot*", "scum"],
+    "lo\u200bs\xader l\u0336o\u0336ser": ["loser"] * 2,
     "1d10t id!ot $cum 5cum$$$ 1053r": ["idiot*", "idiot*", "loser", "scum", "scum"],
     "Go,\n away": ["go away"],
     "scumbag closer antiidiot fall 1053 go awayward": [],
@@ -46,6 +48,11 @@ def test_numbers_and_accents_are_left_alone():
     assert fold("$455, año!! Café !no") == ["455", "año", "café", "no"]
 
 
+def test_every_character_folds_and_other_scripts_lose_their_case():
+    assert fold(" ".join(map(chr, range(sys.maxunicode + 1))))
+    assert fold("ВРАНЬЁ ΒΛΑΚΑ") == fold("враньё βλακα")
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.from_regex(r"[ail]{1,3}( a)?\*?", fullmatch=True)), st.text("ail ", max_size=40))
 def test_the_automaton_finds_what_one_search_per_term_finds(terms, text):
@@ -58,7 +65,8 @@ def test_the_automaton_finds_what_one_search_per_term_finds(terms, text):
 
 def test_weights_add_up_and_thin_out_with_length(spark):
     texts = ["scum", "scum loser scum", "scum " + "word " * 399, "word " * 999_999 + "scum"]
-    scored = toxicity.score_toxicity(documents(spark, texts), Lexicon({"scum": 4, "loser": 1}, [], -3))
+    lexicon = Lexicon({"scum": 4, "loser": 1}, bias=-3)
+    scored = toxicity.score_toxicity(documents(spark, texts), lexicon)
     expected = [(logistic(1), 1), (logistic(6), 3), (logistic(-1), 1), (logistic(-2.96), 1)]
     assert_rows(scored.orderBy("doc_id").select("score", "n_hits"), expected, ordered=True)
 
@@ -90,7 +98,8 @@ def test_a_stem_is_learnt_but_not_the_words_of_a_much_copied_toxic_text(spark):
     lexicon = toxicity.learn_lexicon(documents(spark, texts), labels, max_examples=500)
 
     unseen = [insulting(prose(2000), 3000), "what an idiot", prose(1000), prose(2000)]
-    assert_rows(toxicity.drop_toxic(documents(spark, unseen), lexicon).select("doc_id"), [(2,), (3,)])
+    kept = toxicity.drop_toxic(documents(spark, unseen), lexicon)
+    assert_rows(kept.select("doc_id"), [(2,), (3,)])
 
 
 def test_held_out_documents_are_told_apart(spark, datasets):

@@ -49,7 +49,8 @@ def test_the_longest_fitting_rule_decides(spark):
     expected = [(page_id, *ADDRESSES[url]) for page_id, url in rows]
     assert_rows(judged.select("page_id", "host", "path", "rule"), expected)
     verdicts = {(rule.name, rule.verdict) for rule in plans.URL_RULES} | {(None, ALLOW)}
-    assert set(rows_of(judged.where("rule > '' OR host = ''").select("rule", "verdict"))) == verdicts
+    not_by_standing = judged.where("rule IS NOT NULL OR host = ''")
+    assert set(rows_of(not_by_standing.select("rule", "verdict"))) == verdicts
 
 
 def test_of_equal_rules_the_blocking_one_wins_and_no_pages_give_no_rows(spark):
@@ -67,7 +68,8 @@ def test_scores_are_personalised_page_rank_along_and_against_the_links(spark):
     weights = {TRUST: {0: 1.0, 5: 0.5}, DISTRUST: {1: 2.0}}
 
     def restarts(kind: str) -> np.ndarray:
-        return np.array([weights[kind].get(n, 0) for n in range(n_hosts)]) / sum(weights[kind].values())
+        given = np.array([weights[kind].get(host, 0) for host in range(n_hosts)])
+        return given / given.sum()
 
     def first_steps(moves: np.ndarray, kind: str) -> np.ndarray:
         step = DAMPING * (moves / np.maximum(moves.sum(axis=1, keepdims=True), 1)).T

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -26,21 +27,17 @@ Columns = Sequence[Sequence]
 SLICE_BYTES = 2**20
 
 _ARCHIVE = "wattshed.zip"
+_shipping = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send the library's source to the executors, once per application."""
-    context = spark.sparkContext
-    if any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
-        return
-    package, content = Path(wattshed.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    # Executors that start later fetch it too, so it has to outlive any one job's work folder.
-    target = shared_folder(spark) / f"wattshed-code-{uuid.uuid4().hex}" / _ARCHIVE
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.qualified())
+    with _shipping:
+        if not any(path.endswith(f"/{_ARCHIVE}") for path in spark.sparkContext.listFiles):
+            # Executors that start later fetch it too, so it outlives any one job's work folder.
+            target = shared_folder(spark) / f"wattshed-code-{uuid.uuid4().hex}" / _ARCHIVE
+            target.write_bytes(_zipped_source())
+            spark.sparkContext.addPyFile(target.qualified())
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
@@ -99,3 +96,11 @@ def map_batches(
 def offsets_of(lengths: Sequence[int]) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def _zipped_source() -> bytes:
+    package, content = Path(wattshed.__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    return content.getvalue()

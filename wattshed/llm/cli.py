@@ -1,4 +1,4 @@
-"""``python -m wattshed.llm <command>``: each operator from Parquet files to a new Parquet folder."""
+"""``python -m wattshed.llm <command>``: each operator from Parquet to a new Parquet folder."""
 
 from __future__ import annotations
 

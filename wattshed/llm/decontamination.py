@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.batches import Columns, map_batches, slices
-from wattshed.llm.frames import text_or_empty
+from wattshed.llm.frames import text_or_empty, without_ids
 from wattshed.llm.latent import LatentSpace, fit_space
 from wattshed.llm.passages import Passages, Words, hash_words
 from wattshed.llm.subsequence import STRETCH, Pattern
 from wattshed.schemas import BOOLEAN, DOUBLE, struct
-from wattshed.sources.storage import materialize
+from wattshed.sources.storage import materialize, no_rows
 
 # An item without an answer is taken as a text to complete, with so many last words as the answer.
 CLOSING_WORDS = 5
@@ -180,7 +180,7 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id is not among the ``leaks``."""
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    return without_ids(docs, leaks)
 
 
 def _search(texts: DataFrame, block: DataFrame, search: LeakSearch) -> DataFrame:
@@ -190,7 +190,7 @@ def _search(texts: DataFrame, block: DataFrame, search: LeakSearch) -> DataFrame
     schema = struct(ids, _EVIDENCE)
     words, answers = (hash_words(items[name].combine_chunks()) for name in ("text", "answer"))
     if not len(words.hashes):
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
 
     space = fit_space(texts, words, search.passage_words, search.rank, search.sample_docs)
     index = BenchmarkIndex(words, answers, space, search)

@@ -1,4 +1,4 @@
-"""Samples and intermediate tables that several of the text operators need."""
+"""Samples, filters and intermediate tables that several of the text operators need."""
 
 from __future__ import annotations
 
@@ -37,3 +37,9 @@ def sample_by_key(rows: DataFrame, key: str, limit: int) -> DataFrame:
     likely = rows.select(lot.alias("lot")).where(F.col("lot") < 2 * limit / n_rows)
     last = likely.orderBy("lot").limit(limit).agg(F.max("lot")).first()[0]
     return rows.where(lot <= F.lit(last))
+
+
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not in the stored table ``unwanted``; null equals null."""
+    ids = unwanted.select("doc_id").distinct()
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")

@@ -39,6 +39,7 @@ GUTTER = 2
 MAX_COLUMNS = 64
 MAX_CELL_WIDTH = 120
 MAX_CELL_LINES = 8
+MAX_TABLE_WIDTH = 400
 
 _OWN_LINES = BLOCKS | TABLE_PARTS | PREFORMATTED | {"option"}
 _BLOCK_DISPLAYS = frozenset("block flex grid list-item table table-row".split())
@@ -63,7 +64,7 @@ def _render_all(pages: pa.Array) -> Columns:
     return [[render_html(html) for html in pages.to_pylist()]]
 
 
-def _lines(nodes: Iterable[Element | str], verbatim: bool = False, tight: bool = False) -> list[str]:
+def _lines(nodes: list[Element | str], verbatim: bool = False, tight: bool = False) -> list[str]:
     flow = _Flow(verbatim, tight)
     flow.add_nodes(nodes)
     flow.end_line()
@@ -157,14 +158,8 @@ def _table(table: Element) -> list[str]:
     rows = list(_rows(table, stray))
     contents = [[_lines(cell.children) for cell in row] for row in rows]
     grid = _place(rows, contents)
-    if grid is None:
+    if grid is None or (edges := _column_edges(grid))[-1] > MAX_TABLE_WIDTH:
         return _lines(stray) + [line for row in contents for cell in row for line in cell]
-
-    edges = [0] * (MAX_COLUMNS + 1)
-    for cell in sorted((cell for row in grid for cell in row if cell.lines), key=lambda c: c.end):
-        reach = edges[cell.first] + max(map(_width, cell.lines)) + GUTTER
-        if reach > edges[cell.end]:
-            edges[cell.end :] = [reach] * (len(edges) - cell.end)
     return _lines(stray) + [line for row in grid for line in _row_lines(row, edges)]
 
 
@@ -202,6 +197,16 @@ def _place(rows: list[list[Element]], contents: list[list[list[str]]]) -> list[l
     return grid
 
 
+def _column_edges(grid: list[list[_Cell]]) -> list[int]:
+    """Where each column starts, so that every cell fits. An empty column takes no room."""
+    edges = [0] * (MAX_COLUMNS + 1)
+    for cell in sorted((cell for row in grid for cell in row if cell.lines), key=lambda c: c.end):
+        reach = edges[cell.first] + max(map(_width, cell.lines)) + GUTTER
+        if reach > edges[cell.end]:
+            edges[cell.end :] = [reach] * (len(edges) - cell.end)
+    return edges
+
+
 def _row_lines(row: list[_Cell], edges: list[int]) -> list[str]:
     lines = [""] * max(len(cell.lines) for cell in row)
     for cell in row:

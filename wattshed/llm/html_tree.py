@@ -61,6 +61,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))["']?)?""")
 _DECLARATION = re.compile(r"(?:^|;)\s*+([a-z-]++)\s*+:\s*+([a-z-]++)")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 
 
@@ -72,12 +73,15 @@ class Element:
     children: list[Element | str] = field(default_factory=list)
     displayed: bool = True
     visible: bool = True
+    depth: int = 0
 
 
 def parse_html(html: str) -> Element:
     """The body of a page, without what is not displayed."""
     builder, position = _TreeBuilder(), 0
-    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("﻿")
+    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
+    # Python refuses to convert so many digits. Like a reference to zero, they name no character.
+    html = _ENDLESS_REFERENCE.sub("&#0", html)
     while markup := _MARKUP.search(html, position):
         builder.add_text(unescape(html[position : markup.start()]))
         position, tag = markup.end(), (markup["tag"] or "").lower()
@@ -112,8 +116,9 @@ class _TreeBuilder:
             self._close(*_IMPLIED_ENDS[tag])
 
         element = _element(tag, source, self.open[-1])
-        if len(self.open) > MAX_DEPTH:
+        if self.open[-1].depth == MAX_DEPTH:
             self.open.pop()
+        element.depth = self.open[-1].depth + 1
         if element.displayed:
             self.open[-1].children.append(element)
         self.open.append(element)

@@ -16,32 +16,33 @@ import ahocorasick
 
 STEM_MARK = "*"
 
-# Cyrillic, Greek and other letters that look like the Latin one they are listed under.
+# Cyrillic, Greek and other letters that look like the Latin one they are listed under, as they are
+# or as capitals. A capital is listed only where it looks like another letter than its small form.
 HOMOGLYPHS = {
-    "a": "аАαΑɑ",
-    "b": "ВЬΒ",
-    "c": "сСϲ",
+    "a": "аαɑ",
+    "b": "вьβ",
+    "c": "сϲ",
     "d": "ԁ",
-    "e": "еЕεΕ",
+    "e": "еε",
     "g": "ɡ",
-    "h": "һНΗ",
-    "i": "іІιΙıİ",
-    "j": "јЈ",
-    "k": "кКκΚ",
+    "h": "һнη",
+    "i": "іιı",
+    "j": "ј",
+    "k": "кκ",
     "l": "ӏł",
-    "m": "мМΜ",
+    "m": "мμ",
     "n": "Ν",
-    "o": "оОοΟø",
-    "p": "рРρΡ",
+    "o": "оοø",
+    "p": "рρ",
     "q": "ԛ",
-    "s": "ѕЅ",
-    "t": "тТτΤ",
+    "s": "ѕ",
+    "t": "тτ",
     "u": "υ",
     "v": "ν",
     "w": "ԝω",
-    "x": "хХχΧ",
-    "y": "уУγΥ",
-    "z": "Ζ",
+    "x": "хχ",
+    "y": "уγΥ",
+    "z": "ζ",
 }
 
 # Digits and signs that are written for letters. A 1 may be an i or an l, and is left for matching.

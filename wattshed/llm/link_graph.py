@@ -7,7 +7,7 @@ them from blocked seeds (Krishnan and Raj, "Web Spam Detection with Anti-Trust R
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.frames import store_bucketed
@@ -58,6 +58,9 @@ def propagate(
             scores = materialize(scores)
 
     totals = dict(scores.groupBy("kind").sum("score").collect())
-    sums = {kind: F.sum(F.when(F.col("kind") == kind, F.col("score"))) for kind in (TRUST, DISTRUST)}
-    scaled = [F.zeroifnull(sums[kind] / (totals.get(kind) or 1)).alias(kind) for kind in sums]
-    return scores.groupBy("host").agg(*scaled)
+
+    def share(kind: str) -> Column:
+        own = F.sum(F.when(F.col("kind") == kind, F.col("score")))
+        return F.zeroifnull(own / (totals.get(kind) or 1)).alias(kind)
+
+    return scores.groupBy("host").agg(share(TRUST), share(DISTRUST))

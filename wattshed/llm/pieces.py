@@ -32,7 +32,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 from sentencepiece import SentencePieceProcessor
 
-from wattshed.llm.batches import Columns, map_batches, offsets_of, record_batch, ship_package, slices
+from wattshed.llm.batches import (
+    Columns,
+    map_batches,
+    offsets_of,
+    record_batch,
+    ship_package,
+    slices,
+)
 from wattshed.llm.frames import store_bucketed, text_or_empty
 from wattshed.llm.vocabularies import WORD_MARKER
 from wattshed.schemas import BIGINT, BINARY, INT, STRING, struct

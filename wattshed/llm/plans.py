@@ -65,12 +65,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts, and whether it is kept by the standards of its language and source."""
+    """Each document's counts, and whether it meets the standards of its language and source."""
     return quality.judge_quality(read_text_table(spark, data_dir, "documents"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known forms."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known forms."""
     docs = read_text_table(spark, data_dir, "documents")
 
     def of_kinds(*kinds: str) -> Column:

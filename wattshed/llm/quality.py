@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.frames import text_or_empty
+from wattshed.llm.frames import text_or_empty, without_ids
 from wattshed.operators.skew import hot_keys, salted_join
 from wattshed.sources.storage import materialize
 
@@ -95,7 +95,7 @@ def sketch_signals(measures: DataFrame, signals: Sequence[Signal] = SIGNALS) ->
 def merge_sketches(
     sketches: DataFrame, keys: Sequence[str], signals: Sequence[Signal] = SIGNALS
 ) -> DataFrame:
-    """Merge sketches per ``keys``: those of several deliveries, or of all of a language's sources."""
+    """Merge sketches per ``keys``: those of several deliveries, or of a language's sources."""
     merged = [F.kll_merge_agg_double(s.name, SKETCH_SIZE).alias(s.name) for s in signals]
     return sketches.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), *merged)
 
@@ -123,7 +123,8 @@ def adaptive_fences(
         F.coalesce(*[F.col(level)[s.name] for level in ("own", "wider", "widest")]).alias(s.name)
         for s in signals
     ]
-    return own.join(wider, "language").withColumn("widest", widest).select("group", "n_rows", *chosen)
+    levels = own.join(wider, "language").withColumn("widest", widest)
+    return levels.select("group", "n_rows", *chosen)
 
 
 def judge_quality(
@@ -157,6 +158,16 @@ def judge_quality(
     )
 
 
+def drop_low_quality(docs: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``verdicts`` keep.
+
+    By default they are those of :func:`judge_quality`. Rows with the same id, null included, stay
+    only if all of them pass.
+    """
+    verdicts = judge_quality(docs) if verdicts is None else verdicts
+    return without_ids(docs, materialize(verdicts.where("NOT kept").select("doc_id")))
+
+
 def _group() -> Column:
     """As a struct, the pair equals itself in a join even where a part of it is null."""
     return F.struct("lang", "source").alias("group")

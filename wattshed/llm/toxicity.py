@@ -92,7 +92,8 @@ def learn_lexicon(
     them, so that a word which merely accompanies insults ends up without weight.
 
     Null labels and ids are skipped, and an id with both labels is toxic. Copies of a text count
-    once. Without examples of both kinds, ``starter`` is returned as it is.
+    once, and an id with several texts gives the one that sorts last. Without examples of both
+    kinds, ``starter`` is returned as it is.
     """
     marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     marks = materialize(marks.agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic")))
@@ -109,7 +110,8 @@ def learn_lexicon(
     if not (n_toxic and n_clean):
         return starter
 
-    terms = list(dict.fromkeys([*starter.weights, *_typical(examples, n_toxic, n_clean, max_terms)]))
+    candidates = _typical(examples, n_toxic, n_clean, max_terms)
+    terms = list(dict.fromkeys([*starter.weights, *candidates]))
     hits = _hit_lists(examples, Matcher(terms, starter.exceptions))
     prior = np.array([starter.weights.get(term, 0.0) for term in terms])
     weights, bias = fit_weights(hits, prior, starter.bias)
