@@ -68,6 +68,6 @@ def lifecycle_report(raw: ReadingsTable, rollups: Sequence[RollupTable]) -> Data
         counts = remaining.groupBy("meter_id", bucket).agg(F.sum("raw_rows").alias("raw_rows"))
         buckets = rollup.read().join(counts, BUCKET_KEY, "left")
         dated = buckets.withColumn("day", epoch_day("bucket")).join(days, "day", "left")
-        return figures(dated, state.alias("chunk_state"), F.zeroifnull("raw_rows").alias("raw_rows"))
+        return figures(dated, state.alias("chunk_state"), "raw_rows").fillna({"raw_rows": 0})
 
     return union_labelled("width", {rollup.policy.label: report(rollup) for rollup in rollups})

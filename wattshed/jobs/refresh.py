@@ -61,13 +61,17 @@ def refresh_full(
     Once retention has taken old readings out, the rollups are all that is left of them, and a
     rebuild has to be confirmed with ``discard_history``.
     """
-    if raw.retired_days() and not discard_history:
-        raise ValueError("a rebuild would lose the history of the chunks that retention dropped")
-    build_rollups(raw.scan(), rollups)
+    if not discard_history:
+        _require_whole_history(raw)
+    last_id = raw.last_id()
+    steps = [Step(CAUGHT_UP, last_id), Step(RETIRED_DAYS, last_id)]
+    build_rollups(raw.scan().where(_has_id_in(None, last_id)), rollups, steps)
 
 
-def build_rollups(readings: DataFrame, rollups: Sequence[RollupTable]) -> None:
-    """Replace the rollups by those of ``readings``.
+def build_rollups(
+    readings: DataFrame, rollups: Sequence[RollupTable], steps: Sequence[Step] = ()
+) -> None:
+    """Replace the rollups by those of ``readings``, which include the effect of ``steps``.
 
     Only the finest is computed from the readings. Each other one adds up the sums and counts of
     the one before, if its buckets are made up of those: the same means from far fewer rows.
@@ -76,18 +80,18 @@ def build_rollups(readings: DataFrame, rollups: Sequence[RollupTable]) -> None:
     for rollup in sorted(rollups, key=lambda rollup: rollup.policy.width):
         width = rollup.policy.width
         if finer is None or width % finer.policy.width:
-            rollup.overwrite(bucket_totals(readings, width))
+            rollup.overwrite(bucket_totals(readings, width), steps)
         else:
-            rollup.overwrite(add_totals(finer.read(), width))
+            rollup.overwrite(add_totals(finer.read(), width), steps)
         finer = rollup
 
 
 def build_until_run(raw: ReadingsTable, rollup: RollupTable, run_at: datetime) -> None:
     """Replace a rollup by all buckets up to the end of the policy window of ``run_at``."""
+    _require_whole_history(raw)
     _, end = rollup.policy.window(run_at)
     totals = bucket_totals(raw.scan(None, end - MICROSECOND), rollup.policy.width)
-    rollup.overwrite(totals)
-    rollup.record(Step(POLICY_RUNS, epoch_micros(run_at)))
+    rollup.overwrite(totals, [Step(POLICY_RUNS, epoch_micros(run_at))])
 
 
 def refresh_range(
@@ -213,25 +217,23 @@ def catch_up(raw: ReadingsTable, rollups: Sequence[RollupTable]) -> None:
     Ids rise from load to load, so the new readings are found from Parquet statistics. A rollup
     that does not exist yet is built.
     """
-    raw.recover()
     step = Step(CAUGHT_UP, raw.last_id())
     if missing := [rollup for rollup in rollups if not rollup.exists()]:
         refresh_full(raw, missing)
-    if behind := [r for r in rollups if r not in missing and not r.has_applied(step)]:
+    if behind := [rollup for rollup in rollups if not rollup.has_applied(step)]:
         reached = [rollup.last_step(CAUGHT_UP) for rollup in behind]
-        is_new = _has_id_above(None if None in reached else min(reached))
+        is_new = _has_id_in(None if None in reached else min(reached), step.number)
         new = raw.read().where(is_new)
         _take_in(raw, behind, new, _days_of(new), is_new)
-    for rollup in rollups:
+    for rollup in behind:
         rollup.record(step)
 
 
 def add_readings_of_retired_days(raw: ReadingsTable, rollup: RollupTable) -> None:
     """Add to ``rollup``, once each, the readings that came for a day after it was dropped."""
-    raw.recover()
     step = Step(RETIRED_DAYS, raw.last_id())
     if chunks := raw.chunks_of_days(raw.retired_days()).intersection(raw.partitions()):
-        unseen = raw.is_retired() & _has_id_above(rollup.last_step(RETIRED_DAYS))
+        unseen = raw.is_retired() & _has_id_in(rollup.last_step(RETIRED_DAYS), step.number)
         rollup.append(bucket_totals(raw.read(chunks).where(unseen), rollup.policy.width), step)
     rollup.record(step)
 
@@ -281,7 +283,7 @@ def _take_in(
     days: set[int],
     is_new: Column,
 ) -> None:
-    """Mend the buckets of ``new`` readings, which lie on ``days`` and meet ``is_new`` in ``raw``."""
+    """Mend the buckets of the ``new`` readings, which lie on ``days`` and meet ``is_new``."""
     whole_days = raw.read(raw.chunks_of_days(days - raw.retired_days())).where(~raw.is_retired())
     finest = common_width(rollup.policy for rollup in rollups)
     touched = [F.bool_or(is_new).alias("touched")]
@@ -296,8 +298,13 @@ def _take_in(
     run_together(raw.spark, mend, rollups)
 
 
-def _has_id_above(last_id: int | None) -> Column:
-    return F.lit(True) if last_id is None else F.col("id") > last_id
+def _require_whole_history(raw: ReadingsTable) -> None:
+    if raw.retired_days():
+        raise ValueError("a rebuild would lose the history of the chunks that retention dropped")
+
+
+def _has_id_in(after: int | None, until: int) -> Column:
+    return F.col("id") <= until if after is None else F.col("id").between(after + 1, until)
 
 
 def _days_of(readings: DataFrame) -> set[int]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import timedelta
 from typing import Self
 
@@ -56,9 +56,9 @@ class ReadingsTable(ChunkedTable):
         except FileNotFoundError:
             return cls(spark, path).create()
 
-    def overwrite(self, rows: DataFrame) -> Self:
+    def overwrite(self, rows: DataFrame, steps: Iterable[Step] = ()) -> Self:
         """Replace the table with readings that have their ids; bad input leaves it as it was."""
-        return self._overwrite(rows, {})
+        return self._overwrite(rows, {"steps": dict(steps)})
 
     def copy_from(self, source: ReadingsTable) -> Self:
         """Replace the table with the readings of ``source``, and with all that it remembers."""
@@ -68,7 +68,7 @@ class ReadingsTable(ChunkedTable):
 
     def last_id(self) -> int:
         """The highest id ever stored. Any reading that is appended later gets a higher one."""
-        return self._state().get("last_id", 0)
+        return self.recover().get("last_id", 0)
 
     def retire_chunks(self, chunks: Collection[int], archive: Location) -> None:
         """Move ``chunks`` to a new folder in ``archive``, and remember the days that they left."""

@@ -188,9 +188,9 @@ class PartitionedTable:
         self.recover()
         return self
 
-    def overwrite(self, rows: DataFrame) -> Self:
-        """Replace the table, its settings and its memory of steps included, with ``rows``."""
-        self._rebuild(rows, lambda staged: {})
+    def overwrite(self, rows: DataFrame, steps: Iterable[Step] = ()) -> Self:
+        """Replace the table and its settings with ``rows``, and its memory with ``steps``."""
+        self._rebuild(rows, lambda staged: {"steps": dict(steps)})
         return self
 
     def append(self, rows: DataFrame, step: Step) -> bool:
