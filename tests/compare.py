@@ -59,7 +59,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert result.dtypes == list(zip(expected.columns, types))
         # Times are compared as numbers, as a chunk may begin or end outside of Python's years.
         times = [name for name, kind in result.dtypes if kind == "timestamp"]
-        columns = [f'epoch_us("{name}")' if name in times else f'"{name}"' for name in result.columns]
+        columns = [f'epoch_us("{n}")' if n in times else f'"{n}"' for n in result.columns]
         numeric = result.withColumns({name: F.unix_micros(name) for name in times})
         assert_rows(numeric, expected.project(", ".join(columns)).fetchall())
 

@@ -125,7 +125,7 @@ def test_from_a_csv_file_to_every_panel_on_nothing_but_the_librarys_own_files(in
     run("load-csv ~/history.csv ~/readings")
     trials = ask("performance-study ~/readings 1a ~/study --at 2024-02-20 --runs 1")
     assert len(trials) == 24
-    assert {(row["phase"], row["n_compacted"]) for row in trials} == {("before", "0"), ("after", "1")}
+    assert all(int(row["n_compacted"]) == (row["phase"] == "after") for row in trials)
 
     logs = "--logs 1-day=~/study/before/1-day/timings"
     assert len({row["panel"] for row in ask(f"dashboard ~/readings {logs} --end 2024-02-20")}) == 6

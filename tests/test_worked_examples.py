@@ -19,7 +19,7 @@ def around(spark):
 
     def build(start, end=NOW):
         times = [end, end + MICROSECOND, at("03-01 08:00"), at("03-01 09:00"), start]
-        rows = zip([B, B, B, A, A, A], [*times, start - MICROSECOND], [1.0, 2.0, 4.0, 8.0, 16.0, 32.0])
+        rows = zip([B, B, B, A, A, A], [*times, start - MICROSECOND], [1, 2, 4, 8, 16, 32])
         return readings(spark, [reading(meter, ts, x, energy=x / 4) for meter, ts, x in rows])
 
     return build
@@ -47,7 +47,8 @@ def runs(spark):
 def files(spark):
     sizes = [("t", "before", 70), ("t", "before", 30), ("t", "after", 40), ("t", "after", None)]
     sizes += [("emptied", "before", 5), ("emptied", "after", None), ("new", "after", 9)]
-    return frame(spark, CHUNK_FILE, [dict(zip(("table_name", "phase", "size_bytes"), s)) for s in sizes])
+    names = "table_name", "phase", "size_bytes"
+    return frame(spark, CHUNK_FILE, [dict(zip(names, size)) for size in sizes])
 
 
 def test_recent_readings(around):
@@ -134,7 +135,8 @@ def test_measure_consistency(spark):
         {"frequency": None},
     ]
     rows = [reading(A, NOW, **fitting | change) for change in changes] + [reading(B, NOW)]
-    assert_rows(quality.measure_consistency(readings(spark, rows)), [(A, 6, 2, 2, 1), (B, 1, 1, 0, 0)])
+    expected = [(A, 6, 2, 2, 1), (B, 1, 1, 0, 0)]
+    assert_rows(quality.measure_consistency(readings(spark, rows)), expected)
 
 
 def test_arrival_lateness(spark):
@@ -182,7 +184,8 @@ def test_timing_stats(runs):
 
 
 def test_timing_change(runs):
-    assert_rows(timings.timing_change(runs), [("1-day", "Q1", 20, 15, -25), ("1-day", "Q2", 0, 4, None)])
+    expected = [("1-day", "Q1", 20, 15, -25), ("1-day", "Q2", 0, 4, None)]
+    assert_rows(timings.timing_change(runs), expected)
 
 
 def test_rollup_speedup(runs):

@@ -73,7 +73,7 @@ TIMELESS_REPORTS = (
     voltage.voltage_excursions,
 )
 
-# Reports that also depend on the clock, with the furthest that each looks back, if there is a limit.
+# Reports that also depend on the clock, with how far each looks back at most.
 CLOCKED_REPORTS = {
     energy.hourly_today_vs_yesterday: 2 * DAY,
     energy.monthly_energy_by_region: 366 * DAY,

@@ -11,14 +11,15 @@ from wattshed.session import shuffle_partitions
 MIN_SLICE_ROWS = 64
 
 
-def hot_keys(counts: DataFrame, *keys: str) -> DataFrame:
+def hot_keys(counts: DataFrame, *keys: str, least: int = MIN_SLICE_ROWS) -> DataFrame:
     """The keys too large for one shuffle partition, each with the ``n_slices`` to cut it into.
 
-    ``counts`` is a stored table of the ``n_rows`` of every key. A hot key has more than half of
-    a partition's fair share, so there are fewer than two per partition: few enough to broadcast.
+    ``counts`` is a stored table of the ``n_rows`` of every key. A hot key has more than ``least``
+    rows and more than half of a partition's fair share. So there are fewer than two per partition:
+    few enough to broadcast.
     """
     total = counts.agg(F.sum("n_rows")).first()[0] or 0
-    share = max(total // (2 * shuffle_partitions(counts.sparkSession)) + 1, MIN_SLICE_ROWS)
+    share = max(total // (2 * shuffle_partitions(counts.sparkSession)) + 1, least)
     hot = counts.where(F.col("n_rows") > share)
     return F.broadcast(hot.select(*keys, F.ceil(F.col("n_rows") / share).alias("n_slices")))
 

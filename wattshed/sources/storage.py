@@ -62,7 +62,11 @@ class Location:
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        # Joined in the JVM, the paths take one call to fetch instead of several each.
+        jvm, statuses = self.spark._jvm, file_system.listStatus(path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\0")
+        return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
 
     def files(self) -> Iterator[FileStatus]:
         """This file, or every file below this folder, whatever its name."""
