@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.samples import ODD_TEXTS, prose, table, with_clashes
@@ -95,6 +96,15 @@ def test_an_endless_conversation_is_split_without_losing_a_turn(spark, template)
     assert_rows(digests_of(formatted, template), [plain_digests(7, [row[2:] for row in rows])])
 
 
+def test_a_section_swollen_by_ties_is_formatted_by_many_tasks(spark, template):
+    turns = [(n % 2, "assistant", prose(n % 1000, 20)) for n in range(6000)]
+    rows = table(spark, "conversations", [(None, *turn) for turn in turns] + [(1, 0, "user", "a")])
+    formatted = chat.format_conversations(rows, template)
+    assert formatted.select(F.spark_partition_id()).distinct().count() > 2
+    expected = [(None, [turn[1:] for turn in sorted(turns)]), (1, [("user", "a")])]
+    assert_rows(digests_of(formatted, template), [plain_digests(*known) for known in expected])
+
+
 def test_a_table_of_conversations_survives_the_round_trip(spark, corpus, template):
     turns: dict[int, list] = {}
     for conv_id, _, *turn in sorted(rows_of(read_text_table(spark, corpus, "conversations"))):

@@ -27,7 +27,10 @@ from pyspark.sql.types import ArrayType, StructType
 
 from wattshed.llm.batches import Columns, map_batches, offsets_of
 from wattshed.llm.frames import text_or_empty
+from wattshed.operators.filters import union_all
+from wattshed.operators.skew import hot_keys
 from wattshed.schemas import BIGINT, BOOLEAN, INT, STRING, struct
+from wattshed.sources.storage import materialize
 
 END_OF_TEXT, TURN_START, TURN_END = CONTROLS = ("<|endoftext|>", "<|im_start|>", "<|im_end|>")
 
@@ -134,7 +137,9 @@ def format_conversations(
 
     An ordinary conversation is one row. So that an endless one neither fills a task's memory nor
     keeps it busy alone, each ``turns_per_section`` turn numbers form a section, within which a new
-    part begins after the turn that reaches ``tokens_per_part``. No turn is cut or left out.
+    part begins after the turn that reaches ``tokens_per_part``. A section that repeated numbers
+    make too large for one task is cut into ranges first, so its parts are numbered with holes. No
+    turn is cut or left out.
 
     Turns go by number, then role, then text, and repeated rows are all kept. Those without a
     number come last, in a null section. A null role or text is an empty one, and rows without a
@@ -155,19 +160,17 @@ def format_conversations(
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return _in_batches(
-            (*key, number, *assemble(segments))
-            for key, section in groupby(_rows(batches), itemgetter("conv_id", "section"))
-            for number, segments in enumerate(parts(section))
+            (*key.values(), number, *assemble(segments))
+            for (key, first), section in groupby(_rows(batches), itemgetter("key", "first_part"))
+            for number, segments in enumerate(parts(section), first)
         )
 
     section = F.floor(F.col("turn") / turns_per_section).alias("section")
-    ordered = (
-        turns.select("conv_id", section, "turn", text_or_empty("role"), text_or_empty())
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
-    )
-    tokens = struct(part=INT, input_ids=ArrayType(INT), loss_mask=ArrayType(BOOLEAN))
-    return map_batches(ordered, sequences, struct(_fields(ordered, "conv_id", "section"), tokens))
+    key = F.struct("conv_id", section).alias("key")
+    rows = turns.select(key, "turn", text_or_empty("role"), text_or_empty())
+    tokens = struct(part=BIGINT, input_ids=ArrayType(INT), loss_mask=ArrayType(BOOLEAN))
+    schema = struct(rows.schema["key"].dataType, tokens)
+    return map_batches(_dealt_in_order(rows, turns_per_section), sequences, schema)
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -225,6 +228,22 @@ def conversation_digests(decoded: DataFrame) -> DataFrame:
     return map_batches(ordered, digests, schema)
 
 
+def _dealt_in_order(rows: DataFrame, usual_size: int) -> DataFrame:
+    """Each section's rows in order within one task, or for a hot section in ranges over many."""
+    sizes = materialize(rows.groupBy("key").agg(F.count("*").alias("n_rows")))
+    hot = hot_keys(sizes, "key", least=usual_size)
+    order = ["key", "turn", "role", "text"]
+    whole = rows.join(hot, "key", "left_anti").repartition("key")
+    in_ranges = (
+        rows.join(hot, "key", "left_semi")
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(*order, "origin")
+        .select(*order, F.shiftleft(F.spark_partition_id().cast("long"), 32).alias("first_part"))
+    )
+    dealt = whole.withColumn("first_part", F.lit(0)), in_ranges
+    return union_all(part.sortWithinPartitions(*order) for part in dealt)
+
+
 def _fields(rows: DataFrame, *names: str) -> StructType:
     return struct(**{name: rows.schema[name].dataType for name in names})
 

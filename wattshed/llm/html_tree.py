@@ -61,7 +61,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))["']?)?""")
 _DECLARATION = re.compile(r"(?:^|;)\s*+([a-z-]++)\s*+:\s*+([a-z-]++)")
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
+_ENDLESS_CODE = re.compile(r"&#[0-9]{100,}")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 
 
@@ -80,8 +80,8 @@ def parse_html(html: str) -> Element:
     """The body of a page, without what is not displayed."""
     builder, position = _TreeBuilder(), 0
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
-    # Python refuses to convert so many digits. Like a reference to zero, they name no character.
-    html = _ENDLESS_REFERENCE.sub("&#0", html)
+    # Python refuses to convert so many digits. Like the code zero, they name no character.
+    html = _ENDLESS_CODE.sub("&#0", html)
     while markup := _MARKUP.search(html, position):
         builder.add_text(unescape(html[position : markup.start()]))
         position, tag = markup.end(), (markup["tag"] or "").lower()
