@@ -1,3 +1,3 @@
 """Electricity-meter telemetry on Spark: ingestion, chunked storage, rollups and reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
