@@ -63,6 +63,14 @@ def test_a_half_written_json_file_reads_as_its_earlier_content(home):
     assert read_json(file) == {"steps": {"ü": 1}}
 
 
+def test_children_are_listed_whatever_their_names(home, tmp_path):
+    assert home.children() == (home / "missing").children() == []
+    names = ["_hidden", "a, b", "line\nbreak", "ü 100%"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert home.children() == names
+
+
 def test_containment_goes_by_whole_names(home):
     assert (home / "a").contains(home / "a/b")
     assert not (home / "a").contains(home / "ab")

@@ -65,7 +65,7 @@ class Location:
         # Joined in the JVM, the paths take one call to fetch instead of several each.
         jvm, statuses = self.spark._jvm, file_system.listStatus(path)
         paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        joined = getattr(jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\0")
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
 
     def files(self) -> Iterator[FileStatus]:
