@@ -19,22 +19,27 @@ from wattshed.operators.skew import hot_keys, salted_join
 from wattshed.schemas import BIGINT, struct
 from wattshed.sources.storage import materialize
 
+EDGES_PER_TASK = 2**18
+
 _EDGE = struct(high=BIGINT, low=BIGINT)
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
+def connected_components(pairs: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node, root`` for each node of a two-column table of pairs of whole numbers.
 
-    The root is the smallest node that can be reached. Nodes that are paired only with
-    themselves or with null have no row. The result is stored.
+    The root is the smallest node that can be reached. Nodes that are paired only with themselves
+    or with null have no row. The result is stored. Before each pass, tasks settle what they can
+    within portions of ``edges_per_task``, which saves passes and changes no result.
     """
-    edges = materialize(_contract(pairs.dropna()))
+    edges = materialize(_contract(pairs.dropna(), edges_per_task))
     while True:
+        portions = edges.coalesce(edges.count() // edges_per_task + 1)
+        edges = materialize(_contract(portions, edges_per_task))
         nodes = materialize(_neighbourhoods(edges))
         in_between = (F.col("n_lower") > 1) | ((F.col("n_lower") > 0) & (F.col("n_higher") > 0))
         if nodes.where(in_between).isEmpty():
             return nodes.select("node", F.col("least").alias("root"))
-        edges = materialize(_contract(_towards_least(edges, nodes)).distinct())
+        edges = materialize(_towards_least(edges, nodes).distinct())
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
@@ -64,12 +69,12 @@ def _towards_least(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return salted_join(lowered, least, hot).select(moved.alias("high"), "least")
 
 
-def _contract(pairs: DataFrame) -> DataFrame:
-    """Replace the pairs within each batch by stars, which thins out dense clusters at once."""
+def _contract(pairs: DataFrame, portion_size: int) -> DataFrame:
+    """Replace the pairs of each portion by stars, which thins out dense clusters at once."""
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            ends = np.concatenate([column.to_numpy() for column in batch.columns])
+        for portion in _portions(batches, portion_size):
+            ends = np.concatenate([column.to_numpy() for column in portion.columns])
             nodes, numbered = np.unique(ends, return_inverse=True)
             roots = nodes[_local_roots(*numbered.reshape(2, -1), len(nodes))]
             yield nodes[roots != nodes], roots[roots != nodes]
@@ -77,6 +82,19 @@ def _contract(pairs: DataFrame) -> DataFrame:
     return map_batches(pairs, stars, _EDGE)
 
 
+def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Consecutive batches, put together until they have ``size`` rows."""
+    waiting, n_rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_rows += len(batch)
+        if n_rows >= size:
+            yield pa.Table.from_batches(waiting)
+            waiting, n_rows = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _local_roots(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     roots = np.arange(n_nodes)
     while (apart := roots[left] != roots[right]).any():
