@@ -15,6 +15,7 @@ from xxhash import xxh64_intdigest
 from tests.compare import assert_rows, rows_of
 from tests.llm.samples import ODD_ROWS, documents, odd_documents, prose, table, with_clashes
 from tests.samples import frame
+from wattshed.jobs.benchmark import plan_text
 from wattshed.llm import plans, simhash
 from wattshed.llm.components import connected_components
 from wattshed.llm.dataset import read_text_table
@@ -89,11 +90,11 @@ def test_components_of_a_chain_a_hub_and_scattered_pairs(spark):
     pairs = list(pairwise(rng.sample(range(-100, 100), 200)))
     pairs += [(2000, leaf) for leaf in range(1000, 1500)]
     pairs += [tuple(rng.sample(range(3000, 3300), 2)) for _ in range(150)]
-    # With one pair per batch, nothing is settled within a task.
+    # With one pair per batch and portion, nothing is settled within a task.
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
     edges = frame(session, struct(a=BIGINT, b=BIGINT), [*pairs, (7000, 7000), (7001, None)])
-    assert_rows(connected_components(edges), plain_roots(pairs).items())
+    assert_rows(connected_components(edges, edges_per_task=1), plain_roots(pairs).items())
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
@@ -106,6 +107,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(kept.select("doc_id", "text"), [rows[1], *rows[4:8], (10, prose(5))])
 
 
+def test_dropping_shuffles_the_texts_once(spark, corpus):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_text(simhash.drop_near_duplicates(read_text_table(session, corpus, "documents")))
+    assert len(re.findall(r"\) Exchange\nInput.*\b(?:row|valueSet|text)#", plan)) == 1, plan
+
+
 def test_the_groups_of_a_corpus_are_those_of_comparing_all_pairs(spark, corpus):
     texts = rows_of(read_text_table(spark, corpus, "documents").select("doc_id", "text"))
     expected = [(doc_id, f"{value:016x}", name) for doc_id, value, name in plain_groups(texts)]

@@ -119,7 +119,9 @@ def drop_near_duplicates(
     _, classes = _classes(docs, shingle_words)
     leaders = _leaders(classes, max_distance, cell_size).where(F.col("leader") == F.col("first"))
     wanted = leaders.select(F.col("leader").alias("identity"))
-    once = docs.groupBy(_identity()).agg(F.first(F.struct("*")).alias("row"))
+    # With keys of exactly the same type, the join reuses the shuffle that removes repeated rows.
+    identity = _identity().cast(wanted.schema["identity"].dataType).alias("identity")
+    once = docs.groupBy(identity).agg(F.first(F.struct("*")).alias("row"))
     return once.join(wanted, "identity", "left_semi").select("row.*")
 
 
