@@ -18,8 +18,8 @@ from wattshed.clock import MINUTE
 from wattshed.jobs import region_report
 from wattshed.plans.snapshot import AS_OF, stored_readings
 from wattshed.schemas import LATE_READING, MESSAGE, READING
+from wattshed.sources import storage
 from wattshed.sources.readings import ReadingsTable
-from wattshed.sources.storage import shared_folder
 
 HISTORY = "header\n1a,2024-02-01T00:00:00,3,,,,0.25\n"
 MESSAGES = [
@@ -135,10 +135,10 @@ def test_from_a_csv_file_to_every_panel_on_nothing_but_the_librarys_own_files(in
     assert "mine" in {row["subject"] for row in ask("performance-panel ~/trial")}
 
 
-def test_a_command_leaves_no_intermediate_files(spark, deployment, ask):
-    before = shared_folder(spark).children()
+def test_a_command_leaves_no_intermediate_files(home, deployment, ask, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda spark: home / "shared")
     assert ask("report base-load-fit ~/readings") and ask("check-csv ~/history.csv")
-    assert shared_folder(spark).children() == before
+    assert (home / "shared").exists() and (home / "shared").children() == []
 
 
 def test_narrowing_a_scan_to_a_reports_look_back_changes_no_answer(spark, awkward):
