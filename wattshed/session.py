@@ -15,8 +15,12 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 16
 
-# Spark's default timestamp encoding has no statistics, so time filters could skip no row group.
-_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_SETTINGS = {
+    # Spark's default timestamp encoding has no statistics, so time filters could skip no row group.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # By default each chunk is listed by a task of its own, which costs more than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
 
 
 def build_session(
