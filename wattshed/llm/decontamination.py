@@ -12,7 +12,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +32,7 @@ CLOSING_WORDS = 5
 
 _EVIDENCE = struct(common_share=DOUBLE, answer_found=BOOLEAN, similarity=DOUBLE)
 _AT_ONCE = 1024
+_PAIRS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,9 @@ class LeakSearch:
     The space has ``rank`` dimensions and is fitted on at most ``sample_docs`` documents. Pairs of
     passages with a cosine of ``min_similarity`` are candidates. A copy has ``copy_share`` of the
     words of the item's passage in order. A paraphrase has ``paraphrase_share`` of them, and
-    ``answer_share`` of the answer's. Fewer than ``min_words`` in common are taken for chance. The
-    benchmark is searched in blocks of about ``block_bytes``, which bounds what is broadcast.
+    ``answer_share`` of the answer's. Fewer than ``min_words`` in order, or less than
+    ``paraphrase_share`` of the passage's IDF weight, are taken for chance. The benchmark is
+    searched in blocks of about ``block_bytes``, which bounds what is broadcast.
     """
 
     passage_words: int = 48
@@ -69,7 +70,9 @@ class BenchmarkIndex:
     def __init__(self, items: Words, answers: Words, space: LatentSpace, search: LeakSearch):
         self.items, self.answers, self.space, self.search = items, answers, space, search
         self.passages = space.terms.passages(items)
-        self.weights = space.idf[self.passages.whole()]
+        self.terms = self.passages.whole()
+        self.weights = space.idf[self.terms]
+        self.least_weights = search.paraphrase_share * self.weights.sum(axis=1)
         vectors = space.embed(self.passages)
         self.lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
         self.directions = vectors / self.lengths[:, None]
@@ -87,42 +90,58 @@ class BenchmarkIndex:
         return found
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """Pairs of one of ``passages`` and one of the benchmark's, with their cosine.
+        """Similar pairs of one of ``passages`` and one of the benchmark's, with their cosine.
 
-        A passage that has little weight in the space can point anywhere, so a vector shorter
-        than the benchmark's counts as being just as long.
+        Most similar pairs share too little weight in any order, and are ruled out in bulk.
         """
-        least = self.search.min_similarity
-        for row in range(0, len(passages.first), _AT_ONCE):
-            vectors = self.space.embed(passages, slice(row, row + _AT_ONCE))
-            for column in range(0, len(self.lengths), _AT_ONCE):
-                lengths = self.lengths[column : column + _AT_ONCE]
-                along = vectors @ self.directions[column : column + _AT_ONCE].T
-                rows, columns = np.divmod(np.flatnonzero(along >= least * lengths), len(lengths))
-                longer = np.maximum(np.linalg.norm(vectors[rows], axis=1), lengths[columns])
-                cosines = along[rows, columns] / longer
-                pairs = rows + row, columns + column, cosines
-                yield from zip(*[values[cosines >= least].tolist() for values in pairs])
+        for first in range(0, len(passages.first), _AT_ONCE):
+            part = slice(first, first + _AT_ONCE)
+            nearby = passages.surroundings(part)
+            has_term = np.zeros((len(nearby), self.space.terms.size), bool)
+            np.put_along_axis(has_term, nearby, True, axis=1)
+            for rows, queries, cosines in self._similar(self.space.embed(passages, part)):
+                present = has_term.take(self.terms[queries] + rows[:, None] * has_term.shape[1])
+                shared = np.einsum("ij,ij->i", present, self.weights[queries])
+                enough = shared >= self.least_weights[queries]
+                pairs = rows + first, queries, cosines
+                yield from zip(*[values[enough].tolist() for values in pairs])
 
     def verify(self, text: np.ndarray, start: int, query: int, cosine: float) -> Evidence | None:
         """Compare a passage of the benchmark with the words around ``start`` in ``text``."""
         search, item = self.search, self.passages.text[query]
-        item_words, width = self.items.of_text(item), search.passage_words
-        wanted = item_words[self.passages.start[query] :][:width].tolist()
+        item_words, width = self.items.of_text(item), self.terms.shape[1]
+        pattern = Pattern(item_words[self.passages.start[query] :][:width].tolist())
         first = max(start - width, 0)
         around = text[first : start + 2 * width].tolist()
 
-        # Any two passages have common little words, so the words in common must carry weight.
-        weights = self.weights[query].tolist()
-        present = compress(weights, map(set(around).__contains__, wanted))
-        if sum(present) < search.paraphrase_share * sum(weights):
-            return None
-        needed = max(math.ceil(search.paraphrase_share * len(wanted)), search.min_words)
-        share = Pattern(wanted).best_match(around, needed) / len(wanted)
+        needed = max(math.ceil(search.paraphrase_share * pattern.length), search.min_words)
+        share = pattern.best_match(around, needed) / pattern.length
         if not share:
             return None
         answered = self._has_answer(item, text[first:])
-        return Evidence(share, answered, cosine) if answered or share >= search.copy_share else None
+        if not answered and share < search.copy_share:
+            return None
+        # Little words line up by chance, so the words in order must also carry weight.
+        if share < 1 and pattern.heaviest(around, self.weights[query]) < self.least_weights[query]:
+            return None
+        return Evidence(share, answered, cosine)
+
+    def _similar(self, vectors: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """Rows of ``vectors``, the benchmark's passages near them and the cosines, in portions.
+
+        A passage that has little weight in the space can point anywhere, so a vector shorter
+        than the benchmark's counts as being just as long.
+        """
+        least, norms = self.search.min_similarity, np.linalg.norm(vectors, axis=1)
+        for first in range(0, len(self.lengths), _AT_ONCE):
+            lengths = self.lengths[first : first + _AT_ONCE]
+            along = vectors @ self.directions[first : first + _AT_ONCE].T
+            is_near = (along >= least * lengths) & (along >= least * norms[:, None])
+            places = np.flatnonzero(is_near)
+            for some in np.split(places, range(_PAIRS_AT_ONCE, len(places), _PAIRS_AT_ONCE)):
+                rows, columns = np.divmod(some, len(lengths))
+                longer = np.maximum(norms[rows], lengths[columns])
+                yield [rows, columns + first, along.take(some) / longer]
 
     def _has_answer(self, item: int, onwards: np.ndarray) -> bool:
         """Whether the item's answer comes soon enough in the words ``onwards`` of a match."""

@@ -46,6 +46,13 @@ class Passages(NamedTuple):
         """The values of each passage, in one row."""
         return np.hstack([self.halves[self.first], self.halves[self.first + 1]])
 
+    def surroundings(self, part: slice) -> np.ndarray:
+        """For some passages, the values within a passage's length of each, some of them twice."""
+        own = np.arange(*part.indices(len(self.first)))[:, None]
+        near = np.clip(own + np.arange(-2, 3), 0, len(self.first) - 1)
+        first = self.first[np.where(self.text[near] == self.text[own], near, own)]
+        return self.halves[np.hstack([first, first + 1])].reshape(len(own), -1)
+
 
 def hash_words(texts: pa.Array) -> Words:
     """A 64-bit hash of every lower-cased run of letters and digits."""

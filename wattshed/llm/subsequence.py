@@ -5,6 +5,8 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Sequence
 
+import numpy as np
+
 # A window is this many times as long as the pattern, which leaves room for inserted words.
 STRETCH = 2
 
@@ -13,7 +15,7 @@ class Pattern:
     """A sequence of words, held as one bit mask of places per distinct word."""
 
     def __init__(self, words: Sequence[int]):
-        self.length = len(words)
+        self.words, self.length = words, len(words)
         self.places: dict[int, int] = {}
         for place, word in enumerate(words):
             self.places[word] = self.places.get(word, 0) | 1 << place
@@ -31,6 +33,15 @@ class Pattern:
                 best = max(best, self._common_length(window))
         return best if best >= at_least else 0
 
+    def heaviest(self, words: Sequence[int], weights: Sequence[float]) -> float:
+        """The greatest weight of a common subsequence, given that of each word of the pattern."""
+        known = np.array([word for word in words if word in self.places], np.uint64)
+        best = np.zeros(len(known) + 1)
+        for word, weight in zip(np.array(self.words, np.uint64), weights):
+            extended = best[:-1] + weight * (known == word)
+            best[1:] = np.maximum.accumulate(np.maximum(best[1:], extended))
+        return float(best[-1])
+
     def _common_length(self, masks: Sequence[int]) -> int:
         """The bit-vector recurrence of Crochemore et al. (2001): one addition per word."""
         everything = unmatched = (1 << self.length) - 1
