@@ -40,6 +40,23 @@ VISIBILITY = {
     "<ul><li hidden>a<li>b</ul><table><tr hidden><td>c<tr><td>d</table>": "- b\n\nd",
     "<b>a<p>b</b>c</p></div></td>d": "a\n\nbc\n\nd",
 }
+STYLE_SHEETS = {
+    "<style>.x, #y, I {display: none}</style>a<b class='w x'>b</b><b id=y>c</b><i>d</i>": "a",
+    "<b class=x>a</b><b class=X>b</b><u class=x>c</u><style>b.x{visibility:hidden}": "bc",
+    "<style>.x.y{display:block} .x{display:none}</style><b class='x y'>a</b>b<b class=x>c": "a\nb",
+    "<style>b{display:none !important} #y{display:block}</style>a<b id=y>b": "a",
+    "<style>b{display:none} b{display:inline} p{display:inline}</style><b>a</b><p>b": "a\n\nb",
+    "<style>b{display:none}</style><b style='display:inline'>a</b><b>b": "a",
+    "<style>nav b, b:hover, :is(a, b, i), b[x] {display:none}</style><b>a": "a",
+    "<style>b,i{display:none} .open > b:not(.x){display:block}</style><b>a</b><i>b": "a",
+    "<style>@import 'x'; i{display:none} @media print{b{display:none}}</style><b>a</b><i>b": "a",
+    "<style>b{display:none} @media (min-width:1px){b{display:inline}}</style><b>a": "a",
+    "<style media=print>b{display:none}</style><b>a": "a",
+    "<style media='screen'>b{display:none}</style>a<b>b": "a",
+    "<style>/* b{display:none} */ i{content:'}'; display:none}</style><b>a</b><i>b": "a",
+    "<!--<style>b{display:none}--><noscript><style>b{display:none}</style></noscript><b>a": "a",
+    "<style>.code{white-space:pre}</style><div class=code>a  b</div>": "a  b",
+}
 LISTS = {
     "<ul><li>a<ul><li>b<li>c<br>d</ul><li>e</ul>f": "- a\n  - b\n  - c\n    d\n- e\n\nf",
     "<ol start=9><li>a<li>b<ol><li>c</ol><li value=2>d<li>e": "9. a\n10. b\n    1. c\n2. d\n3. e",
@@ -57,7 +74,7 @@ TABLES = {
     "<table>" + f"<td>{'a' * 100}" * 4: "\n".join(["a" * 100] * 4),
     f"<table><td>{'a' * 200}<td colspan=999999999>b": f"{'a' * 200}\nb",
 }
-PAGES = SPACING | VISIBILITY | LISTS | TABLES
+PAGES = SPACING | VISIBILITY | STYLE_SHEETS | LISTS | TABLES
 
 VISIBLE_TAGS = "a b blockquote br caption dd div h1 h2 li ol p pre table tbody td tr ul".split()
 
@@ -86,6 +103,11 @@ def test_what_is_hidden_stays_so_at_any_depth():
     assert render_html("<div>" * 500 + "a<p hidden>" + "<b>b" * 500) == "a"
 
 
+@pytest.mark.parametrize("noise", ["{", "}", "/*", "'", "<style ", ":not(", "[", "b,", ";", " "])
+def test_an_endless_broken_style_sheet_hides_nothing(noise):
+    assert render_html(f"<style>{noise * 50_000}i{{display:none}}</style><u>a") == "a"
+
+
 def test_odd_rows_are_rendered_one_by_one(spark):
     long_page = "<p>some words" * 50_000
     pages = [None, "", "<a '" * 50_000, long_page, "<p>a", "<p>a"]

@@ -2,7 +2,7 @@
 
 Real pages leave out tags, nest them wrongly and break off. As in a browser nothing is an error:
 missing tags are implied and stray ones ignored. Elements that are not displayed never enter the
-tree. Style sheets are not applied, only ``style`` attributes.
+tree. The page's own styles count; linked style sheets are not fetched.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 
+from wattshed.llm.html_style import StyleSheet
+
 # Like browsers, put what is nested deeper than this next to its parent instead of inside it.
 MAX_DEPTH = 128
 
@@ -60,7 +62,6 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))["']?)?""")
-_DECLARATION = re.compile(r"(?:^|;)\s*+([a-z-]++)\s*+:\s*+([a-z-]++)")
 _ENDLESS_CODE = re.compile(r"&#[0-9]{100,}")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 
@@ -78,7 +79,7 @@ class Element:
 
 def parse_html(html: str) -> Element:
     """The body of a page, without what is not displayed."""
-    builder, position = _TreeBuilder(), 0
+    builder, position = _TreeBuilder(StyleSheet(html)), 0
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
     # Python refuses to convert so many digits. Like the code zero, they name no character.
     html = _ENDLESS_CODE.sub("&#0", html)
@@ -98,7 +99,8 @@ def parse_html(html: str) -> Element:
 
 
 class _TreeBuilder:
-    def __init__(self) -> None:
+    def __init__(self, sheet: StyleSheet):
+        self.sheet = sheet
         self.open = [Element("body")]
 
     def add_text(self, text: str) -> None:
@@ -115,7 +117,7 @@ class _TreeBuilder:
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
 
-        element = _element(tag, source, self.open[-1])
+        element = _element(tag, source, self.open[-1], self.sheet)
         if self.open[-1].depth == MAX_DEPTH:
             self.open.pop()
         element.depth = self.open[-1].depth + 1
@@ -163,10 +165,10 @@ class _TreeBuilder:
         return 0
 
 
-def _element(tag: str, source: str, parent: Element) -> Element:
+def _element(tag: str, source: str, parent: Element, sheet: StyleSheet) -> Element:
     found = reversed(_ATTRIBUTE.findall(source))
     attributes = {name.lower(): "".join(values) for name, *values in found}
-    style = dict(_DECLARATION.findall(attributes["style"].lower())) if "style" in attributes else {}
+    style = sheet.style_of(tag, attributes)
     put_away = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
     display = style.get("display", "none" if put_away else "")
     displayed = tag not in _NEVER_SHOWN and display != "none" and _shows(parent, tag)
