@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -26,6 +26,9 @@ SHORT_TEXT_WORDS = 100
 
 STEM_LENGTHS = range(4, 9)
 
+# The G statistic that a term unrelated to the labels reaches one time in a hundred.
+MIN_EVIDENCE = 6.63
+
 SCORES = struct(score=DOUBLE, n_hits=BIGINT)
 
 _SPARSITY, _RIDGE, _FIT_STEPS = 0.3, 0.02, 1500
@@ -172,7 +175,9 @@ def _terms_of(text: str) -> set[str]:
 def _typical(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> list[str]:
     """The terms whose share of the toxic examples most exceeds their share of the clean ones.
 
-    A stem that is in just the same examples as a longer term adds only risk, and is left out.
+    The excess must be more than chance: of few labels, most of the toxic ones may happen to be in
+    one language, whose little words would then count against every long text in it. A stem that
+    is in just the same examples as a longer term adds only risk, and is left out too.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -187,8 +192,9 @@ def _typical(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> lis
     counts = map_batches(examples, count, struct(term=STRING, n=INT, n_toxic=INT))
     toxic, clean = F.sum("n_toxic"), F.sum("n") - F.sum("n_toxic")
     lift = (toxic / n_toxic) / ((clean + 1) / (n_clean + 1))
-    ranked = counts.groupBy("term").agg(toxic.alias("n_toxic"), lift.alias("lift"))
-    ranked = ranked.where("n_toxic >= 2 AND lift >= 3")
+    telling = (_g_statistic(toxic, clean, n_toxic, n_clean) >= MIN_EVIDENCE).alias("telling")
+    ranked = counts.groupBy("term").agg(toxic.alias("n_toxic"), lift.alias("lift"), telling)
+    ranked = ranked.where("n_toxic >= 2 AND lift >= 3 AND telling").drop("telling")
     best = ranked.orderBy(F.desc(F.col("n_toxic") * F.log("lift")), "term").limit(limit)
     found = {term: evidence for term, *evidence in best.collect()}
     needless = {
@@ -200,6 +206,19 @@ def _typical(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> lis
     return [term for term in found if term not in needless]
 
 
+def _g_statistic(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
+    """Dunning's likelihood-ratio test of a term that is in so many toxic and clean examples."""
+    share = (toxic + clean) / (n_toxic + n_clean)
+
+    def cell(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(F.try_divide(seen, expected))).otherwise(0.0)
+
+    def row(having: Column, total: int) -> Column:
+        return cell(having, total * share) + cell(total - having, total * (1 - share))
+
+    return 2 * (row(toxic, n_toxic) + row(clean, n_clean))
+
+
 def _hit_lists(examples: DataFrame, matcher: Matcher) -> pa.Table:
     """The examples as a sparse matrix, which their number and that of the terms keep small."""
     shared = examples.sparkSession.sparkContext.broadcast(matcher)
