@@ -42,6 +42,21 @@ def test_the_peaks_are_a_top_k_and_not_a_sort(stored):
     assert "TakeOrderedAndProject" in plan and "Sort" not in plan
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        power.hourly_power_today,
+        power.daily_power_trend,
+        energy.today_vs_yesterday,
+        energy.monthly_energy_by_region,
+    ],
+)
+def test_a_short_series_is_aggregated_in_parallel_and_shuffled_once(stored, report):
+    plan = operators(report(stored, EDGE_AS_OF))
+    assert plan.count("Exchange") == 1
+    assert plan.index("HashAggregate") < plan.index("Exchange") < plan.index("Coalesce")
+
+
 def test_a_rollup_is_one_shuffle(stored):
     assert operators(rollups.rollup(stored, QUARTER_HOUR)).count("Exchange") == 1
 

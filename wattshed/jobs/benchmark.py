@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattshed import clock
 from wattshed.clock import DAY, HOUR, floor_time
 from wattshed.operators.energy import energy_by_meter_and_month, monthly_energy_per_meter
-from wattshed.operators.filters import union_labelled
+from wattshed.operators.filters import sort_series, union_labelled
 from wattshed.operators.power import (
     PEAK_LOOKBACK,
     hourly_power_today,
@@ -74,7 +74,7 @@ def rollup_workload(
 
     def raw_series(width: timedelta) -> DataFrame:
         recent = raw.scan(as_of - METER_LOOKBACK[width])
-        return meter_power(recent, width, as_of, meter_id).orderBy("bucket")
+        return sort_series(meter_power(recent, width, as_of, meter_id), "bucket")
 
     queries = []
     for rollup in rollups:

@@ -12,7 +12,7 @@ from wattshed.clock import DAY, QUARTER_HOUR
 from wattshed.functions.meters import region
 from wattshed.functions.time import time_bucket, utc_month
 from wattshed.operators.energy import energy_by_region_and_month
-from wattshed.operators.filters import during, for_meter, union_all, union_labelled
+from wattshed.operators.filters import during, for_meter, sort_series, union_all, union_labelled
 from wattshed.operators.footprint import compression_ratio, storage_stats
 from wattshed.operators.power import mean_power_by, power_points
 from wattshed.operators.timings import layout_ranking, mean_times, rollup_speedup, timing_change
@@ -49,13 +49,13 @@ def meter_or_fleet_series(
 def daily_energy_range(readings: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Energy of all meters per day of the range."""
     days = during(readings, start, end).groupBy(time_bucket(DAY, "ts").alias("time"))
-    return days.agg(F.sum("energy").alias("value")).orderBy("time")
+    return sort_series(days.agg(F.sum("energy").alias("value")), "time")
 
 
 def daily_power_range(readings: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Mean power of all meters per day of the range."""
     means = mean_power_by(during(readings, start, end), DAY, "time")
-    return means.withColumnRenamed("avg_power", "value").orderBy("time")
+    return sort_series(means.withColumnRenamed("avg_power", "value"), "time")
 
 
 def region_energy_range(readings: DataFrame, start: datetime, end: datetime) -> DataFrame:

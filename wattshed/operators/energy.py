@@ -21,7 +21,7 @@ from wattshed.functions.time import (
     utc_hour,
     utc_month,
 )
-from wattshed.operators.filters import during, trailing
+from wattshed.operators.filters import during, sort_series, trailing
 
 
 def total_energy() -> Column:
@@ -34,7 +34,7 @@ def energy_by_meter_and_month(readings: DataFrame) -> DataFrame:
 
 def energy_by_region_and_month(readings: DataFrame) -> DataFrame:
     totals = readings.groupBy(region(), utc_month("ts").alias("month")).agg(total_energy())
-    return totals.orderBy("month", "region")
+    return sort_series(totals, "month", "region")
 
 
 def monthly_energy_per_meter(readings: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def monthly_energy_by_region(readings: DataFrame, as_of: datetime, months: int =
 def today_vs_yesterday(readings: DataFrame, as_of: datetime) -> DataFrame:
     """Energy of each day that the last 48 hours touch: usually three, the first one partial."""
     recent = trailing(readings, as_of, 2 * DAY)
-    return recent.groupBy(utc_date("ts").alias("time")).agg(total_energy()).orderBy("time")
+    return sort_series(recent.groupBy(utc_date("ts").alias("time")).agg(total_energy()), "time")
 
 
 def hourly_today_vs_yesterday(readings: DataFrame, as_of: datetime) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Choosing rows by time and by meter, and putting labelled results together."""
+"""Choosing rows by time and by meter, sorting series, and putting labelled results together."""
 
 from __future__ import annotations
 
@@ -26,13 +26,13 @@ def during(
     """
     chunked = {"chunk_start", "chunk_end"} <= set(rows.columns)
     if start is not None:
-        rows = rows.where(F.col(time_column) >= instant(start))
-        if chunked:
-            rows = rows.where(F.col("chunk_end") > instant(start))
+        first = instant(start)
+        begun = F.col(time_column) >= first
+        rows = rows.where(begun & (F.col("chunk_end") > first) if chunked else begun)
     if end is not None:
-        rows = rows.where(F.col(time_column) <= instant(end))
-        if chunked:
-            rows = rows.where(F.col("chunk_start") <= instant(end))
+        last = instant(end)
+        not_over = F.col(time_column) <= last
+        rows = rows.where(not_over & (F.col("chunk_start") <= last) if chunked else not_over)
     return rows
 
 
@@ -53,6 +53,15 @@ def for_meter(rows: DataFrame, meter_id: str | None) -> DataFrame:
     return rows if meter_id is None else rows.where(F.col("meter_id") == meter_id)
 
 
+def sort_series(aggregated: DataFrame, *keys: str) -> DataFrame:
+    """Sort the result of a ``groupBy`` that grows with the calendar and not with the readings.
+
+    The scan and the partial aggregates still run in parallel, and each task hands on only its few
+    points. Merging and sorting those in one go saves a sampling job and a second shuffle.
+    """
+    return aggregated.coalesce(1).orderBy(*keys)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all ``parts``, matched by column name; a column that one lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

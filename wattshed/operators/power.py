@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattshed.clock import DAY, HOUR, QUARTER_HOUR, WEEK
 from wattshed.functions.meters import region
 from wattshed.functions.time import time_bucket, utc_date, utc_hour, utc_month
-from wattshed.operators.filters import for_meter, since_midnight, trailing
+from wattshed.operators.filters import for_meter, since_midnight, sort_series, trailing
 from wattshed.policies import METER_LOOKBACK
 
 PEAK_LOOKBACK = WEEK
@@ -30,7 +30,7 @@ def mean_power_by(readings: DataFrame, width: timedelta, name: str) -> DataFrame
 
 def hourly_power_today(readings: DataFrame, as_of: datetime) -> DataFrame:
     """Mean power of all meters in each hour since midnight."""
-    return mean_power_by(since_midnight(readings, as_of), HOUR, "hour").orderBy("hour")
+    return sort_series(mean_power_by(since_midnight(readings, as_of), HOUR, "hour"), "hour")
 
 
 def weekly_periods(readings: DataFrame, as_of: datetime) -> DataFrame:
@@ -77,7 +77,7 @@ def power_summary(readings: DataFrame) -> DataFrame:
 
 def daily_power_trend(readings: DataFrame, as_of: datetime, days: int = 28) -> DataFrame:
     """Mean power of all meters on each of the last ``days`` days; the first one is partial."""
-    return mean_power_by(trailing(readings, as_of, days * DAY), DAY, "time").orderBy("time")
+    return sort_series(mean_power_by(trailing(readings, as_of, days * DAY), DAY, "time"), "time")
 
 
 def meter_power(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.clock import DAY, HOUR, QUARTER_HOUR
 from wattshed.operators import power
+from wattshed.operators.filters import sort_series
 from wattshed.plans.snapshot import AS_OF, AS_OF_SQL, BENCHMARK_METER
 from wattshed.sources.dataset import read_readings
 
@@ -126,7 +127,7 @@ def _meter_raw(
     spark: SparkSession, data_dir: str, width: timedelta, as_of: datetime, meter_id: str
 ) -> DataFrame:
     readings = read_readings(spark, data_dir)
-    return power.meter_power(readings, width, as_of, meter_id).orderBy("bucket")
+    return sort_series(power.meter_power(readings, width, as_of, meter_id), "bucket")
 
 
 DAILY_LOAD_PROFILE_SQL = """
