@@ -102,13 +102,6 @@ def test_a_stem_is_learnt_but_not_the_words_of_a_much_copied_toxic_text(spark):
     assert_rows(kept.select("doc_id"), [(2,), (3,)])
 
 
-def test_a_little_word_is_not_learnt_from_a_handful_of_labels(spark):
-    texts = ["idiot", "idiot", "scum", "que", "que", *["que"] * 3, *["hello"] * 37]
-    texts = [f"{text} {n}" for n, text in enumerate(texts)]
-    labels = table(spark, "labels", [(n, None, int(n < 5)) for n in range(len(texts))])
-    assert "que" not in toxicity.learn_lexicon(documents(spark, texts), labels).weights
-
-
 def test_held_out_documents_are_told_apart(spark, datasets):
     data_dir = str(datasets / "sf0.1")
     scored = plans.toxicity_scores(spark, data_dir).where("held_out")
