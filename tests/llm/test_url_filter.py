@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -11,10 +12,11 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.samples import table, with_clashes
 from wattshed.llm import plans
 from wattshed.llm.dataset import read_text_table
-from wattshed.llm.link_graph import DAMPING, DISTRUST, STEPS, TRUST, propagate
+from wattshed.llm.link_graph import DAMPING, DISTRUST, TOLERANCE, TRUST, propagate
 from wattshed.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from wattshed.sources.storage import materialize
 
+LINK = "source string, target string"
 SEED = "kind string, host string, weight double"
 
 # The host, path and deciding rule of each address under the usual rules.
@@ -45,7 +47,7 @@ def linking(*hosts: str) -> str:
 
 def test_the_longest_fitting_rule_decides(spark):
     rows = [*enumerate(ADDRESSES), (0, "https://a.net/x"), (None, "https://a.net/x")]
-    judged = filter_urls(with_clashes(table(spark, "pages", rows)), plans.URL_RULES, steps=1)
+    judged = filter_urls(with_clashes(table(spark, "pages", rows)), plans.URL_RULES)
     expected = [(page_id, *ADDRESSES[url]) for page_id, url in rows]
     assert_rows(judged.select("page_id", "host", "path", "rule"), expected)
     verdicts = {(rule.name, rule.verdict) for rule in plans.URL_RULES} | {(None, ALLOW)}
@@ -55,8 +57,8 @@ def test_the_longest_fitting_rule_decides(spark):
 
 def test_of_equal_rules_the_blocking_one_wins_and_no_pages_give_no_rows(spark):
     rules, pages = [Rule(ALLOW, "a"), Rule(BLOCK, "a")], table(spark, "pages", [(1, "http://a/")])
-    assert filter_urls(pages, rules, steps=0).first().verdict == BLOCK
-    assert filter_urls(table(spark, "pages", []), [], steps=1).count() == 0
+    assert filter_urls(pages, rules).first().verdict == BLOCK
+    assert filter_urls(table(spark, "pages", []), []).count() == 0
     with pytest.raises(ValueError, match="allow or block"):
         Rule("deny", "a")
 
@@ -71,24 +73,30 @@ def test_scores_are_personalised_page_rank_along_and_against_the_links(spark):
         given = np.array([weights[kind].get(host, 0) for host in range(n_hosts)])
         return given / given.sum()
 
-    def first_steps(moves: np.ndarray, kind: str) -> np.ndarray:
-        step = DAMPING * (moves / np.maximum(moves.sum(axis=1, keepdims=True), 1)).T
-        visits = sum(np.linalg.matrix_power(step, n) @ restarts(kind) for n in range(STEPS + 1))
-        return visits / visits.sum()
-
     def page_rank(moves: np.ndarray, kind: str) -> np.ndarray:
         moves = np.array([row / row.sum() if row.any() else restarts(kind) for row in moves])
         return np.linalg.solve(np.eye(n_hosts) - DAMPING * moves.T, (1 - DAMPING) * restarts(kind))
 
     matrix, found = np.zeros((n_hosts, n_hosts)), np.zeros((2, n_hosts))
     matrix[tuple(zip(*links))] = 1
-    stored = materialize(spark.createDataFrame(sorted(links), "source string, target string"))
+    stored = materialize(spark.createDataFrame(sorted(links), LINK))
     seeds = [(kind, *seed) for kind in weights for seed in weights[kind].items()]
     for host, *scores in rows_of(propagate(stored, spark.createDataFrame(seeds, SEED))):
         found[:, int(host)] = scores
     for scores, moves, kind in zip(found, (matrix, matrix.T), (TRUST, DISTRUST)):
-        np.testing.assert_allclose(scores, first_steps(moves, kind), atol=1e-12)
-        assert np.abs(scores - page_rank(moves, kind)).sum() < 2 * DAMPING ** (STEPS + 1)
+        assert scores.sum() == pytest.approx(1, abs=1e-12)
+        assert np.abs(scores - page_rank(moves, kind)).sum() <= TOLERANCE
+
+
+def test_trust_reaches_the_end_of_a_long_chain_and_odd_seeds_are_skipped(spark):
+    chain = materialize(spark.createDataFrame([(n, n + 1) for n in range(23)], LINK))
+    odd = [(DISTRUST, "9", weight) for weight in (None, 0.0, -1.0, math.inf, math.nan)]
+    seeds = spark.createDataFrame([(TRUST, "0", 1.0), (TRUST, None, 1.0), *odd], SEED)
+    trust = DAMPING ** np.arange(24)
+    expected = [(str(n), share, 0.0) for n, share in enumerate((trust / trust.sum()).tolist())]
+    assert_rows(propagate(chain, seeds), expected)
+    with pytest.raises(ValueError, match="damping"):
+        propagate(chain, seeds, damping=1)
 
 
 def test_linking_to_blocked_hosts_blocks_a_host_unless_trusted_ones_vouch_for_it(spark):
@@ -110,7 +118,7 @@ def test_linking_to_blocked_hosts_blocks_a_host_unless_trusted_ones_vouch_for_it
     }
     pages = table(spark, "pages", [(0, f"http://{host}/", html) for host, html in sites.items()])
     listed = spark.createDataFrame([(DISTRUST, "listed.shady.test", 1.0)], SEED)
-    judged = filter_urls(pages, [Rule(BLOCK, "spam"), Rule(ALLOW, "library")], listed, steps=4)
+    judged = filter_urls(pages, [Rule(BLOCK, "spam"), Rule(ALLOW, "library")], listed)
     blocked = {"spam", "farm", "feeder", "listed.shady.test", "fresh.shady.test"}
     assert_rows(judged.where("verdict = 'block'").select("host"), zip(blocked))
 

@@ -7,6 +7,9 @@ them from blocked seeds (Krishnan and Raj, "Web Spam Detection with Anti-Trust R
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,48 +22,92 @@ from wattshed.sources.storage import materialize
 TRUST, DISTRUST = "trust", "distrust"
 
 DAMPING = 0.85
-STEPS = 20
+TOLERANCE = 1e-4
 
 # Scores are stored this often, which bounds the plan and the work that a lost executor costs.
 _STEPS_PER_TABLE = 4
 
 _NODE = ["kind", "host"]
+_PLACE = [*_NODE, "slice"]
 
 
 def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS
+    links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """``host, trust, distrust`` for the hosts within ``steps`` links of a seed.
+    """``host, trust, distrust``, iterated until they converge. A host without a row has neither.
 
     ``links`` is a stored table of distinct ``source, target`` pairs, and ``seeds`` one of ``kind,
-    host, weight``. Each score adds up to 1 over all hosts, or is 0 throughout without a seed.
-    Scaling it so at the end stands for sending what reaches a dead end back to the seeds.
+    host, weight``; a seed without a host or a positive, finite weight is skipped. Each score adds
+    up to 1 over all hosts, or is 0 throughout without a seed. Scaling it so at the end stands for
+    sending what reaches a dead end back to the seeds. The errors of all hosts together are at most
+    ``tolerance``. They shrink by ``damping`` with every step, so no limit on steps is needed.
     """
-    spark = links.sparkSession
-    forward = links.select(F.col("source").alias("host"), F.col("target").alias("next"))
-    backward = links.select(F.col("target").alias("host"), F.col("source").alias("next"))
-    moves = union_labelled("kind", {TRUST: forward, DISTRUST: backward})
-    degrees = materialize(moves.groupBy(*_NODE).agg(F.count("*").alias("n_rows")))
-
-    # The links are shuffled once, with those of hubs dealt out; each step moves only scores.
-    hubs, place = hot_keys(degrees, *_NODE), [*_NODE, "slice"]
-    shares = deal_into_slices(moves, hubs).join(copy_to_slices(degrees, hubs), place)
-    shares = shares.select(*place, "next", (damping / F.col("n_rows")).alias("share"))
-    shares = store_bucketed(shares.repartition(*place), place, shuffle_partitions(spark))
-
-    scores = restarts = seeds.select(*_NODE, F.col("weight").cast("double").alias("score"))
-    for step in range(1, steps + 1):
-        passed_on = shares.join(copy_to_slices(scores, hubs), place).select(
-            "kind", F.col("next").alias("host"), (F.col("score") * F.col("share")).alias("score")
-        )
-        scores = passed_on.unionByName(restarts).groupBy(*_NODE).agg(F.sum("score").alias("score"))
-        if step % _STEPS_PER_TABLE == 0 or step == steps:
-            scores = materialize(scores)
-
-    totals = dict(scores.groupBy("kind").sum("score").collect())
+    if not (0 <= damping < 1 and tolerance >= 1e-12):
+        raise ValueError("damping must be from 0 to below 1, and tolerance at least 1e-12")
+    restarts = seeds.select(*_NODE, F.col("weight").cast("double").alias("score")).dropna()
+    restarts = restarts.where((F.col("score") > 0) & (F.col("score") < math.inf))
+    walk = _Walk(links, restarts, damping)
+
+    scores = walk.advance(restarts)
+    for n_tables in count(1):
+        totals, error = walk.measure(scores)
+        if error <= tolerance:
+            break
+        # By the second table the seeds' first surge is over, and the slow remainder shows.
+        scores = walk.advance(walk.extrapolate(scores) if n_tables == 2 else scores)
 
     def share(kind: str) -> Column:
         own = F.sum(F.when(F.col("kind") == kind, F.col("score")))
-        return F.zeroifnull(own / (totals.get(kind) or 1)).alias(kind)
+        return F.zeroifnull(own / totals.get(kind, 1)).alias(kind)
 
     return scores.groupBy("host").agg(share(TRUST), share(DISTRUST))
+
+
+class _Walk:
+    """The links are shuffled once, with those of hubs dealt out; each step moves only scores."""
+
+    def __init__(self, links: DataFrame, restarts: DataFrame, damping: float):
+        forward = links.select(F.col("source").alias("host"), F.col("target").alias("next"))
+        backward = links.select(F.col("target").alias("host"), F.col("source").alias("next"))
+        moves = union_labelled("kind", {TRUST: forward, DISTRUST: backward})
+        degrees = materialize(moves.groupBy(*_NODE).agg(F.count("*").alias("n_rows")))
+
+        self.hubs = hot_keys(degrees, *_NODE)
+        shares = deal_into_slices(moves, self.hubs).join(copy_to_slices(degrees, self.hubs), _PLACE)
+        shares = shares.select(*_PLACE, "next", (damping / F.col("n_rows")).alias("share"))
+        n_buckets = shuffle_partitions(links.sparkSession)
+        self.shares = store_bucketed(shares.repartition(*_PLACE), _PLACE, n_buckets)
+        self.restarts = restarts
+        self.decay = damping**_STEPS_PER_TABLE
+
+    def advance(self, scores: DataFrame) -> DataFrame:
+        """Each node's ``score`` some steps later, and its ``gain`` over them; stored."""
+        before = scores.select(*_NODE, F.col("score").alias("before"))
+        total = F.zeroifnull(F.sum("score"))
+        for _ in range(_STEPS_PER_TABLE - 1):
+            scores = self._arrivals(scores).groupBy(*_NODE).agg(total.alias("score"))
+        both = self._arrivals(scores).unionByName(before, allowMissingColumns=True)
+        gain = (total - F.zeroifnull(F.sum("before"))).alias("gain")
+        return materialize(both.groupBy(*_NODE).agg(total.alias("score"), gain))
+
+    def measure(self, scores: DataFrame) -> tuple[dict[str, float], float]:
+        """Each kind's total, and a bound on the error of the scores once they are divided by it."""
+        sums = scores.groupBy("kind").agg(F.sum("score"), F.sum(F.abs("gain"))).collect()
+        moved = max((gain / total for _, total, gain in sums), default=0)
+        return {kind: total for kind, total, _ in sums}, 2 * moved * self.decay / (1 - self.decay)
+
+    def extrapolate(self, scores: DataFrame) -> DataFrame:
+        """Add at once all the gains to come, supposing that each is ``decay`` times the last.
+
+        That holds within groups of hosts that no link leaves, which are the slowest to converge
+        (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003). Elsewhere it
+        overshoots, and the following steps take that back.
+        """
+        to_come = F.col("gain") * self.decay / (1 - self.decay)
+        return scores.withColumn("score", F.col("score") + to_come)
+
+    def _arrivals(self, scores: DataFrame) -> DataFrame:
+        passed_on = self.shares.join(copy_to_slices(scores, self.hubs), _PLACE).select(
+            "kind", F.col("next").alias("host"), (F.col("score") * F.col("share")).alias("score")
+        )
+        return passed_on.unionByName(self.restarts)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.frames import text_or_empty
-from wattshed.llm.link_graph import DISTRUST, STEPS, TRUST, propagate
+from wattshed.llm.link_graph import DISTRUST, TOLERANCE, TRUST, propagate
 from wattshed.operators.filters import union_labelled
 from wattshed.operators.skew import hot_keys, salted_join
 from wattshed.sources.storage import materialize
@@ -63,16 +63,17 @@ def filter_urls(
     seeds: DataFrame | None = None,
     min_distrust: float = 1.0,
     distrust_ratio: float = 2.0,
-    steps: int = STEPS,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """``page_id, host, path, rule, verdict, trust, distrust`` for every row of ``pages``.
 
     The longest rule that fits a ``url`` decides; of equally long ones that with the longer host,
     then a blocking one. Hosts are seeds of trust and distrust by the share of their pages that
     rules allow and block, beside any further ``seeds`` (``kind, host, weight``). Both spread over
-    the links in ``html``, and between each host and its domain, and are given as multiples of the
-    average host's. A page without a rule is blocked if its host has at least ``min_distrust``,
-    and more than ``distrust_ratio`` times its trust.
+    the links in ``html``, and between each host and its domain, until they have converged to
+    within ``tolerance``. They are given as multiples of the average host's. A page without a rule
+    is blocked if its host has at least ``min_distrust``, and more than ``distrust_ratio`` times
+    its trust.
 
     A null address or one without ``://`` has an empty host and path, takes no part in the graph
     and is allowed. A null page has no links. Repeated rows each get their row, while a link
@@ -91,8 +92,8 @@ def filter_urls(
     starts = union_labelled("kind", shares)
     if seeds is not None:
         starts = starts.unionByName(seeds.select(*starts.columns))
-    starts = starts.where((F.col("weight") > 0) & (F.col("host") != ""))
-    scores = propagate(materialize(_host_links(parsed)), starts, steps=steps)
+    starts = starts.where(F.col("host") != "")
+    scores = propagate(materialize(_host_links(parsed)), starts, tolerance=tolerance)
 
     n_hosts = hosts.count()
     relative = [F.round(F.zeroifnull(kind) * n_hosts, 6).alias(kind) for kind in (TRUST, DISTRUST)]
