@@ -62,6 +62,11 @@ LISTS = {
     "<ol start=9><li>a<li>b<ol><li>c</ol><li value=2>d<li>e": "9. a\n10. b\n    1. c\n2. d\n3. e",
     "<ol reversed><li>a<li>b</ol><ol start=x><li><p>c<p>d": "2. a\n1. b\n\n1. c\n\n   d",
     "<dl><dt>a<dd>b<dt>c<dd>d</dl>": "a\n  b\nc\n  d",
+    "<ol type=a start=26><li>x<li>y<ol type=I start=1994><li>z": "z. x\naa. y\n    MCMXCIV. z",
+    "<ol type=i start=0><li>a<li>b<li type=A>c<li value=4000>d": "0. a\ni. b\nB. c\n4000. d",
+    "<style>.x{list-style:none}</style><ul class=x><li>a</ul><ul><li>b": "a\n\n- b",
+    "<ul style='list-style-type:upper-latin'><li>a<ol style='list-style:disc'><li>b": "A. a\n   - b",
+    "<ul style='list-style:inside'><li>a</ul><li>b": "- a\n\n- b",
 }
 TABLES = {
     "<table><tr><th>Name<th>kWh<tr><td>A<td align=right>7</table>": "Name  kWh\nA       7",
@@ -70,11 +75,19 @@ TABLES = {
     "<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d": "a  b\n   c\nd",
     "<table><tr><td>a<br>bb<td>c<tr><td>日本<td>d": "a     c\nbb\n日本  d",
     "<table><caption>a</caption><tbody><tr>b<td>c</table>d": "a\nb\nc\n\nd",
+    "<table><tfoot><td>sum<tbody><td>a<thead><td>head": "head\na\nsum",
     "<table><td><table><td>a<td>b</table><td>c</table>": "a  b  c",
     "<table>" + f"<td>{'a' * 100}" * 4: "\n".join(["a" * 100] * 4),
     f"<table><td>{'a' * 200}<td colspan=999999999>b": f"{'a' * 200}\nb",
 }
-PAGES = SPACING | VISIBILITY | STYLE_SHEETS | LISTS | TABLES
+CONTROLS = {
+    "<button value=x>Yes</button><button>No</button><input type=submit value=Go>": "Yes No Go",
+    "Name<input placeholder='A &amp; B'><input value=c placeholder=d>": "Name A & B c",
+    "a<input type=HIDDEN value=b><input type=password value=c><input type=radio value=d>": "a",
+    "a<input hidden value=b><p style='visibility:hidden'><input value=c><q>d</q>": "a",
+    "a<input style='display:block' value=b>said <q>c</q>.": 'a\nb\nsaid "c".',
+}
+PAGES = SPACING | VISIBILITY | STYLE_SHEETS | LISTS | TABLES | CONTROLS
 
 VISIBLE_TAGS = "a b blockquote br caption dd div h1 h2 li ol p pre table tbody td tr ul".split()
 

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Mapping
 
 # The values that hide an element, by property.
 HIDING = {"display": ("none",), "visibility": ("hidden", "collapse")}
+_LAYOUT = frozenset({*HIDING, "list-style", "list-style-type", "text-align", "white-space"})
 
 # Comments and inert elements match without a sheet, so that what they contain is passed over.
 _STYLE_ELEMENT = re.compile(
@@ -107,5 +108,5 @@ def _layout_declarations(body: str) -> dict[str, tuple[str, bool]]:
     return {
         name: (value, bool(important))
         for name, value, important in _DECLARATION.findall(body.lower())
-        if name in HIDING or name in ("text-align", "white-space")
+        if name in _LAYOUT
     }

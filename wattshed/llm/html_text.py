@@ -2,8 +2,8 @@
 
 Paragraphs are separated by an empty line and other blocks by a line break. List items get a bullet
 or number and hang from it, quotations are indented, preformatted text keeps its spacing, and the
-cells of a table are padded into columns. Lines are not wrapped, and no part of a page is judged
-to be boilerplate.
+cells of a table are padded into columns. Buttons and fields give the text that they show. Lines
+are not wrapped, and no part of a page is judged to be boilerplate.
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
+from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wattshed.llm.batches import Columns, with_computed
+from wattshed.llm.html_markers import list_style, marker
 from wattshed.llm.html_tree import (
     BLOCKS,
     CELLS,
@@ -31,7 +33,6 @@ from wattshed.llm.html_tree import (
 from wattshed.schemas import STRING, struct
 
 INDENT = "  "
-BULLET = "- "
 GUTTER = 2
 
 # A table beyond any of these sizes lays out a page and not data. Its cells are set one below the
@@ -43,6 +44,9 @@ MAX_TABLE_WIDTH = 400
 
 _OWN_LINES = BLOCKS | TABLE_PARTS | PREFORMATTED | {"option"}
 _BLOCK_DISPLAYS = frozenset("block flex grid list-item table table-row".split())
+_CONTROLS = frozenset({"button", "input"})
+_UNLETTERED_INPUTS = frozenset("checkbox color file hidden image password radio range".split())
+_ROW_GROUP_ORDER = {"thead": -1, "tfoot": 1}
 _COLLAPSIBLE = re.compile(r"[ \t\n\f](?:[ \t\n\f]+|(?<! ))")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
@@ -79,8 +83,7 @@ class _Flow:
         self.lines: list[str] = []
         self.unfinished: list[str] = []
         self.wants_gap = False
-        self.number: int | None = None
-        self.step = 1
+        self.style, self.number, self.step = "disc", 1, 1
 
     def add_nodes(self, nodes: Iterable[Element | str]) -> None:
         for node in nodes:
@@ -94,7 +97,7 @@ class _Flow:
                 self._add_block(node)
                 self.end_line(gap=spaced)
             else:
-                self.add_nodes(node.children)
+                self.add_nodes(_inline_content(node, self.verbatim))
 
     def end_line(self, even_if_empty: bool = False, gap: bool = False) -> None:
         if self.unfinished or even_if_empty:
@@ -112,30 +115,28 @@ class _Flow:
         elif block.tag in LISTS:
             self._add_list(block)
         elif block.tag == "li":
-            marker = self._next_marker(block)
-            self._add_lines(_hang(_lines(block.children, self.verbatim, tight=True), marker))
+            label = self._next_marker(block)
+            self._add_lines(_hang(_lines(block.children, self.verbatim, tight=True), label))
         elif block.tag in ("blockquote", "dd"):
             self._add_lines(_hang(_lines(block.children, self.verbatim), INDENT))
         elif block.tag in PREFORMATTED or block.style.get("white-space", "").startswith("pre"):
             self._add_lines(_lines(block.children, verbatim=True))
         else:
-            self.add_nodes(block.children)
+            self.add_nodes(_inline_content(block, self.verbatim))
 
     def _add_list(self, block: Element) -> None:
-        outer = self.number, self.step
+        outer = self.style, self.number, self.step
         self.step = -1 if "reversed" in block.attributes else 1
         n_items = sum(isinstance(node, Element) and node.tag == "li" for node in block.children)
-        first = _integer(block, "start", 1 if self.step > 0 else n_items)
-        self.number = first if block.tag == "ol" else None
+        self.number = _integer(block, "start", 1 if self.step > 0 else n_items)
+        self.style = list_style(block, "decimal" if block.tag == "ol" else "disc")
         self.add_nodes(block.children)
-        self.number, self.step = outer
+        self.style, self.number, self.step = outer
 
     def _next_marker(self, item: Element) -> str:
-        if self.number is None:
-            return BULLET
         number = _integer(item, "value", self.number)
         self.number = number + self.step
-        return f"{number}. "
+        return marker(list_style(item, self.style), number)
 
     def _add_lines(self, lines: list[str]) -> None:
         if lines:
@@ -164,9 +165,13 @@ def _table(table: Element) -> list[str]:
 
 
 def _rows(parent: Element, stray: list[Element | str]) -> Iterator[list[Element]]:
-    """The cells of each row below ``parent``. Anything else is added to ``stray``."""
+    """The cells of each row below ``parent``, head first and foot last. The rest is ``stray``."""
+
+    def place(node: Element | str) -> int:
+        return 0 if isinstance(node, str) else _ROW_GROUP_ORDER.get(node.tag, 0)
+
     cells = []
-    for node in parent.children:
+    for node in sorted(parent.children, key=place):
         if isinstance(node, str) or node.tag not in CELLS | ROW_GROUPS | {"tr"}:
             stray.append(node)
         elif node.tag in CELLS:
@@ -217,6 +222,25 @@ def _row_lines(row: list[_Cell], edges: list[int]) -> list[str]:
     return [line.rstrip(" ") for line in lines]
 
 
+def _inline_content(element: Element, verbatim: bool) -> list[Element | str]:
+    """The children, with what a browser draws for the element itself."""
+    if element.tag == "q" and element.visible:
+        return ['"', *element.children, '"']
+    if element.tag not in _CONTROLS:
+        return element.children
+    # A control is a box of its own, so its text never runs into the next word.
+    edge = "" if verbatim else " "
+    return [edge, _field_text(element), *element.children, edge]
+
+
+def _field_text(control: Element) -> str:
+    given = control.attributes
+    is_lettered = control.tag == "input" and given.get("type", "").lower() not in _UNLETTERED_INPUTS
+    if not (is_lettered and control.visible):
+        return ""
+    return unescape(given.get("value") or given.get("placeholder", ""))
+
+
 def _is_block(element: Element) -> bool:
     display = element.style.get("display", "")
     if display.startswith("inline") and element.tag != "table":
@@ -224,9 +248,9 @@ def _is_block(element: Element) -> bool:
     return element.tag in _OWN_LINES or display in _BLOCK_DISPLAYS
 
 
-def _hang(lines: list[str], marker: str) -> list[str]:
-    indent = " " * len(marker)
-    return [(indent if n else marker) + line if line else "" for n, line in enumerate(lines)]
+def _hang(lines: list[str], label: str) -> list[str]:
+    indent = " " * len(label)
+    return [(indent if n else label) + line if line else "" for n, line in enumerate(lines)]
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:
