@@ -11,6 +11,7 @@ import corpus_pipeline
 from tests.compare import assert_rows, rows_of
 from tests.llm.samples import ODD_ROWS, odd_documents, prose, table
 from tests.test_executor_loss import losing_executors
+from wattshed.llm import simhash, toxicity
 from wattshed.llm.cli import main
 from wattshed.sources.dataset import table_path
 from wattshed.sources.storage import materialize
@@ -46,6 +47,17 @@ def test_every_stage_takes_effect_although_executors_are_lost(spark, data_dir, p
     assert_rows(result.select("doc_id", "ids"), expected)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, data_dir, home, stopped_at, monkeypatch
+):
+    with stopped_at(simhash, "drop_near_duplicates"):
+        corpus_pipeline.run_into(spark, data_dir, home)
+    monkeypatch.delattr(toxicity, "drop_toxic")
+    assert_rows(corpus_pipeline.run_into(spark, data_dir, home).select("doc_id"), zip(SURVIVORS))
+    with pytest.raises(ValueError, match="holds a run over"):
+        corpus_pipeline.run_into(spark, f"{data_dir}-other", home)
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_odd_rows_and_no_rows(spark, data_dir, name):
     stage, docs = dict(corpus_pipeline.STAGES)[name], materialize(odd_documents(spark))
