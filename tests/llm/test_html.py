@@ -65,7 +65,7 @@ LISTS = {
     "<ol type=a start=26><li>x<li>y<ol type=I start=1994><li>z": "z. x\naa. y\n    MCMXCIV. z",
     "<ol type=i start=0><li>a<li>b<li type=A>c<li value=4000>d": "0. a\ni. b\nB. c\n4000. d",
     "<style>.x{list-style:none}</style><ul class=x><li>a</ul><ul><li>b": "a\n\n- b",
-    "<ul style='list-style-type:upper-latin'><li>a<ol style='list-style:disc'><li>b": "A. a\n   - b",
+    "<ul style=list-style-type:upper-latin><li>a<ol style=list-style:disc><li>b": "A. a\n   - b",
     "<ul style='list-style:inside'><li>a</ul><li>b": "- a\n\n- b",
 }
 TABLES = {
