@@ -102,6 +102,23 @@ def test_the_space_holds_nearly_as_much_as_that_of_an_exact_decomposition(spark)
     assert held == pytest.approx(np.square(np.linalg.svdvals(matrix)[:20]).sum(), rel=0.01)
 
 
+def test_every_document_of_a_large_corpus_shapes_the_space(spark):
+    rng, words = random.Random(1), [f"w{n}" for n in range(12)]
+    texts = [" ".join(rng.choices([*words, "other"], k=rng.randrange(90))) for _ in range(3000)]
+    queries = [" ".join(words[:7]), " ".join(words[5:])]
+    docs, limit = documents(spark, texts).repartition(3), LeakSearch().sample_docs
+    space = fit_space(docs, hash_words(pa.array(queries)), 48, rank=12, sample_docs=limit)
+
+    rows = [space.terms.passages(hash_words(pa.array(part))).whole() for part in (texts, queries)]
+    counts = np.array([np.bincount(row, minlength=space.terms.size)[1:] for row in np.vstack(rows)])
+    matrix = counts * space.idf[1:]
+    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
+    matrix[: len(rows[0])] *= (len(rows[1]) / len(rows[0])) ** 0.5
+    projected = matrix @ (space.vectors[1:] / space.idf[1:, None])
+    exact = np.diag(np.square(np.linalg.svdvals(matrix)))
+    np.testing.assert_allclose(projected.T @ projected, exact, atol=2e-5)
+
+
 def test_a_copy_counts_by_itself_and_a_paraphrase_only_with_its_answer(spark):
     inserts = [
         QUESTION.upper().replace(" ", " *\n"),

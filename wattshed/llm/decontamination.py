@@ -39,8 +39,10 @@ _PAIRS_AT_ONCE = 4096
 class LeakSearch:
     """How leaks are looked for.
 
-    The space has ``rank`` dimensions and is fitted on at most ``sample_docs`` documents. Pairs of
-    passages with a cosine of ``min_similarity`` are candidates. A copy has ``copy_share`` of the
+    The space has ``rank`` dimensions and is fitted on every document, unless ``sample_docs`` asks
+    for a rougher fit on at most so many.
+
+    Passages with a cosine of ``min_similarity`` are candidates. A copy has ``copy_share`` of the
     words of the item's passage in order. A paraphrase has ``paraphrase_share`` of them, and
     ``answer_share`` of the answer's. Fewer than ``min_words`` in order, or less than
     ``paraphrase_share`` of the passage's IDF weight, are taken for chance. The benchmark is
@@ -49,7 +51,7 @@ class LeakSearch:
 
     passage_words: int = 48
     rank: int = 128
-    sample_docs: int = 2000
+    sample_docs: int | None = None
     min_similarity: float = 0.3
     copy_share: float = 0.7
     paraphrase_share: float = 0.45

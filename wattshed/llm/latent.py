@@ -7,19 +7,21 @@ randomised subspace iteration (Halko, Martinsson and Tropp, "Finding Structure w
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wattshed.llm.batches import Columns, map_batches, slices
+from wattshed.llm.batches import Columns, map_batches, offsets_of, slices
 from wattshed.llm.frames import sample_by_key
 from wattshed.llm.passages import Passages, Words, cut_passages, hash_words
 from wattshed.schemas import BIGINT, BINARY, INT, struct
-from wattshed.sources.storage import materialize
+from wattshed.sources.storage import materialize, scratch_folder, shared_folder
 
 MAX_TERMS = 2**16
 OVERSAMPLING = 16
@@ -27,6 +29,8 @@ POWER_STEPS = 2
 
 _SLOT_BITS = 22
 _ROWS_AT_ONCE = 512
+_BLOCK_BYTES = 2**18
+_GROUP = 8
 _STRIPE = struct(first_term=INT, values=BINARY)
 
 
@@ -63,30 +67,50 @@ class LatentSpace:
         return (sums[:-1] + sums[1:])[first - first[0]]
 
 
+class _Block(NamedTuple):
+    """Some rows of the matrix: the ``halves`` and ``first`` of their :class:`Passages`."""
+
+    halves: np.ndarray
+    first: np.ndarray
+
+    def sorted_terms(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each passage's terms in order, and which of them differ from the one before."""
+        rows = np.hstack([self.halves[self.first], self.halves[self.first + 1]], dtype=np.int32)
+        rows.sort(axis=1)
+        is_new = np.ones(rows.shape, bool)
+        is_new[:, 1:] = rows[:, 1:] != rows[:, :-1]
+        return rows, is_new
+
+
 def fit_space(
-    texts: DataFrame, queries: Words, passage_words: int, rank: int, sample_docs: int
+    texts: DataFrame, queries: Words, passage_words: int, rank: int, sample_docs: int | None = None
 ) -> LatentSpace:
     """The space of the passages of ``queries`` and of ``texts`` (``doc_id, text``).
 
-    Document frequencies are counted over all passages. The singular vectors are fitted on those
-    of at most ``sample_docs`` documents, which together weigh as much as the queries' passages;
-    on equal terms, a large corpus would leave the queries no direction of their own.
+    Document frequencies and singular vectors come from all passages; the vectors alone can be
+    fitted on at most ``sample_docs`` documents instead. The documents together weigh as much as
+    the queries; on equal terms, a large corpus would leave the queries no direction of their own.
     """
-    terms = Terms(queries, passage_words)
-    shared_terms = texts.sparkSession.sparkContext.broadcast(terms)
-    query_rows = terms.passages(queries).whole()
-    counts = _count_passages(texts, shared_terms) + _passage_counts(query_rows, terms.size)
-    idf = np.log1p(counts[0] / np.maximum(counts, 1)).astype(np.float32)
-    idf[0] = 0
-
-    sample = materialize(_term_rows(sample_by_key(texts, "doc_id", sample_docs), shared_terms))
-    shared_terms.destroy()
-    weight = min(len(query_rows) / max(sample.count(), 1), 1)
-
-    def gram_times(basis: np.ndarray) -> np.ndarray:
-        return weight * _spread_gram(sample, idf, basis) + _gram(query_rows, idf, basis)
-
-    directions = leading_directions(gram_times, terms.size, rank)
+    spark, terms = texts.sparkSession, Terms(queries, passage_words)
+    shared_terms = spark.sparkContext.broadcast(terms)
+    passages = terms.passages(queries)
+    asked = _Block(passages.halves, passages.first)
+    with scratch_folder(shared_folder(spark)) as scratch:
+        matrix = materialize(_term_rows(texts, shared_terms), scratch / "matrix")
+        counts = _count_passages(matrix, terms.size) + _passage_counts(asked, terms.size)
+        idf = np.log1p(counts[0] / np.maximum(counts, 1)).astype(np.float32)
+        idf[0] = 0
+
+        if sample_docs is not None:
+            sample = sample_by_key(texts, "doc_id", sample_docs)
+            matrix = materialize(_term_rows(sample, shared_terms), scratch / "sample")
+        shared_terms.destroy()
+        weight = min(len(asked.first) / (matrix.agg(F.sum("n_passages")).first()[0] or 1), 1)
+
+        def gram_times(basis: np.ndarray) -> np.ndarray:
+            return weight * _spread_gram(matrix, idf, basis) + _gram([asked], idf, basis)
+
+        directions = leading_directions(gram_times, terms.size, rank)
     return LatentSpace(terms, idf, np.ascontiguousarray(idf[:, None] * directions, np.float32))
 
 
@@ -107,48 +131,49 @@ def _slots(words: Words) -> np.ndarray:
     return (words.hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
-def _each_slice(batches: Iterator[pa.RecordBatch], terms: Terms) -> Iterator[np.ndarray]:
+def _term_rows(texts: DataFrame, terms: Broadcast) -> DataFrame:
+    """The sparse matrix: for each text that has a word, the packed term numbers of its halves."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for some in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
+            passages = terms.value.passages(hash_words(some))
+            _, opening, sizes = np.unique(passages.text, return_index=True, return_counts=True)
+            places = zip(passages.first[opening], sizes)
+            yield sizes, [passages.halves[start : start + n + 1].tobytes() for start, n in places]
+
+    return map_batches(texts.select("text"), pack, struct(n_passages=BIGINT, terms=BINARY))
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     for batch in batches:
-        for part in slices(batch["text"]):
-            yield terms.passages(hash_words(batch["text"][part])).whole()
+        for rows in (batch[part] for part in slices(batch["terms"], _BLOCK_BYTES)):
+            ends = np.cumsum(rows["n_passages"].to_numpy() + 1)
+            halves = np.frombuffer(b"".join(rows["terms"].to_pylist()), np.uint16)
+            yield _Block(halves.reshape(ends[-1], -1), np.delete(np.arange(ends[-1]), ends - 1))
 
 
-def _passage_counts(rows: np.ndarray, n_terms: int) -> np.ndarray:
+def _passage_counts(block: _Block, n_terms: int) -> np.ndarray:
     """In how many of the passages each term is, with the number of passages in place of term 0."""
-    rows = np.sort(rows, axis=1)
-    is_new = np.ones(rows.shape, bool)
-    is_new[:, 1:] = rows[:, 1:] != rows[:, :-1]
+    rows, is_new = block.sorted_terms()
     counts = np.bincount(rows[is_new], minlength=n_terms)
     counts[0] = len(rows)
     return counts
 
 
-def _count_passages(texts: DataFrame, terms: Broadcast) -> np.ndarray:
-    n_terms = terms.value.size
-
+def _count_passages(matrix: DataFrame, n_terms: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(n_terms, np.int64)
-        for rows in _each_slice(batches, terms.value):
-            counts += _passage_counts(rows, n_terms)
+        for block in _unpack(batches):
+            counts += _passage_counts(block, n_terms)
         yield np.flatnonzero(counts), counts[counts > 0]
 
-    partial_counts = map_batches(texts.select("text"), count, struct(term=INT, n=BIGINT))
+    partial_counts = map_batches(matrix, count, struct(term=INT, n=BIGINT))
     counts = np.zeros(n_terms, np.int64)
     for term, n_passages in partial_counts.groupBy("term").sum("n").collect():
         counts[term] = n_passages
     return counts
 
 
-def _term_rows(texts: DataFrame, terms: Broadcast) -> DataFrame:
-    """The sparse matrix: for each passage, the packed term numbers of its words."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in _each_slice(batches, terms.value):
-            yield [[row.tobytes() for row in rows]]
-
-    return map_batches(texts.select("text"), pack, struct(terms=BINARY))
-
-
 def _sum_rows(vectors: np.ndarray, picks: np.ndarray) -> np.ndarray:
     """For each row of ``picks``, the sum of the ``vectors`` that it names."""
     sums = np.zeros((len(picks), vectors.shape[1]), np.float32)
@@ -159,17 +184,57 @@ def _sum_rows(vectors: np.ndarray, picks: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _gram(rows: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``transpose(A) A basis``, where ``A`` has the passages' TF-IDF vectors at unit length."""
-    product = np.zeros_like(basis)
-    for start in range(0, len(rows), _ROWS_AT_ONCE):
-        part = rows[start : start + _ROWS_AT_ONCE]
-        used, columns = np.unique(part, return_inverse=True)
-        matrix = np.zeros((len(part), len(used)), np.float32)
-        np.add.at(matrix, (np.arange(len(part))[:, None], columns.reshape(part.shape)), idf[part])
-        matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
-        product[used] += matrix.T @ (matrix @ basis[used])
-    return product
+def _sum_by_term(vectors: np.ndarray, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms in ``halves``, and for each the sum of the ``vectors`` of the rows that name it.
+
+    ``vectors`` ends in an extra row of zeros, with which each term's list is filled up to whole
+    groups, so that they can all be summed at once.
+    """
+    counts = np.bincount(halves.ravel())
+    rows = np.argsort(halves.ravel(), kind="stable")[counts[0] :] // halves.shape[1]
+    used = np.flatnonzero(counts[1:]) + 1
+    sums = np.empty((len(used), vectors.shape[1]), np.float32)
+    waiting, counts = np.arange(len(used)), counts[used]
+    while len(waiting):
+        n_groups = -(-counts // _GROUP)
+        groups = offsets_of(n_groups)
+        picks = np.full((groups[-1] + 1) * _GROUP, len(vectors) - 1)
+        shifts = (groups * _GROUP - offsets_of(counts))[:-1]
+        picks[np.arange(len(rows)) + np.repeat(shifts, counts)] = rows
+        vectors, done = _sum_rows(vectors, picks.reshape(-1, _GROUP)), n_groups == 1
+        sums[waiting[done]] = vectors[groups[:-1][done]]
+        rows = np.flatnonzero(np.repeat(~done, n_groups))
+        waiting, counts = waiting[~done], n_groups[~done]
+    return used, sums
+
+
+def _squared_lengths(block: _Block, idf: np.ndarray) -> np.ndarray:
+    """The squared length of each passage's TF-IDF vector."""
+    rows, is_new = block.sorted_terms()
+    places = np.flatnonzero(is_new)
+    weights = idf.take(rows.take(places)) * np.diff(places, append=rows.size).astype(np.float32)
+    return np.add.reduceat(np.square(weights), offsets_of(is_new.sum(axis=1))[:-1])
+
+
+def _gram(blocks: Iterable[_Block], idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """``transpose(A) A basis``, where ``A`` has the passages' TF-IDF vectors at unit length.
+
+    ``A`` is never written out. Each word is visited twice, however many terms there are.
+    """
+    vectors, product = idf[:, None] * basis, np.zeros_like(basis)
+    for block in blocks:
+        # Neighbouring halves of two different texts are no passage, and keep the scale 0.
+        scales = np.zeros((len(block.halves) - 1, 1), np.float32)
+        scales[block.first, 0] = 1 / np.maximum(_squared_lengths(block, idf), 1e-18)
+        sums = _sum_rows(vectors, block.halves)
+        images = sums[:-1] + sums[1:]
+        images *= scales
+        by_half = np.zeros((len(sums) + 1, basis.shape[1]), np.float32)
+        by_half[:-2] = images
+        by_half[1:-1] += images
+        used, by_term = _sum_by_term(by_half, block.halves)
+        product[used] += by_term
+    return idf[:, None] * product
 
 
 def _spread_gram(matrix: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -178,10 +243,7 @@ def _spread_gram(matrix: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.nd
     starts = range(0, len(basis), _ROWS_AT_ONCE)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        product = np.zeros_like(factors.value[1])
-        for batch in batches:
-            rows = np.frombuffer(b"".join(batch["terms"].to_pylist()), np.uint16)
-            product += _gram(rows.reshape(len(batch), -1), *factors.value)
+        product = _gram(_unpack(batches), *factors.value)
         yield starts, [product[start : start + _ROWS_AT_ONCE].tobytes() for start in starts]
 
     def add_up(shares: pa.Table) -> pa.Table:
