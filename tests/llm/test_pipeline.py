@@ -9,9 +9,9 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.compare import assert_rows, rows_of
-from tests.llm.samples import ODD_ROWS, odd_documents, prose, table
+from tests.llm.samples import ODD_ROWS, documents, odd_documents, prose, table
 from tests.test_executor_loss import losing_executors
-from wattshed.llm import simhash, toxicity
+from wattshed.llm import latent, simhash, toxicity
 from wattshed.llm.cli import main
 from wattshed.sources.dataset import table_path
 from wattshed.sources.storage import materialize
@@ -68,6 +68,19 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, data_dir, name):
     assert rows_of(stage(spark, materialize(docs.limit(0)), data_dir)) == []
 
 
+def test_decontamination_fits_its_space_on_every_document(spark, data_dir, monkeypatch):
+    spread_gram, n_fitted = latent._spread_gram, set()
+
+    def counted(matrix, *factors):
+        n_fitted.add(matrix.count())
+        return spread_gram(matrix, *factors)
+
+    monkeypatch.setattr(latent, "_spread_gram", counted)
+    docs = documents(spark, [ITEM, *(prose(n, 20) for n in range(1000, 3499))])
+    assert corpus_pipeline.drop_contaminated(spark, docs, data_dir).count() == 2499
+    assert n_fitted == {2500}
+
+
 def test_commands_chain_through_parquet_folders(spark, data_dir, tmp_path):
     def run(line: str) -> int:
         return main(shlex.split(line.replace("~", str(tmp_path)).replace("@", data_dir)), spark)
