@@ -1,4 +1,4 @@
-"""Counting the rows that Spark jobs read from and write to files."""
+"""Counting the rows that Spark jobs read from files, write to files and shuffle."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 class RowCounts:
     read: int = 0
     written: int = 0
+    shuffled: int = 0
 
 
 @contextmanager
@@ -32,3 +33,4 @@ def counting_rows(spark: SparkSession) -> Iterator[RowCounts]:
         stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
         counts.read += stage.inputRecords()
         counts.written += stage.outputRecords()
+        counts.shuffled += stage.shuffleWriteRecords()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattshed.clock import parse_instant
+from wattshed.clock import MINUTE, parse_instant
 from wattshed.schemas import LATE_READING, READING
 from wattshed.sources.storage import Location
 from wattshed.sources.tables import PartitionedTable
@@ -31,6 +31,12 @@ def reading(meter_id: str | None, ts: str | datetime | None, power=None, **other
     return row | {key: at(row[key]) for key in ("ts", "received_at") if type(row.get(key)) is str}
 
 
+def scattered_readings(n_rows: int) -> list[dict]:
+    """Readings of three meters on 1 and 2 February, in no order and with many equal times."""
+    times = [at("02-01") + n * 77 % 288 * 10 * MINUTE for n in range(n_rows)]
+    return [reading(str(n % 7 % 3), ts, float(n), energy=1.0) for n, ts in enumerate(times)]
+
+
 def numbered(rows: Iterable[dict]) -> list[dict]:
     """Give the readings that lack an id their position, from 1."""
     return [{"id": position} | row for position, row in enumerate(rows, 1)]

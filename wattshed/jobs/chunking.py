@@ -18,6 +18,7 @@ from wattshed.schemas import READING
 from wattshed.session import run_together
 from wattshed.sources.csv_files import write_csv
 from wattshed.sources.readings import LAYOUTS, ReadingsTable
+from wattshed.sources.slices import deal_by_time
 from wattshed.sources.storage import Location, materialize, require_apart
 from wattshed.sources.tables import ChunkedTable
 
@@ -39,7 +40,8 @@ def write_chunked(
     """Make the table at ``path`` hold exactly the readings of the plain Parquet ``source``."""
     table = ReadingsTable(spark, path, interval, codec)
     require_apart(Location(spark, source), table.location)
-    return table.overwrite(spark.read.schema(READING).parquet(str(source)))
+    readings = spark.read.schema(READING).parquet(str(source))
+    return table.overwrite(deal_by_time(readings, "ts", "id"))
 
 
 def write_layouts(

@@ -47,7 +47,7 @@ def compact_cold_chunks(
     loose = _chunk_states(table.files(cold)).where(~F.col("compacted"))
     sizes = dict(sorted(loose.select("chunk", "size").collect()))
     for chunks in _groups(sizes, bytes_per_rewrite):
-        table.replace_partitions(chunks, table.read(chunks), layout=COMPACTED)
+        table.replace_partitions(chunks, table.slices(chunks), layout=COMPACTED)
     return list(sizes)
 
 

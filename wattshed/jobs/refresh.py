@@ -7,9 +7,11 @@ late readings are added to the stored totals, and each rollup notes up to which
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +42,7 @@ from wattshed.schemas import NEW_READING
 from wattshed.session import run_together
 from wattshed.sources.readings import ReadingsTable
 from wattshed.sources.rollups import RollupTable
+from wattshed.sources.slices import TimeSlices
 from wattshed.sources.storage import materialize
 from wattshed.sources.tables import PartitionedTable, Step
 
@@ -65,11 +68,20 @@ def refresh_full(
         _require_whole_history(raw)
     last_id = raw.last_id()
     steps = [Step(CAUGHT_UP, last_id), Step(RETIRED_DAYS, last_id)]
-    build_rollups(raw.scan().where(_has_id_in(None, last_id)), rollups, steps)
+    is_known = _has_id_in(None, last_id)
+    readings = slices_for_rollups(raw, rollups).transform(lambda rows: rows.where(is_known))
+    build_rollups(readings, rollups, steps)
+
+
+def slices_for_rollups(raw: ReadingsTable, rollups: Sequence[RollupTable]) -> TimeSlices:
+    """The raw table in slices that split no bucket which :func:`build_rollups` totals from them."""
+    widths = sorted(rollup.policy.width // MICROSECOND for rollup in rollups)
+    from_readings = widths[:1] + [width for finer, width in pairwise(widths) if width % finer]
+    return raw.slices(step=math.lcm(*from_readings) * MICROSECOND)
 
 
 def build_rollups(
-    readings: DataFrame, rollups: Sequence[RollupTable], steps: Sequence[Step] = ()
+    readings: DataFrame | TimeSlices, rollups: Sequence[RollupTable], steps: Sequence[Step] = ()
 ) -> None:
     """Replace the rollups by those of ``readings``, which include the effect of ``steps``.
 
@@ -80,7 +92,7 @@ def build_rollups(
     for rollup in sorted(rollups, key=lambda rollup: rollup.policy.width):
         width = rollup.policy.width
         if finer is None or width % finer.policy.width:
-            rollup.overwrite(bucket_totals(readings, width), steps)
+            rollup.overwrite(readings.transform(bucket_totals, width), steps)
         else:
             rollup.overwrite(add_totals(finer.read(), width), steps)
         finer = rollup

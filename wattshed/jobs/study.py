@@ -28,7 +28,7 @@ from wattshed.jobs.benchmark import (
 )
 from wattshed.jobs.chunking import file_listing, table_catalog
 from wattshed.jobs.compaction import compact_cold_chunks
-from wattshed.jobs.refresh import build_rollups
+from wattshed.jobs.refresh import build_rollups, slices_for_rollups
 from wattshed.operators.dashboard import dashboard_series, performance_panel, time_range
 from wattshed.operators.filters import union_labelled
 from wattshed.operators.timings import timing_change
@@ -112,14 +112,15 @@ def performance_study(
     """
     spark = source.spark
     require_apart(source.location, output)
+    readings = source.slices()
 
     def copy(name: str) -> ReadingsTable:
         table = ReadingsTable(spark, output / "tables" / name, LAYOUTS[name], codec="none")
-        return table.overwrite(source.read())
+        return table.overwrite(readings)
 
     layouts = dict(zip(LAYOUTS, run_together(spark, copy, LAYOUTS)))
     main, rollups = layouts[MAIN_LAYOUT], rollup_tables(spark, output / "rollups")
-    build_rollups(main.read(), rollups)
+    build_rollups(slices_for_rollups(main, rollups), rollups)
 
     workloads = {name: baseline_workload(table, as_of) for name, table in layouts.items()}
     workloads[MAIN_LAYOUT] += rollup_workload(main, rollups, meter_id, as_of)

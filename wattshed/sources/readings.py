@@ -9,9 +9,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.clock import DAY, WEEK, parse_duration
+from wattshed.clock import DAY, MICROSECOND, WEEK, parse_duration
 from wattshed.functions.time import on_days
 from wattshed.schemas import PROVENANCE, REJECTED_MESSAGE, STORED_READING
+from wattshed.sources.slices import Slice, TimeSlices, slice_by_time
 from wattshed.sources.storage import Location
 from wattshed.sources.tables import Change, ChunkedTable, FileLayout, Step, stored_settings
 
@@ -56,7 +57,19 @@ class ReadingsTable(ChunkedTable):
         except FileNotFoundError:
             return cls(spark, path).create()
 
-    def overwrite(self, rows: DataFrame, steps: Iterable[Step] = ()) -> Self:
+    def slices(
+        self, chunks: Iterable[int] | None = None, step: timedelta = MICROSECOND
+    ) -> TimeSlices:
+        """The rows of :meth:`read`, cut so that a chunked table can take them without a shuffle.
+
+        No bucket of the width ``step`` is split between two slices.
+        """
+        rows = self.read(chunks)
+        if rows.isEmpty():
+            return TimeSlices([Slice(rows, False)])
+        return slice_by_time(rows, self.time_column, step)
+
+    def overwrite(self, rows: DataFrame | TimeSlices, steps: Iterable[Step] = ()) -> Self:
         """Replace the table with readings that have their ids; bad input leaves it as it was."""
         return self._overwrite(rows, {"steps": dict(steps)})
 
@@ -64,7 +77,7 @@ class ReadingsTable(ChunkedTable):
         """Replace the table with the readings of ``source``, and with all that it remembers."""
         state = source.recover()
         memory = {key: state[key] for key in ("steps", "last_id", "retired") if key in state}
-        return self._overwrite(source.read(), memory)
+        return self._overwrite(source.slices(), memory)
 
     def last_id(self) -> int:
         """The highest id ever stored. Any reading that is appended later gets a higher one."""
@@ -87,8 +100,9 @@ class ReadingsTable(ChunkedTable):
         """Whether a time lies on one of the :meth:`retired_days`."""
         return on_days(self.retired_days(), time_column)
 
-    def _overwrite(self, rows: DataFrame, memory: dict) -> Self:
-        checked = _with_provenance(rows).withColumn("id", F.when(_is_placed(), F.col("id")))
+    def _overwrite(self, rows: DataFrame | TimeSlices, memory: dict) -> Self:
+        placed_id = F.when(_is_placed(), F.col("id"))
+        checked = rows.transform(lambda part: _with_provenance(part).withColumn("id", placed_id))
         self._rebuild(checked, lambda staged: {"last_id": self._highest_id(staged)} | memory)
         return self
 

@@ -35,6 +35,7 @@ from wattshed.functions.time import steps_since_epoch
 from wattshed.operators.filters import during
 from wattshed.schemas import BIGINT, struct
 from wattshed.session import configure, run_together
+from wattshed.sources.slices import TimeSlices
 from wattshed.sources.storage import (
     Location,
     materialize,
@@ -188,7 +189,7 @@ class PartitionedTable:
         self.recover()
         return self
 
-    def overwrite(self, rows: DataFrame, steps: Iterable[Step] = ()) -> Self:
+    def overwrite(self, rows: DataFrame | TimeSlices, steps: Iterable[Step] = ()) -> Self:
         """Replace the table and its settings with ``rows``, and its memory with ``steps``."""
         self._rebuild(rows, lambda staged: {"steps": dict(steps)})
         return self
@@ -213,7 +214,7 @@ class PartitionedTable:
     def replace_partitions(
         self,
         partitions: Iterable[int],
-        rows: DataFrame,
+        rows: DataFrame | TimeSlices,
         step: Step | None = None,
         layout: FileLayout | None = None,
     ) -> None:
@@ -283,7 +284,7 @@ class PartitionedTable:
         log.warning("finishing a stopped write to %s: %s", self.location, state["pending"])
         return self._publish(state)
 
-    def _rebuild(self, rows: DataFrame, notes_on: Callable[[Location], dict]) -> None:
+    def _rebuild(self, rows: DataFrame | TimeSlices, notes_on: Callable[[Location], dict]) -> None:
         """The old table stays as it is until the new one is staged and ``notes_on`` has seen it."""
         self.claim()
         state = self._blank_state() | {"version": self._finish(self._stored_state())["version"]}
@@ -353,20 +354,24 @@ class PartitionedTable:
         self._write(self._clustered(rows, self.layout), staged, self.layout)
         return {}
 
-    def _clustered(self, rows: DataFrame, layout: FileLayout) -> DataFrame:
+    def _clustered(self, rows: DataFrame | TimeSlices, layout: FileLayout) -> DataFrame:
         """Deal the rows out to tasks of even size, and sort each task's share.
 
         A large partition or a hot meter spans many tasks, and a small partition gets one file.
         Even identical rows are split, by the input split that they came from, which stays the
-        same when a task is retried.
+        same when a task is retried. Slices that are dealt already stay in their tasks.
         """
         order = [F.col(self.partition_name), *layout.order()]
-        rows = rows.select(*self.schema.names, self.partition_value.alias(self.partition_name))
-        if layout.across_files:
-            rows = rows.withColumn("origin", F.spark_partition_id())
-            dealt = rows.repartitionByRange(*order, "origin").drop("origin")
-        else:
-            dealt = rows.hint("rebalance", self.partition_name)
+        columns = [*map(F.col, self.schema.names), self.partition_value.alias(self.partition_name)]
+
+        def deal(part: DataFrame) -> DataFrame:
+            if not layout.across_files:
+                return part.hint("rebalance", self.partition_name)
+            part = part.withColumn("origin", F.spark_partition_id())
+            return part.repartitionByRange(*order, "origin").drop("origin")
+
+        rows = rows.transform(lambda part: part.select(*columns))
+        dealt = rows.united(deal) if isinstance(rows, TimeSlices) else deal(rows)
         return dealt.sortWithinPartitions(*order)
 
     def _write(self, rows: DataFrame, folder: Location, layout: FileLayout) -> None:
