@@ -47,12 +47,16 @@ def write_chunked(
 def write_layouts(
     spark: SparkSession, source: str | Location, folder: Location, codec: str = "snappy"
 ) -> dict[str, ReadingsTable]:
-    """Store the same readings once per layout, in tables named after the layouts."""
+    """Store the same readings once per layout, in tables named after the layouts.
 
-    def write(name: str) -> ReadingsTable:
-        return write_chunked(spark, source, folder / name, LAYOUTS[name], codec)
-
-    return dict(zip(LAYOUTS, run_together(spark, write, LAYOUTS)))
+    Only the first layout has to bring the rows into time order. The others are copied from it.
+    """
+    for name in LAYOUTS:
+        require_apart(Location(spark, source), folder / name)
+    first, *others = LAYOUTS
+    table = write_chunked(spark, source, folder / first, LAYOUTS[first], codec)
+    copies = run_together(spark, lambda name: rechunk(table, folder / name, LAYOUTS[name]), others)
+    return dict(zip(LAYOUTS, [table, *copies]))
 
 
 def rechunk(source: ReadingsTable, path: str | Location, interval: timedelta) -> ReadingsTable:
