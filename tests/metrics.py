@@ -30,6 +30,9 @@ def counting_rows(spark: SparkSession) -> Iterator[RowCounts]:
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        # A long session forgets its skipped stages first, and those moved no rows.
+        if tracker.getStageInfo(stage_id) is None:
+            continue
         stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
         counts.read += stage.inputRecords()
         counts.written += stage.outputRecords()
