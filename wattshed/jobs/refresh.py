@@ -302,7 +302,8 @@ def _take_in(
     nearby = materialize(totals_near_late_readings(whole_days, new, finest, touched))
 
     def mend(rollup: RollupTable) -> None:
-        totals = add_totals(nearby, rollup.policy.width, [F.bool_or("touched").alias("touched")])
+        width, any_touched = rollup.policy.width, [F.bool_or("touched").alias("touched")]
+        totals = nearby if width == finest else add_totals(nearby, width, any_touched)
         rollup.upsert(totals.where("touched"), BUCKET_KEY)
         if not days.isdisjoint(raw.retired_days()):
             add_readings_of_retired_days(raw, rollup)
