@@ -211,6 +211,15 @@ def test_a_second_export_replaces_the_first_and_keeps_even_line_breaks(spark, ho
     assert_rows(read_exported_readings(spark, home / "export"), rows_of(original))
 
 
+def test_a_large_partition_is_exported_in_files_that_several_tasks_read_back(spark, home):
+    n_rows, one = 600_000, readings(spark, [reading("a\nb", "02-01")]).drop("id")
+    export_readings(spark.range(n_rows).join(one).coalesce(1), home / "export")
+    read_back = read_exported_readings(spark, home / "export").where(F.col("meter_id") == "a\nb")
+    shares = [n for _, n in rows_of(read_back.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == n_rows
+    assert max(shares) < n_rows / 2
+
+
 def test_an_export_refuses_a_folder_with_other_content(spark, inbox):
     write(inbox / "precious.csv", HEADER)
     with pytest.raises(FileExistsError):

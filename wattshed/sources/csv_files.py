@@ -23,19 +23,24 @@ _DIALECT = {
 }
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# A quoted field may hold a line break, so a file cannot be split and one task reads all of it.
+ROWS_PER_FILE = 250_000
+
 
 def write_csv(report: DataFrame, folder: str | Location, single_file: bool = False) -> None:
     """Write ``report`` as CSV files with a header, in place of an earlier export to ``folder``.
 
-    Files are numbered in the report's order. Ask for a ``single_file`` only if the report has a
-    row per query, table or chunk. A folder that holds anything but an export is refused.
+    Files are numbered in the report's order and have at most ``ROWS_PER_FILE`` rows. Ask for a
+    ``single_file``, of any length, only if the report has a row per query, table or chunk. A
+    folder that holds anything but an export is refused.
     """
     folder = Location(report.sparkSession, folder)
     foreign = [name for name in folder.children() if not _belongs_to_export(name)]
     if foreign:
         raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of a CSV export")
     rows = report.coalesce(1) if single_file else report
-    rows.write.mode("overwrite").options(**_DIALECT, timestampFormat=_TIME_FORMAT).csv(str(folder))
+    writer = rows.write.mode("overwrite").options(**_DIALECT, timestampFormat=_TIME_FORMAT)
+    writer.option("maxRecordsPerFile", 0 if single_file else ROWS_PER_FILE).csv(str(folder))
 
 
 def read_csv(
