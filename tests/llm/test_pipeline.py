@@ -9,9 +9,9 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.compare import assert_rows, rows_of
-from tests.llm.samples import ODD_ROWS, documents, odd_documents, prose, table
+from tests.llm.samples import ODD_ROWS, VOCABULARY, documents, odd_documents, prose, table
 from tests.test_executor_loss import losing_executors
-from wattshed.llm import latent, simhash, toxicity
+from wattshed.llm import latent, plans, simhash, toxicity
 from wattshed.llm.cli import main
 from wattshed.sources.dataset import table_path
 from wattshed.sources.storage import materialize
@@ -81,6 +81,19 @@ def test_decontamination_fits_its_space_on_every_document(spark, data_dir, monke
     assert n_fitted == {2500}
 
 
+def test_toxicity_is_learnt_from_every_labelled_document(spark, tmp_path):
+    # Each made-up insult is in just two texts, the fewest from which a term is learnt.
+    ids = [n for (n,) in rows_of(spark.range(60_000).toDF("doc_id").where(~plans.is_held_out()))]
+    insults = {doc_id: f"zq{VOCABULARY[n // 2]} " * 3 for n, doc_id in enumerate(ids[:40])}
+    texts = [(n, f"{insults.get(n, '')}note {n}") for n in ids]
+    labels = [(n, 1, int(n in insults)) for n in ids]
+    for name, rows in {"documents": texts, "labels": labels}.items():
+        table(spark, name, rows).write.parquet(table_path(str(tmp_path), name))
+    docs = spark.read.parquet(table_path(str(tmp_path), "documents"))
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert set(ids) - {n for (n,) in rows_of(kept.select("doc_id"))} == set(insults)
+
+
 def test_commands_chain_through_parquet_folders(spark, data_dir, tmp_path):
     def run(line: str) -> int:
         return main(shlex.split(line.replace("~", str(tmp_path)).replace("@", data_dir)), spark)

@@ -19,7 +19,7 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.samples import ODD_ROWS, documents, odd_documents
 from wattshed.llm import plans
 from wattshed.llm.dataset import read_text_table
-from wattshed.llm.markov import train_randomness_model
+from wattshed.llm.markov import labelled_samples, train_randomness_model
 from wattshed.llm.secret_scan import find_secrets, redact_secrets
 
 HEX = "0123456789abcdef01234567"
@@ -103,6 +103,22 @@ def test_the_models_learn_from_whatever_is_labelled(spark):
     assert model.bits("bcabcabca") > 5 and model.bits("acbacbacb") < -5
 
 
+def test_a_weight_counts_like_repeated_rows(spark):
+    rows = [("abc é🔌 cab", True, 3), ("", False, 2), ("a", False, 1), ("cbacba", False, 2)]
+    weighted = spark.createDataFrame(rows, "text string, secret boolean, weight int").coalesce(1)
+    repeated = [(text, secret) for text, secret, n in rows for _ in range(n)]
+    plain = spark.createDataFrame(repeated, "text string, secret boolean").repartition(8)
+    one, other = (train_randomness_model(samples).log_ratios for samples in (weighted, plain))
+    assert one.any() and (one == other).all()
+
+
+def test_every_word_of_a_large_corpus_is_trained_on(spark):
+    docs = documents(spark, ["zqzq " * (n % 60) for n in range(3000)])
+    ordinary = labelled_samples(docs).where("NOT secret")
+    n_found = ordinary.agg(F.sum(F.regexp_count(F.lower("text"), F.lit("zqzq")))).first()[0]
+    assert n_found == sum(n % 60 for n in range(3000))
+
+
 def test_the_known_forms_in_a_corpus_are_those_of_plain_patterns(spark, corpus):
     docs = read_text_table(spark, corpus, "documents")
     found = plans.secret_spans(spark, corpus).join(docs, "doc_id").collect()

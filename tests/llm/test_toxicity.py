@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.samples import ODD_ROWS, VOCABULARY, documents, odd_documents, prose, table
-from wattshed.llm import plans, toxicity
+from wattshed.llm import frames, plans, toxicity
 from wattshed.llm.dataset import read_text_table
 from wattshed.llm.lexicon import Matcher, fold
 from wattshed.llm.toxicity import STARTER_LEXICON, Lexicon
@@ -102,6 +102,15 @@ def test_a_stem_is_learnt_but_not_the_words_of_a_much_copied_toxic_text(spark):
     assert_rows(kept.select("doc_id"), [(2,), (3,)])
 
 
+@pytest.mark.parametrize("sieve_words", [frames.MAX_SIEVE_WORDS, 1], ids=["roomy", "overfull"])
+def test_each_distinct_labelled_text_is_one_example(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr(frames, "MAX_SIEVE_WORDS", sieve_words)
+    rows = [(n, f"text {n}") for n in range(600)] + [(1, "a"), (2, "text 3"), (4, "text 4")]
+    marks = spark.createDataFrame([(n, n < 3) for n in range(300)], "doc_id int, toxic boolean")
+    examples = toxicity._examples(table(spark, "documents", rows).select("doc_id", "text"), marks)
+    assert_rows(examples, [(f"text {n}", n <= 3) for n in range(300) if n != 2])
+
+
 def test_held_out_documents_are_told_apart(spark, datasets):
     data_dir = str(datasets / "sf0.1")
     scored = plans.toxicity_scores(spark, data_dir).where("held_out")

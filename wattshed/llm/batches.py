@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import wattshed
+from wattshed.schemas import BIGINT, DOUBLE, struct
 from wattshed.sources.storage import shared_folder
 
 # One list, numpy array or Arrow array for each field of a schema.
@@ -93,6 +94,27 @@ def map_batches(
     return rows.mapInArrow(transformed, schema)
 
 
+def sum_batches(
+    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], size: int
+) -> np.ndarray:
+    """An array of ``size`` sums over all ``rows``, to which ``add`` adds one batch in place.
+
+    Spark adds up the tasks' shares, so what is collected does not grow with the rows.
+    """
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sums = np.zeros(size)
+        for batch in batches:
+            add(sums, batch)
+        yield np.flatnonzero(sums), sums[sums != 0]
+
+    shares = map_batches(rows, share, struct(cell=BIGINT, value=DOUBLE))
+    found = shares.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    totals = np.zeros(size)
+    totals[found["cell"].to_numpy()] = found["value"].to_numpy()
+    return totals
+
+
 def offsets_of(lengths: Sequence[int]) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.schemas import BOOLEAN
 from wattshed.sources.storage import work_folder
 
 # The most buckets that Spark allows a table by default.
 MAX_BUCKETS = 100_000
 
+# A sieve has two keys to each 64-bit word, until it reaches 16 MB.
+MAX_SIEVE_WORDS = 2**21
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(name, F.lit("")).alias(name)
@@ -39,6 +45,27 @@ def sample_by_key(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.where(lot <= F.lit(last))
 
 
+def sieve_by_key(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in the stored table ``wanted``, and a few others.
+
+    A bitmap of hashes goes to the rows, so the exact join that follows has far less to shuffle.
+    """
+    n_words = min(wanted.count() // 2 + 1, MAX_SIEVE_WORDS)
+    slot = F.pmod(F.xxhash64(F.col(key).cast(rows.schema[key].dataType)), 64 * n_words)
+    by_word = wanted.select(slot.alias("slot")).groupBy(F.expr("int(slot div 64)").alias("word"))
+    found = by_word.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toArrow()
+    bitmap = np.zeros(n_words, np.int64)
+    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf(BOOLEAN)
+    def is_set(slots: pa.Array) -> pa.Array:
+        words, bits = np.divmod(slots.to_numpy(), 64)
+        return pa.array((shared.value[words] >> bits) & 1 == 1)
+
+    return rows.where(is_set(slot))
+
+
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not in the stored table ``unwanted``; null equals null."""
     ids = unwanted.select("doc_id").distinct()

@@ -13,12 +13,12 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.batches import Columns, map_batches
-from wattshed.llm.frames import sample_by_key
-from wattshed.schemas import BOOLEAN, STRING, struct
+from wattshed.llm.batches import Columns, map_batches, slices, sum_batches
+from wattshed.schemas import BOOLEAN, DOUBLE, STRING, struct
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 
@@ -59,7 +59,8 @@ _N_CODES = len(ALPHABET) + 1
 _CODES = bytes(ALPHABET.find(chr(byte)) + 1 for byte in range(256))
 _LEAD_IN = "  "
 
-_SAMPLES_PER_DOC = 8
+_STYLES_PER_DOC = 8
+_SLICE_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -77,58 +78,75 @@ class RandomnessModel:
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Fit both models on all ``samples``: a ``text`` each, and whether it is a ``secret``.
 
-    Rows with a null in either are skipped. Without examples of both kinds every ratio is zero.
-    What is collected is bounded by the alphabet: two counts for each three characters.
+    A row counts once, or by its ``weight`` if there is such a column. Rows with a null in any of
+    these are skipped. Without examples of both kinds every ratio is zero. What is collected is
+    bounded by the alphabet: two counts for each three characters.
     """
-    known = F.regexp_replace("text", f"[^{ALPHABET}]", " ")
-    triples = F.regexp_extract_all(F.concat(F.lit(_LEAD_IN), known), F.lit("(?=(...))"), 1)
-    secret = F.col("secret").cast("boolean")
-    counted = (
-        samples.select("secret", F.explode(triples).alias("triple"))
-        .groupBy("triple")
-        .agg(F.count_if(~secret).alias("ordinary"), F.count_if(secret).alias("random"))
-        .toArrow()
-    )
-    cells = tuple(_encode("".join(counted["triple"].to_pylist())).reshape(-1, 3).T)
-    ordinary, random = np.zeros((2, _N_CODES, _N_CODES, _N_CODES))
-    ordinary[cells], random[cells] = counted["ordinary"], counted["random"]
+    shape = 2, _N_CODES, _N_CODES, _N_CODES
+
+    def count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+        for rows in (batch[part] for part in slices(batch["text"], _SLICE_BYTES)):
+            texts = pa.ListArray.from_arrays([0, len(rows)], rows["text"].cast(pa.string()))
+            codes = _encode(_LEAD_IN + pc.binary_join(texts, _LEAD_IN)[0].as_py())
+            owners = np.repeat(np.arange(len(rows)), pc.utf8_length(rows["text"]).to_numpy())
+            starts = np.arange(len(owners)) + len(_LEAD_IN) * owners
+            kinds, weights = (rows[name].to_numpy()[owners] for name in ("secret", "weight"))
+            cells = kinds, codes[starts], codes[1:][starts], codes[2:][starts]
+            np.add.at(counts, np.ravel_multi_index(cells, shape), weights)
+
+    weight = F.col("weight") if "weight" in samples.columns else F.lit(1)
+    secret = F.col("secret").cast("boolean").cast("byte").alias("secret")
+    usable = samples.select("text", secret, weight.cast("double").alias("weight")).dropna()
+    ordinary, random = sum_batches(usable, count, np.prod(shape)).reshape(shape)
     if not (ordinary.any() and random.any()):
         return RandomnessModel(np.zeros_like(ordinary, np.float32))
     return RandomnessModel(np.log2(_chances(random) / _chances(ordinary)).astype(np.float32))
 
 
-def labelled_samples(docs: DataFrame, max_docs: int = 2000) -> DataFrame:
-    """Samples to train on where nobody has labelled any, from at most ``max_docs`` documents.
+def labelled_samples(docs: DataFrame) -> DataFrame:
+    """Strings to train on where nobody has labelled any, from every word of every document.
 
     The ordinary ones are the documents' words, ``CODE_WORDS`` and numbers, joined in the usual
     styles of identifiers. The secret ones are drawn from ``KEY_ALPHABETS``. Each text seeds its
-    own draws, so the samples are the same on every run.
+    own draws, so the strings are the same on every run. Their ``weight`` keeps the words of long
+    texts from drowning those of short ones and of code.
     """
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            texts = []
-            for found in batch["words"]:
-                words = found.as_py()
-                dice = Random(" ".join(words))
-                for _ in range(_SAMPLES_PER_DOC):
-                    texts += [_identifier(words, dice), _identifier(CODE_WORDS, dice), _key(dice)]
-            yield texts, [False, False, True] * (len(texts) // 3)
+            for part in slices(batch["words"], _SLICE_BYTES):
+                texts, secret, sizes = [], [], []
+                for line in batch["words"][part].to_pylist():
+                    for strings, are_secret in _strings_of(line):
+                        texts += strings
+                        secret.append(are_secret)
+                        sizes.append(len(strings))
+                yield texts, np.repeat(secret, sizes), 1 / np.repeat(sizes, sizes)
 
     words = F.regexp_extract_all("text", F.lit(r"(?<![\p{L}\d+/])[A-Za-z]{2,32}(?![\p{L}\d+/])"), 0)
-    chosen = sample_by_key(docs.select("doc_id", "text"), "doc_id", max_docs)
-    worded = chosen.select(F.coalesce(words, F.array()).alias("words"))
-    return map_batches(worded, draw, struct(text=STRING, secret=BOOLEAN))
+    worded = docs.select(F.concat_ws(" ", words).alias("words"))
+    return map_batches(worded, draw, struct(text=STRING, secret=BOOLEAN, weight=DOUBLE))
 
 
-def _identifier(words: list[str], dice: Random) -> str:
-    parts = dice.choices(words or CODE_WORDS, k=dice.randint(2, 5))
+def _strings_of(line: str) -> Iterator[tuple[list[str], bool]]:
+    """Groups of equal weight, and whether each is secret. Every word of ``line`` is in one."""
+    words, dice = line.split(), Random(line)
+    for style in range(_STYLES_PER_DOC):
+        share, size = words[style::_STYLES_PER_DOC], dice.randint(2, 5)
+        yield _identifiers([share[n : n + size] for n in range(0, len(share), size)], dice), False
+        yield _identifiers([dice.choices(CODE_WORDS, k=size)], dice), False
+        yield [_key(dice)], True
+
+
+def _identifiers(runs: list[list[str]], dice: Random) -> list[str]:
+    """An identifier for each run of words, all in one style."""
     if dice.random() < 0.3:
-        number = str(dice.randrange(10 ** dice.choice((1, 2, 4, 8, 16))))
-        parts.insert(dice.randint(0, len(parts)), number)
+        limit = 10 ** dice.choice((1, 2, 4, 8, 16))
+        for parts in runs:
+            parts.insert(dice.randrange(len(parts) + 1), str(dice.randrange(limit)))
     case = dice.choice((str.lower, str.lower, str.capitalize, str.capitalize, str.upper))
-    first = dice.choice((case, str.lower))(parts[0])
-    return dice.choice(("", "", "_", "_", "-", "/")).join([first, *map(case, parts[1:])])
+    opening, joint = dice.choice((case, str.lower)), dice.choice(("", "", "_", "_", "-", "/"))
+    return [joint.join([opening(parts[0]), *map(case, parts[1:])]) for parts in runs]
 
 
 def _key(dice: Random) -> str:

@@ -8,14 +8,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wattshed.llm.batches import Columns, map_batches, slices, with_computed
-from wattshed.llm.frames import sample_by_key, text_or_empty
+from wattshed.llm.frames import sample_by_key, sieve_by_key, text_or_empty
 from wattshed.llm.lexicon import STEM_MARK, Matcher, fold
+from wattshed.llm.regression import fit_weights, logistic
 from wattshed.schemas import BIGINT, DOUBLE, INT, STRING, struct
 from wattshed.sources.storage import materialize
 
@@ -28,8 +28,6 @@ STEM_LENGTHS = range(4, 9)
 
 SCORES = struct(score=DOUBLE, n_hits=BIGINT)
 
-_SPARSITY, _RIDGE, _FIT_STEPS = 0.3, 0.02, 1500
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -67,7 +65,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataF
         matcher, weights = shared.value
         found = [matcher.count(text) for text in texts.to_pylist()]
         loads = [sum(weights[term] for term in hits.elements()) * _dilution(n) for hits, n in found]
-        return _logistic(bias + np.array(loads)), [hits.total() for hits, _ in found]
+        return logistic(bias + np.array(loads)), [hits.total() for hits, _ in found]
 
     return with_computed(docs, "text", score, SCORES)
 
@@ -82,14 +80,15 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     starter: Lexicon = STARTER_LEXICON,
-    max_examples: int = 30_000,
+    max_examples: int | None = None,
     max_terms: int = 4096,
 ) -> Lexicon:
     """Extend and reweight ``starter`` from ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
-    At most ``max_examples`` labelled documents are used. The ``max_terms`` words and stems that
-    are most typical of the toxic ones are candidates, and a sparse logistic regression weighs
-    them, so that a word which merely accompanies insults ends up without weight.
+    Every labelled document is used, unless ``max_examples`` asks for a rougher fit on at most so
+    many. The ``max_terms`` words and stems that are most typical of the toxic ones are candidates,
+    and a sparse logistic regression weighs them, so that a word which merely accompanies insults
+    ends up without weight.
 
     Null labels and ids are skipped, and an id with both labels is toxic. Copies of a text count
     once, and an id with several texts gives the one that sorts last. Without examples of both
@@ -97,69 +96,48 @@ def learn_lexicon(
     """
     marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     marks = materialize(marks.agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic")))
-    chosen = F.broadcast(sample_by_key(marks, "doc_id", max_examples))
-    examples = materialize(
-        docs.select("doc_id", text_or_empty())
-        .join(chosen, "doc_id")
-        .groupBy("doc_id", "toxic")
-        .agg(F.max("text").alias("text"))
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
-    )
+    if max_examples is not None:
+        marks = sample_by_key(marks, "doc_id", max_examples)
+    examples = materialize(_examples(docs.select("doc_id", text_or_empty()), marks))
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not (n_toxic and n_clean):
         return starter
 
     candidates = _typical(examples, n_toxic, n_clean, max_terms)
     terms = list(dict.fromkeys([*starter.weights, *candidates]))
-    hits = _hit_lists(examples, Matcher(terms, starter.exceptions))
+    hits = materialize(_hit_lists(examples, Matcher(terms, starter.exceptions)))
     prior = np.array([starter.weights.get(term, 0.0) for term in terms])
     weights, bias = fit_weights(hits, prior, starter.bias)
+
+    # A lower bias must not silence the terms that the examples say nothing about.
+    if bias < starter.bias < 0:
+        seen = [term for (term,) in hits.select(F.explode("terms")).distinct().collect()]
+        weights[~np.isin(np.arange(len(terms)), seen)] *= bias / starter.bias
     kept = {term: round(float(weight), 4) for term, weight in zip(terms, weights) if weight > 1e-3}
     return Lexicon(kept, starter.exceptions, round(bias, 4))
 
 
-def fit_weights(hits: pa.Table, prior: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
-    """Weights of at least zero, and a bias, by accelerated projected gradient descent.
+def _examples(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """``text, toxic`` for each distinct text that is the last of a marked id.
 
-    ``hits`` has a row of ``toxic, terms, amounts`` per example. Weights are drawn towards their
-    ``prior``, and those of new terms also pay for their size, which keeps most of them at zero.
+    Only rows that share their id or the hash of their text with another are grouped by text.
     """
-    toxic = hits["toxic"].to_numpy()
-    rows = pc.list_parent_indices(hits["terms"]).to_numpy()
-    terms, amounts = (pc.list_flatten(hits[name]).to_numpy() for name in ("terms", "amounts"))
-    # The bias is one more term, which every example has once.
-    rows = np.concatenate([rows, np.arange(len(toxic))])
-    terms = np.concatenate([terms, np.full(len(toxic), len(prior))])
-    amounts = np.concatenate([amounts, np.ones(len(toxic))])
-    centre, floor = np.append(prior, bias), np.append(np.zeros_like(prior), -np.inf)
-    toll = np.append(_SPARSITY * (prior == 0), 0)
-
-    def per_term(per_example: np.ndarray) -> np.ndarray:
-        return np.bincount(terms, amounts * per_example[rows], len(centre))
-
-    curvature = per_term(np.bincount(rows, amounts)) / 4 + _RIDGE
-    weights = ahead = centre
-    for step in range(_FIT_STEPS):
-        errors = _logistic(np.bincount(rows, amounts * ahead[terms])) - toxic
-        slope = per_term(errors) + _RIDGE * (ahead - centre) + toll
-        previous, weights = weights, np.maximum(ahead - slope / curvature, floor)
-        ahead = weights + step / (step + 3) * (weights - previous)
-
-    # A lower bias must not silence the terms that the examples say nothing about.
-    unseen = per_term(np.ones(len(toxic))) == 0
-    weights[unseen] *= weights[-1] / bias if weights[-1] < bias < 0 else 1
-    return weights[:-1], float(weights[-1])
+    keys = materialize(texts.select("doc_id", F.xxhash64("text").alias("hash")))
+    keys = keys.join(marks, "doc_id")
+    ids = keys.groupBy("doc_id", "toxic").agg(F.count("*").alias("n"), F.min("hash").alias("hash"))
+    copied = keys.groupBy("hash").count().where("count > 1")
+    alone = ((F.col("n") == 1) & F.col("count").isNull()).alias("alone")
+    ids = materialize(ids.join(copied, "hash", "left").select("doc_id", "toxic", alone))
+    last = sieve_by_key(texts, ids, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
+    marked = last.join(ids, "doc_id")
+    merged = marked.where(~F.col("alone")).groupBy("text").agg(F.max("toxic").alias("toxic"))
+    return merged.unionByName(marked.where("alone").select("text", "toxic"))
 
 
 def _dilution(n_words: int) -> float:
     return (SHORT_TEXT_WORDS / max(n_words, SHORT_TEXT_WORDS)) ** 0.5
 
 
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
-
-
 def _stems(words: Collection[str]) -> set[str]:
     return {word[:n] + STEM_MARK for n in STEM_LENGTHS for word in words if len(word) >= n}
 
@@ -201,7 +179,7 @@ def _typical(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> lis
 
 
 def _hit_lists(examples: DataFrame, matcher: Matcher) -> pa.Table:
-    """The examples as a sparse matrix, which their number and that of the terms keep small."""
+    """The examples as a sparse matrix, in as few parts as its size calls for."""
     shared = examples.sparkSession.sparkContext.broadcast(matcher)
 
     def match(texts: pa.Array) -> Columns:
@@ -210,5 +188,4 @@ def _hit_lists(examples: DataFrame, matcher: Matcher) -> pa.Table:
         return [list(hits) for hits, _ in found], amounts
 
     schema = struct(terms=ArrayType(INT), amounts=ArrayType(DOUBLE))
-    hits = with_computed(examples, "text", match, schema).withColumn("text", F.xxhash64("text"))
-    return hits.toArrow().sort_by("text").combine_chunks()
+    return with_computed(examples, "text", match, schema).drop("text").hint("rebalance")
