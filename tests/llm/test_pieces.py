@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -13,7 +14,7 @@ from tests.llm.samples import ODD_ROWS, documents, odd_documents, prose, with_cl
 from wattshed.jobs.benchmark import plan_text
 from wattshed.llm import plans
 from wattshed.llm.dataset import read_text_table
-from wattshed.llm.pieces import decode_pieces, encode_pieces
+from wattshed.llm.pieces import PieceModel, _gather_blocks, decode_pieces, encode_pieces
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,14 @@ def test_any_spacing_survives_being_cut_into_many_blocks(spark, piece_model, lib
     assert_rows(encoded, enumerate(library.encode(texts, add_bos=True)))
 
 
+def test_a_block_spans_many_batches(spark, piece_model, library):
+    texts = [prose(n, 1000) for n in range(600)]
+    batches = pa.table({"doc_id": range(len(texts)), "text": texts}).to_batches(10)
+    assert len(list(_gather_blocks(iter(batches), PieceModel(piece_model), 2**21))) == 2
+    encoded = encode_pieces(documents(spark, texts).coalesce(1), piece_model, add_eos=False)
+    assert {n: list(ids) for n, ids in rows_of(encoded)} == dict(enumerate(library.encode(texts)))
+
+
 def test_a_model_that_trims_white_space_is_followed_too(spark, piece_model, tmp_path):
     # The appended bytes switch on the normaliser's removal of extra white space.
     path = tmp_path / "trimming.model"

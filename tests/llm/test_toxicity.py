@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import re
 import sys
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -111,6 +113,17 @@ def test_each_distinct_labelled_text_is_one_example(spark, monkeypatch, sieve_wo
     assert_rows(examples, [(f"text {n}", n <= 3) for n in range(300) if n != 2])
 
 
+@pytest.mark.parametrize(("terms_held", "n_rows"), [(4, 3), (3, 30)], ids=["roomy", "overfull"])
+def test_terms_are_counted_across_batches_in_bounded_memory(monkeypatch, terms_held, n_rows):
+    monkeypatch.setattr(toxicity, "_TERMS_HELD", terms_held)
+    monkeypatch.setattr(toxicity, "_TERMS_AT_ONCE", 2)
+    batches = [pa.record_batch({"text": ["a b a", "b c"], "toxic": [True, False]})] * 10
+    rows = [row for columns in toxicity._count_terms(iter(batches)) for row in zip(*columns)]
+    assert len(rows) == n_rows
+    assert Counter("".join(term * n for term, n, _ in rows)) == {"a": 10, "b": 20, "c": 10}
+    assert Counter("".join(term * n_toxic for term, _, n_toxic in rows)) == {"a": 10, "b": 10}
+
+
 def test_held_out_documents_are_told_apart(spark, datasets):
     data_dir = str(datasets / "sf0.1")
     scored = plans.toxicity_scores(spark, data_dir).where("held_out")

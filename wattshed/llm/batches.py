@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import threading
 import uuid
+import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -13,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +22,7 @@ from pyspark.sql.types import StructType
 
 import wattshed
 from wattshed.schemas import BIGINT, DOUBLE, struct
+from wattshed.session import configure
 from wattshed.sources.storage import shared_folder
 
 # One list, numpy array or Arrow array for each field of a schema.
@@ -53,6 +56,16 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def release_memory_after_task() -> None:
+    """Once the running task is over, give the system what Arrow and numpy have freed.
+
+    Spark keeps Python workers for later tasks, and their allocators keep freed memory, so even an
+    idle worker would stay as large as it ever was.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        weakref.finalize(TaskContext.get(), pool.release_unused)
+
+
 def with_computed(
     rows: DataFrame,
     source: str,
@@ -65,11 +78,12 @@ def with_computed(
     Null texts arrive as empty ones. A column of ``rows`` with one of the new names is replaced.
     Nothing is shuffled, and only the texts leave the JVM.
     """
-    ship_package(rows.sparkSession)
+    ship_package(configure(rows.sparkSession))
     arrow_schema = to_arrow_schema(schema)
 
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory_after_task()
         for texts in batches:
             for part in slices(texts, slice_bytes):
                 yield record_batch(compute(texts[part]), arrow_schema).to_struct_array()
@@ -84,10 +98,11 @@ def map_batches(
     schema: StructType,
 ) -> DataFrame:
     """Replace each partition by the batches of columns that ``transform`` makes from it."""
-    ship_package(rows.sparkSession)
+    ship_package(configure(rows.sparkSession))
     arrow_schema = to_arrow_schema(schema)
 
     def transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory_after_task()
         for columns in transform(batches):
             yield record_batch(columns, arrow_schema)
 

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,12 @@ from pyspark.sql.types import ArrayType
 from sentencepiece import SentencePieceProcessor
 
 from wattshed.llm.batches import (
+    SLICE_BYTES,
     Columns,
     map_batches,
     offsets_of,
     record_batch,
+    release_memory_after_task,
     ship_package,
     slices,
 )
@@ -112,6 +115,14 @@ class PieceModel:
         return before, after
 
 
+class _Part(NamedTuple):
+    """Some texts of a block: all their ``chunks``, and the ``counts`` that each text has."""
+
+    doc_ids: pa.Array
+    chunks: pa.DictionaryArray
+    counts: np.ndarray
+
+
 def encode_pieces(
     docs: DataFrame,
     model_path: str | Path,
@@ -171,16 +182,35 @@ def _decode(processor: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
     return pa.array(map(decode, lists), pa.string(), size=len(lists))
 
 
+def _gather_blocks(
+    batches: Iterator[pa.RecordBatch], model: PieceModel, block_bytes: int
+) -> Iterator[list[_Part]]:
+    """Blocks of about ``block_bytes`` of text, which is coded as it arrives and is not kept."""
+    parts, n_bytes = [], 0
+    for batch in batches:
+        for part in slices(batch["text"], min(block_bytes, SLICE_BYTES)):
+            texts = batch["text"][part]
+            chunks, counts = model.chunks(texts)
+            # A copy, because a slice would keep its whole batch in memory.
+            doc_ids = pa.concat_arrays([batch["doc_id"][part]])
+            parts.append(_Part(doc_ids, chunks.dictionary_encode(), counts))
+            n_bytes += texts.nbytes
+            if n_bytes >= block_bytes:
+                yield parts
+                parts, n_bytes = [], 0
+    if parts:
+        yield parts
+
+
 def _cut_blocks(
     batches: Iterator[pa.RecordBatch], model: Broadcast, n_shards: int, block_bytes: int
 ) -> Iterator[Columns]:
     """For each block, a row of positions per text and a row of distinct chunks per shard."""
     compressor = zstandard.ZstdCompressor()
-    blocks = (batch[part] for batch in batches for part in slices(batch["text"], block_bytes))
-    for block, rows in enumerate(blocks, start=TaskContext.get().partitionId() << 32):
-        texts = rows["text"]
-        chunks, counts = zip(*[model.value.chunks(texts[part]) for part in slices(texts)])
-        coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+    blocks = _gather_blocks(batches, model.value, block_bytes)
+    for block, parts in enumerate(blocks, start=TaskContext.get().partitionId() << 32):
+        listed = [part.chunks.dictionary for part in parts]
+        coded = pa.concat_arrays(listed).dictionary_encode()
 
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         shard_of = np.fromiter(map(zlib.crc32, distinct), np.int64) % n_shards
@@ -190,10 +220,12 @@ def _cut_blocks(
         nulls = [None] * len(lists)
         yield [block] * len(lists), nulls, nulls, shards, list(map(compressor.compress, lists))
 
-        positions = np.argsort(order).astype("<i4")[coded.indices.to_numpy()]
-        layouts = [positions[a:b].tobytes() for a, b in pairwise(offsets_of(np.hstack(counts)))]
-        nulls = [None] * len(layouts)
-        yield [block] * len(layouts), rows["doc_id"], layouts, nulls, nulls
+        places = np.argsort(order).astype("<i4")[coded.indices.to_numpy()]
+        for part, start in zip(parts, offsets_of(list(map(len, listed)))):
+            positions = places[start:][part.chunks.indices.to_numpy()]
+            layouts = [positions[a:b].tobytes() for a, b in pairwise(offsets_of(part.counts))]
+            nulls = [None] * len(layouts)
+            yield [block] * len(layouts), part.doc_ids, layouts, nulls, nulls
 
 
 def _segment_shards(lists: DataFrame, model: Broadcast) -> DataFrame:
@@ -201,6 +233,7 @@ def _segment_shards(lists: DataFrame, model: Broadcast) -> DataFrame:
     schema = to_arrow_schema(_ANSWER)
 
     def answer(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory_after_task()
         table: dict[bytes, bytes] = {}
         compressor = zstandard.ZstdCompressor()
         for batch in shard:
@@ -235,6 +268,7 @@ def _join_by_position(
         return record_batch([rows["doc_id"], ids, *decoded], schema)
 
     def assemble(texts: pa.Table, shards: pa.Table) -> pa.Table:
+        release_memory_after_task()
         packed = map(zstandard.decompress, shards.sort_by("shard")["packed_ids"].to_pylist())
         table = model.value.unpack(b"".join([*map(model.value.pack, ends), *packed]))
         parts = [rows[part] for rows in texts.to_batches() for part in slices(rows["positions"])]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ STEM_LENGTHS = range(4, 9)
 
 SCORES = struct(score=DOUBLE, n_hits=BIGINT)
 
+_TERMS_HELD = 2**19
+_TERMS_AT_ONCE = 2**15
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -147,22 +151,36 @@ def _terms_of(text: str) -> set[str]:
     return words | _stems(words)
 
 
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """In how many of a partition's examples each term is, and in how many toxic ones.
+
+    Once ``_TERMS_HELD`` terms have been seen, their counts are passed on for Spark to add up.
+    """
+    anywhere, in_toxic = Counter(), Counter()
+
+    def pass_on() -> Iterator[Columns]:
+        waiting = iter(anywhere)
+        while some := list(islice(waiting, _TERMS_AT_ONCE)):
+            yield some, [anywhere[term] for term in some], [in_toxic.get(term, 0) for term in some]
+        anywhere.clear()
+        in_toxic.clear()
+
+    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for row in rows.to_pylist():
+            terms = _terms_of(row["text"])
+            anywhere.update(terms)
+            in_toxic.update(terms if row["toxic"] else ())
+            if len(anywhere) >= _TERMS_HELD:
+                yield from pass_on()
+    yield from pass_on()
+
+
 def _typical(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> list[str]:
     """The terms whose share of the toxic examples most exceeds their share of the clean ones.
 
     A stem that is in just the same examples as a longer term adds only risk, and is left out.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"], 2**22)):
-            anywhere, in_toxic = Counter(), Counter()
-            for row in rows.to_pylist():
-                terms = _terms_of(row["text"])
-                anywhere.update(terms)
-                in_toxic.update(terms if row["toxic"] else ())
-            yield list(anywhere), list(anywhere.values()), [in_toxic[term] for term in anywhere]
-
-    counts = map_batches(examples, count, struct(term=STRING, n=INT, n_toxic=INT))
+    counts = map_batches(examples, _count_terms, struct(term=STRING, n=INT, n_toxic=INT))
     toxic, clean = F.sum("n_toxic"), F.sum("n") - F.sum("n_toxic")
     lift = (toxic / n_toxic) / ((clean + 1) / (n_clean + 1))
     ranked = counts.groupBy("term").agg(toxic.alias("n_toxic"), lift.alias("lift"))

@@ -20,6 +20,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # By default each chunk is listed by a task of its own, which costs more than the listing.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # A batch on its way to Python is held several times over, all of it outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 
